@@ -45,7 +45,7 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         described = connection.sql(f"DESCRIBE {sql}").fetchall()
         expected = connection.sql(sql).fetchall()
     types = {name: _SPARK_TYPE_NAMES.get(kind.lower(), kind.lower()) for name, kind, *_ in described}
-    assert dict(actual.dtypes) == types
+    assert dict(actual.dtypes) == types, set(actual.dtypes) ^ set(types.items())
     assert_same_rows(rows(actual, *types), expected)
 
 

@@ -16,8 +16,8 @@ def parse_whole_number(column: str, sql_type: str = "int") -> Column:
     The fraction is dropped as text, so ``0.99999999999999999`` is 0 and not 1.
     """
     text = quoted(column)
-    whole = f"substring_index(trim({text}), '.', 1)"
-    digits = f"if({whole} IN ('', '+', '-'), '0', {whole})"
+    whole = f"substring_index({text}, '.', 1)"
+    digits = f"if(trim({whole}) IN ('', '+', '-'), '0', {whole})"
     return _cast_if_matches(text, PLAIN_DECIMAL, digits, sql_type)
 
 
@@ -59,6 +59,13 @@ def whole_cents(column: str) -> Column:
     )
 
 
+def significant_digits(column: str, digits: int) -> Column:
+    """A finite number rounded to some significant digits, and to nine decimal places at most."""
+    number = quoted(column)
+    scale = f"pow(10, least({digits - 1} - floor(log10(abs({number}))), 9))"
+    return F.expr(f"rint({number} * {scale}) / {scale}")
+
+
 def rounded_ratio(numerator: str, denominator: str, places: int) -> Column:
     """The exact quotient of two SQL expressions, rounded half away from zero, as a double.
 

@@ -10,11 +10,22 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.operators.columns import lower_case_names
+from tripstrata.operators.reports import preview
 from tripstrata.schema import TEXT_SCHEMA
 from tripstrata.sources.csv_files import read_csv_permissive, with_source_file
 from tripstrata.sources.layers import read_layer, write_compact, write_layer, write_partitioned
 from tripstrata.sources.storage import join
-from tripstrata.trips.audit import PICKUP_DATE, WHOLE_NUMBER_TYPES, audit_trips, valid_trips
+from tripstrata.trips.audit import (
+    PICKUP_DATE,
+    WHOLE_NUMBER_TYPES,
+    account_for_rows,
+    audit_trips,
+    first_reason_counts,
+    invalid_by_date,
+    invalid_trips,
+    investigation_view,
+    valid_trips,
+)
 from tripstrata.trips.summaries import daily_metrics
 
 
@@ -81,3 +92,16 @@ def run_chain(spark: SparkSession, source: str, root: str) -> ChainTables:
     refine_silver(spark, tables.bronze, tables.audit, tables.clean)
     publish_daily_metrics(spark, tables.clean, tables.metrics)
     return tables
+
+
+def inspect_silver(spark: SparkSession, audit_path: str, clean_path: str) -> dict[str, DataFrame]:
+    """Report what the stored audit and clean tables hold, and what is wrong with the rest."""
+    audit = read_layer(spark, audit_path)
+    invalid = invalid_trips(audit)
+    return {
+        "Row counts": account_for_rows(audit, read_layer(spark, clean_path)),
+        "Some audited trips": preview(audit),
+        "Invalid trips by first failure": first_reason_counts(invalid),
+        "Invalid trips by date": invalid_by_date(invalid),
+        "Some invalid trips": preview(investigation_view(invalid), 30),
+    }

@@ -1,24 +1,39 @@
-"""Jobs that guard and mend the screened tables: a quality gate, a replay and a reconciliation."""
+"""Jobs that guard and mend the screened tables: user rules, a gate, a replay, a reconciliation."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstrata.jobs.refresh import CLEAN, DAILY_SUMMARY, QUARANTINE, REASON_COUNTS
+from tripstrata.jobs.refresh import CLEAN, DAILY_SUMMARY, QUARANTINE, REASON_COUNTS, publish_silver
+from tripstrata.operators.rulebook import load_rulebook, split_rows
 from tripstrata.operators.rules import invalid_reason_counts
-from tripstrata.session import run_together
+from tripstrata.session import run_together, small_table
 from tripstrata.sources import updates
 from tripstrata.sources.layers import read_layer, write_layer
 from tripstrata.sources.scratch import cut_lineage
 from tripstrata.sources.storage import join
 from tripstrata.trips.reconciliation import GATE_FIGURES, judge_days, reconcile_layers
 from tripstrata.trips.repairs import split_recoverable
-from tripstrata.trips.screening import TRIP_DATE
+from tripstrata.trips.screening import TRIP_DATE, ready_for_rules
 from tripstrata.trips.summaries import DAILY_FIGURES
 
 HELD_DATES = "held_dates"
 
 
+def screen_by_rulebook(
+    spark: SparkSession, bronze_dir: str, rules_path: str, silver_dir: str
+) -> DataFrame:
+    """Screen typed trips into the three silver tables by a table of user-written rules.
+
+    Returns the rules that had to be skipped, each with its problem.
+    """
+    trips = ready_for_rules(read_layer(spark, bronze_dir))
+    book = load_rulebook(read_layer(spark, rules_path), trips)
+    publish_silver(*split_rows(trips, book), silver_dir)
+    skipped = [(key, book.rules[key].name, why) for key, why in book.problems.items()]
+    return small_table(spark, skipped, "rule_id bigint, rule_name string, problem string")
+
+
 def publish_gated_summary(
     spark: SparkSession, bronze_dir: str, gold_dir: str, max_share: float = 0.1
 ) -> DataFrame:

@@ -6,15 +6,18 @@ score combines all deviations. So every score comes with the signal that explain
 """
 
 from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripstrata.functions.geo import straight_miles
-from tripstrata.functions.sql import array_literal, clamp
+from tripstrata.functions.sql import array_literal, clamp, named
+from tripstrata.operators.columns import with_columns_once
 from tripstrata.operators.quantiles import as_values, count_values, few_values_at_ranks, rank_of
 from tripstrata.operators.regression import LinearModel, fit_linear
 from tripstrata.schema import CHARGE_COLUMNS
+from tripstrata.session import small_table
 from tripstrata.trips.positions import DROPOFF, PICKUP, SERVICE_AREA
 
 ANOMALY_THRESHOLD = 10.0
@@ -23,7 +26,7 @@ ANOMALY_THRESHOLD = 10.0
 _PEER_GROUPS = 7
 _MIN_PEERS = 30
 _QUARTILE_SPAN_IN_DEVIATIONS = 1.349
-_SIGNAL_LIMIT = 25.0
+_MAX_DEVIATION = 250
 
 
 @dataclass(frozen=True)
@@ -48,32 +51,43 @@ SIGNALS = (
     Signal("pickup_position", "log1p(pickup_from_centre)", 0.25),
     Signal("dropoff_position", "log1p(dropoff_from_centre)", 0.25),
 )
+_NAMES = [signal.name for signal in SIGNALS]
 
 
 @dataclass(frozen=True)
 class AnomalyModel:
-    """The usual fare, and each signal's (median, spread) in each peer group."""
+    """The usual fare and, for each peer group, the median and spread of each signal."""
 
     fare: LinearModel
-    norms: dict[str, list[tuple[float, float]]]
+    norms: list[list[tuple[float, float]]]
 
     def score(self, clean: DataFrame) -> DataFrame:
-        """Add ``anomaly_score``, ``main_signal`` and ``is_anomalous``. Null values add nothing."""
-
-        def squared_deviation(name: str) -> str:
-            medians, spreads = map(array_literal, zip(*self.norms[name]))
-            return f"coalesce(pow((signal_{name} - {medians}[peers]) / {spreads}[peers], 2), 0)"
-
-        squares = ", ".join(map(squared_deviation, self.norms))
-        total = " + ".join(f"squares[{i}]" for i in range(len(self.norms)))
-        largest = "int(array_position(squares, array_max(squares)))"
+        """Add ``anomaly_score``, ``main_signal`` and ``is_anomalous``.
+
+        A null signal adds nothing. A NaN or infinite one counts as the largest deviation.
+        """
+        norms = small_table(
+            clean.sparkSession,
+            ((peers, *chain.from_iterable(group)) for peers, group in enumerate(self.norms)),
+            "peers int, " + ", ".join(f"{n}_median double, {n}_spread double" for n in _NAMES),
+        )
+        deviations = {
+            f"{n}_off": F.expr(
+                f"least(coalesce(abs({n}_signal - {n}_median) / {n}_spread, 0), {_MAX_DEVIATION})"
+            )
+            for n in _NAMES
+        }
+        listed = ", ".join(deviations)
+        largest = f"int(array_position(array({listed}), array_max(array({listed}))))"
+        compared = _with_signals(clean, self.fare).join(F.broadcast(norms), "peers")
         return (
-            _with_signals(clean, self.fare)
-            .withColumn("squares", F.expr(f"array({squares})"))
+            with_columns_once(compared, deviations)
             .select(
                 *clean.columns,
-                F.expr(f"sqrt({total}) AS anomaly_score"),
-                F.expr(f"element_at({array_literal(self.norms)}, {largest}) AS main_signal"),
+                *named(
+                    anomaly_score=f"sqrt({' + '.join(f'{off} * {off}' for off in deviations)})",
+                    main_signal=f"element_at({array_literal(_NAMES)}, {largest})",
+                ),
             )
             .withColumn("is_anomalous", F.col("anomaly_score") > ANOMALY_THRESHOLD)
         )
@@ -85,27 +99,25 @@ def fit_anomaly_model(clean: DataFrame) -> AnomalyModel:
     features = [("trip_distance", "trip_duration_min")]
     fare = fit_linear(metered, "fare_amount", features, usual_error=1.0)
 
-    # Signals are bounded and rounded to thousandths, so each takes at most 50,001 values.
-    keys, columns = ["peers", "signal"], [f"signal_{signal.name}" for signal in SIGNALS]
-    values = as_values(_with_signals(clean, fare), ["peers"], columns, "signal")
-    rounded = values.where("value IS NOT NULL").withColumn("value", F.expr("rint(value * 1e3) / 1e3"))
+    # Held within bounds and rounded to thousandths, a signal takes at most 50,001 values.
+    keys, columns = ["peers", "signal"], [f"{name}_signal" for name in _NAMES]
+    values = as_values(_with_signals(clean, fare), ["peers"], columns, "signal").dropna()
+    rounded = values.withColumn("value", F.expr(f"rint({clamp('value', -25.0, 25.0)} * 1e3) / 1e3"))
     ranks = {"lower": rank_of(0.25), "median": rank_of(0.5), "upper": rank_of(0.75)}
     quartiles = few_values_at_ranks(count_values(rounded, keys), keys, ranks).collect()
-    return AnomalyModel(fare, {signal.name: _norms(signal, quartiles) for signal in SIGNALS})
+    norms = [[_norm(each, peers, quartiles) for each in SIGNALS] for peers in range(_PEER_GROUPS)]
+    return AnomalyModel(fare, norms)
 
 
-def _norms(signal: Signal, quartiles: list) -> list[tuple[float, float]]:
-    """A peer group with too few trips borrows the norm of the largest."""
-    groups = {row.peers: row for row in quartiles if row.signal == f"signal_{signal.name}"}
+def _norm(signal: Signal, peers: int, quartiles: list[Row]) -> tuple[float, float]:
+    """A peer group with too few trips borrows the median and spread of the largest."""
+    groups = [row for row in quartiles if row.signal == f"{signal.name}_signal"]
     if not groups:
-        return [(0.0, signal.least_spread)] * _PEER_GROUPS
-    largest = max(groups.values(), key=lambda row: (row.total, row.peers))
-    sizeable = {peers: row for peers, row in groups.items() if row.total >= _MIN_PEERS}
-    rows = (sizeable.get(peers, largest) for peers in range(_PEER_GROUPS))
-    return [
-        (row.median, max((row.upper - row.lower) / _QUARTILE_SPAN_IN_DEVIATIONS, signal.least_spread))
-        for row in rows
-    ]
+        return 0.0, signal.least_spread
+    own = [row for row in groups if row.peers == peers and row.total >= _MIN_PEERS]
+    row = max(own or groups, key=lambda row: (row.total, row.peers))
+    spread = (row.upper - row.lower) / _QUARTILE_SPAN_IN_DEVIATIONS
+    return row.median, max(spread, signal.least_spread)
 
 
 def _with_signals(trips: DataFrame, fare: LinearModel) -> DataFrame:
@@ -121,11 +133,5 @@ def _with_signals(trips: DataFrame, fare: LinearModel) -> DataFrame:
                 "dropoff_from_centre": straight_miles(*centre, *DROPOFF),
             }
         )
-        .selectExpr(
-            "*",
-            *(
-                f"{clamp(signal.sql, -_SIGNAL_LIMIT, _SIGNAL_LIMIT)} AS signal_{signal.name}"
-                for signal in SIGNALS
-            ),
-        )
+        .selectExpr("*", *(f"{signal.sql} AS {signal.name}_signal" for signal in SIGNALS))
     )

@@ -1,8 +1,7 @@
 """How far a trip went when its odometer did not say.
 
-The end points, the metered fare and the duration each tell something about the distance, but the
-first two may be missing or absurd. So there is one formula for each combination of them, and a
-trip takes the richest one that it has sound values for.
+The end points tell most, and the metered fare stands in where they are missing or absurd. The fare
+is not used otherwise, because a change of tariff would bias it. Failing both, the duration is left.
 """
 
 import math
@@ -21,7 +20,6 @@ SHORTEST_MILES = 0.01
 LONGEST_MILES = 300.0
 
 _FEATURE_SETS = (
-    ("log_straight", "log_straight_squared", "log_fare", "log_minutes"),
     ("log_straight", "log_straight_squared", "log_minutes"),
     ("log_fare", "log_fare_squared", "log_minutes"),
     ("log_minutes",),

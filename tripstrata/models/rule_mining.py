@@ -1,39 +1,42 @@
-"""Proposing rules that the rule table lacks, from what nearly all clean trips have in common.
+"""Proposing rules that the rule table lacks, from what nearly all trusted trips have in common.
 
-Candidates are code lists, ranges, required values and relations between columns. All of them are
-then tried on all trips together with the existing rules, and those that add nothing are dropped.
-Everything collected here is a handful of figures per column, whatever the number of trips.
+A trip is trusted if it is clean and breaks no rule of the table. Candidates are code lists, ranges,
+required values and relations between columns. They are tried on all trips, and those that add
+nothing are dropped. Only a handful of figures per column is collected, whatever the table's size.
 """
 
 import math
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations, permutations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.functions.sql import literal, named
-from tripstrata.operators.rulebook import Rulebook, tag_rows
-from tripstrata.operators.rules import VERDICT, Rule
-from tripstrata.operators.sketches import estimate_percentiles, frequent_values
-from tripstrata.schema import CHARGE_COLUMNS, COORDINATE_COLUMNS, NUMERIC_COLUMNS, TRIP_TYPES
+from tripstrata.functions.numbers import significant_digits
+from tripstrata.functions.sql import finite, literal, named
+from tripstrata.operators.quantiles import count_values, few_values_at_ranks, rank_of
+from tripstrata.operators.rulebook import Rulebook, mark_passing, outcome_patterns
+from tripstrata.operators.rules import Rule
+from tripstrata.schema import CHARGE_COLUMNS, NUMERIC_COLUMNS
+from tripstrata.session import small_table
+from tripstrata.sources.scratch import cut_lineage
 from tripstrata.trips.screening import with_clean_flag
 
-# A rule may reject at most this share of the clean trips.
-MAX_VIOLATION_SHARE = 0.02
+# A rule may reject at most this share of the trusted trips, half of it in each tail.
+MAX_VIOLATION_SHARE = 0.01
 # A code list holds the values with at least this share, and is no longer than this.
 MIN_CODE_SHARE = 0.002
 MAX_CODES = 12
-TAIL_SHARE = 0.005
+# Fewer trips than this under one code could agree on a charge by chance.
+MIN_CODE_TRIPS = 500
 
-_COLUMNS = (*NUMERIC_COLUMNS, "trip_duration_min", "store_and_fwd_flag")
+_FLAG = "store_and_fwd_flag"
+_NUMBERS = (*NUMERIC_COLUMNS, "trip_duration_min")
 _MONEY = (*CHARGE_COLUMNS, "total_amount")
 _SIZES = ("total_amount", "fare_amount", "trip_distance", "trip_duration_min")
 _PRICING_CODES = ("ratecodeid", "payment_type")
-_PERCENTILES = {"low": TAIL_SHARE, "median": 0.5, "high": 1 - TAIL_SHARE}
 
 
 @dataclass(frozen=True)
@@ -50,76 +53,113 @@ def suggest_rules(trips: DataFrame, book: Rulebook) -> DataFrame:
     no rule in the book does. A rule that never fires only guards the future, and is proposed
     unless the book already has a rule on the same columns.
     """
-    flagged = with_clean_flag(trips)
-    candidates = list(mine_candidates(flagged.where("is_clean")))
-    guarded = {_columns_in(rule) for rule in book.usable.values()}
-    taken = {rule.name for rule in book.rules.values()}
-
-    def trial(rule: Candidate) -> str:
-        name = f"{rule.name}_learned" if rule.name in taken else rule.name
-        return f"""struct(
-            {literal(name)} AS rule_name,
-            {literal(rule.condition)} AS rule_condition,
-            {literal(rule.kind)} AS kind,
-            count_if({rule.fires}) AS fired_count,
-            count_if({rule.fires} AND {VERDICT}) AS new_count,
-            try_divide(count_if({rule.fires} AND is_clean), count_if(is_clean)) AS clean_share,
-            {_columns_in(rule) in guarded} AS is_guarded)"""
-
+    judged = with_clean_flag(mark_passing(trips, book, "passes_book")).selectExpr(
+        "*", "passes_book AND is_clean AS is_trusted"
+    )
+    candidates = dict(enumerate(mine_candidates(judged.where("is_trusted"))))
+    patterns = outcome_patterns(judged, Rulebook(candidates, {}), by=["passes_book", "is_trusted"])
+    (trusted,) = patterns.where("is_trusted").selectExpr("coalesce(sum(row_count), 0)").first()
+    trials = (
+        patterns.withColumn("candidate", F.explode("fired"))
+        .groupBy("candidate")
+        .agg(
+            *named(
+                fired_count="sum(row_count)",
+                new_count="sum(if(passes_book, row_count, 0))",
+                trusted_count="sum(if(is_trusted, row_count, 0))",
+            )
+        )
+    )
     return (
-        tag_rows(flagged, book)
-        .agg(*named(trials=f"array({', '.join(map(trial, candidates))})"))
-        .select(F.inline("trials"))
-        .where(f"clean_share <= {MAX_VIOLATION_SHARE}")
+        _describe(trips.sparkSession, candidates, book)
+        .join(trials, "candidate", "left")
+        .fillna(0)
+        .withColumn("trusted_share", F.expr(f"try_divide(trusted_count, {trusted})"))
+        .where(f"trusted_share <= {MAX_VIOLATION_SHARE}")
         .where("new_count > 0 OR (fired_count = 0 AND NOT is_guarded)")
-        .drop("is_guarded")
+        .drop("candidate", "is_guarded", "trusted_count")
         .orderBy(F.desc("new_count"), "rule_name")
     )
 
 
-def mine_candidates(clean: DataFrame) -> Iterator[Candidate]:
-    """The rules that clean trips suggest, before they are tried."""
-    codes = _code_lists(clean)
-    spreads = _spreads(clean)
-    for column in _COLUMNS:
+def mine_candidates(trusted: DataFrame) -> Iterator[Candidate]:
+    """The rules that some trips suggest, before they are tried."""
+    counts = cut_lineage(_count_quantities(trusted))
+    spreads, spreads_by_code = _spreads(counts)
+    codes = _numeric_code_lists(counts) | {_FLAG: _flag_code_list(trusted)}
+
+    for column in (*_NUMBERS, _FLAG):
         yield Candidate(f"{column}_missing", f"{column} IS NULL", "required")
-        if column in codes:
+        if codes[column]:
             listed = f"{column} NOT IN ({', '.join(codes[column])})"
             yield Candidate(f"{column}_unknown_value", listed, "code_list")
         elif column in spreads:
             yield _range(column, spreads[column])
     yield from _ratios(spreads)
     yield from _orderings(spreads)
-    yield from _fixed_charges(clean, codes, spreads)
+    yield from _fixed_charges(spreads, spreads_by_code)
     off = f"abs(total_amount - ({' + '.join(CHARGE_COLUMNS)})) > 0.005"
     yield Candidate("total_amount_not_sum_of_charges", off, "sum")
 
 
-def _code_lists(clean: DataFrame) -> dict[str, list[str]]:
-    """The SQL literals of the few values that fill almost all of a column."""
-    columns = [name for name in _COLUMNS if name not in (*COORDINATE_COLUMNS, *_SIZES)]
-    texts = clean.selectExpr(*(f"string({name}) AS {name}" for name in columns))
-    filled = clean.agg(*named(**{name: f"count({name})" for name in columns})).first()
-    frequent = defaultdict(dict)
-    for column, value, count in frequent_values(texts, columns, MIN_CODE_SHARE).collect():
-        if TRIP_TYPES[column] == "string":
-            frequent[column][value, literal(value)] = count
-        elif math.isfinite(float(value)):
-            frequent[column][float(value), value] = count
-    return {
-        column: [sql for _, sql in sorted(counts)]
-        for column, counts in frequent.items()
-        if len(counts) <= MAX_CODES and sum(counts.values()) >= (1 - 2 * TAIL_SHARE) * filled[column]
-    }
-
-
-def _spreads(clean: DataFrame) -> dict[str, Row]:
-    """The tails and median of each number, and of the logarithm of each ratio ``a/b``."""
-    quantities = {name: name for name in (*NUMERIC_COLUMNS, "trip_duration_min")}
-    quantities |= {f"{a}/{b}": f"ln({a}) - ln({b})" for a, b in combinations(_SIZES, 2)}
-    values = clean.select(*named(context="'all'", **quantities))
-    rows = estimate_percentiles(values, "context", list(quantities), _PERCENTILES).collect()
-    return {row.measure: row for row in rows}
+def _count_quantities(trusted: DataFrame) -> DataFrame:
+    """One histogram each of every number, every log ratio ``a/b``, and every charge per code.
+
+    Values are cut to four significant digits, which bounds the size of a histogram.
+    """
+    cells = [f"'{name}', NULL, NULL, double({name})" for name in _NUMBERS]
+    cells += [f"'{a}/{b}', NULL, NULL, ln({a}) - ln({b})" for a, b in combinations(_SIZES, 2)]
+    cells += [
+        f"'{charge}', '{code}', {code}, double({charge})"
+        for code in _PRICING_CODES
+        for charge in CHARGE_COLUMNS
+    ]
+    keys = ["quantity", "code_column", "code"]
+    values = trusted.selectExpr(
+        f"stack({len(cells)}, {', '.join(cells)}) AS ({', '.join(keys)}, value)"
+    ).where(finite("value"))
+    return count_values(values.withColumn("value", significant_digits("value", 4)), keys)
+
+
+def _spreads(counts: DataFrame) -> tuple[dict[str, Row], list[Row]]:
+    """The tails and median of each quantity: overall, and under each of the common codes."""
+    tail = MAX_VIOLATION_SHARE / 2
+    ranks = {"low": rank_of(tail), "median": rank_of(0.5), "high": rank_of(1 - tail)}
+    rows = (
+        few_values_at_ranks(counts, ["quantity", "code_column", "code"], ranks)
+        .selectExpr("*", "sum(total) OVER (PARTITION BY quantity, code_column) AS all_codes")
+        .where(f"total >= {MIN_CODE_SHARE} * all_codes")
+        .collect()
+    )
+    overall = {row.quantity: row for row in rows if row.code_column is None}
+    return overall, sorted(row for row in rows if row.code is not None)
+
+
+def _numeric_code_lists(counts: DataFrame) -> dict[str, list[str]]:
+    total = "sum(copies) OVER (PARTITION BY quantity)"
+    common = (
+        counts.where("code_column IS NULL")
+        .selectExpr("quantity", "value", f"copies / {total} AS share")
+        .where(f"share >= {MIN_CODE_SHARE}")
+        .collect()
+    )
+    shares = {name: {r.value: r.share for r in common if r.quantity == name} for name in _NUMBERS}
+    return {name: [f"{code:g}" for code in _code_list(shares[name])] for name in _NUMBERS}
+
+
+def _flag_code_list(trusted: DataFrame) -> list[str]:
+    """The rollup's grand total is among the largest counts, and comes under a null flag."""
+    counted = trusted.select(_FLAG).dropna().rollup(_FLAG).count()
+    counts = dict(counted.orderBy(F.desc("count"), _FLAG).take(MAX_CODES + 1))
+    total = counts.pop(None, 0)
+    return list(map(literal, _code_list({flag: count / total for flag, count in counts.items()})))
+
+
+def _code_list(shares: dict) -> list:
+    """The few common values that fill a column almost entirely; empty if there are no such."""
+    commonest = sorted(sorted(shares), key=shares.get, reverse=True)[:MAX_CODES]
+    codes = [value for value in commonest if shares[value] >= MIN_CODE_SHARE]
+    return sorted(codes) if sum(map(shares.get, codes)) >= 1 - MAX_VIOLATION_SHARE else []
 
 
 def _range(column: str, spread: Row) -> Candidate:
@@ -154,25 +194,33 @@ def _orderings(spreads: dict[str, Row]) -> Iterator[Candidate]:
             yield Candidate(f"{a}_above_{b}", f"{b} >= 0 AND {a} > {b}", "ordering")
 
 
-def _fixed_charges(
-    clean: DataFrame, codes: dict[str, list[str]], spreads: dict[str, Row]
-) -> Iterator[Candidate]:
+def _fixed_charges(spreads: dict[str, Row], by_code: list[Row]) -> Iterator[Candidate]:
     """Charges that vary overall but have a single value under some code, such as a flat fare."""
-    contexts = [
-        f"if({code} IN ({', '.join(codes[code])}), concat('{code} = ', {code}), NULL)"
-        for code in _PRICING_CODES
-        if code in codes
-    ]
-    varying = [n for n in CHARGE_COLUMNS if n in spreads and spreads[n].low < spreads[n].high]
-    if not contexts or not varying:
-        return
-    values = clean.selectExpr(f"explode(array({', '.join(contexts)})) AS context", *varying)
-    most = {"low": MAX_VIOLATION_SHARE, "high": 1 - MAX_VIOLATION_SHARE}
-    fixed = estimate_percentiles(values.where("context IS NOT NULL"), "context", varying, most)
-    for row in sorted(fixed.where("low = high AND value_count >= 100").collect()):
-        name = f"{row.measure}_unusual_for_{row.context.replace(' = ', '_')}"
-        yield Candidate(name, f"{row.context} AND {row.measure} != {row.low}", "fixed_charge")
+    for row in by_code:
+        overall = spreads[row.quantity]
+        if row.total >= MIN_CODE_TRIPS and row.low == row.high and overall.low < overall.high:
+            name = f"{row.quantity}_unusual_for_{row.code_column}_{row.code}"
+            condition = f"{row.code_column} = {row.code} AND {row.quantity} != {row.low:g}"
+            yield Candidate(name, condition, "fixed_charge")
+
+
+def _describe(spark: SparkSession, candidates: dict[int, Candidate], book: Rulebook) -> DataFrame:
+    """The candidates under names that the book does not use, and if it guards their columns."""
+    taken = {rule.name for rule in book.rules.values()}
+    guarded = {_columns_in(rule) for rule in book.usable.values()}
+    rows = (
+        (
+            key,
+            f"{rule.name}_learned" if rule.name in taken else rule.name,
+            rule.condition,
+            rule.kind,
+            _columns_in(rule) in guarded,
+        )
+        for key, rule in candidates.items()
+    )
+    columns = "rule_name string, rule_condition string, kind string, is_guarded boolean"
+    return small_table(spark, rows, f"candidate bigint, {columns}")
 
 
 def _columns_in(rule: Rule) -> frozenset[str]:
-    return frozenset(re.findall(r"\w+", rule.condition.lower())).intersection(_COLUMNS)
+    return frozenset(re.findall(r"\w+", rule.condition.lower())) & {*_NUMBERS, _FLAG}

@@ -6,15 +6,15 @@ sums. Where a cut falls inside a range, Spark splits that range and the steps ar
 Once no cut does, the result is exact; that usually takes two to four scans at any size.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tripstrata.functions.sql import finite, named, quoted
+from tripstrata.session import small_table
 
 MAX_RANGES = 2_000_000
 
@@ -34,18 +34,16 @@ def sigma_clip(
     ``slack`` from the mean. Gives the numbers ``kept`` and ``removed``, the ``steps`` that
     removed something, and the ``mean`` and ``stddev`` of what is kept.
     """
-    spark = values.sparkSession
     values = values.where(f"{quoted(key)} IS NOT NULL AND {finite('value')}")
     ranges = _summarise(values, key, _FIRST_RANGE)
     while True:
         results, doubtful = [], []
         for name, group in ranges.sort_values("low").groupby(key):
             result, is_doubtful = _clip_ranges(group, deviations, slack)
-            results.append({key: name, **result})
+            results.append((name, *result))
             doubtful.extend(group.index[is_doubtful])
         if not doubtful:
-            schema = StructType([values.schema[key], *StructType.fromDDL(_RESULT)])
-            return spark.createDataFrame(pa.Table.from_pylist(results, to_arrow_schema(schema)))
+            return _keyed_table(values, key, results, _RESULT)
         parts = _split(values, key, ranges.loc[doubtful])
         ranges = pd.concat([ranges.drop(doubtful), parts], ignore_index=True)
 
@@ -66,14 +64,18 @@ def _summarise(values: DataFrame, key: str, *range_keys: str) -> pd.DataFrame:
 
 
 def _split(values: DataFrame, key: str, ranges: pd.DataFrame) -> pd.DataFrame:
-    edges = pa.table({key: ranges[key], "start": ranges["low"], "stop": ranges["high"]})
-    inside = values.join(F.broadcast(values.sparkSession.createDataFrame(edges)), key).where(
-        "value BETWEEN start AND stop"
-    )
+    bounds = zip(ranges[key], ranges["low"], ranges["high"])
+    edges = _keyed_table(values, key, bounds, "start double, stop double")
+    inside = values.join(F.broadcast(edges), key).where("value BETWEEN start AND stop")
     return _summarise(inside, key, "start", f"width_bucket(value, start, stop, {_PARTS})")
 
 
-def _clip_ranges(ranges: pd.DataFrame, deviations: float, slack: float) -> tuple[dict, np.ndarray]:
+def _keyed_table(values: DataFrame, key: str, rows: Iterable[tuple], columns: str) -> DataFrame:
+    key_type = values.schema[key].dataType.simpleString()
+    return small_table(values.sparkSession, rows, f"{quoted(key)} {key_type}, {columns}")
+
+
+def _clip_ranges(ranges: pd.DataFrame, deviations: float, slack: float) -> tuple[tuple, np.ndarray]:
     """Clip whole ranges, and mark those that a cut went through, with their neighbours."""
     low, high, copies, centre, variance = (
         ranges[name].to_numpy() for name in ("low", "high", "copies", "centre", "variance")
@@ -95,11 +97,5 @@ def _clip_ranges(ranges: pd.DataFrame, deviations: float, slack: float) -> tuple
         steps += 1
 
     near_a_cut = np.convolve(was_cut, np.ones(2 * _NEIGHBOURS + 1))[_NEIGHBOURS:-_NEIGHBOURS] > 0
-    result = {
-        "kept": copies[kept].sum(),
-        "removed": copies[~kept].sum(),
-        "steps": steps,
-        "mean": mean,
-        "stddev": stddev,
-    }
+    result = copies[kept].sum(), copies[~kept].sum(), steps, mean, stddev
     return result, near_a_cut & (low < high)

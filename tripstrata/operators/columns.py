@@ -62,7 +62,7 @@ def cast_losses(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
     def outcome(i: int, kind: str) -> str:
         drops_fraction = kind.strip().lower() in _INTEGER_TYPES
-        has_fraction = f"contains(text_{i}, '.') AND NOT endswith(rtrim('0 ', text_{i}), '.')"
+        has_fraction = f"contains(text_{i}, '.') AND text_{i} RLIKE '[.]0*[1-9]'"
         return (
             f"CASE WHEN text_{i} IS NULL THEN 0 WHEN value_{i} IS NULL THEN 1"
             f" WHEN {drops_fraction} AND {has_fraction} THEN 2 ELSE 3 END AS outcome_{i}"

@@ -16,6 +16,7 @@ from tripstrata.functions.sql import array_literal, matches, named, quoted
 from tripstrata.functions.times import STANDARD_SHAPE
 from tripstrata.operators.columns import with_columns_once
 from tripstrata.operators.joins import broadcast_if_small
+from tripstrata.sources.scratch import cut_lineage
 
 _NOT_BLANK = "trim(line_text) != ''"
 _TOP_LEVEL_CSV = "endswith(file_name, '.csv') AND NOT contains(file_name, '/')"
@@ -93,16 +94,10 @@ def validate_folders(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     Lines are counted per file and width in a single pass. The header is then the first line of
     the width that starts earliest, and records of any other width are malformed.
     """
+    is_csv, has_text = F.expr(_TOP_LEVEL_CSV), F.expr(_NOT_BLANK)
     widths = (
-        lines.select(
-            "folder",
-            F.when(F.expr(_TOP_LEVEL_CSV), F.col("file_name")).alias("csv_file"),
-            F.when(F.expr(f"{_TOP_LEVEL_CSV} AND {_NOT_BLANK}"), csv_field_count("line_text")).alias(
-                "width"
-            ),
-            "line_no",
-            "line_text",
-        )
+        lines.withColumn("csv_file", F.when(is_csv, F.col("file_name")))
+        .withColumn("width", F.when(is_csv & has_text, csv_field_count("line_text")))
         .groupBy("folder", "csv_file", "width")
         .agg(
             *named(
@@ -148,23 +143,22 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
     Columns are named by the header of the folder's first file, as a load would name them.
     """
-    headers = broadcast_if_small(file_headers(lines))
+    headers = cut_lineage(file_headers(lines))
+    is_time = f"{matches('value', STANDARD_SHAPE)} AND try_cast(value AS timestamp) IS NOT NULL"
     # Each value gets the number of its narrowest type. Up to double, each type holds the ones
     # before it; a timestamp column must hold nothing else.
     kind = f"""
-        CASE WHEN {matches("value", "[+-]?[0-9]+")} THEN
-               CASE WHEN length(value) < 10 OR try_cast(value AS int) IS NOT NULL THEN 1
-                    WHEN try_cast(value AS bigint) IS NOT NULL THEN 2 ELSE 3 END
-             WHEN {matches("value", FLOATING_POINT)} THEN 3
-             WHEN {matches("value", STANDARD_SHAPE)}
-                  AND try_cast(value AS timestamp) IS NOT NULL THEN 4
-             ELSE 5 END AS kind"""
+        CASE WHEN contains(value, ':') THEN if({is_time}, 4, 5)
+             WHEN NOT {matches("value", FLOATING_POINT)} THEN 5
+             WHEN contains(value, '.') OR try_cast(value AS bigint) IS NULL THEN 3
+             WHEN try_cast(value AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1} THEN 1
+             ELSE 2 END AS kind"""
     inferred_type = """
         CASE WHEN widest <= 3 THEN elt(widest, 'int', 'bigint', 'double')
              WHEN narrowest = 4 AND widest = 4 THEN 'timestamp'
              ELSE 'string' END AS inferred_type"""
     kinds = (
-        _after_header(lines, headers)
+        _records(lines, headers)
         .select("folder", F.posexplode(csv_fields("line_text")).alias("place", "value"))
         .where("value != ''")
         .selectExpr("folder", "place", kind)
@@ -186,8 +180,5 @@ def _file_key(lines: DataFrame) -> list[str]:
 
 def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Each record beside what is known about its file's header."""
-    return _after_header(lines, broadcast_if_small(headers))
-
-
-def _after_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    return lines.where(_NOT_BLANK).join(headers, _file_key(lines)).where("line_no > header_no")
+    beside_header = lines.where(_NOT_BLANK).join(broadcast_if_small(headers), _file_key(lines))
+    return beside_header.where("line_no > header_no")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.sql import named, quoted
 from tripstrata.operators.components import connected_components
+from tripstrata.operators.joins import broadcast_if_small
 from tripstrata.sources.scratch import cut_lineage
 
 _CELLS_PER_BLOCK = 128
@@ -15,18 +16,21 @@ _CELLS_PER_BLOCK = 128
 def collapse_copies(df: DataFrame, columns: Sequence[str], source: str) -> DataFrame:
     """One row per distinct ``columns``, with its smallest source, ``copies`` and ``file_count``.
 
-    Null equals null. Copies are counted within each task first, so a record that fills much of
-    the table reaches the shuffle as one row per task and source.
+    Null equals null. Most rows have no copy, which their hashes alone prove, so only rows whose
+    hash repeats are compared in full. Those are counted within each task first, so a record that
+    fills much of the table reaches the shuffle as one row per task and source.
     """
-    # The minimum of a text is aggregated by sorting. A leading hash settles almost every
-    # comparison of that sort, while the columns after it keep the grouping exact.
-    return (
-        df.groupBy(*columns, source)
+    hashed = df.select(F.xxhash64(*columns).alias("_hash"), *columns, source)
+    repeated = broadcast_if_small(hashed.groupBy("_hash").count().where("count > 1").drop("count"))
+    singles = hashed.join(repeated, "_hash", "left_anti")
+    merged = (
+        hashed.join(repeated, "_hash", "left_semi")
+        .groupBy(hashed.columns)
         .count()
-        .groupBy(F.xxhash64(*columns).alias("_hash"), *columns)
+        .groupBy("_hash", *columns)
         .agg(F.min(source).alias(source), *named(copies="sum(count)", file_count="count(*)"))
-        .drop("_hash")
     )
+    return merged.union(singles.selectExpr("*", "1L", "1L")).drop("_hash")
 
 
 def latest_per_key(

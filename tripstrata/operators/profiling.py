@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.functions.sql import array_literal, finite, named
+from tripstrata.functions.sql import finite, named
 from tripstrata.operators.joins import broadcast_if_small
 from tripstrata.operators.quantiles import (
     MEDIAN,
@@ -16,6 +16,7 @@ from tripstrata.operators.quantiles import (
     slice_by_range,
     values_at_ranks,
 )
+from tripstrata.session import small_table
 
 DRIFT_BUCKETS = 10
 
@@ -55,9 +56,7 @@ def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             )
         )
     )
-    names = df.sparkSession.range(1, numPartitions=1).selectExpr(
-        f"explode({array_literal(columns)}) AS column_name"
-    )
+    names = small_table(df.sparkSession, zip(columns), "column_name string")
     counters = ["null_count", "nonfinite_count", "zero_count", "negative_count", "distinct_count"]
     return names.join(unusable, key, "left").join(statistics, key, "left").fillna(0, counters)
 

@@ -2,30 +2,43 @@
 
 import logging
 import re
-from collections.abc import Iterator
+import threading
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.logger import PySparkLogger
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.functions.sql import literal, named
-from tripstrata.operators.rules import REASONS, VERDICT, Rule, apply_rules
-from tripstrata.session import session_settings
+from tripstrata.functions.sql import array_literal, named, quoted
+from tripstrata.operators.rules import (
+    REASONS,
+    VERDICT,
+    Rule,
+    apply_rules,
+    breaks_no_rule,
+    split_quarantine,
+)
+from tripstrata.session import session_defaults, session_settings, small_table
+from tripstrata.sources.scratch import cut_lineage
 
 MAX_RULES = 2_000
 
-# A user's rule that divides by zero or casts junk should give null, not stop the job. Spark
-# binds this setting into an expression when it is resolved, so nothing else is affected.
-_FORGIVING = {"spark.sql.ansi.enabled": "false"}
+_FIRED, _UNKNOWN = 1, 2
+_RULES_PER_WORD = 31
+
+# The JVM only interprets a larger method, which many rules in one fused stage would make.
+_SMALL_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 _STRINGS_AND_COMMENTS = re.compile(
     r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/""", re.S
 )
 _SUBQUERY = re.compile(r"\(\s*(?:select|with|from|table|values)\b", re.I)
 
+_resolving = threading.Lock()
+
 log = logging.getLogger(__name__)
 
 
@@ -73,45 +86,54 @@ def rule_problem(rule: Rule, rows: DataFrame) -> str | None:
     return None if kind == "boolean" else f"the condition gives {kind}, not boolean"
 
 
-@contextmanager
-def _without_stack_dumps() -> Iterator[None]:
-    """PySpark logs a JVM stack for an analysis error even when the caller expects and handles it."""
-    logger = PySparkLogger.getLogger("SQLQueryContextLogger")
-    was_disabled, logger.disabled = logger.disabled, True
-    try:
-        yield
-    finally:
-        logger.disabled = was_disabled
-
-
 def tag_rows(rows: DataFrame, book: Rulebook) -> DataFrame:
     """Add ``invalid_reasons``, ``first_reason`` and ``is_valid`` by the usable rules."""
-    with session_settings(rows.sparkSession, _FORGIVING):
+    with _forgiving(rows.sparkSession):
         tagged = apply_rules(rows, list(book.usable.values()))
     return tagged.select(*rows.columns, REASONS, F.get(REASONS, 0).alias("first_reason"), VERDICT)
 
 
-def outcome_patterns(rows: DataFrame, book: Rulebook) -> DataFrame:
+def split_rows(rows: DataFrame, book: Rulebook) -> tuple[DataFrame, DataFrame]:
+    """The rows that break no usable rule, and the others with their reasons."""
+    with _forgiving(rows.sparkSession):
+        return split_quarantine(rows, list(book.usable.values()))
+
+
+def mark_passing(rows: DataFrame, book: Rulebook, name: str) -> DataFrame:
+    """Add a boolean column that tells whether a row breaks none of the usable rules."""
+    with _forgiving(rows.sparkSession):
+        return rows.withColumn(name, breaks_no_rule(list(book.usable.values())))
+
+
+def outcome_patterns(rows: DataFrame, book: Rulebook, by: Sequence[str] = ()) -> DataFrame:
     """Count rows by the ids of the rules that are ``fired`` and ``unknown`` (null) for them.
 
     This is the only pass over the rows that any rule statistic needs. Real data shows few
     patterns, so almost nothing is left to shuffle after each task has counted its own.
     """
-    marks = (
-        f"CASE int({rule.outcome}) WHEN 0 THEN '-' WHEN 1 THEN 'F' ELSE 'U' END"
-        for rule in book.usable.values()
-    )
-    with session_settings(rows.sparkSession, _FORGIVING):
-        marked = rows.selectExpr(f"concat({', '.join(marks)}) AS marks")
-    ids = f"cast(array({', '.join(map(str, book.usable))}) AS array<bigint>)"
-    return (
-        marked.groupBy("marks")
-        .count()
-        .selectExpr(
-            f"filter({ids}, (id, i) -> substr(marks, i + 1, 1) = 'F') AS fired",
-            f"filter({ids}, (id, i) -> substr(marks, i + 1, 1) = 'U') AS unknown",
-            "count AS row_count",
-        )
+    # Each outcome takes two bits, so that a pattern is a few numbers and quick to group by.
+    bits = [
+        f"shiftleft(coalesce(bigint({rule.outcome}), {_UNKNOWN}), {2 * (place % _RULES_PER_WORD)})"
+        for place, rule in enumerate(book.usable.values())
+    ]
+    words = {
+        f"_word_{start}": " | ".join(["0L", *bits[start : start + _RULES_PER_WORD]])
+        for start in range(0, len(bits) + 1, _RULES_PER_WORD)
+    }
+    with _forgiving(rows.sparkSession):
+        packed = rows.select(*by, *named(**words))
+    # Stored, so that no later filter on the ids is pushed down to be worked out for every row.
+    with session_defaults(rows.sparkSession, _SMALL_METHODS):
+        patterns = cut_lineage(packed.groupBy(packed.columns).count())
+
+    ids = f"cast({array_literal(book.usable)} AS array<bigint>)"
+    word = f"array({', '.join(words)})[int(place div {_RULES_PER_WORD})]"
+    outcome = f"shiftright({word}, 2 * mod(place, {_RULES_PER_WORD})) & 3"
+    return patterns.selectExpr(
+        *map(quoted, by),
+        f"filter({ids}, (id, place) -> {outcome} = {_FIRED}) AS fired",
+        f"filter({ids}, (id, place) -> {outcome} = {_UNKNOWN}) AS unknown",
+        "count AS row_count",
     )
 
 
@@ -132,14 +154,9 @@ def violation_report(rows: DataFrame, book: Rulebook) -> DataFrame:
         .groupBy("rule_id")
         .agg(*named(**{name: f"sum(if({test}, row_count, 0))" for name, test in counted.items()}))
     )
-    entries = ", ".join(
-        f"struct({key}L, {literal(rule.name)}, {key not in book.problems})"
-        for key, rule in book.rules.items()
-    )
-    entry_type = "struct<rule_id: bigint, rule_name: string, usable: boolean>"
+    entries = [(key, rule.name, key not in book.problems) for key, rule in book.rules.items()]
     return (
-        rows.sparkSession.range(1, numPartitions=1)
-        .selectExpr(f"inline(cast(array({entries}) AS array<{entry_type}>))")
+        small_table(rows.sparkSession, entries, "rule_id bigint, rule_name string, usable boolean")
         .join(counts, "rule_id", "left")
         .withColumns({name: F.expr(f"if(usable, coalesce({name}, 0), NULL)") for name in counted})
     )
@@ -177,3 +194,28 @@ def overlap_pairs(rows: DataFrame, book: Rulebook) -> DataFrame:
             "both_count = b_count AS b_implies_a",
         )
     )
+
+
+@contextmanager
+def _forgiving(spark: SparkSession) -> Iterator[None]:
+    """Resolve rules so that dividing by zero or casting junk gives null and does not stop the job.
+
+    Spark binds the setting into each expression as it is resolved, so it is needed only briefly.
+    """
+    with _resolving, session_settings(spark, {"spark.sql.ansi.enabled": "false"}):
+        yield
+
+
+@contextmanager
+def _without_stack_dumps() -> Iterator[None]:
+    """PySpark logs a JVM stack for an analysis error even if the caller handles that error."""
+    logger = PySparkLogger.getLogger("SQLQueryContextLogger")
+
+    def reject(record: logging.LogRecord) -> bool:
+        return False
+
+    logger.addFilter(reject)
+    try:
+        yield
+    finally:
+        logger.removeFilter(reject)

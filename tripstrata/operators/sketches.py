@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.sql import array_literal, finite, literal, named, quoted
+from tripstrata.session import small_table
 
 # 2**14 registers take at most 16 KB and give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -29,12 +30,22 @@ def distinct_sketches(df: DataFrame, key: str, columns: Sequence[str]) -> DataFr
     return df.groupBy(key).agg(*summaries).select(key, F.inline("summaries"))
 
 
-def distinct_estimates(sketches: DataFrame, key: str) -> DataFrame:
-    """Estimate distinct values from sketches alone: per key and, under a null key, overall."""
-    return sketches.groupingSets([[key, "column_name"], ["column_name"]], key, "column_name").agg(
-        *named(
-            value_count="sum(value_count)",
-            distinct_estimate="hll_sketch_estimate(hll_union_agg(sketch))",
+def distinct_estimates(sketches: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Estimate distinct values from sketches alone: per key and, under a null key, overall.
+
+    Each of ``columns`` gets its overall row even while there is no sketch of it.
+    """
+    zeros = [(name, 0) for name in columns]
+    unseen = small_table(sketches.sparkSession, zeros, "column_name string, value_count bigint")
+    return (
+        sketches.withColumn(key, F.explode(F.array(key, F.lit(None))))
+        .unionByName(unseen, allowMissingColumns=True)
+        .groupBy(key, "column_name")
+        .agg(
+            *named(
+                value_count="sum(value_count)",
+                distinct_estimate="hll_sketch_estimate(hll_union_agg(sketch))",
+            )
         )
     )
 

@@ -44,7 +44,7 @@ def approx_distinct_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per file and column, and estimate distinct values from the sketches alone."""
     bronze = read_table(spark, data_dir, "trips_text")
     summaries = stored(sketches.distinct_sketches(bronze, SOURCE_FILE, TRIP_COLUMNS), "sketches")
-    return sketches.distinct_estimates(summaries, SOURCE_FILE)
+    return sketches.distinct_estimates(summaries, SOURCE_FILE, TRIP_COLUMNS)
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:

@@ -16,7 +16,6 @@ from tripstrata.plans.inputs import (
 from tripstrata.schema import SOURCE_FILE, TIME_COLUMNS, TYPED_SCHEMA
 from tripstrata.sources import csv_files, layers
 from tripstrata.sources.dataset import read_table, table_path
-from tripstrata.sources.storage import join
 from tripstrata.trips import audit, screening
 from tripstrata.trips.summaries import summarise_days
 
@@ -35,7 +34,7 @@ def records_per_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inbox_with_declared_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the inbox strictly under the declared trip schema, in a single pass."""
-    files = join(restored_drop_folder(spark, data_dir), "*.csv")
+    files = csv_files.csv_files_in(spark, restored_drop_folder(spark, data_dir))
     return csv_files.read_csv_strict(spark, files, TYPED_SCHEMA)
 
 

@@ -2,9 +2,11 @@
 
 import re
 from collections.abc import Sequence
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tripstrata.schema import SOURCE_FILE
 from tripstrata.sources.storage import Storage, join
@@ -40,21 +42,24 @@ def read_csv_strict(
     only checks the fields that a query reads, so store every column to check every record.
     ``escape`` is the character that precedes a quote inside a quoted field.
     """
-    return spark.read.csv(
-        paths if isinstance(paths, str) else list(paths),
-        schema=schema,
-        inferSchema=schema is None,
-        header=True,
-        enforceSchema=False,
-        escape=escape,
-        mode="FAILFAST",
-    )
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    options = {"header": True, "enforceSchema": False, "escape": escape, "mode": "FAILFAST"}
+    table = spark.read.csv(paths, schema, inferSchema=schema is None, **options)
+    if schema is None and {kind for _, kind in table.dtypes} == {"string"}:
+        inferred = _infer_without_headers(spark, paths, table.columns, escape)
+        return spark.read.csv(paths, inferred, **options)
+    return table
 
 
 def read_csv_dir(
     spark: SparkSession, folder: str, schema: str | None = None, escape: str = '"'
 ) -> DataFrame:
-    """Strictly read the ``*.csv`` files that lie directly in a folder.
+    """Strictly read the ``*.csv`` files that lie directly in a folder."""
+    return read_csv_strict(spark, csv_files_in(spark, folder), schema, escape)
+
+
+def csv_files_in(spark: SparkSession, folder: str) -> list[str]:
+    """The ``*.csv`` files directly in a folder, as paths for a reader; hidden ones are left out.
 
     Raises ``FileNotFoundError`` if there are none.
     """
@@ -67,7 +72,7 @@ def read_csv_dir(
     ]
     if not files:
         raise FileNotFoundError(f"There is no *.csv file directly in {folder}")
-    return read_csv_strict(spark, files, schema, escape)
+    return files
 
 
 def with_source_file(df: DataFrame) -> DataFrame:
@@ -75,5 +80,23 @@ def with_source_file(df: DataFrame) -> DataFrame:
     return df.withColumn(SOURCE_FILE, F.input_file_name())
 
 
+def _infer_without_headers(
+    spark: SparkSession, paths: list[str], names: list[str], escape: str
+) -> StructType:
+    """Infer types again, leaving out every spelling of the header.
+
+    Spark's inference skips only exact copies of the first header. One file whose header differs
+    in case or quoting is taken for a record, and turns every column into text.
+    """
+    spelling = F.lower(F.translate("value", '"', ""))
+    records = spark.read.text(paths).where(spelling != ",".join(names).lower())
+    # Only the JVM's reader takes lines from a DataFrame without passing them through Python.
+    lines = getattr(records._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    reader = spark.read.options(inferSchema=True, escape=escape)._jreader
+    found = [field.dataType for field in DataFrame(reader.csv(lines), spark).schema]
+    kinds = chain(found, repeat(StringType()))
+    return StructType([StructField(name, kind) for name, kind in zip(names, kinds)])
+
+
 def _without_wildcards(location: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)

@@ -5,16 +5,19 @@ from collections.abc import Iterable, Mapping
 from datetime import date, timedelta
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripstrata.session import session_defaults, small_table
 from tripstrata.sources.storage import Storage, join
 
 # The folder value under which Spark stores rows without a date.
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
+# Spark's default, INT96, is deprecated in Parquet, slower to write and has no statistics.
+WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 Day = date | str | None
 
 
@@ -52,19 +55,19 @@ def read_date_range(spark: SparkSession, path: str, by: str, first: str, last: s
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty table, which the limit lets the optimizer recognise as one."""
-    return spark.createDataFrame([], schema).limit(0)
+    """An empty table that the optimizer recognises as one."""
+    return small_table(spark, [], schema)
 
 
-def create_if_missing(spark: SparkSession, path: str, schema: StructType | str) -> None:
-    """Give a table that does not exist yet a schema and no rows, so that it can be read."""
+def create_if_missing(spark: SparkSession, path: str, schema: StructType | str, by: str) -> None:
+    """Start a table that will be partitioned by a column, so that it can be read while empty."""
     if not Storage(spark, path).exists(path):
-        write_layer(no_rows(spark, schema), path)
+        write_layer(no_rows(spark, schema).drop(by), join(path, date_folder(by, None)))
 
 
 def write_layer(df: DataFrame, path: str) -> None:
     """Replace an unpartitioned table."""
-    df.write.parquet(path, mode="overwrite")
+    _write(df, path, "overwrite")
 
 
 def write_partitioned(df: DataFrame, path: str, by: str, *, clustered: bool = False) -> None:
@@ -83,7 +86,7 @@ def write_compact(df: DataFrame, path: str, by: str) -> None:
 
 def append_partitioned(df: DataFrame, path: str, by: str) -> None:
     """Add rows to a table with one folder per date, leaving its files as they are."""
-    df.hint("rebalance", by).write.parquet(path, mode="append", partitionBy=by)
+    _write(df.hint("rebalance", by), path, "append", by)
 
 
 def overwrite_dates(df: DataFrame, path: str, by: str, *, clustered: bool = False) -> None:
@@ -92,7 +95,7 @@ def overwrite_dates(df: DataFrame, path: str, by: str, *, clustered: bool = Fals
     For rows that can be computed again from elsewhere. Rows that come from the same table need
     the journal in ``tripstrata.sources.updates``.
     """
-    _overwrite(df if clustered else df.hint("rebalance", by), path, by, "dynamic")
+    _write(df if clustered else df.hint("rebalance", by), path, "overwrite", by, scope="dynamic")
 
 
 def date_sizes(df: DataFrame, by: str) -> dict[str | None, int]:
@@ -114,19 +117,14 @@ def tasks_by_date(
     value when a task is retried.
     """
     tasks = [math.ceil(size / rows_per_task) for size in sizes.values()]
-    shares = pa.table(
-        {
-            "_day": pa.array(sizes, pa.string()),
-            "_tasks": pa.array(tasks, pa.int32()),
-            "_next_task": pa.array(accumulate(tasks), pa.int32()),
-        }
+    shares = small_table(
+        df.sparkSession,
+        zip(sizes, tasks, accumulate(tasks)),
+        "_day string, _tasks int, _next_task int",
     )
     return (
         df.withColumn("_spread", spread)
-        .join(
-            F.broadcast(df.sparkSession.createDataFrame(shares)),
-            F.col(by).eqNullSafe(F.col("_day").cast("date")),
-        )
+        .join(F.broadcast(shares), F.col(by).eqNullSafe(F.col("_day").cast("date")))
         .repartitionById(max(sum(tasks), 1), F.expr("_next_task - 1 - int(pmod(_spread, _tasks))"))
         .select(df.columns)
     )
@@ -143,12 +141,15 @@ def stored_date_folders(spark: SparkSession, path: str, by: str, dates: Iterable
     return sorted(filter(Storage(spark, path).exists, wanted))
 
 
-def _overwrite(df: DataFrame, path: str, by: str, scope: str) -> None:
-    df.write.option("partitionOverwriteMode", scope).parquet(path, mode="overwrite", partitionBy=by)
+def _write(
+    df: DataFrame, path: str, mode: str, by: str | None = None, scope: str = "static"
+) -> None:
+    with session_defaults(df.sparkSession, WRITE_SETTINGS):
+        df.write.option("partitionOverwriteMode", scope).parquet(path, mode=mode, partitionBy=by)
 
 
 def _replace_table(df: DataFrame, path: str, by: str) -> None:
-    _overwrite(df, path, by, "static")
+    _write(df, path, "overwrite", by)
     if not Storage(df.sparkSession, path).has_folder(path):
         # With no rows Spark writes no file at all, and a reader would find no schema.
         write_layer(df.limit(0).select(*df.drop(by).columns, by), path)

@@ -45,7 +45,7 @@ def stream_silver(
     messages = first_deliveries(read_feed(spark, feed_dir))
     paths = join(silver_dir, CLEAN), join(silver_dir, QUARANTINE)
     for rows, path in zip(split_trips(messages), paths):
-        create_if_missing(spark, path, rows.schema)
+        create_if_missing(spark, path, rows.schema, "batch")
 
     def route(batch: DataFrame, number: int) -> None:
         writes = (
@@ -69,7 +69,7 @@ def stream_summary(
     days = summarise_days(
         first_deliveries(clean, "pickup_ts", "trip_distance", "trip_duration_min", "total_amount")
     )
-    create_if_missing(spark, summary_path, days.schema)
+    create_if_missing(spark, summary_path, days.schema, TRIP_DATE)
     return for_each_batch(
         days, lambda batch, _: overwrite_dates(batch, summary_path, TRIP_DATE), checkpoint, interval
     )

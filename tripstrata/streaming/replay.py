@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripstrata.sources.layers import write_partitioned
 from tripstrata.sources.lines import restore_files
 from tripstrata.sources.storage import Storage, join
 
@@ -25,7 +26,7 @@ def replay_rows(rows: DataFrame, inbox: str, *jobs: Job, deliveries: int = 2, se
     storage = Storage(rows.sparkSession, inbox)
     waiting = storage.new_folder(inbox, "_waiting")
     dealt = rows.withColumn("delivery", F.floor(F.rand(seed) * deliveries))
-    dealt.write.parquet(waiting.location, mode="append", partitionBy="delivery")
+    write_partitioned(dealt, waiting.location, "delivery", clustered=True)
     _deliver(storage, waiting.location, inbox, jobs, deliveries)
     waiting.remove()
 

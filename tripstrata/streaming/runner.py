@@ -9,9 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from tripstrata.session import session_settings
+from tripstrata.session import session_defaults, session_settings
 from tripstrata.sources import updates
-from tripstrata.sources.layers import create_if_missing
+from tripstrata.sources.layers import WRITE_SETTINGS, create_if_missing
 
 # A backlog is worked off in batches of at most this size, so a failure repeats little work.
 MAX_BATCH_BYTES = 64 * 1024**3
@@ -23,6 +23,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -54,7 +55,10 @@ def for_each_batch(
     def write_once_computed(batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
-            write(batch, number)
+            # Spark turns adaptive execution off for a stateful stream. What is done with its
+            # batches is plain batch work, which needs it to size files and split hot dates.
+            with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                write(batch, number)
         finally:
             batch.unpersist()
 
@@ -71,7 +75,7 @@ def upsert_into(
     interval: str | None,
 ) -> StreamingQuery:
     """Keep a table stored by date equal to a streaming aggregate, rewriting changed dates only."""
-    create_if_missing(aggregates.sparkSession, path, aggregates.schema)
+    create_if_missing(aggregates.sparkSession, path, aggregates.schema, by)
     return for_each_batch(
         aggregates, lambda batch, _: updates.upsert(batch, path, by, keys), checkpoint, interval
     )
@@ -81,6 +85,5 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = {key: value for key, value in STATE_SETTINGS.items() if not spark.conf.get(key, None)}
-    with session_settings(spark, unset):
+    with session_defaults(spark, STATE_SETTINGS | WRITE_SETTINGS):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.numbers import MONEY, as_money
 from tripstrata.functions.sql import named
-from tripstrata.trips.screening import TRIP_DATE, with_clean_flag, with_trip_date, with_trip_times
+from tripstrata.trips.screening import TRIP_DATE, ready_for_rules, with_clean_flag, with_trip_date
 from tripstrata.trips.summaries import DAILY_FIGURES, FIGURES
 
 GATE_FIGURES = ("row_count", "quarantined_count", "quarantined_share")
@@ -43,7 +43,7 @@ def reconcile_layers(
 
     A date that any table holds gets a row, so trips that appear from nowhere show up too.
     """
-    layers = {"bronze": with_trip_times(bronze), "clean": clean, "quarantined": quarantine}
+    layers = {"bronze": ready_for_rules(bronze), "clean": clean, "quarantined": quarantine}
     tallies = [_tally(trips, layer) for layer, trips in layers.items()]
     tallies.append(summary.selectExpr(TRIP_DATE, "trip_count AS gold_trips"))
     counts = [*(f"{layer}_rows" for layer in layers), "gold_trips"]

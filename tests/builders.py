@@ -64,7 +64,9 @@ def csv_line(**changes) -> str:
     return ",".join(values[name] or "" for name in TRIP_COLUMNS)
 
 
-def message(message_id: int, received_at: datetime = PICKUP + timedelta(hours=1), **changes) -> dict:
+def message(
+    message_id: int, received_at: datetime = PICKUP + timedelta(hours=1), **changes
+) -> dict:
     return {"message_id": message_id, "received_at": received_at} | trip(**changes)
 
 

@@ -44,7 +44,9 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     with open_dataset(data_dir) as connection:
         described = connection.sql(f"DESCRIBE {sql}").fetchall()
         expected = connection.sql(sql).fetchall()
-    types = {name: _SPARK_TYPE_NAMES.get(kind.lower(), kind.lower()) for name, kind, *_ in described}
+    types = {
+        name: _SPARK_TYPE_NAMES.get(kind.lower(), kind.lower()) for name, kind, *_ in described
+    }
     assert dict(actual.dtypes) == types, set(actual.dtypes) ^ set(types.items())
     assert_same_rows(rows(actual, *types), expected)
 
@@ -54,7 +56,7 @@ def _plain(value):
 
 
 def _sort_key(row: Sequence) -> tuple:
-    """Exact values decide the order before floating-point ones, which may differ in the last bits."""
+    """Exact values decide the order before floats do, which may differ in their last bits."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.9g}" if isinstance(value, float) else "" for value in row]
 

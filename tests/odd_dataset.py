@@ -198,7 +198,9 @@ def _drop_folders(dice: random.Random) -> list[dict]:
             "B.csv": [f" {HEADER.upper()} , Booking Fee,vendorid", *_untidy_lines(dice, 30)],
             "c.csv": ["vendorid,extra", "3000000000,1", "1,2,3", "4"],
         },
-        "wide": {"a.csv": ["a,b,c,d,e", "2147483647,2147483648,1e3,,9223372036854775808", "+1,1,1,,1"]},
+        "wide": {
+            "a.csv": ["a,b,c,d,e", "2147483647,2147483648,1e3,,9223372036854775808", "+1,1,1,,1"]
+        },
         "nothing": {"sub/a.csv": [HEADER]},
     }
     return [line for folder, files in drops.items() for line in _archive(files, folder=folder)]

@@ -67,7 +67,9 @@ def test_review_sample_is_a_fair_part_of_each_reason(spark, data_dir):
     for reason, trips in population.items():
         assert len(drawn[reason]) == min(len(trips), 100)
         assert _bag(drawn[reason]) <= _bag(trips)
-        everyone, chosen = (sorted(t[1] or datetime.max for t in ts) for ts in (trips, drawn[reason]))
+        everyone, chosen = (
+            sorted(t[1] or datetime.max for t in ts) for ts in (trips, drawn[reason])
+        )
         for time in everyone:
             share = bisect_left(everyone, time) / len(everyone)
             assert bisect_left(chosen, time) / len(chosen) == pytest.approx(share, abs=0.25)

@@ -111,7 +111,9 @@ def test_duration_cuts_each_time_to_whole_seconds(spark):
 
 
 def test_duration_follows_the_session_zone_across_a_clock_change(spark):
-    texts = small_table(spark, [("2016-03-13 01:55:00", "2016-03-13 03:05:00")], "a string, b string")
+    texts = small_table(
+        spark, [("2016-03-13 01:55:00", "2016-03-13 03:05:00")], "a string, b string"
+    )
     for zone, minutes in [("UTC", 70), ("America/New_York", 10)]:
         with session_settings(spark, {"spark.sql.session.timeZone": zone}):
             times = texts.withColumns({name: parse_timestamp_fixed(name) for name in "ab"})
@@ -138,7 +140,9 @@ def test_any_text_survives_as_a_literal_or_a_name(spark):
 
 
 def test_areas_include_their_edges_and_distances_shrink_with_latitude(spark):
-    points = small_table(spark, [(0.0, 60.0, 1.0), (math.nan, 0.0, 0.0)], "x double, y double, z double")
+    points = small_table(
+        spark, [(0.0, 60.0, 1.0), (math.nan, 0.0, 0.0)], "x double, y double, z double"
+    )
     inside = points.select(Area(0, 1, 0, 60).contains("x", "y").alias("inside"))
     assert column(inside, "inside") == [True, False]
     assert points.select(straight_miles("x", "y", "z", "y")).first()[0] == pytest.approx(34.545)

@@ -142,7 +142,11 @@ def test_gate_publishes_a_day_with_exactly_a_tenth_quarantined(spark, roots):
 def test_screening_by_a_rule_table_reports_the_rules_it_skips(spark, roots, tmp_path):
     store_bronze(roots, trip(), trip(minutes=0), trip(minutes=1))
     rules = [
-        {"rule_id": 1, "rule_name": "fast", "rule_condition": "trip_distance / trip_duration_min > 2"},
+        {
+            "rule_id": 1,
+            "rule_name": "fast",
+            "rule_condition": "trip_distance / trip_duration_min > 2",
+        },
         {"rule_id": 2, "rule_name": "typo", "rule_condition": "distance > 9"},
     ]
     rules_path = write_table(tmp_path / "rules.parquet", rules, RULE_SCHEMA)

@@ -31,7 +31,9 @@ def table(spark, tmp_path) -> str:
 
 
 def heavy_day(spark, trips: int):
-    return spark.range(trips, numPartitions=8).selectExpr("hash(id) AS n", "date'2024-03-01' AS day")
+    return spark.range(trips, numPartitions=8).selectExpr(
+        "hash(id) AS n", "date'2024-03-01' AS day"
+    )
 
 
 def test_dates_come_back_from_their_folders(spark, table):

@@ -64,7 +64,9 @@ def test_tariffs_match_a_least_squares_solver(spark, data_dir):
     groups = {key: g for key, g in trips.groupby([months, "ratecodeid"]) if len(g) >= 30}
     assert fitted.keys() == groups.keys()
     for key, group in groups.items():
-        design = np.column_stack([np.ones(len(group)), group.trip_distance, group.trip_duration_min])
+        design = np.column_stack(
+            [np.ones(len(group)), group.trip_distance, group.trip_duration_min]
+        )
         prices = np.linalg.lstsq(design, group.fare_amount)[0]
         rmse = np.sqrt(np.mean((design @ prices - group.fare_amount) ** 2))
         assert fitted[key] == pytest.approx((len(group), *prices, rmse), abs=0.000051)
@@ -77,7 +79,8 @@ def test_durations_beat_the_median_on_later_trips(spark, sample_dir):
     later = as_pandas(analytics.trip_duration_model(spark, sample_dir))
     assert len(later) == len(trips) - len(earlier)
     error = (later.predicted_min - later.trip_duration_min).abs().mean()
-    assert error <= 0.6 * (earlier.trip_duration_min.median() - later.trip_duration_min).abs().mean()
+    median_error = (earlier.trip_duration_min.median() - later.trip_duration_min).abs().mean()
+    assert error <= 0.6 * median_error
 
 
 def test_predicted_durations_do_not_depend_on_the_scored_trips(spark, odd_dir):
@@ -99,7 +102,9 @@ def test_distances_are_accurate_on_held_out_trips(spark, sample_dir):
 def test_every_wanted_distance_is_estimated_without_looking_at_it(spark, odd_dir):
     trips = read_table(spark, odd_dir, "trips_typed")
     kinds = []
-    timed = rows(with_trip_times(trips), "pickup_ts", "trip_duration_min", "trip_distance", "total_amount")
+    timed = rows(
+        with_trip_times(trips), "pickup_ts", "trip_duration_min", "trip_distance", "total_amount"
+    )
     for pickup, minutes, miles, total in timed:
         if minutes and 0 < minutes <= 360 and total is not None and 0 <= total < math.inf:
             if miles is None or miles <= 0:

@@ -38,12 +38,16 @@ def test_components_of_long_shuffled_chains_and_hubs(spark):
     edges += [(dice.randrange(500, 600), dice.randrange(500, 600)) for _ in range(60)]
     groups = components_of({node for edge in edges for node in edge}, edges)
     expected = [(node, min(group)) for group in groups for node in group if node != min(group)]
-    assert_same_rows(connected_components(small_table(spark, edges, "a bigint, b bigint")), expected)
+    assert_same_rows(
+        connected_components(small_table(spark, edges, "a bigint, b bigint")), expected
+    )
 
 
 def test_nearby_groups_match_all_pairs(spark):
     dice, reach = random.Random(0), 3
-    points = [(dice.randrange(2), dice.randrange(-40, 560), dice.randrange(-9, 9)) for _ in range(700)]
+    points = [
+        (dice.randrange(2), dice.randrange(-40, 560), dice.randrange(-9, 9)) for _ in range(700)
+    ]
     points += points[:20] + [(5, 511, 0), (5, 514, 3), (6, 511, 0), (6, 515, 0)]
     links = [
         (i, j)
@@ -67,21 +71,29 @@ def test_rows_whose_hashes_collide_are_not_merged(spark):
     )
     assert_same_rows(
         collapsed,
-        [("x", None, "f1", 2, 1), (None, "x", "f1", 2, 1), ("y", None, "f1", 4, 2), ("z", "z", "f3", 1, 1)],
+        [
+            ("x", None, "f1", 2, 1),
+            (None, "x", "f1", 2, 1),
+            ("y", None, "f1", 4, 2),
+            ("z", "z", "f3", 1, 1),
+        ],
     )
 
 
 def test_ranks_are_exact_when_groups_span_many_slices(spark):
     dice = random.Random(0)
     groups = {"wide": [dice.gauss(0, 1) for _ in range(2001)] + [0.5] * 900, "one": [3.0]}
-    values = small_table(spark, [(k, v) for k in groups for v in groups[k]], "k string, value double")
+    values = small_table(
+        spark, [(k, v) for k in groups for v in groups[k]], "k string, value double"
+    )
     shares = [0, 0.1, 0.3, 0.5, 0.7, 1]
     ranks = {f"at_{i}": quantiles.rank_of(share) for i, share in enumerate(shares)}
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         sliced = quantiles.slice_by_range(quantiles.count_values(values, ["k"]), ["k"])
     assert len(set(column(sliced, "slice"))) > 4
     expected = [
-        (k, len(v), *np.quantile(v, shares, method="inverted_cdf").tolist()) for k, v in groups.items()
+        (k, len(v), *np.quantile(v, shares, method="inverted_cdf").tolist())
+        for k, v in groups.items()
     ]
     assert_same_rows(quantiles.values_at_ranks(sliced, ["k"], ranks), expected)
     assert_same_rows(quantiles.few_values_at_ranks(sliced, ["k"], ranks), expected)
@@ -144,7 +156,9 @@ def test_a_value_exactly_at_the_threshold_is_frequent(spark):
 def test_planes_are_null_where_no_single_fit_is_best(spark):
     grid = [(x / 10, y / 10) for x in range(5) for y in range(5)]
     table = [("exact", x, y, 1 + 2 * x - 3 * y) for x, y in grid]
-    table += [("constant", 0.1, y, y) for _, y in grid] + [("line", x, 3 * x + 1, x) for x, _ in grid]
+    table += [("constant", 0.1, y, y) for _, y in grid] + [
+        ("line", x, 3 * x + 1, x) for x, _ in grid
+    ]
     points = small_table(spark, table, "k string, x double, y double, t double").repartition(4)
     fitted = fit_planes(points, ["k"], "t", "x", "y")
     assert_same_rows(
@@ -178,7 +192,9 @@ def test_there_are_no_more_centres_than_distinct_points(spark):
     assert fit_centres(points, 12, 1.0, 1e-3) == distinct
 
 
-@pytest.mark.parametrize("max_bytes, strategy", [(10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    "max_bytes, strategy", [(10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")]
+)
 def test_only_a_side_that_proves_small_is_broadcast(spark, capsys, max_bytes, strategy):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = spark.range(100).join(broadcast_if_small(spark.range(10), max_bytes), "id")
@@ -190,6 +206,7 @@ def test_only_a_side_that_proves_small_is_broadcast(spark, capsys, max_bytes, st
 def test_sorts_place_nulls_and_nan(spark):
     values = [(1.0, "b"), (None, "c"), (math.nan, "d"), (1.0, "a"), (2.0, None)]
     table = small_table(spark, values, "v double, name string")
-    assert column(reports.sort_by_metric(table, "v", ["name"]), "name") == ["d", None, "a", "b", "c"]
+    largest_first = reports.sort_by_metric(table, "v", ["name"])
+    assert column(largest_first, "name") == ["d", None, "a", "b", "c"]
     assert column(reports.preview(table, 2, order_by=["name"]), "name") == [None, "a"]
     assert rows(reports.row_count(reports.preview(table, 3))) == [(3,)]

@@ -111,7 +111,7 @@ def full_refresh(
 
 
 def count_tables(spark: SparkSession, bronze_dir: str, silver_dir: str, gold_dir: str) -> DataFrame:
-    """Count the rows of the six stored tables, and the trips or faults that those rows stand for."""
+    """Count the rows of the six stored tables, and the trips or faults that they stand for."""
 
     def tally(name: str, path: str, counted: str = "1") -> DataFrame:
         return read_layer(spark, path).selectExpr(

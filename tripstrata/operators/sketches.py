@@ -74,7 +74,9 @@ def frequent_values(df: DataFrame, columns: Sequence[str], share: float = 0.01)
         .count()
         .where(f"count >= {threshold}")
         .selectExpr(
-            f"{array_literal(columns)}[place] AS column_name", "column_value", "count AS value_count"
+            f"{array_literal(columns)}[place] AS column_name",
+            "column_value",
+            "count AS value_count",
         )
     )
 

@@ -49,12 +49,16 @@ def fare_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_tariffs(clean_typed_trips(spark, data_dir))
 
 
-def trip_duration_model(spark: SparkSession, data_dir: str, cutoff: str = "2024-03-01") -> DataFrame:
+def trip_duration_model(
+    spark: SparkSession, data_dir: str, cutoff: str = "2024-03-01"
+) -> DataFrame:
     """Learn durations from the trips before a date, and predict those of the later trips."""
     return predict_later_trips(clean_typed_trips(spark, data_dir), cutoff)
 
 
-def distance_imputation(spark: SparkSession, data_dir: str, cutoff: str = "2024-03-01") -> DataFrame:
+def distance_imputation(
+    spark: SparkSession, data_dir: str, cutoff: str = "2024-03-01"
+) -> DataFrame:
     """Estimate missing distances, and show the accuracy on known ones from a date on."""
     return impute_distances(read_table(spark, data_dir, "trips_typed"), cutoff)
 

@@ -81,7 +81,9 @@ def silver_rerun_replaces_dates(
 
 def _refined(spark: SparkSession, data_dir: str) -> chain.ChainTables:
     tables = chain.ChainTables.under(new_workspace(spark))
-    chain.refine_silver(spark, table_path(spark, data_dir, "trips_text"), tables.audit, tables.clean)
+    chain.refine_silver(
+        spark, table_path(spark, data_dir, "trips_text"), tables.audit, tables.clean
+    )
     return tables
 
 

@@ -10,7 +10,9 @@ FROM (
   SELECT *, if(isfinite(value), value, NULL) AS finite
   FROM (
     SELECT true AS is_row,
-           COLUMNS(* EXCLUDE (tpep_pickup_datetime, tpep_dropoff_datetime, store_and_fwd_flag))::DOUBLE
+           COLUMNS(
+             * EXCLUDE (tpep_pickup_datetime, tpep_dropoff_datetime, store_and_fwd_flag)
+           )::DOUBLE
     FROM trips_typed
     UNION ALL BY NAME
     SELECT false AS is_row

@@ -11,8 +11,9 @@ SELECT trip_date,
        total_revenue / nullif(sum(if(day = trip_date - 7, revenue, 0)), 0) AS week_ratio,
        sum(if(day >= date_trunc('month', trip_date), revenue, 0)) AS revenue_month_to_date
 FROM (
-  SELECT DISTINCT unnest(generate_series(date_trunc('month', day), last_day(day), INTERVAL 1 DAY))::DATE
-           AS trip_date
+  SELECT DISTINCT unnest(
+           generate_series(date_trunc('month', day), last_day(day), INTERVAL 1 DAY)
+         )::DATE AS trip_date
   FROM days
 )
 LEFT JOIN days ON day <= trip_date

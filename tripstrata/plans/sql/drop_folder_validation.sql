@@ -1,5 +1,6 @@
 SELECT folder,
-       (SELECT count(DISTINCT file_name) FROM drop_files WHERE folder = folders.folder) AS csv_files,
+       (SELECT count(DISTINCT file_name) FROM drop_files WHERE folder = folders.folder)
+         AS csv_files,
        count(*) FILTER (NOT is_header) AS records,
        count(*) FILTER (len(fields) <> len(header)) AS malformed_records,
        count(*) FILTER (is_header AND list_transform(header, lambda name: lower(trim(name))) <> [

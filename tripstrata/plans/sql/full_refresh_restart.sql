@@ -1,6 +1,7 @@
 SELECT unnest(['bronze', 'trips_clean', 'investigation_trips', 'invalid_reason_counts',
                'daily_summary', 'vendor_payment_summary']) AS table_name,
-       unnest([trips, clean, trips - clean, list_unique(faults)::BIGINT, dates, pairs]) AS row_count,
+       unnest([trips, clean, trips - clean, list_unique(faults)::BIGINT, dates, pairs])
+         AS row_count,
        unnest([trips, clean, trips - clean, len(faults), clean, clean]) AS counted
 FROM (
   SELECT count(*) AS trips,

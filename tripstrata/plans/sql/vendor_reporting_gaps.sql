@@ -1,5 +1,7 @@
 SELECT vendorid, lag(pickup) OVER (PARTITION BY vendorid ORDER BY pickup) AS gap_start,
        pickup AS gap_end, date_diff('second', gap_start, gap_end) AS gap_seconds
-FROM (SELECT DISTINCT vendorid, date_trunc('second', tpep_pickup_datetime) AS pickup FROM trips_typed)
+FROM (
+  SELECT DISTINCT vendorid, date_trunc('second', tpep_pickup_datetime) AS pickup FROM trips_typed
+)
 WHERE vendorid IS NOT NULL AND pickup IS NOT NULL
 QUALIFY gap_seconds > 21600

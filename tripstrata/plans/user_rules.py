@@ -15,7 +15,7 @@ def rules_tag_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vet each rule, and count the trips that it rejects, rejects first or alone, or cannot judge."""
+    """Vet each rule, and count the trips it rejects, rejects first or alone, or cannot judge."""
     return rulebook.violation_report(*_trips_and_rules(spark, data_dir))
 
 

@@ -17,14 +17,16 @@ NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 # Spark's default, INT96, is deprecated in Parquet, slower to write and has no statistics.
 WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# Opening a file per date costs more than its few rows do, so small dates stay spread over tasks.
+_SPREAD_DATES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 Day = date | str | None
 
 
 def read_layer(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a stored table, recovering its date column from the folder names if it has one."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return _with_date_type(reader.parquet(path))
+    return _read(spark, [path], schema)
 
 
 def read_dates(
@@ -43,8 +45,7 @@ def read_dates(
         return read_layer(spark, path).limit(0)
     if not folders:
         return no_rows(spark, schema)
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return _with_date_type(reader.option("basePath", path).parquet(*folders))
+    return _read(spark, folders, schema, basePath=path)
 
 
 def read_date_range(spark: SparkSession, path: str, by: str, first: str, last: str) -> DataFrame:
@@ -141,10 +142,19 @@ def stored_date_folders(spark: SparkSession, path: str, by: str, dates: Iterable
     return sorted(filter(Storage(spark, path).exists, wanted))
 
 
+def _read(
+    spark: SparkSession, paths: list[str], schema: StructType | str | None, **options: str
+) -> DataFrame:
+    reader = (spark.read if schema is None else spark.read.schema(schema)).options(**options)
+    # One wave of tasks lists the date folders, where Spark would start a task for each folder.
+    with session_defaults(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        return _with_date_type(reader.parquet(*paths))
+
+
 def _write(
     df: DataFrame, path: str, mode: str, by: str | None = None, scope: str = "static"
 ) -> None:
-    with session_defaults(df.sparkSession, WRITE_SETTINGS):
+    with session_defaults(df.sparkSession, WRITE_SETTINGS | (_SPREAD_DATES if by else {})):
         df.write.option("partitionOverwriteMode", scope).parquet(path, mode=mode, partitionBy=by)
 
 

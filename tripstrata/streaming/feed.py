@@ -36,7 +36,11 @@ def first_deliveries(messages: DataFrame, *columns: str) -> DataFrame:
 
 
 def stream_silver(
-    spark: SparkSession, feed_dir: str, silver_dir: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    feed_dir: str,
+    silver_dir: str,
+    checkpoint: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Route each message exactly once to the clean table or, with its reasons, the quarantine.
 
@@ -76,7 +80,11 @@ def stream_summary(
 
 
 def stream_closed_hours(
-    spark: SparkSession, feed_dir: str, hours_path: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    feed_dir: str,
+    hours_path: str,
+    checkpoint: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each pickup hour's figures over the trips received before that hour closed."""
     on_time = _with_lateness(read_feed(spark, feed_dir)).where("NOT is_late")
@@ -95,7 +103,9 @@ def stream_late_trips(
 
 def hourly_close_report(closed_hours: DataFrame, late_trips: DataFrame) -> DataFrame:
     """Each hour's closed figures beside those of the trips that came too late for them."""
-    on_time = closed_hours.selectExpr("hour_start", "trip_count", "total_revenue", "false AS is_late")
+    on_time = closed_hours.selectExpr(
+        "hour_start", "trip_count", "total_revenue", "false AS is_late"
+    )
     late = _by_hour(late_trips).withColumn("is_late", F.lit(True))
     return (
         on_time.unionByName(late)

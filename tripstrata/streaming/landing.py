@@ -9,7 +9,11 @@ from tripstrata.streaming.runner import append_to, watch
 
 
 def stream_bronze(
-    spark: SparkSession, landing: str, bronze_path: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    landing: str,
+    bronze_path: str,
+    checkpoint: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Append each CSV file that arrives in a landing folder to text bronze, exactly once."""
     records = watch(spark, TEXT_SCHEMA).options(**PERMISSIVE_OPTIONS).csv(landing)

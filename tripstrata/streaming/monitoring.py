@@ -54,7 +54,11 @@ def stream_reason_monitor(
 
 
 def stream_fault_slots(
-    spark: SparkSession, feed_dir: str, slots_path: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    feed_dir: str,
+    slots_path: str,
+    checkpoint: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each vendor's faulty messages counted in short slots, for ``fault_bursts``.
 

@@ -17,7 +17,9 @@ from tripstrata.sources.storage import Storage, join
 Job = Callable[[], StreamingQuery]
 
 
-def replay_rows(rows: DataFrame, inbox: str, *jobs: Job, deliveries: int = 2, seed: int = 0) -> None:
+def replay_rows(
+    rows: DataFrame, inbox: str, *jobs: Job, deliveries: int = 2, seed: int = 0
+) -> None:
     """Deliver all rows to the jobs' inbox as Parquet files.
 
     Rows are dealt at random, which evens out the deliveries without a shuffle. The jobs take

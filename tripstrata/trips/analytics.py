@@ -74,7 +74,7 @@ def daily_revenue_trend(clean: DataFrame) -> DataFrame:
 
 
 def hourly_demand_profile(clean: DataFrame) -> DataFrame:
-    """Demand, revenue, exact median duration and traffic speed by weekday (1 is Monday) and hour."""
+    """Demand, revenue, exact median duration and speed by weekday (1 is Monday) and hour."""
     keys = ["pickup_weekday", "pickup_hour"]
     trips = with_trip_date(clean.where(finite("trip_distance", "total_amount"))).selectExpr(
         "*", f"weekday({TRIP_DATE}) + 1 AS pickup_weekday", "hour(pickup_ts) AS pickup_hour"

@@ -26,9 +26,10 @@ def outcomes(data_dir):
         for key, name, condition in database.sql("SELECT * FROM dq_rules ORDER BY 1").fetchall():
             names[key] = name
             try:
-                values = [value for (value,) in database.sql(f"FROM timed SELECT ({condition}\n)").fetchall()]
+                evaluated = database.sql(f"FROM timed SELECT ({condition}\n)").fetchall()
             except duckdb.Error:
                 continue
+            values = [value for (value,) in evaluated]
             if all(value is None or isinstance(value, bool) for value in values):
                 results[key] = values
     fired = [[key for key in results if results[key][i]] for i in range(len(trips))]
@@ -112,8 +113,9 @@ def test_a_hundred_rules_keep_their_own_counts(spark):
     rules = [(n, f"below_{n}", f"nullif(id, {n}) < {n}") for n in range(100)]
     numbers = spark.range(100)
     book = rulebook.load_rulebook(small_table(spark, rules, RULE_SCHEMA), numbers)
-    report = rows(rulebook.violation_report(numbers, book), "rule_id", "fired_count", "unknown_count")
-    assert sorted(report) == [(n, n, 1) for n in range(100)]
+    report = rulebook.violation_report(numbers, book)
+    counts = rows(report, "rule_id", "fired_count", "unknown_count")
+    assert sorted(counts) == [(n, n, 1) for n in range(100)]
 
 
 def test_unusable_rules_are_logged_and_an_oversized_table_is_refused(spark, caplog, monkeypatch):

@@ -111,6 +111,19 @@ def test_a_malformed_delivery_leaves_the_previous_bronze_in_place(spark, drop, r
     assert read_layer(spark, roots.bronze).count() == 4
 
 
+def test_a_job_refuses_to_write_over_its_own_input(spark, drop, tmp_path):
+    bronze = str(tmp_path / "text bronze")
+    chain.ingest_bronze(spark, drop, bronze)
+    for job, source, target in [
+        (chain.ingest_bronze, drop, str(tmp_path)),
+        (refresh.load_strict_bronze, drop, f"file://{drop}"),
+        (landing.deduplicate_bronze, bronze, f"{bronze}/"),
+    ]:
+        with pytest.raises(ValueError, match="own input"):
+            job(spark, source, target)
+    assert Path(drop, "a.csv").exists() and read_layer(spark, bronze).count() == 4
+
+
 def test_a_stray_value_quarantines_only_its_own_trip(spark, drop, roots):
     strays = csv_line(total_amount="N/A"), csv_line(tpep_dropoff_datetime="no clock")
     write_lines(Path(drop, "b.csv"), HEADER, *strays)

@@ -1,12 +1,13 @@
 """Jobs that guard and mend the screened tables: user rules, a gate, a replay, a reconciliation."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.jobs.refresh import CLEAN, DAILY_SUMMARY, QUARANTINE, REASON_COUNTS, publish_silver
 from tripstrata.operators.rulebook import load_rulebook, split_rows
-from tripstrata.operators.rules import invalid_reason_counts
+from tripstrata.operators.rules import Rule, invalid_reason_counts
 from tripstrata.session import run_together, small_table
 from tripstrata.sources import updates
 from tripstrata.sources.layers import read_layer, write_layer
@@ -14,7 +15,7 @@ from tripstrata.sources.scratch import cut_lineage
 from tripstrata.sources.storage import join
 from tripstrata.trips.reconciliation import GATE_FIGURES, judge_days, reconcile_layers
 from tripstrata.trips.repairs import split_recoverable
-from tripstrata.trips.screening import TRIP_DATE, ready_for_rules
+from tripstrata.trips.screening import TRIP_DATE, TRIP_RULES, ready_for_rules
 from tripstrata.trips.summaries import DAILY_FIGURES
 
 HELD_DATES = "held_dates"
@@ -55,15 +56,18 @@ def publish_gated_summary(
     )
 
 
-def replay_quarantine(spark: SparkSession, silver_dir: str) -> DataFrame:
+def replay_quarantine(
+    spark: SparkSession, silver_dir: str, rules: Sequence[Rule] = TRIP_RULES
+) -> DataFrame:
     """Repair quarantined trips and move those that now pass into the clean table.
 
-    The clean table is only added to, and it, the quarantine and the reason counts change
-    together. Returns the trips that this call recovered, with their repairs.
+    ``rules`` must be those that the trips were screened by. The clean table is only added to, and
+    it, the quarantine and the reason counts change together. Returns the trips that this call
+    recovered, with their repairs. Bronze is not repaired, so replay again after a refresh.
     """
     clean_path, quarantine_path = join(silver_dir, CLEAN), join(silver_dir, QUARANTINE)
     updates.finish_pending(spark, clean_path)
-    recoverable, remaining = split_recoverable(read_layer(spark, quarantine_path))
+    recoverable, remaining = split_recoverable(read_layer(spark, quarantine_path), rules)
     recovered = cut_lineage(recoverable)
     if not recovered.isEmpty():
         updates.commit(

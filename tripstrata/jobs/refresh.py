@@ -14,8 +14,8 @@ from tripstrata.operators.columns import lower_case_names
 from tripstrata.operators.rules import Rule, invalid_reason_counts
 from tripstrata.session import run_together
 from tripstrata.sources.csv_files import read_csv_dir
-from tripstrata.sources.layers import read_layer, write_layer
-from tripstrata.sources.scratch import cut_lineage
+from tripstrata.sources.layers import protect_input, read_layer, write_layer
+from tripstrata.sources.scratch import staged_copy
 from tripstrata.sources.storage import Storage, join
 from tripstrata.trips.screening import TRIP_RULES, split_trips
 from tripstrata.trips.summaries import daily_summary, vendor_payment_summary
@@ -48,10 +48,13 @@ def load_strict_bronze(
 ) -> None:
     """Store a drop folder's CSV files unchanged as one typed table, refusing malformed input."""
     rows = lower_case_names(read_csv_dir(spark, drop_folder, schema))
-    if Storage(spark, bronze_dir).exists(bronze_dir):
-        # Overwriting starts by emptying the table, so a bad record has to surface before that.
-        rows = cut_lineage(rows)
-    write_layer(rows, bronze_dir)
+    if not Storage(spark, bronze_dir).exists(bronze_dir):
+        write_layer(rows, bronze_dir)
+        return
+    # Overwriting starts by emptying the table, so a bad record has to surface before that.
+    protect_input(rows, bronze_dir)
+    with staged_copy(rows) as well_formed:
+        write_layer(well_formed, bronze_dir)
 
 
 def publish_silver(clean: DataFrame, quarantine: DataFrame, silver_dir: str) -> None:

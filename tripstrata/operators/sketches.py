@@ -13,6 +13,8 @@ from tripstrata.session import small_table
 # 2**14 registers take at most 16 KB and give a standard error of 0.8%.
 SKETCH_BITS = 14
 BUCKET_BITS = 11
+# Sketches are merged in two steps, so that no task has to merge one from every input task.
+_MERGE_FAN_IN = 1024
 
 
 def distinct_sketches(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -27,7 +29,14 @@ def distinct_sketches(df: DataFrame, key: str, columns: Sequence[str]) -> DataFr
         )
 
     summaries = named(summaries=f"array({', '.join(map(summary, columns))})")
-    return df.groupBy(key).agg(*summaries).select(key, F.inline("summaries"))
+    return (
+        df.withColumn("_share", F.expr(f"spark_partition_id() div {_MERGE_FAN_IN}"))
+        .groupBy(key, "_share")
+        .agg(*summaries)
+        .select(key, F.inline("summaries"))
+        .groupBy(key, "column_name")
+        .agg(*named(value_count="sum(value_count)", sketch="hll_union_agg(sketch)"))
+    )
 
 
 def distinct_estimates(sketches: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -86,7 +95,7 @@ def estimate_percentiles(
     key: str,
     measures: Sequence[str],
     percentiles: Mapping[str, float],
-    rank_error: float = 0.0005,
+    rank_error: float = 0.001,
 ) -> DataFrame:
     """Per key and ``measure``: the exact count of finite values and their named percentiles.
 

@@ -99,6 +99,13 @@ def overwrite_dates(df: DataFrame, path: str, by: str, *, clustered: bool = Fals
     _write(df if clustered else df.hint("rebalance", by), path, "overwrite", by, scope="dynamic")
 
 
+def protect_input(df: DataFrame, path: str) -> None:
+    """Refuse to replace a folder that holds the very files which a DataFrame reads."""
+    storage = Storage(df.sparkSession, path)
+    if storage.exists(path) and storage.holds_input_of(path, df):
+        raise ValueError(f"Replacing {path} would destroy the job's own input")
+
+
 def date_sizes(df: DataFrame, by: str) -> dict[str | None, int]:
     """Rows per date, with dates spelled as in folder names. The calendar bounds their number."""
     return dict(df.groupBy(by).count().select(F.col(by).cast("string"), "count").collect())
@@ -154,6 +161,8 @@ def _read(
 def _write(
     df: DataFrame, path: str, mode: str, by: str | None = None, scope: str = "static"
 ) -> None:
+    if (mode, scope) == ("overwrite", "static"):
+        protect_input(df, path)
     with session_defaults(df.sparkSession, WRITE_SETTINGS | (_SPREAD_DATES if by else {})):
         df.write.option("partitionOverwriteMode", scope).parquet(path, mode=mode, partitionBy=by)
 

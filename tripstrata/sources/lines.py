@@ -4,6 +4,7 @@ An archive lets a fault be traced to its line, and a delivery be restored and lo
 """
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote, unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,6 +16,7 @@ from tripstrata.sources.storage import Storage, join
 
 LINES_PER_PIECE = 500_000
 
+_MOVES_AT_ONCE = 32
 _PIECE_MARK = "piece{number}@"
 
 
@@ -67,12 +69,16 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
         .mode("append")
         .text(drafts.location)
     )
-    for piece in storage.entries(drafts.location):
-        if piece.is_folder:
-            number, name = unquote(piece.name.removeprefix("piece=")).split("-", 1)
-            (draft,) = storage.entries(join(drafts.location, piece.name))
-            target = _restored_name(unquote_plus(name), int(number))
-            storage.move(join(drafts.location, piece.name, draft.name), join(folder, target))
+
+    def put_in_place(piece: str) -> None:
+        number, name = unquote(piece.removeprefix("piece=")).split("-", 1)
+        (draft,) = storage.entries(join(drafts.location, piece))
+        target = _restored_name(unquote_plus(name), int(number))
+        storage.move(join(drafts.location, piece, draft.name), join(folder, target))
+
+    written = [entry.name for entry in storage.entries(drafts.location) if entry.is_folder]
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        list(pool.map(put_in_place, written))
     drafts.remove()
 
 

@@ -1,9 +1,12 @@
 """Scratch space in the cluster's shared folder, which outlives any one executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripstrata.sources.layers import read_layer, write_layer
 from tripstrata.sources.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -42,3 +45,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint()
+
+
+@contextmanager
+def staged_copy(df: DataFrame) -> Iterator[DataFrame]:
+    """``cut_lineage`` for a large table: a Parquet copy that is removed at the end of the block."""
+    spark = df.sparkSession
+    parent = shared_folder(spark)
+    folder = Storage(spark, parent).new_folder(parent, "staged")
+    try:
+        write_layer(df, folder.location)
+        yield read_layer(spark, folder.location, df.schema)
+    finally:
+        folder.remove()

@@ -3,7 +3,7 @@
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Entry(NamedTuple):
@@ -45,6 +45,11 @@ class Storage:
         """How many names the folder's absolute path has."""
         return self._files.makeQualified(self._path(folder)).depth()
 
+    def holds_input_of(self, folder: str, df: DataFrame) -> bool:
+        """Whether a DataFrame reads any file under a folder."""
+        inside = self._files.makeQualified(self._path(folder)).toUri().toString() + "/"
+        return any(_same_form(name).startswith(_same_form(inside)) for name in df.inputFiles())
+
     def move(self, source: str, target: str) -> None:
         """Move a file or folder to a location that is still free."""
         destination = self._path(target)
@@ -98,3 +103,8 @@ class OwnFolder:
     def remove_at_exit(self) -> None:
         """Remove the folder with its contents when the Spark application ends."""
         self._files.deleteOnExit(self._path)
+
+
+def _same_form(uri: str) -> str:
+    """A URI without a host is written with either one slash or three."""
+    return uri.replace(":///", ":/", 1)

@@ -1,10 +1,12 @@
 """Mending the two faults whose right value the record itself still holds."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.sql import finite, labels_where
-from tripstrata.operators.rules import REASONS, VERDICT, breaks_no_rule
+from tripstrata.operators.rules import REASONS, VERDICT, Rule, breaks_no_rule
 from tripstrata.schema import CHARGE_COLUMNS, TIME_COLUMNS
 from tripstrata.trips.screening import TRIP_RULES, with_trip_times
 
@@ -28,8 +30,10 @@ def repair_trips(quarantine: DataFrame) -> DataFrame:
     return with_trip_times(mended)
 
 
-def split_recoverable(quarantine: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_recoverable(
+    quarantine: DataFrame, rules: Sequence[Rule] = TRIP_RULES
+) -> tuple[DataFrame, DataFrame]:
     """The trips that are clean once repaired, as repaired, and the others, exactly as they were."""
     repaired = repair_trips(quarantine.withColumn("original", F.struct("*")))
-    is_clean = breaks_no_rule(TRIP_RULES) & (F.size("repairs") > 0)
+    is_clean = breaks_no_rule(rules) & (F.size("repairs") > 0)
     return repaired.where(is_clean).drop("original"), repaired.where(~is_clean).select("original.*")

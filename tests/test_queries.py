@@ -1,5 +1,7 @@
 """Every ready-made query against its SQL: on the sample, on odd rows and on no rows at all."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -8,7 +10,8 @@ from tripstrata.plans.catalog import all_queries
 from tripstrata.plans.expected import expected_sql, queries_with_sql
 
 QUERIES = all_queries()
-WITHOUT_SQL = sorted(set(QUERIES) - set(queries_with_sql()))
+WITH_SQL = queries_with_sql()
+WITHOUT_SQL = sorted(set(QUERIES) - set(WITH_SQL))
 # A strict load refuses an empty folder, and a read by header has no columns without one.
 NEED_A_FILE = {
     "strict_bronze_load": FileNotFoundError,
@@ -19,15 +22,38 @@ NEED_A_FILE = {
     "export_records": AnalysisException,
     "records_per_export": AnalysisException,
 }
+COMPARISONS = [
+    *((name, dataset) for name in WITH_SQL for dataset in ("sample_dir", "odd_dir")),
+    *((name, "empty_dir") for name in WITH_SQL if name not in NEED_A_FILE),
+]
 SLOW_OPERATORS = ("EvalPython", "InPandas", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
-@pytest.mark.parametrize("name", queries_with_sql())
-def test_query_matches_its_sql(spark, data_dir, name, capsys):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, expected_sql(name), data_dir)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Run the selected comparisons side by side, which shows that queries can share a session."""
+
+    def compare(name: str, data_dir: str):
+        result = QUERIES[name](spark, data_dir)
+        assert_matches_sql(result, expected_sql(name), data_dir)
+        return result
+
+    selected = [
+        (test.callspec.params["name"], test.callspec.params["dataset"])
+        for test in request.session.items
+        if "comparisons" in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, dataset): pool.submit(compare, name, request.getfixturevalue(dataset))
+        for name, dataset in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
-    result.explain()
+
+@pytest.mark.parametrize("name, dataset", COMPARISONS)
+def test_query_matches_its_sql(comparisons, name, dataset, capsys):
+    comparisons[name, dataset].result().explain()
     plan = capsys.readouterr().out
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
 
@@ -38,11 +64,6 @@ def test_query_that_needs_a_file_fails_without_one(spark, empty_dir, name):
         QUERIES[name](spark, empty_dir)
 
 
-@pytest.mark.parametrize("name", sorted(set(queries_with_sql()) - set(NEED_A_FILE)))
-def test_query_matches_its_sql_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), expected_sql(name), empty_dir)
-
-
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_query_without_sql_runs_on_empty_tables(spark, empty_dir, name):
     fixed_rows = {"hourly_demand_forecast": 168, "approx_distinct_by_file": 19}

@@ -43,6 +43,12 @@ def test_trips_are_tagged_in_rule_order(spark, data_dir, outcomes):
     assert_same_rows(user_rules.rules_tag_trips(spark, data_dir), expected)
 
 
+def test_silver_by_the_rule_table_counts_every_broken_rule(spark, data_dir, outcomes):
+    names, *_, fired = outcomes
+    expected = Counter(names[key] for keys in fired for key in keys)
+    assert_same_rows(user_rules.rulebook_silver_split(spark, data_dir), expected.items())
+
+
 def test_violation_report(spark, data_dir, outcomes):
     names, _, results, fired = outcomes
 

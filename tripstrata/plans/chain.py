@@ -15,7 +15,14 @@ from tripstrata.schema import BRONZE_SCHEMA, SOURCE_FILE
 from tripstrata.sources.dataset import read_table, table_path
 from tripstrata.sources.layers import read_date_range, read_layer, write_partitioned
 from tripstrata.sources.scratch import new_workspace
-from tripstrata.trips.audit import PICKUP_DATE, account_for_rows, valid_trips
+from tripstrata.trips.audit import (
+    EXACT_NUMBER_TYPES,
+    PICKUP_DATE,
+    account_for_rows,
+    audit_trips,
+    valid_trips,
+)
+from tripstrata.trips.summaries import daily_metrics
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +50,12 @@ def gold_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_metrics(spark, metrics_path)
 
 
+def exact_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the daily metrics that the chain would publish if it kept cents and part miles."""
+    audit = audit_trips(read_table(spark, data_dir, "trips_text"), EXACT_NUMBER_TYPES)
+    return daily_metrics(valid_trips(audit))
+
+
 def csv_to_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three jobs of the chain, from the CSV exports to the daily metrics."""
     tables = chain.run_chain(spark, restored_exports(spark, data_dir), new_workspace(spark))

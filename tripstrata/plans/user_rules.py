@@ -2,9 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripstrata.jobs.controls import screen_by_rulebook
+from tripstrata.jobs.refresh import REASON_COUNTS
 from tripstrata.models.rule_mining import suggest_rules
 from tripstrata.operators import rulebook
-from tripstrata.sources.dataset import read_table
+from tripstrata.operators.rules import by_frequency
+from tripstrata.plans.inputs import new_location
+from tripstrata.sources.dataset import read_table, table_path
+from tripstrata.sources.layers import read_layer
+from tripstrata.sources.storage import join
 from tripstrata.trips.screening import PARSED_TIMES, with_trip_times
 
 
@@ -14,6 +20,14 @@ def rules_tag_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged.drop(*PARSED_TIMES, "trip_duration_min")
 
 
+def rulebook_silver_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the three silver tables by the user-written rules, and give the counts per reason."""
+    trips, rules = (table_path(spark, data_dir, name) for name in ("trips_typed", "dq_rules"))
+    silver_dir = new_location(spark, "silver")
+    screen_by_rulebook(spark, trips, rules, silver_dir)
+    return by_frequency(read_layer(spark, join(silver_dir, REASON_COUNTS)))
+
+
 def rule_violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vet each rule, and count the trips it rejects, rejects first or alone, or cannot judge."""
     return rulebook.violation_report(*_trips_and_rules(spark, data_dir))

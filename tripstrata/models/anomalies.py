@@ -18,7 +18,7 @@ from tripstrata.operators.quantiles import as_values, count_values, few_values_a
 from tripstrata.operators.regression import LinearModel, fit_linear
 from tripstrata.schema import CHARGE_COLUMNS
 from tripstrata.session import small_table
-from tripstrata.trips.positions import DROPOFF, PICKUP, SERVICE_AREA
+from tripstrata.trips.positions import DROPOFF, PICKUP, SERVICE_AREA, miles_between_ends
 
 ANOMALY_THRESHOLD = 10.0
 
@@ -128,7 +128,7 @@ def _with_signals(trips: DataFrame, fare: LinearModel) -> DataFrame:
             {
                 "peers": F.expr(f"if(ratecodeid BETWEEN 1 AND {_PEER_GROUPS - 1}, ratecodeid, 0)"),
                 "expected_fare": F.expr(fare.sql),
-                "straight_miles": straight_miles(*PICKUP, *DROPOFF),
+                "straight_miles": miles_between_ends(SERVICE_AREA),
                 "pickup_from_centre": straight_miles(*centre, *PICKUP),
                 "dropoff_from_centre": straight_miles(*centre, *DROPOFF),
             }

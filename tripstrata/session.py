@@ -1,5 +1,7 @@
 """Helpers for working with the caller's Spark session."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = threading.Lock()
+
 
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
@@ -41,15 +46,28 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Inside the block, apply those SQL settings that the caller has not chosen a value for."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
+    """Inside the block, apply those SQL settings that the caller has not chosen a value for.
+
+    Blocks in different threads may overlap: a setting stays until the last of them has ended.
+    """
+    with _defaults_lock:
+        ours = [
+            key
+            for key in settings
+            if _default_users[spark, key] or spark.conf.get(key, None) is None
+        ]
+        for key in ours:
             spark.conf.set(key, settings[key])
+            _default_users[spark, key] += 1
+    try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _defaults_lock:
+            for key in ours:
+                _default_users[spark, key] -= 1
+                if not _default_users[spark, key]:
+                    del _default_users[spark, key]
+                    spark.conf.unset(key)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:

@@ -10,6 +10,7 @@ from tripstrata.schema import CHARGE_COLUMNS, NUMERIC_COLUMNS, TIME_COLUMNS, TRI
 from tripstrata.sources.dataset import TABLE_SCHEMAS
 
 DAYS = [
+    datetime(1, 1, 2),
     datetime(1969, 12, 31),
     datetime(2024, 1, 31),
     datetime(2024, 2, 1),

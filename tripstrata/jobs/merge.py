@@ -84,7 +84,7 @@ def merge_corrections(spark: SparkSession, corrections_path: str, root: str) ->
 def _new_winners(corrections: DataFrame, applied_path: str) -> DataFrame:
     schema = corrections.select(*_APPLIED_COLUMNS).schema
     applied = read_layer(corrections.sparkSession, applied_path, schema)
-    span = corrections.select(F.min(TRIP_DATE), F.max(TRIP_DATE)).first()
+    span = corrections.selectExpr(f"string(min({TRIP_DATE}))", f"string(max({TRIP_DATE}))").first()
     nearby = applied.where(F.col(TRIP_DATE).between(*span))
     return outranking(winning_corrections(corrections), nearby)
 

@@ -1,3 +1,4 @@
+import shutil
 from collections import Counter
 from datetime import date
 from types import SimpleNamespace
@@ -106,6 +107,32 @@ def test_a_stop_in_the_middle_of_compaction_loses_no_rows(spark, table, monkeypa
     assert_same_rows(read_layer(spark, table), ROWS * 3)
 
 
+def test_a_copy_of_half_changed_tables_recovers_without_touching_the_originals(
+    spark, tmp_path, monkeypatch
+):
+    first, second = (str(tmp_path / "lake" / name) for name in ("first", "second"))
+    for path in (first, second):
+        layers.write_layer(spark.range(1), path)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(updates.Storage, "read_text", stop)
+        new = spark.range(5, 6)
+        updates.commit(updates.append(new, first), updates.replace(new, second))
+
+    copy = shutil.copytree(tmp_path / "lake", tmp_path / "copy")
+    updates.finish_pending(spark, f"{copy}/first")
+    assert_same_rows(read_layer(spark, f"{copy}/first"), [(0,), (5,)])
+    assert rows(read_layer(spark, f"{copy}/second")) == [(5,)]
+    assert rows(read_layer(spark, first)) == rows(read_layer(spark, second)) == [(0,)]
+
+
+def test_compaction_keeps_a_column_that_only_some_files_have(spark, table):
+    wider = small_table(spark, [(4, "new", MARCH_2)], "n int, note string, day date")
+    layers.append_partitioned(wider, table, "day")
+    updates.compact(spark, table, "day")
+    compacted = layers.read_dates(spark, table, "day", [MARCH_2])
+    assert_same_rows(compacted, [(2, None, MARCH_2), (4, "new", MARCH_2)])
+
+
 def test_compaction_splits_a_heavy_date_even_if_all_its_rows_are_equal(spark, table):
     quiet = {name for name in data_files(table) if "2024-03-01" not in name}
     copies = heavy_day(spark, 2_498).selectExpr("1 AS n", "day")

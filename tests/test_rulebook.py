@@ -6,16 +6,20 @@ from itertools import combinations
 import duckdb
 import pytest
 
-from tests.builders import trip, typed_frame
+from tests.builders import typed_frame
 from tests.comparison import assert_same_rows, column, open_dataset, rows
 from tripstrata.operators import rulebook
-from tripstrata.operators.rules import Rule
 from tripstrata.plans import user_rules
 from tripstrata.plans.expected import expected_sql
 from tripstrata.schema import RULE_SCHEMA, TRIP_COLUMNS
 from tripstrata.session import small_table
 
 
+def is_usable(spark, condition: str) -> bool:
+    table = small_table(spark, [(1, "rule", condition)], RULE_SCHEMA)
+    return bool(rulebook.load_rulebook(table, typed_frame(spark)).usable)
+
+
 @pytest.fixture
 def outcomes(data_dir):
     """The rules' names, the trips, and each usable rule's outcome for every trip."""
@@ -89,12 +93,15 @@ def test_overlap_pairs(spark, data_dir, outcomes):
         "max(extra) > 0",
         "row_number() OVER (ORDER BY extra) = 1",
         "explode(array(true))",
+        "store_and_fwd_flag RLIKE '('",
+        "date_format(tpep_pickup_datetime, 'nonsense') = 'x'",
+        "extra > 1234567890123456789012345678901234567890",
         "extra IN (SELECT 1)",
         "EXISTS ( /* hidden */ select 1)",
     ],
 )
 def test_conditions_that_are_not_boolean_expressions_over_a_row_are_unusable(spark, condition):
-    assert rulebook.rule_problem(Rule("r", condition), typed_frame(spark, trip()))
+    assert not is_usable(spark, condition)
 
 
 @pytest.mark.parametrize(
@@ -102,7 +109,7 @@ def test_conditions_that_are_not_boolean_expressions_over_a_row_are_unusable(spa
     ["  EXTRA > 0 ", "extra > 0 -- why", "store_and_fwd_flag = '(select'", "extra / 0 > 1"],
 )
 def test_unusual_but_valid_conditions_are_usable(spark, condition):
-    assert rulebook.rule_problem(Rule("r", condition), typed_frame(spark, trip())) is None
+    assert is_usable(spark, condition)
 
 
 def test_a_rule_that_cannot_be_computed_for_a_row_is_unknown_and_stops_nothing(spark):

@@ -5,6 +5,7 @@ A subcommand's arguments are those of its function, and its help is that functio
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from typing import get_args
 
@@ -62,6 +63,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job or query, and show or store what it returns."""
     arguments = vars(build_parser().parse_args(argv))
     run, settings, show, output = (arguments.pop(key) for key in ("run", "conf", "show", "output"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tripstrata").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"tripstrata {run.__name__}")
     result = run(builder.config(map=SESSION_DEFAULTS | dict(settings)).getOrCreate(), **arguments)
 

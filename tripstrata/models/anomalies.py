@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripstrata.functions.geo import straight_miles
 from tripstrata.functions.sql import array_literal, clamp, named
 from tripstrata.operators.columns import with_columns_once
-from tripstrata.operators.quantiles import as_values, count_values, few_values_at_ranks, rank_of
+from tripstrata.operators.quantiles import count_column_values, few_values_at_ranks, rank_of
 from tripstrata.operators.regression import LinearModel, fit_linear
 from tripstrata.schema import CHARGE_COLUMNS
 from tripstrata.session import small_table
@@ -100,18 +100,18 @@ def fit_anomaly_model(clean: DataFrame) -> AnomalyModel:
     fare = fit_linear(metered, "fare_amount", features, usual_error=1.0)
 
     # Held within bounds and rounded to thousandths, a signal takes at most 50,001 values.
-    keys, columns = ["peers", "signal"], [f"{name}_signal" for name in _NAMES]
-    values = as_values(_with_signals(clean, fare), ["peers"], columns, "signal").dropna()
-    rounded = values.withColumn("value", F.expr(f"rint({clamp('value', -25.0, 25.0)} * 1e3) / 1e3"))
+    thousandths = {n: f"rint({clamp(f'{n}_signal', -25.0, 25.0)} * 1e3) / 1e3" for n in _NAMES}
+    rounded = _with_signals(clean, fare).select("peers", *named(**thousandths))
+    counts = count_column_values(rounded, ["peers"], _NAMES, "signal").where("value IS NOT NULL")
     ranks = {"lower": rank_of(0.25), "median": rank_of(0.5), "upper": rank_of(0.75)}
-    quartiles = few_values_at_ranks(count_values(rounded, keys), keys, ranks).collect()
+    quartiles = few_values_at_ranks(counts, ["peers", "signal"], ranks).collect()
     norms = [[_norm(each, peers, quartiles) for each in SIGNALS] for peers in range(_PEER_GROUPS)]
     return AnomalyModel(fare, norms)
 
 
 def _norm(signal: Signal, peers: int, quartiles: list[Row]) -> tuple[float, float]:
     """A peer group with too few trips borrows the median and spread of the largest."""
-    groups = [row for row in quartiles if row.signal == f"{signal.name}_signal"]
+    groups = [row for row in quartiles if row.signal == signal.name]
     if not groups:
         return 0.0, signal.least_spread
     own = [row for row in groups if row.peers == peers and row.total >= _MIN_PEERS]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.numbers import significant_digits
-from tripstrata.functions.sql import finite, literal, named
+from tripstrata.functions.sql import array_literal, finite, literal, named
 from tripstrata.operators.quantiles import count_values, few_values_at_ranks, rank_of
 from tripstrata.operators.rulebook import Rulebook, mark_passing, outcome_patterns
 from tripstrata.operators.rules import Rule
@@ -107,18 +107,22 @@ def _count_quantities(trusted: DataFrame) -> DataFrame:
 
     Values are cut to four significant digits, which bounds the size of a histogram.
     """
-    cells = [f"'{name}', NULL, NULL, double({name})" for name in _NUMBERS]
-    cells += [f"'{a}/{b}', NULL, NULL, ln({a}) - ln({b})" for a, b in combinations(_SIZES, 2)]
-    cells += [
-        f"'{charge}', '{code}', {code}, double({charge})"
-        for code in _PRICING_CODES
-        for charge in CHARGE_COLUMNS
-    ]
-    keys = ["quantity", "code_column", "code"]
-    values = trusted.selectExpr(
-        f"stack({len(cells)}, {', '.join(cells)}) AS ({', '.join(keys)}, value)"
-    ).where(finite("value"))
-    return count_values(values.withColumn("value", significant_digits("value", 4)), keys)
+    cells = [(name, "", name) for name in _NUMBERS]
+    cells += [(f"{a}/{b}", "", f"ln({a}) - ln({b})") for a, b in combinations(_SIZES, 2)]
+    cells += [(charge, code, charge) for code in _PRICING_CODES for charge in CHARGE_COLUMNS]
+    quantities, code_columns, _ = map(array_literal, zip(*cells))
+    rows = ", ".join(
+        f"{place}, {code or 'NULL'}, double({value})"
+        for place, (_, code, value) in enumerate(cells)
+    )
+    values = (
+        trusted.selectExpr(f"stack({len(cells)}, {rows}) AS (place, code, value)")
+        .where(finite("value"))
+        .withColumn("value", significant_digits("value", 4))
+    )
+    return count_values(values, ["place", "code"]).selectExpr(
+        "*", f"{quantities}[place] AS quantity", f"nullif({code_columns}[place], '') AS code_column"
+    )
 
 
 def _spreads(counts: DataFrame) -> tuple[dict[str, Row], list[Row]]:

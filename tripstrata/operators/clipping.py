@@ -3,7 +3,7 @@
 Clipping can take dozens of steps, and a scan for each would be slow. Instead Spark summarises the
 values in ranges, with the count, mean and variance of each, and the steps are taken on those
 sums. Where a cut falls inside a range, Spark splits that range and the steps are taken again.
-Once no cut does, the result is exact; that usually takes two to four scans at any size.
+Once no cut does, the result is exact; that usually takes a handful of scans.
 """
 
 from collections.abc import Iterable
@@ -18,8 +18,6 @@ from tripstrata.session import small_table
 
 MAX_RANGES = 2_000_000
 
-# Ranges start about 1.6% wide, so even all the doubles there are fill fewer than 100,000.
-_FIRST_RANGE = "signum(value) * floor(64 * log1p(abs(value)))"
 _PARTS = 256
 _NEIGHBOURS = 2
 _RESULT = "kept bigint, removed bigint, steps int, mean double, stddev double"
@@ -35,7 +33,7 @@ def sigma_clip(
     removed something, and the ``mean`` and ``stddev`` of what is kept.
     """
     values = values.where(f"{quoted(key)} IS NOT NULL AND {finite('value')}")
-    ranges = _summarise(values, key, _FIRST_RANGE)
+    ranges = _summarise(values, key, _first_range("value"))
     while True:
         results, doubtful = [], []
         for name, group in ranges.sort_values("low").groupby(key):
@@ -48,6 +46,11 @@ def sigma_clip(
         ranges = pd.concat([ranges.drop(doubtful), parts], ignore_index=True)
 
 
+def _first_range(column: str) -> str:
+    """Ranges start about 1.6% wide, so even all the doubles there are fill fewer than 100,000."""
+    return f"bigint(signum({column}) * 64 * log1p(abs({column})))"
+
+
 def _summarise(values: DataFrame, key: str, *range_keys: str) -> pd.DataFrame:
     sums = named(
         low="min(value)",
@@ -66,7 +69,13 @@ def _summarise(values: DataFrame, key: str, *range_keys: str) -> pd.DataFrame:
 def _split(values: DataFrame, key: str, ranges: pd.DataFrame) -> pd.DataFrame:
     bounds = zip(ranges[key], ranges["low"], ranges["high"])
     edges = _keyed_table(values, key, bounds, "start double, stop double")
-    inside = values.join(F.broadcast(edges), key).where("value BETWEEN start AND stop")
+    # Joining on the first range as well leaves each value only a few parts to be compared with.
+    lookup = F.broadcast(edges.withColumn("_first_range", F.expr(_first_range("start"))))
+    inside = (
+        values.withColumn("_first_range", F.expr(_first_range("value")))
+        .join(lookup, [key, "_first_range"])
+        .where("value BETWEEN start AND stop")
+    )
     return _summarise(inside, key, "start", f"width_bucket(value, start, stop, {_PARTS})")
 
 

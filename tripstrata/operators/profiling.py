@@ -10,8 +10,7 @@ from tripstrata.operators.joins import broadcast_if_small
 from tripstrata.operators.quantiles import (
     MEDIAN,
     MIDDLE_RANKS,
-    as_values,
-    count_values,
+    count_column_values,
     rank_of,
     slice_by_range,
     values_at_ranks,
@@ -27,7 +26,7 @@ def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     The table is scanned once; every figure comes from the counted values.
     """
     key = ["column_name"]
-    counts = slice_by_range(count_values(as_values(df, [], columns, "column_name"), key), key)
+    counts = slice_by_range(count_column_values(df, [], columns, "column_name"), key)
     usable = counts.where(finite("value"))
     unusable = counts.groupBy(key).agg(
         *named(
@@ -68,8 +67,8 @@ def monthly_drift(df: DataFrame, month: str, measures: Sequence[str]) -> DataFra
     to every bucket, so that an empty one does not make the index infinite.
     """
     keys = [month, "measure"]
-    values = as_values(df.where(F.col(month).isNotNull()), [month], measures, "measure")
-    counts = slice_by_range(count_values(values.where(finite("value")), keys), keys)
+    values = count_column_values(df.dropna(subset=month), [month], measures, "measure")
+    counts = slice_by_range(values.where(finite("value")), keys)
 
     ranks = {f"edge_{i}": rank_of(i / DRIFT_BUCKETS) for i in range(1, DRIFT_BUCKETS)}
     # A month's edges measure that month itself, as the baseline, and the month after it.

@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.functions.sql import literal, named, quoted
+from tripstrata.functions.sql import array_literal, named, quoted
 from tripstrata.operators.joins import broadcast_if_small
 from tripstrata.sources.scratch import cut_lineage
 
@@ -24,18 +24,25 @@ def rank_of(share: float) -> str:
     return f"greatest((total * {top} + {bottom - 1}) div {bottom}, 1)"
 
 
-def as_values(df: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
-    """One row per numeric cell: the keys, the column's name under ``name``, and its ``value``."""
-    cells = ", ".join(f"{literal(column)}, double({quoted(column)})" for column in columns)
-    stacked = f"stack({len(columns)}, {cells}) AS ({quoted(name)}, value)"
-    return df.selectExpr(*map(quoted, keys), stacked)
-
-
 def count_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count the copies of each value, which tasks do among their own rows before any shuffle."""
     return values.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
 
 
+def count_column_values(
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str
+) -> DataFrame:
+    """``count_values`` for several numeric columns in one scan, each named in the key ``name``."""
+    cells = ", ".join(f"double({quoted(column)})" for column in columns)
+    # Grouping by a column's number is much faster than by its name.
+    values = df.selectExpr(*map(quoted, keys), f"posexplode(array({cells})) AS (_place, value)")
+    return (
+        count_values(values, [*keys, "_place"])
+        .withColumn(name, F.expr(f"{array_literal(columns)}[_place]"))
+        .drop("_place")
+    )
+
+
 def slice_by_range(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut counted values into ascending, evenly sized ranges numbered in ``slice``.
 

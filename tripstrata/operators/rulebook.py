@@ -7,7 +7,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,24 +66,32 @@ def load_rulebook(rule_table: DataFrame, rows: DataFrame) -> Rulebook:
     if len(entries) > MAX_RULES:
         raise ValueError(f"A rule table may hold at most {MAX_RULES} rules")
     rules = {key: Rule(name, condition or "") for key, name, condition in sorted(entries)}
-    problems = {key: why for key, rule in rules.items() if (why := rule_problem(rule, rows))}
+    example = _example_row(rows)
+    problems = {key: why for key, rule in rules.items() if (why := rule_problem(rule, example))}
     for key, why in problems.items():
         log.warning("Skipping rule %s (%s): %s", key, rules[key].name, why)
     return Rulebook(rules, problems)
 
 
-def rule_problem(rule: Rule, rows: DataFrame) -> str | None:
-    """Why a rule is not a boolean expression over one row, or None if it is. Reads no data."""
+def rule_problem(rule: Rule, example: DataFrame) -> str | None:
+    """Why a rule is not a boolean expression over one row, or None if it is.
+
+    It is also tried on an example row, since a broken pattern or format shows only then.
+    """
     if not rule.condition.strip():
         return "the condition is blank"
     if _SUBQUERY.search(_STRINGS_AND_COMMENTS.sub(" ", rule.condition)):
         return "the condition holds a subquery"
     try:
-        # A filter refuses aggregates, windows and generators, which a projection would accept.
-        with _without_stack_dumps():
-            ((_, kind),) = rows.where(rule.condition).selectExpr(rule.outcome).dtypes
-    except AnalysisException as error:
+        with _forgiving(example.sparkSession), _without_stack_dumps():
+            # A filter refuses aggregates, windows and generators, which a projection accepts.
+            outcomes = example.where(rule.condition).selectExpr(rule.outcome)
+            outcomes.collect()
+    except PySparkException as error:
         return str(error).strip().splitlines()[0]
+    except Py4JJavaError as error:
+        return error.java_exception.toString().splitlines()[0]
+    ((_, kind),) = outcomes.dtypes
     return None if kind == "boolean" else f"the condition gives {kind}, not boolean"
 
 
@@ -196,6 +205,18 @@ def overlap_pairs(rows: DataFrame, book: Rulebook) -> DataFrame:
     )
 
 
+def _example_row(rows: DataFrame) -> DataFrame:
+    """One local row with the same columns, on which Spark evaluates a rule without any job.
+
+    The text 2000 reads as a number, a date and a time alike.
+    """
+    cells = (
+        f"try_cast({'NULL' if '<' in kind else 'value'} AS {kind}) AS {quoted(name)}"
+        for name, kind in rows.dtypes
+    )
+    return small_table(rows.sparkSession, [("2000",)], "value string").selectExpr(*cells)
+
+
 @contextmanager
 def _forgiving(spark: SparkSession) -> Iterator[None]:
     """Resolve rules so that dividing by zero or casting junk gives null and does not stop the job.

@@ -1,5 +1,6 @@
 """Reading and writing the Parquet tables of a layer, whole or by date."""
 
+import logging
 import math
 from collections.abc import Iterable, Mapping
 from datetime import date, timedelta
@@ -23,10 +24,14 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 Day = date | str | None
 
+log = logging.getLogger(__name__)
 
-def read_layer(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+
+def read_layer(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str
+) -> DataFrame:
     """Read a stored table, recovering its date column from the folder names if it has one."""
-    return _read(spark, [path], schema)
+    return _read(spark, [path], schema, **options)
 
 
 def read_dates(
@@ -165,6 +170,7 @@ def _write(
         protect_input(df, path)
     with session_defaults(df.sparkSession, WRITE_SETTINGS | (_SPREAD_DATES if by else {})):
         df.write.option("partitionOverwriteMode", scope).parquet(path, mode=mode, partitionBy=by)
+    log.info("Wrote %s", path)
 
 
 def _replace_table(df: DataFrame, path: str, by: str) -> None:

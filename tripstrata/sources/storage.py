@@ -18,6 +18,12 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def split(location: str) -> tuple[str, str]:
+    """The folder that holds a location, and its name in that folder."""
+    folder, slash, name = str(location).rstrip("/").rpartition("/")
+    return (folder + slash or "."), name
+
+
 class Storage:
     """The Hadoop file system that holds a location, with the session's credentials."""
 

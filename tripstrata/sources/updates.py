@@ -8,9 +8,11 @@ A table may have only one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ from tripstrata.sources.layers import (
     write_layer,
 )
 from tripstrata.sources.scratch import cut_lineage
-from tripstrata.sources.storage import Storage, join
+from tripstrata.sources.storage import Storage, join, split
 
 ROWS_PER_FILE = 2_000_000
 
@@ -36,23 +38,27 @@ _JOURNAL = "_journal"
 _PENDING = "pending.json"
 _FINISHED = "finished.json"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Change:
     """New rows for a table, and how they take their place."""
 
     rows: DataFrame
-    instructions: dict
+    path: str
+    action: Literal["append", "replace", "replace_dates"]
+    layout: dict = field(default_factory=dict)
 
 
 def append(rows: DataFrame, path: str) -> Change:
     """Add rows to an unpartitioned table."""
-    return Change(rows, {"action": "append", "path": path})
+    return Change(rows, path, "append")
 
 
 def replace(rows: DataFrame, path: str) -> Change:
     """Replace an unpartitioned table."""
-    return Change(rows, {"action": "replace", "path": path})
+    return Change(rows, path, "replace")
 
 
 def replace_dates(
@@ -64,35 +70,34 @@ def replace_dates(
 ) -> Change:
     """Replace some dates of a table. A listed date for which there are no rows is emptied."""
     layout = {"by": by, "dates": list(dates), "rows_per_file": rows_per_file}
-    return Change(rows, {"action": "replace_dates", "path": path, "layout": layout})
+    return Change(rows, path, "replace_dates", layout)
 
 
 def commit(first: Change, *others: Change) -> None:
-    """Make several changes so that, after ``finish_pending``, either all or none have happened.
+    """Change tables that lie side by side, so that after ``finish_pending`` all or none have.
 
-    The journal lies inside the first change's table, so rebuilding that table also discards
-    changes that were pending for it. All tables must be on the same file system.
+    The journal lies inside the first table, so rebuilding that table also discards changes that
+    were pending for it. It knows the tables by name only, so a copy of them recovers by itself
+    and never writes to the originals.
     """
-    if first.instructions["action"] == "replace":
+    parent, _ = split(first.path)
+    changes = {split(change.path)[1]: change for change in (first, *others)}
+    if len(changes) <= len(others) or any(split(each.path)[0] != parent for each in others):
+        raise ValueError("Each change must be to a different table in the same folder")
+    if first.action == "replace":
         raise ValueError("The table that holds the journal cannot be replaced whole")
-    spark, home = first.rows.sparkSession, first.instructions["path"]
-    storage = Storage(spark, home)
-    journal = storage.new_folder(join(home, _JOURNAL), "change")
-    changes = {f"rows-{number}": change for number, change in enumerate((first, *others))}
-
-    run_together(
-        spark,
-        *(
-            partial(write_layer, change.rows, join(journal.location, name))
-            for name, change in changes.items()
-        ),
-    )
-    steps = [
-        {**change.instructions, "rows": name, "schema": change.rows.schema.jsonValue()}
-        for name, change in changes.items()
-    ]
+
+    spark = first.rows.sparkSession
+    storage = Storage(spark, first.path)
+    journal = storage.new_folder(join(first.path, _JOURNAL), "change")
+    steps, writes = [], []
+    for number, (name, change) in enumerate(changes.items()):
+        writes.append(partial(write_layer, change.rows, _staged_rows(journal.location, number)))
+        schema = change.rows.schema.jsonValue()
+        steps.append([None if change is first else name, change.action, change.layout, schema])
+    run_together(spark, *writes)
     storage.write_text(join(journal.location, _PENDING), json.dumps(steps))
-    _put_in_place(spark, storage, journal.location)
+    _put_in_place(spark, storage, first.path, journal.location)
     journal.remove()
 
 
@@ -102,7 +107,8 @@ def finish_pending(spark: SparkSession, path: str) -> None:
     for entry in storage.entries(join(path, _JOURNAL)):
         journal = join(path, _JOURNAL, entry.name)
         if storage.exists(join(journal, _PENDING)):
-            _put_in_place(spark, storage, journal)
+            log.warning("Finishing the interrupted change in %s", journal)
+            _put_in_place(spark, storage, path, journal)
 
 
 def upsert(rows: DataFrame, path: str, by: str, keys: Sequence[str]) -> None:
@@ -130,7 +136,8 @@ def compact(
     Returns each date's number of data files before and after.
     """
     finish_pending(spark, path)
-    table = read_layer(spark, path)
+    # Rewriting under the schema of any one file would drop the columns that only others have.
+    table = read_layer(spark, path, mergeSchema="true")
     before = cut_lineage(_files_by_date(table, by, "files_before"))
     dates = distinct_dates(before.where(f"files_before > ceil(row_count / {rows_per_file})"), by)
     if dates:
@@ -149,17 +156,23 @@ def _files_by_date(table: DataFrame, by: str, name: str) -> DataFrame:
     return files.groupBy(by).agg(F.count("*").alias(name), F.sum("count").alias("row_count"))
 
 
-def _put_in_place(spark: SparkSession, storage: Storage, journal: str) -> None:
-    for step in json.loads(storage.read_text(join(journal, _PENDING))):
-        staged, path = join(journal, step["rows"]), step["path"]
-        if step["action"] == "append":
+def _staged_rows(journal: str, step: int) -> str:
+    return join(journal, f"rows-{step}")
+
+
+def _put_in_place(spark: SparkSession, storage: Storage, home: str, journal: str) -> None:
+    steps = json.loads(storage.read_text(join(journal, _PENDING)))
+    for number, (sibling, action, layout, schema) in enumerate(steps):
+        staged = _staged_rows(journal, number)
+        path = join(split(home)[0], sibling) if sibling else home
+        if action == "append":
             _move_data_files(storage, staged, path)
             continue
-        rows = read_layer(spark, staged, StructType.fromJson(step["schema"]))
-        if step["action"] == "replace":
+        rows = read_layer(spark, staged, StructType.fromJson(schema))
+        if action == "replace":
             write_layer(rows, path)
         else:
-            _overwrite_listed_dates(rows, path, **step["layout"])
+            _overwrite_listed_dates(rows, path, **layout)
     storage.move(join(journal, _PENDING), join(journal, _FINISHED))
 
 

@@ -43,9 +43,12 @@ class Stream:
     def output(self, job) -> str:
         return str(self.root / job.__name__)
 
-    def run(self, job, table: str = ""):
+    def finish(self, job) -> str:
         self.start(job).awaitTermination()
-        return read_layer(self.spark, f"{self.output(job)}/{table}")
+        return self.output(job)
+
+    def run(self, job, table: str = ""):
+        return read_layer(self.spark, f"{self.finish(job)}/{table}")
 
 
 @pytest.fixture
@@ -105,8 +108,8 @@ def test_an_hour_closes_six_hours_after_it_ends(stream):
     stream.deliver(message(1, closing - timedelta(milliseconds=1)))
     assert stream.run(feed.stream_late_trips).isEmpty()
     stream.deliver(message(2, closing), message(2, closing))
-    tables = stream.run(feed.stream_closed_hours), stream.run(feed.stream_late_trips)
-    assert rows(feed.hourly_close_report(*tables)) == [(PICKUP, 1, 12.8, 1, 12.8)]
+    paths = stream.finish(feed.stream_closed_hours), stream.finish(feed.stream_late_trips)
+    assert rows(feed.hourly_close_report(stream.spark, *paths)) == [(PICKUP, 1, 12.8, 1, 12.8)]
 
 
 def test_later_good_messages_withdraw_an_alert(stream):
@@ -121,15 +124,18 @@ def test_a_message_out_of_order_merges_two_bursts_across_a_failure(stream, monke
     def fault(number: int, minute: int) -> dict:
         return message(number, PICKUP + timedelta(minutes=minute), minutes=0, vendorid=None)
 
+    def bursts() -> list[tuple]:
+        slots_path = stream.finish(monitoring.stream_fault_slots)
+        return rows(monitoring.fault_bursts(stream.spark, slots_path))
+
     stream.deliver(fault(1, 0), fault(2, 20), message(3, PICKUP + timedelta(minutes=10)))
-    assert monitoring.fault_bursts(stream.run(monitoring.stream_fault_slots)).count() == 2
+    assert len(bursts()) == 2
 
     stream.deliver(fault(4, 10), fault(2, 20))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(updates, "overwrite_dates", failing_after(updates.overwrite_dates))
-        stream.run(monitoring.stream_fault_slots)
-    bursts = monitoring.fault_bursts(stream.run(monitoring.stream_fault_slots))
-    assert rows(bursts) == [(None, PICKUP, PICKUP + timedelta(minutes=20), 3)]
+        bursts()
+    assert bursts() == [(None, PICKUP, PICKUP + timedelta(minutes=20), 3)]
 
 
 def test_an_older_correction_read_later_does_not_revive_a_voided_trip(stream):

@@ -50,8 +50,10 @@ JOBS = (
     feed.stream_summary,
     feed.stream_closed_hours,
     feed.stream_late_trips,
+    feed.hourly_close_report,
     monitoring.stream_reason_monitor,
     monitoring.stream_fault_slots,
+    monitoring.fault_bursts,
     corrections.stream_correction_state,
     corrections.stream_rejected_corrections,
 )

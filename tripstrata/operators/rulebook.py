@@ -25,7 +25,7 @@ from tripstrata.operators.rules import (
 from tripstrata.session import session_defaults, session_settings, small_table
 from tripstrata.sources.scratch import cut_lineage
 
-MAX_RULES = 2_000
+MAX_RULES = 500
 
 _FIRED, _UNKNOWN = 1, 2
 _RULES_PER_WORD = 31

@@ -61,7 +61,7 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close each pickup hour six hours after it ends, and account for later trips separately."""
     paths = _replay(spark, data_dir, "trip_feed", feed.stream_closed_hours, feed.stream_late_trips)
-    return feed.hourly_close_report(*(read_layer(spark, path) for path in paths))
+    return feed.hourly_close_report(spark, *paths)
 
 
 def stream_reason_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def stream_reason_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fault_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each vendor's faulty messages into incidents that end after ten quiet minutes."""
     (path,) = _replay(spark, data_dir, "trip_feed", monitoring.stream_fault_slots)
-    return monitoring.fault_bursts(read_layer(spark, path))
+    return monitoring.fault_bursts(spark, path)
 
 
 def stream_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:

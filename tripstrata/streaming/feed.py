@@ -15,7 +15,7 @@ from tripstrata.jobs.refresh import CLEAN, QUARANTINE
 from tripstrata.operators.columns import with_date
 from tripstrata.schema import FEED_SCHEMA
 from tripstrata.session import run_together
-from tripstrata.sources.layers import create_if_missing, overwrite_dates, write_layer
+from tripstrata.sources.layers import create_if_missing, overwrite_dates, read_layer, write_layer
 from tripstrata.sources.storage import join
 from tripstrata.streaming.runner import append_to, for_each_batch, upsert_into, watch
 from tripstrata.trips.screening import TRIP_DATE, clean_trips, split_trips
@@ -101,12 +101,10 @@ def stream_late_trips(
     return append_to(first_deliveries(late), late_path, checkpoint, interval)
 
 
-def hourly_close_report(closed_hours: DataFrame, late_trips: DataFrame) -> DataFrame:
-    """Each hour's closed figures beside those of the trips that came too late for them."""
-    on_time = closed_hours.selectExpr(
-        "hour_start", "trip_count", "total_revenue", "false AS is_late"
-    )
-    late = _by_hour(late_trips).withColumn("is_late", F.lit(True))
+def hourly_close_report(spark: SparkSession, hours_path: str, late_path: str) -> DataFrame:
+    """Show each hour's closed figures beside those of the trips that came too late for them."""
+    on_time = read_layer(spark, hours_path).drop(TRIP_DATE).withColumn("is_late", F.lit(False))
+    late = _by_hour(read_layer(spark, late_path)).withColumn("is_late", F.lit(True))
     return (
         on_time.unionByName(late)
         .groupBy("hour_start")

@@ -8,6 +8,7 @@ from tripstrata.functions.sql import literal, named
 from tripstrata.operators.columns import with_date
 from tripstrata.operators.intervals import find_bursts, time_slots
 from tripstrata.operators.rules import REASONS, apply_rules
+from tripstrata.sources.layers import read_layer
 from tripstrata.streaming.feed import first_deliveries, read_feed
 from tripstrata.streaming.runner import upsert_into
 from tripstrata.trips.screening import TRIP_RULES, quarantined_trips, with_trip_times
@@ -73,7 +74,7 @@ def stream_fault_slots(
     return upsert_into(dated, slots_path, "slot_date", ["vendorid", "slot"], checkpoint, interval)
 
 
-def fault_bursts(slots: DataFrame) -> DataFrame:
-    """Each vendor's incidents so far: runs of faulty messages that ten quiet minutes end."""
-    bursts = find_bursts(slots, ["vendorid"], QUIET_SECONDS)
+def fault_bursts(spark: SparkSession, slots_path: str) -> DataFrame:
+    """Show each vendor's incidents so far: runs of faulty messages that ten quiet minutes end."""
+    bursts = find_bursts(read_layer(spark, slots_path), ["vendorid"], QUIET_SECONDS)
     return bursts.withColumnRenamed("event_count", "fault_count")

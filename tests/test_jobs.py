@@ -66,6 +66,12 @@ def test_chain_stores_each_layer_by_date(spark, drop, tmp_path):
     assert rows(reports["Invalid trips by date"]) == [(None, 1), (date(2024, 3, 1), 1)]
 
 
+def test_chain_follows_a_header_in_another_order(spark, tmp_path):
+    lines = (",".join(reversed(line.split(","))) for line in (HEADER, csv_line()))
+    tables = chain.run_chain(spark, write_lines(tmp_path / "a.csv", *lines), str(tmp_path / "lake"))
+    assert rows(read_layer(spark, tables.metrics), "trip_count", "total_revenue") == [(1, 12)]
+
+
 def test_chain_rerun_without_valid_trips_leaves_empty_readable_tables(spark, drop, tmp_path):
     root = str(tmp_path / "lake")
     columns = read_layer(spark, chain.run_chain(spark, drop, root).metrics).dtypes
@@ -194,6 +200,15 @@ def test_replay_moves_each_repaired_trip_exactly_once(spark, roots, monkeypatch,
     assert_same_rows(counts, [("duration_le_0", 1), ("trip_distance_le_0", 1)])
 
 
+def test_replay_refuses_tables_stored_by_date_rather_than_hide_rows_in_them(spark, roots):
+    store_bronze(roots, trip(), trip(minutes=-15))
+    incremental.load_history(spark, *roots)
+    stored = data_files(roots.silver)
+    with pytest.raises(ValueError, match="is partitioned"):
+        controls.replay_quarantine(spark, roots.silver)
+    assert data_files(roots.silver) == stored
+
+
 def test_adding_a_feed_rewrites_only_its_dates_and_only_once(spark, roots, tmp_path, monkeypatch):
     store_bronze(roots, trip(), trip(MARCH_2))
     incremental.load_history(spark, *roots)

@@ -1,5 +1,6 @@
 """Streaming jobs across restarts, with repeated, late and out-of-order input."""
 
+import os
 from datetime import date, datetime, timedelta
 from itertools import count
 
@@ -72,6 +73,19 @@ def test_each_file_is_landed_once(stream):
     assert sorted(column(stream.run(landing.stream_bronze), "vendorid")) == ["1", "1", "2"]
 
 
+def test_an_old_file_is_landed_once_its_upload_is_finished(spark, stream):
+    def landed() -> int:
+        stream.start(landing.stream_bronze, names="*.csv").awaitTermination()
+        return read_layer(spark, stream.output(landing.stream_bronze)).count()
+
+    write_lines(stream.inbox / "a.csv", HEADER, csv_line())
+    upload = write_lines(stream.inbox / "b.csv.tmp", HEADER, csv_line())
+    assert landed() == 1
+    os.utime(upload, (1e9, 1e9))
+    os.rename(upload, stream.inbox / "b.csv")
+    assert landed() == 2
+
+
 def test_a_batch_that_is_repeated_after_a_failure_is_not_routed_twice(stream, monkeypatch):
     stream.deliver(message(1), message(1), message(2, minutes=0))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.operators.columns import lower_case_names
 from tripstrata.operators.reports import preview
-from tripstrata.schema import TEXT_SCHEMA
 from tripstrata.sources.csv_files import read_csv_permissive, with_source_file
 from tripstrata.sources.layers import read_layer, write_compact, write_layer, write_partitioned
 from tripstrata.sources.storage import join
@@ -48,9 +47,16 @@ class ChainTables(NamedTuple):
         )
 
 
-def ingest_bronze(spark: SparkSession, source: str, bronze_path: str) -> None:
-    """Land trip CSV files as an all-text table that records each row's source file."""
-    write_layer(with_source_file(read_csv_permissive(spark, source, TEXT_SCHEMA)), bronze_path)
+def ingest_bronze(
+    spark: SparkSession, source: str, bronze_path: str, schema: str | None = None
+) -> None:
+    """Land CSV files as an all-text table that records each row's source file.
+
+    Columns are named by the header, in lower case. Given a ``schema`` such as ``TEXT_SCHEMA``,
+    they are taken by position instead.
+    """
+    records = lower_case_names(read_csv_permissive(spark, source, schema))
+    write_layer(with_source_file(records), bronze_path)
 
 
 def refine_silver(
@@ -85,10 +91,12 @@ def publish_daily_metrics(spark: SparkSession, clean_path: str, metrics_path: st
     write_compact(daily_metrics(read_layer(spark, clean_path)), metrics_path, PICKUP_DATE)
 
 
-def run_chain(spark: SparkSession, source: str, root: str) -> ChainTables:
+def run_chain(
+    spark: SparkSession, source: str, root: str, schema: str | None = None
+) -> ChainTables:
     """Run the three jobs from CSV files to daily metrics, storing all tables below one folder."""
     tables = ChainTables.under(root)
-    ingest_bronze(spark, source, tables.bronze)
+    ingest_bronze(spark, source, tables.bronze, schema)
     refine_silver(spark, tables.bronze, tables.audit, tables.clean)
     publish_daily_metrics(spark, tables.clean, tables.metrics)
     return tables

@@ -28,11 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's children to that node's smallest parent."""
     smallest = _smallest_parents(links).withColumnRenamed("child", "parent")
-    return (
-        links.join(smallest, "parent", "left")
-        .selectExpr("child", "coalesce(smallest, parent) AS parent")
-        .distinct()
-    )
+    adopted = links.join(smallest, "parent", "left")
+    return adopted.selectExpr("child", "coalesce(smallest, parent) AS parent")
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tripstrata.plans.inputs import (
     restored_exports,
     with_archived_names,
 )
-from tripstrata.schema import BRONZE_SCHEMA, SOURCE_FILE
+from tripstrata.schema import BRONZE_SCHEMA, SOURCE_FILE, TEXT_SCHEMA
 from tripstrata.sources.dataset import read_table, table_path
 from tripstrata.sources.layers import read_date_range, read_layer, write_partitioned
 from tripstrata.sources.scratch import new_workspace
@@ -28,7 +28,7 @@ from tripstrata.trips.summaries import daily_metrics
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the untidy CSV exports as an all-text bronze table that names each row's file."""
     exports, bronze_path = restored_exports(spark, data_dir), new_location(spark, "bronze")
-    chain.ingest_bronze(spark, exports, bronze_path)
+    chain.ingest_bronze(spark, exports, bronze_path, TEXT_SCHEMA)
     return with_archived_names(read_layer(spark, bronze_path, BRONZE_SCHEMA), exports)
 
 
@@ -58,7 +58,8 @@ def exact_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_to_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three jobs of the chain, from the CSV exports to the daily metrics."""
-    tables = chain.run_chain(spark, restored_exports(spark, data_dir), new_workspace(spark))
+    exports = restored_exports(spark, data_dir)
+    tables = chain.run_chain(spark, exports, new_workspace(spark), TEXT_SCHEMA)
     return _read_metrics(spark, tables.metrics)
 
 

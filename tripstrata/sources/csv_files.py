@@ -1,6 +1,5 @@
 """Reading CSV files, either tolerantly as text or strictly with types."""
 
-import re
 from collections.abc import Sequence
 from itertools import chain, repeat
 
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tripstrata.schema import SOURCE_FILE
-from tripstrata.sources.storage import Storage, join
+from tripstrata.sources.storage import Storage, join, without_wildcards
 
 # One record per line keeps large files splittable, and confines a broken quote to its own line.
 PERMISSIVE_OPTIONS = {
@@ -64,7 +63,7 @@ def csv_files_in(spark: SparkSession, folder: str) -> list[str]:
     Raises ``FileNotFoundError`` if there are none.
     """
     files = [
-        _without_wildcards(join(folder, entry.name))
+        without_wildcards(join(folder, entry.name))
         for entry in Storage(spark, folder).entries(folder)
         if entry.name.endswith(".csv")
         and not entry.is_folder
@@ -96,7 +95,3 @@ def _infer_without_headers(
     found = [field.dataType for field in DataFrame(reader.csv(lines), spark).schema]
     kinds = chain(found, repeat(StringType()))
     return StructType([StructField(name, kind) for name, kind in zip(names, kinds)])
-
-
-def _without_wildcards(location: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)

@@ -175,7 +175,7 @@ def _write(
 
 def _replace_table(df: DataFrame, path: str, by: str) -> None:
     _write(df, path, "overwrite", by)
-    if not Storage(df.sparkSession, path).has_folder(path):
+    if not Storage(df.sparkSession, path).has_partitions(path):
         # With no rows Spark writes no file at all, and a reader would find no schema.
         write_layer(df.limit(0).select(*df.drop(by).columns, by), path)
 

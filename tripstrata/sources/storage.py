@@ -1,5 +1,6 @@
 """File and folder operations on whatever file system the Spark session can reach."""
 
+import re
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -24,6 +25,11 @@ def split(location: str) -> tuple[str, str]:
     return (folder + slash or "."), name
 
 
+def without_wildcards(location: str) -> str:
+    """A location written so that Hadoop takes none of its characters for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
+
+
 class Storage:
     """The Hadoop file system that holds a location, with the session's credentials."""
 
@@ -43,9 +49,9 @@ class Storage:
         found = self._files.listStatus(self._path(folder))
         return sorted(Entry(item.getPath().getName(), item.isDirectory()) for item in found)
 
-    def has_folder(self, folder: str) -> bool:
-        """Whether a folder has any subfolder."""
-        return any(item.isDirectory() for item in self._files.listStatus(self._path(folder)))
+    def has_partitions(self, folder: str) -> bool:
+        """Whether a folder holds any name of the form ``column=value``."""
+        return bool(self._files.globStatus(self._path(join(without_wildcards(folder), "*=*"))))
 
     def depth(self, folder: str) -> int:
         """How many names the folder's absolute path has."""

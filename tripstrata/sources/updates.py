@@ -2,7 +2,8 @@
 
 Overwriting a folder with rows that were read from it is not safe by itself. So the new rows are
 first written in full to a journal folder, which readers ignore, and only then put in place.
-Putting them in place can be repeated, and every job calls ``finish_pending`` before it reads.
+Putting them in place can be repeated, and a job that changes a table starts with
+``finish_pending``.
 
 A table may have only one writer at a time.
 """
@@ -80,21 +81,15 @@ def commit(first: Change, *others: Change) -> None:
     were pending for it. It knows the tables by name only, so a copy of them recovers by itself
     and never writes to the originals.
     """
-    parent, _ = split(first.path)
-    changes = {split(change.path)[1]: change for change in (first, *others)}
-    if len(changes) <= len(others) or any(split(each.path)[0] != parent for each in others):
-        raise ValueError("Each change must be to a different table in the same folder")
-    if first.action == "replace":
-        raise ValueError("The table that holds the journal cannot be replaced whole")
-
-    spark = first.rows.sparkSession
+    spark, changes = first.rows.sparkSession, (first, *others)
     storage = Storage(spark, first.path)
+    _check(storage, changes)
     journal = storage.new_folder(join(first.path, _JOURNAL), "change")
     steps, writes = [], []
-    for number, (name, change) in enumerate(changes.items()):
+    for number, change in enumerate(changes):
         writes.append(partial(write_layer, change.rows, _staged_rows(journal.location, number)))
-        schema = change.rows.schema.jsonValue()
-        steps.append([None if change is first else name, change.action, change.layout, schema])
+        sibling = None if change is first else split(change.path)[1]
+        steps.append([sibling, change.action, change.layout, change.rows.schema.jsonValue()])
     run_together(spark, *writes)
     storage.write_text(join(journal.location, _PENDING), json.dumps(steps))
     _put_in_place(spark, storage, first.path, journal.location)
@@ -156,6 +151,18 @@ def _files_by_date(table: DataFrame, by: str, name: str) -> DataFrame:
     return files.groupBy(by).agg(F.count("*").alias(name), F.sum("count").alias("row_count"))
 
 
+def _check(storage: Storage, changes: Sequence[Change]) -> None:
+    parents, names = zip(*(split(change.path) for change in changes))
+    if len(set(parents)) > 1 or len(set(names)) < len(names):
+        raise ValueError("Each change must be to a different table in the same folder")
+    if changes[0].action == "replace":
+        raise ValueError("The table that holds the journal cannot be replaced whole")
+    for change in changes:
+        # Spark would not see files that were put beside a table's partition folders.
+        if change.action != "replace_dates" and storage.has_partitions(change.path):
+            raise ValueError(f"{change.path} is partitioned, and this job needs a plain table")
+
+
 def _staged_rows(journal: str, step: int) -> str:
     return join(journal, f"rows-{step}")
 

@@ -14,7 +14,13 @@ def stream_bronze(
     bronze_path: str,
     checkpoint: str,
     interval: str | None = None,
+    names: str = "*",
 ) -> StreamingQuery:
-    """Append each CSV file that arrives in a landing folder to text bronze, exactly once."""
-    records = watch(spark, TEXT_SCHEMA).options(**PERMISSIVE_OPTIONS).csv(landing)
+    """Append each CSV file that arrives in a landing folder to text bronze, exactly once.
+
+    Files must arrive whole. If they are uploaded under a temporary name, give a pattern for the
+    final ``names``, such as ``*.csv``.
+    """
+    reader = watch(spark, TEXT_SCHEMA).options(**PERMISSIVE_OPTIONS, pathGlobFilter=names)
+    records = reader.csv(landing)
     return append_to(with_source_file(records), bronze_path, checkpoint, interval)

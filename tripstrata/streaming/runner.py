@@ -15,6 +15,8 @@ from tripstrata.sources.layers import WRITE_SETTINGS, create_if_missing
 
 # A backlog is worked off in batches of at most this size, so a failure repeats little work.
 MAX_BATCH_BYTES = 64 * 1024**3
+# By default Spark silently skips a new file whose modification time is over a week behind.
+MAX_FILE_AGE = "36500d"
 
 # A message may be redelivered after any delay, so no watermark may expire its id. State that
 # keeps growing belongs on the executors' disks, with only its changes saved after each batch.
@@ -30,7 +32,7 @@ STATE_SETTINGS = {
 def watch(spark: SparkSession, schema: str) -> DataStreamReader:
     """A reader for files that arrive whole, anywhere under a folder."""
     return spark.readStream.schema(schema).options(
-        recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES
+        recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge=MAX_FILE_AGE
     )
 
 

@@ -44,6 +44,15 @@ def test_whole_numbers_are_cut_toward_zero(check):
     check(parse_whole_number("x"), readable | extremes | dict.fromkeys(unreadable))
 
 
+def test_whole_numbers_agree_with_sparks_lenient_cast_wherever_there_is_a_digit(spark):
+    dice = random.Random(0)
+    texts = {"".join(dice.choices("01234789.+- e", k=dice.randrange(13))) for _ in range(20_000)}
+    numbers = small_table(spark, zip(texts), "x string").where("x RLIKE '[0-9]'")
+    with session_settings(spark, {"spark.sql.ansi.enabled": "false"}):
+        differing = numbers.where(~parse_whole_number("x").eqNullSafe(F.expr("cast(x AS int)")))
+        assert column(differing, "x") == []
+
+
 def test_decimals_round_half_away_from_zero(check):
     cases = {"2.675": "2.68", "-2.675": "-2.68", " .8": "0.80", "99999999.994": "99999999.99"}
     too_large_or_not_plain = dict.fromkeys(["99999999.995", "1e2", "NaN"])
@@ -90,6 +99,17 @@ def test_fixed_format_times_must_be_exact(check):
     check(parse_timestamp_fixed("x", "MM/dd/yyyy HH:mm"), slashed)
 
 
+def test_the_standard_format_differs_from_sparks_formatter_only_in_refusing_a_signed_year(spark):
+    time = "2024-02-29 23:50:09"
+    edits = [(i, mark, cut) for i in range(20) for mark in ["", *"0346 -:T"] for cut in (0, 1)]
+    texts = small_table(
+        spark, [(time[:i] + m + time[i + cut :],) for i, m, cut in edits], "x string"
+    )
+    by_formatter = F.try_to_timestamp("x", F.lit("yyyy-MM-dd HH:mm:ss"))
+    differing = texts.where(~parse_timestamp_fixed("x").eqNullSafe(by_formatter))
+    assert_same_rows(differing.select("x", parse_timestamp_fixed("x")), [(f"-{time}", None)])
+
+
 def test_free_format_times(check):
     cases = {
         " 2024-3-1 9:05 ": datetime(2024, 3, 1, 9, 5),

@@ -56,11 +56,12 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
     pieces = lines.selectExpr(
         "file_name", f"(line_no - 1) div {lines_per_piece} AS piece", "line_no", "line_text"
     )
+    if not lines.where(f"line_no < 1 OR line_no > {lines_per_piece}").isEmpty():
+        pieces = pieces.unionByName(_repeated_headers(pieces))
     storage = Storage(lines.sparkSession, folder)
     drafts = storage.new_folder(folder, "_restoring")
     (
-        pieces.unionByName(_repeated_headers(pieces))
-        .withColumn("piece", F.expr("concat(piece, '-', url_encode(file_name))"))
+        pieces.withColumn("piece", F.expr("concat(piece, '-', url_encode(file_name))"))
         .repartition("piece")
         .sortWithinPartitions("piece", "line_no")
         .select("piece", "line_text")

@@ -16,7 +16,7 @@ from tripstrata.functions.sql import literal, named
 MAX_CELLS = 100_000
 STARTS = 10
 
-_FIRST_GRID = 128
+_FIRST_GRID = 300
 # The grid is fine enough once it hides no more than this share of the clustering's cost.
 _HIDDEN_SHARE = 0.1
 

@@ -1,4 +1,7 @@
-"""What the batch jobs leave on disk, also when they are repeated or stopped halfway."""
+"""What the batch jobs leave on disk, also when they are repeated or stopped halfway.
+
+All trips and their faults are made up for the tests.
+"""
 
 from datetime import date, datetime
 from pathlib import Path

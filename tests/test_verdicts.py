@@ -1,4 +1,4 @@
-"""The audit and the screening on the edge cases, including those that they judge differently."""
+"""The audit and the screening on made-up edge cases, some of which they judge differently."""
 
 from datetime import date
 from decimal import Decimal

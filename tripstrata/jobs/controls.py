@@ -10,7 +10,7 @@ from tripstrata.operators.rulebook import load_rulebook, split_rows
 from tripstrata.operators.rules import Rule, invalid_reason_counts
 from tripstrata.session import run_together, small_table
 from tripstrata.sources import updates
-from tripstrata.sources.layers import read_layer, write_layer
+from tripstrata.sources.layers import in_full_files, read_layer, write_layer
 from tripstrata.sources.scratch import cut_lineage
 from tripstrata.sources.storage import join
 from tripstrata.trips.reconciliation import GATE_FIGURES, judge_days, reconcile_layers
@@ -68,7 +68,7 @@ def replay_quarantine(
     clean_path, quarantine_path = join(silver_dir, CLEAN), join(silver_dir, QUARANTINE)
     updates.finish_pending(spark, clean_path)
     recoverable, remaining = split_recoverable(read_layer(spark, quarantine_path), rules)
-    recovered = cut_lineage(recoverable)
+    recovered = cut_lineage(in_full_files(recoverable))
     if not recovered.isEmpty():
         updates.commit(
             updates.append(recovered.drop("repairs"), clean_path),

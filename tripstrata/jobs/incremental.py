@@ -13,7 +13,6 @@ from tripstrata.jobs.refresh import CLEAN, DAILY_SUMMARY, QUARANTINE
 from tripstrata.operators.columns import cast_columns, with_date
 from tripstrata.schema import TRIP_COLUMNS, TRIP_TYPES
 from tripstrata.session import run_together
-from tripstrata.sources import updates
 from tripstrata.sources.layers import (
     append_partitioned,
     date_sizes,
@@ -26,6 +25,7 @@ from tripstrata.sources.layers import (
     write_partitioned,
 )
 from tripstrata.sources.storage import join
+from tripstrata.sources.updates import ROWS_PER_FILE, compact, finish_pending
 from tripstrata.trips.screening import (
     TRIP_DATE,
     clean_trips,
@@ -35,8 +35,6 @@ from tripstrata.trips.screening import (
 )
 from tripstrata.trips.summaries import summarise_days
 
-ROWS_PER_FILE = 500_000
-
 
 def load_history(spark: SparkSession, bronze_dir: str, silver_dir: str, gold_dir: str) -> None:
     """Replace the clean table, the quarantine and the daily summary, each stored by date."""
@@ -93,7 +91,7 @@ def compact_table(
 
     Returns each date's number of data files before and after.
     """
-    return updates.compact(spark, path, by, rows_per_file)
+    return compact(spark, path, by, rows_per_file)
 
 
 def _messages(trips: DataFrame) -> DataFrame:
@@ -107,7 +105,7 @@ def _summarise(clean: DataFrame) -> DataFrame:
 
 def _append_unseen(rows: DataFrame, path: str, dates: list[str | None]) -> None:
     spark = rows.sparkSession
-    updates.finish_pending(spark, path)
+    finish_pending(spark, path)
     stored = read_dates(spark, path, TRIP_DATE, dates, rows.schema)
     unseen = rows.dropDuplicates(["message_id"]).join(stored, "message_id", "left_anti")
     append_partitioned(unseen.select(rows.columns), path, TRIP_DATE)

@@ -11,7 +11,7 @@ from tripstrata.operators.csv_lines import (
 )
 from tripstrata.operators.duplicates import collapse_copies
 from tripstrata.schema import SOURCE_FILE, TRIP_COLUMNS
-from tripstrata.sources.layers import read_layer, write_layer
+from tripstrata.sources.layers import in_full_files, read_layer, write_layer
 from tripstrata.sources.lines import read_lines
 
 
@@ -40,7 +40,7 @@ def quarantine_malformed_lines(
     spark: SparkSession, archive_path: str, quarantine_path: str
 ) -> None:
     """Store the archived lines that a tolerant read would pad, cut or mistake for data."""
-    write_layer(malformed_lines(read_layer(spark, archive_path)), quarantine_path)
+    write_layer(in_full_files(malformed_lines(read_layer(spark, archive_path))), quarantine_path)
 
 
 def ingest_by_header(spark: SparkSession, archive_path: str, bronze_path: str) -> None:

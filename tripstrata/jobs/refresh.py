@@ -14,7 +14,7 @@ from tripstrata.operators.columns import lower_case_names
 from tripstrata.operators.rules import Rule, invalid_reason_counts
 from tripstrata.session import run_together
 from tripstrata.sources.csv_files import read_csv_dir
-from tripstrata.sources.layers import protect_input, read_layer, write_layer
+from tripstrata.sources.layers import in_full_files, protect_input, read_layer, write_layer
 from tripstrata.sources.scratch import staged_copy
 from tripstrata.sources.storage import Storage, join
 from tripstrata.trips.screening import TRIP_RULES, split_trips
@@ -135,6 +135,6 @@ def count_tables(spark: SparkSession, bronze_dir: str, silver_dir: str, gold_dir
 
 def _publish_quarantine(quarantine: DataFrame, silver_dir: str) -> None:
     path = join(silver_dir, QUARANTINE)
-    write_layer(quarantine, path)
+    write_layer(in_full_files(quarantine), path)
     stored = read_layer(quarantine.sparkSession, path, quarantine.schema)
     write_layer(invalid_reason_counts(stored), join(silver_dir, REASON_COUNTS))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.numbers import significant_digits
-from tripstrata.functions.sql import array_literal, finite, literal, named
+from tripstrata.functions.sql import array_literal, literal, named
 from tripstrata.operators.quantiles import count_values, few_values_at_ranks, rank_of
 from tripstrata.operators.rulebook import Rulebook, mark_passing, outcome_patterns
 from tripstrata.operators.rules import Rule
@@ -32,6 +32,9 @@ MAX_CODES = 12
 # Fewer trips than this under one code could agree on a charge by chance.
 MIN_CODE_TRIPS = 500
 
+# Nothing is learned from numbers this large, nor from NaN, which exceeds them.
+_ABSURD = 1e15
+
 _FLAG = "store_and_fwd_flag"
 _NUMBERS = (*NUMERIC_COLUMNS, "trip_duration_min")
 _MONEY = (*CHARGE_COLUMNS, "total_amount")
@@ -108,7 +111,7 @@ def _count_quantities(trusted: DataFrame) -> DataFrame:
     Values are cut to four significant digits, which bounds the size of a histogram.
     """
     cells = [(name, "", name) for name in _NUMBERS]
-    cells += [(f"{a}/{b}", "", f"ln({a}) - ln({b})") for a, b in combinations(_SIZES, 2)]
+    cells += [(f"{a}/{b}", "", f"ln(try_divide({a}, {b}))") for a, b in combinations(_SIZES, 2)]
     cells += [(charge, code, charge) for code in _PRICING_CODES for charge in CHARGE_COLUMNS]
     quantities, code_columns, _ = map(array_literal, zip(*cells))
     rows = ", ".join(
@@ -117,7 +120,7 @@ def _count_quantities(trusted: DataFrame) -> DataFrame:
     )
     values = (
         trusted.selectExpr(f"stack({len(cells)}, {rows}) AS (place, code, value)")
-        .where(finite("value"))
+        .where(f"abs(value) < {_ABSURD}")
         .withColumn("value", significant_digits("value", 4))
     )
     return count_values(values, ["place", "code"]).selectExpr(

@@ -21,6 +21,8 @@ WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # Opening a file per date costs more than its few rows do, so small dates stay spread over tasks.
 _SPREAD_DATES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Beyond about this many tasks a shuffle slows down, so tasks and their files grow instead.
+_MOST_TASKS = 100_000
 
 Day = date | str | None
 
@@ -76,6 +78,11 @@ def write_layer(df: DataFrame, path: str) -> None:
     _write(df, path, "overwrite")
 
 
+def in_full_files(df: DataFrame) -> DataFrame:
+    """Gather the few rows that a filter leaves, which would else make a tiny file per task."""
+    return df.hint("rebalance")
+
+
 def write_partitioned(df: DataFrame, path: str, by: str, *, clustered: bool = False) -> None:
     """Replace a whole table with one folder per date. Dates that no longer occur disappear.
 
@@ -129,6 +136,7 @@ def tasks_by_date(
     ``spread`` is a hash that deals a date's rows among its tasks. It must give a row the same
     value when a task is retried.
     """
+    rows_per_task = max(rows_per_task, sum(sizes.values()) // _MOST_TASKS)
     tasks = [math.ceil(size / rows_per_task) for size in sizes.values()]
     shares = small_table(
         df.sparkSession,

@@ -56,7 +56,8 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
     pieces = lines.selectExpr(
         "file_name", f"(line_no - 1) div {lines_per_piece} AS piece", "line_no", "line_text"
     )
-    if not lines.where(f"line_no < 1 OR line_no > {lines_per_piece}").isEmpty():
+    beyond_first_piece = lines.where(f"line_no NOT BETWEEN 1 AND {lines_per_piece}")
+    if not beyond_first_piece.isEmpty():
         pieces = pieces.unionByName(_repeated_headers(pieces))
     storage = Storage(lines.sparkSession, folder)
     drafts = storage.new_folder(folder, "_restoring")

@@ -22,15 +22,17 @@ def collapse_copies(df: DataFrame, columns: Sequence[str], source: str) -> DataF
     """
     hashed = df.select(F.xxhash64(*columns).alias("_hash"), *columns, source)
     repeated = broadcast_if_small(hashed.groupBy("_hash").count().where("count > 1").drop("count"))
-    singles = hashed.join(repeated, "_hash", "left_anti")
+    singles = hashed.join(repeated, "_hash", "left_anti").drop("_hash")
+    # Grouping by the hash too would tie the groups to the join's partitions, and Spark would
+    # then not split the join's hot hash.
     merged = (
         hashed.join(repeated, "_hash", "left_semi")
-        .groupBy(hashed.columns)
+        .groupBy(*columns, source)
         .count()
-        .groupBy("_hash", *columns)
+        .groupBy(*columns)
         .agg(F.min(source).alias(source), *named(copies="sum(count)", file_count="count(*)"))
     )
-    return merged.union(singles.selectExpr("*", "1L", "1L")).drop("_hash")
+    return merged.union(singles.selectExpr("*", "1L", "1L"))
 
 
 def latest_per_key(

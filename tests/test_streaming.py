@@ -96,6 +96,17 @@ def test_a_batch_that_is_repeated_after_a_failure_is_not_routed_twice(stream, mo
     assert column(stream.run(feed.stream_silver, QUARANTINE), "message_id") == [2]
 
 
+def test_a_storm_of_redeliveries_does_not_reach_the_task_that_keeps_their_id(spark, stream):
+    neighbouring_ids = 2**62, 2**62 + 1
+    stream.deliver(*[message(number) for number in neighbouring_ids] * 1_000)
+    query = stream.start(feed.stream_summary)
+    query.awaitTermination()
+    assert column(read_layer(spark, stream.output(feed.stream_summary)), "trip_count") == [2]
+    operators = query.recentProgress[0].stateOperators
+    (dedupe,) = (each for each in operators if each.operatorName == "dedupe")
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_a_clock_years_ahead_shuts_out_no_late_trip(stream):
     stream.deliver(message(1), message(2, pickup=datetime(2041, 6, 9)))
     stream.run(feed.stream_summary)

@@ -1,7 +1,9 @@
 """Finding and resolving rows that stand for the same thing."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +37,20 @@ def collapse_copies(df: DataFrame, columns: Sequence[str], source: str) -> DataF
     return merged.union(singles.selectExpr("*", "1L", "1L"))
 
 
+def once_per_key(df: DataFrame, key: str) -> DataFrame:
+    """Any one row for each key, from a table or a stream.
+
+    On a stream Spark shuffles every copy to the task that keeps its key, so a storm of
+    redeliveries would stall that task. Copies are therefore thinned out where they are read.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return (df.mapInArrow(thin, df.schema) if df.isStreaming else df).dropDuplicates([key])
+
+
 def latest_per_key(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str], *aggregates: Column
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripstrata.operators.columns import with_date
+from tripstrata.operators.duplicates import once_per_key
 from tripstrata.schema import CORRECTION_SCHEMA
 from tripstrata.streaming.runner import append_to, upsert_into, watch
 from tripstrata.trips.corrections import TRIP_KEY, rejected_corrections, winning_corrections
@@ -24,7 +25,7 @@ def stream_correction_state(
     """
     corrections = watch(spark, CORRECTION_SCHEMA).parquet(corrections_dir)
     winners = winning_corrections(
-        corrections.dropDuplicates(["correction_id"]), F.count("*").alias("version_count")
+        once_per_key(corrections, "correction_id"), F.count("*").alias("version_count")
     )
     dated = with_date(winners, "tpep_pickup_datetime", TRIP_DATE)
     return upsert_into(dated, state_path, TRIP_DATE, TRIP_KEY, checkpoint, interval)

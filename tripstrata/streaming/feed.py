@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripstrata.functions.sql import named
 from tripstrata.jobs.refresh import CLEAN, QUARANTINE
 from tripstrata.operators.columns import with_date
+from tripstrata.operators.duplicates import once_per_key
 from tripstrata.schema import FEED_SCHEMA
 from tripstrata.session import run_together
 from tripstrata.sources.layers import create_if_missing, overwrite_dates, read_layer, write_layer
@@ -32,7 +33,7 @@ def read_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
 def first_deliveries(messages: DataFrame, *columns: str) -> DataFrame:
     """Each message once. Naming the columns needed keeps the others out of scan and shuffle."""
     needed = messages.select("message_id", *columns) if columns else messages
-    return needed.dropDuplicates(["message_id"])
+    return once_per_key(needed, "message_id")
 
 
 def stream_silver(

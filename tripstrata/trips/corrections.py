@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripstrata.functions.numbers import MONEY, as_money
 from tripstrata.functions.sql import named
-from tripstrata.operators.duplicates import latest_per_key
+from tripstrata.operators.duplicates import latest_per_key, once_per_key
 from tripstrata.operators.joins import broadcast_if_small
 from tripstrata.schema import TRIP_COLUMNS
 from tripstrata.trips.screening import TRIP_DATE, with_clean_flag, with_trip_date
@@ -22,7 +22,7 @@ _HAS_KEY = " AND ".join(f"{name} IS NOT NULL" for name in TRIP_KEY)
 
 def rejected_corrections(corrections: DataFrame) -> DataFrame:
     """The corrections that name no trip because part of their key is null, once each."""
-    return corrections.where(f"NOT ({_HAS_KEY})").dropDuplicates(["correction_id"])
+    return once_per_key(corrections.where(f"NOT ({_HAS_KEY})"), "correction_id")
 
 
 def winning_corrections(corrections: DataFrame, *aggregates: Column) -> DataFrame:

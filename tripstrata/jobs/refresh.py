@@ -15,7 +15,7 @@ from tripstrata.operators.rules import Rule, invalid_reason_counts
 from tripstrata.session import run_together
 from tripstrata.sources.csv_files import read_csv_dir
 from tripstrata.sources.layers import in_full_files, protect_input, read_layer, write_layer
-from tripstrata.sources.scratch import staged_copy
+from tripstrata.sources.scratch import Scratch
 from tripstrata.sources.storage import Storage, join
 from tripstrata.trips.screening import TRIP_RULES, split_trips
 from tripstrata.trips.summaries import daily_summary, vendor_payment_summary
@@ -53,8 +53,8 @@ def load_strict_bronze(
         return
     # Overwriting starts by emptying the table, so a bad record has to surface before that.
     protect_input(rows, bronze_dir)
-    with staged_copy(rows) as well_formed:
-        write_layer(well_formed, bronze_dir)
+    with Scratch() as scratch:
+        write_layer(scratch.store(rows), bronze_dir)
 
 
 def publish_silver(clean: DataFrame, quarantine: DataFrame, silver_dir: str) -> None:

@@ -7,7 +7,8 @@ number of edges never grows, and a chain of ``n`` nodes takes about ``log n`` pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.sources.scratch import cut_lineage
+from tripstrata.operators.joins import salted_join
+from tripstrata.sources.scratch import Scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,20 +16,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The smallest node itself gets no row.
     """
-    links = cut_lineage(
-        edges.toDF("a", "b")
-        .where("a != b")
-        .selectExpr("greatest(a, b) AS child", "least(a, b) AS parent")
-    )
-    while not _only_stars(links):
-        links = cut_lineage(_small_star(_large_star(links)))
-    return links.toDF("node", "component")
+    with Scratch() as scratch:
+        links = scratch.store(
+            edges.toDF("a", "b")
+            .where("a != b")
+            .selectExpr("greatest(a, b) AS child", "least(a, b) AS parent")
+        )
+        while not _only_stars(links):
+            earlier, links = links, scratch.store(_small_star(_large_star(links)))
+            scratch.release(earlier)
+        return scratch.keep(links).toDF("node", "component")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's children to that node's smallest parent."""
     smallest = _smallest_parents(links).withColumnRenamed("child", "parent")
-    adopted = links.join(smallest, "parent", "left")
+    adopted = salted_join(links, smallest, ["parent"], "left", spread=F.xxhash64("child"))
     return adopted.selectExpr("child", "coalesce(smallest, parent) AS parent")
 
 

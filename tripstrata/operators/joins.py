@@ -1,19 +1,95 @@
 """Choosing a join strategy from measured sizes."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.sources.scratch import cut_lineage
+from tripstrata.session import shuffle_partitions, small_table
+from tripstrata.sources.scratch import stored
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
+_BUCKETS_PER_PARTITION = 16
+# A bucket is crowded at this many times the mean size, and from this many rows.
+_CROWDED_FACTOR = 4
+_CROWDED_ROWS = 100
+
+
+def helper_column(label: str) -> str:
+    """A name for a temporary column that no column of the caller's table has."""
+    return f"_{label}_{uuid4().hex[:8]}"
+
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Compute one side of a join, and mark it for broadcast only if it proves small.
 
     Adaptive execution learns such a size too, but only after it has begun to shuffle the large
-    side. Beyond the limit the join is an ordinary shuffled one, whose hot keys Spark splits.
+    side. Beyond the limit, or if the session forbids broadcasts, the join is an ordinary shuffled
+    one. Where the large side may have a hot key, use ``lookup_join``.
+    """
+    side = stored(df)
+    return F.broadcast(side) if _fits(side, max_bytes) else side
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join by broadcast if the lookup table proves small, and by ``salted_join`` if not."""
+    side = stored(lookup)
+    if _fits(side, BROADCAST_BYTES):
+        return rows.join(F.broadcast(side), list(on), how)
+    return salted_join(rows, side, on, how)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    spread: Column | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join in which no task gets all the rows of a hot key.
+
+    A first pass over the keys counts the rows in a fixed number of hash buckets. The rows of a
+    crowded bucket are dealt over several salts, and the lookup rows of that bucket are repeated
+    for each. This goes by rows, so it also splits exact copies, which compress too well for
+    adaptive execution to notice them.
+
+    ``spread`` is an integer that deals the rows, and must give a row the same value when a task is
+    retried. By default it is the partition that the row was read in.
     """
-    side = cut_lineage(df)
+    spark = rows.sparkSession
+    buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(spark)
+    keys = [F.col(name).cast(kind) for name, kind in rows.select(*on).dtypes]
+    bucket = F.pmod(F.xxhash64(*keys), buckets)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    share = max(_CROWDED_FACTOR * sum(sizes.values()) // buckets, _CROWDED_ROWS)
+    crowded = [(number, math.ceil(size / share)) for number, size in sizes.items() if size > share]
+    if not crowded:
+        return rows.join(lookup, list(on), how)
+
+    number, salts, salt = map(helper_column, ("bucket", "salts", "salt"))
+    plan = F.broadcast(small_table(spark, crowded, f"{number} bigint, {salts} bigint"))
+    salt_count = F.coalesce(salts, F.lit(1))
+    dealt = (
+        rows.withColumn(salt, F.spark_partition_id() if spread is None else spread)
+        .join(plan, bucket == F.col(number), "left")
+        .withColumn(salt, F.pmod(salt, salt_count))
+        .drop(number, salts)
+    )
+    repeated = (
+        lookup.join(plan, bucket == F.col(number), "left")
+        .withColumn(salt, F.explode(F.sequence(F.lit(0), salt_count - 1)))
+        .drop(number, salts)
+    )
+    return dealt.join(repeated, [*on, salt], how).drop(salt)
+
+
+def _fits(side: DataFrame, max_bytes: int) -> bool:
+    if side.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
+        return False
     (size,) = side.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-    return F.broadcast(side) if size <= max_bytes else side
+    return size <= max_bytes

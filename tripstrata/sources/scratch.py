@@ -1,13 +1,13 @@
 """Scratch space in the cluster's shared folder, which outlives any one executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstrata.sources.layers import read_layer, write_layer
-from tripstrata.sources.storage import Storage
+from tripstrata.session import session_defaults
+from tripstrata.sources.layers import WRITE_SETTINGS, read_layer
+from tripstrata.sources.storage import OwnFolder, Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     temporary = f"file://{tempfile.gettempdir()}"
     folder = Storage(spark, temporary).new_folder(temporary, "tripstrata")
@@ -39,7 +39,10 @@ def new_workspace(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder, and go on from that copy."""
+    """Compute a summary once into the shared folder, and go on from that copy.
+
+    Partitions stay as they are. For anything that grows with the rows, use ``Scratch``.
+    """
     spark = df.sparkSession
     folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -47,14 +50,47 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-@contextmanager
-def staged_copy(df: DataFrame) -> Iterator[DataFrame]:
-    """``cut_lineage`` for a large table: a Parquet copy that is removed at the end of the block."""
-    spark = df.sparkSession
-    parent = shared_folder(spark)
-    folder = Storage(spark, parent).new_folder(parent, "staged")
-    try:
-        write_layer(df, folder.location)
-        yield read_layer(spark, folder.location, df.schema)
-    finally:
-        folder.remove()
+def stored(df: DataFrame) -> DataFrame:
+    """A Parquet copy for a result that is read later, kept until the Spark application ends."""
+    return _copy(df, new_workspace(df.sparkSession))
+
+
+class Scratch:
+    """Parquet copies of intermediate tables, all removed at the end of a ``with`` block."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release(*self._folders)
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Compute the rows once into the shared folder, and go on from that copy."""
+        parent = shared_folder(df.sparkSession)
+        folder = Storage(df.sparkSession, parent).new_folder(parent, "staged")
+        try:
+            copy = _copy(df, folder.location)
+        except BaseException:
+            folder.remove()
+            raise
+        self._folders[copy] = folder
+        return copy
+
+    def release(self, *copies: DataFrame) -> None:
+        """Remove copies that nothing will read again."""
+        for copy in copies:
+            self._folders.pop(copy).remove()
+
+    def keep(self, copy: DataFrame) -> DataFrame:
+        """Let a copy outlive the block, until the Spark application ends."""
+        self._folders.pop(copy).remove_at_exit()
+        return copy
+
+
+def _copy(df: DataFrame, folder: str) -> DataFrame:
+    with session_defaults(df.sparkSession, WRITE_SETTINGS):
+        df.write.parquet(folder, mode="append", compression="zstd")
+    return read_layer(df.sparkSession, folder, df.schema)

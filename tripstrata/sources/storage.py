@@ -76,11 +76,15 @@ class Storage:
         self._files.mkdirs(self._path(folder))
 
     def write_text(self, location: str, text: str) -> None:
+        """``write_bytes`` for text, in UTF-8."""
+        self.write_bytes(location, text.encode())
+
+    def write_bytes(self, location: str, content: bytes) -> None:
         """Write a small new file, which appears whole or not at all."""
         draft = f"{location}.draft"
         stream = self._files.create(self._path(draft))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, location)

@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Sequence
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +18,8 @@ _CROWDED_ROWS = 100
 
 
 def helper_column(label: str) -> str:
-    """A name for a temporary column that no column of the caller's table has."""
-    return f"_{label}_{uuid4().hex[:8]}"
+    """A name for a temporary column, under a prefix that the library keeps for itself."""
+    return f"_tripstrata_{label}"
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:

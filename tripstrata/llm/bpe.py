@@ -26,7 +26,7 @@ from tripstrata.llm.tasks import id_field, map_slices, whole_text
 from tripstrata.llm.words import WHITE_SPACE
 
 # The more text a task takes at once, the more of its words are repeats.
-SLICE_SIZE = 8 << 20
+SLICE_SIZE = 4 << 20
 # A worker remembers this much of the chunks that it has encoded, and then starts afresh.
 REMEMBERED_BYTES = 32 << 20
 

@@ -16,10 +16,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.llm.arrays import lists, offsets_of, rows_of, run_sums
+from tripstrata.llm.arrays import cut_bytes, flat_bytes, rows_of, run_sums
 from tripstrata.llm.tasks import map_groups
 
-FEATURES_TYPE = "array<struct<index: int, value: float>>"
+_PACKED = np.dtype([("index", "<i4"), ("value", "<f4")])
 
 
 @dataclass(frozen=True)
@@ -49,19 +49,20 @@ class Features(NamedTuple):
     offsets: np.ndarray
 
     @classmethod
-    def from_arrow(cls, rows: pa.ListArray) -> "Features":
-        """The rows of a column of ``FEATURES_TYPE``."""
-        index, value = (field.to_numpy() for field in rows.flatten().flatten())
-        return cls(index, value, offsets_of(rows.value_lengths().to_numpy()))
+    def unpack(cls, rows: pa.Array) -> "Features":
+        """The rows that ``pack`` made."""
+        content, offsets = flat_bytes(rows)
+        pairs = content.view(_PACKED)
+        return cls(pairs["index"], pairs["value"], offsets // _PACKED.itemsize)
 
-    def to_arrow(self) -> pa.ListArray:
-        """The rows as a column of ``FEATURES_TYPE``."""
-        fields = [self.index.astype(np.int32), self.value.astype(np.float32)]
-        return lists(pa.StructArray.from_arrays(fields, ["index", "value"]), self.offsets)
+    def pack(self) -> pa.Array:
+        """Each row as one binary value, which Spark moves far faster than a list of pairs."""
+        pairs = np.rec.fromarrays([self.index, self.value], dtype=_PACKED)
+        return cut_bytes(pairs.tobytes(), self.offsets * _PACKED.itemsize, pa.binary())
 
 
 def fit_machine(examples: DataFrame, training: Training) -> np.ndarray:
-    """The parameters for a bounded table of ``features``, a ``label`` of 0 or 1, and a ``draw``.
+    """The parameters for a bounded table of packed ``features``, ``label`` (0 or 1) and ``draw``.
 
     ``draw`` is a hash that deals and orders the examples, so the result does not depend on how the
     table is partitioned. The first row of the result holds the weights, the others the vectors.
@@ -105,7 +106,7 @@ def _descend(shard: pa.Table, start: Broadcast, training: Training, round_number
     history = np.full(parameters.shape, 1e-3)
     for _ in range(training.steps):
         chosen = random.integers(len(labels), size=training.batch_rows)
-        batch = Features.from_arrow(examples.take(chosen))
+        batch = Features.unpack(examples.take(chosen))
         predicted, terms, sums = _forward(parameters, batch)
         rows = rows_of(batch.offsets)
         slopes = sums[:, rows] - terms

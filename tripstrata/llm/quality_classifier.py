@@ -17,13 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.llm.arrays import byte_counts, flat_bytes, mix, offsets_of, rows_of, run_sums
-from tripstrata.llm.factorisation import (
-    FEATURES_TYPE,
-    Features,
-    Training,
-    fit_machine,
-    probabilities,
-)
+from tripstrata.llm.factorisation import Features, Training, fit_machine, probabilities
 from tripstrata.llm.tasks import array_function, whole_text
 from tripstrata.llm.words import split_words, structure
 from tripstrata.sources.scratch import Scratch
@@ -74,8 +68,8 @@ def fit_quality_model(
             .orderBy("draw")
             .limit(max_examples)
         )
-        compute = partial(_feature_lists, size=training.features)
-        features = array_function(spark, compute, FEATURES_TYPE)("text", "categories")
+        compute = partial(_packed_features, size=training.features)
+        features = array_function(spark, compute, "binary")("text", "categories")
         examples = (
             docs.select("doc_id", whole_text().alias("text"), _categories(metadata))
             .join(F.broadcast(drawn), "doc_id")
@@ -168,8 +162,8 @@ def _score(docs: DataFrame, model: QualityModel) -> Column:
     return array_function(spark, compute, "double")(whole_text(), _categories(model.metadata))
 
 
-def _feature_lists(texts: pa.Array, categories: pa.ListArray, size: int) -> pa.ListArray:
-    return text_features(texts, categories, size).to_arrow()
+def _packed_features(texts: pa.Array, categories: pa.ListArray, size: int) -> pa.Array:
+    return text_features(texts, categories, size).pack()
 
 
 def _scores(texts: pa.Array, categories: pa.ListArray, parameters: Broadcast) -> pa.Array:

@@ -67,7 +67,7 @@ def drop_rule_breakers(
     docs: DataFrame, rules: QualityRules = QualityRules(), model: LanguageModel | None = None
 ) -> DataFrame:
     """The rows that ``judge_documents`` keeps, with all their columns, whatever their ids."""
-    key = helper_column("row")
+    key = helper_column("document")
     keyed = docs.withColumn(key, F.struct("doc_id", "lang", F.xxhash64("text").alias("text_hash")))
     rejected = _judged(keyed.select(key, "text", "lang"), rules, model).where("NOT kept")
     return keyed.join(broadcast_if_small(rejected.select(key)), key, "left_anti").drop(key)

@@ -57,7 +57,7 @@ def drop_near_duplicates(
 
     All columns stay. This holds for null and repeated ids too: rows are told apart by id and text.
     """
-    key = helper_column("row")
+    key = helper_column("document")
     keyed = docs.withColumn(
         key, F.expr("struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS text_hash)")
     )

@@ -71,8 +71,10 @@ def test_cents_agree_with_decimal_rounding(check):
     dice = random.Random(0)
     amounts = [1.005, -1.005, 2.675, 0.125, *(round(dice.uniform(-99, 99), 3) for _ in range(500))]
     money = {x: Decimal(repr(x)).quantize(Decimal("0.01"), ROUND_HALF_UP) + 0 for x in amounts}
-    check(as_money("x"), money | {math.inf: None, None: None}, "double")
-    check(whole_cents("x"), {x: float(value * 100) for x, value in money.items()}, "double")
+    nothing = dict.fromkeys([math.inf, None], Decimal("0.00"))
+    check(as_money("x"), money | nothing | {1e300: None}, "double")
+    cents = {x: Decimal(int(value * 100)) for x, value in (money | {1e15: 10**15}).items()}
+    check(whole_cents("x"), cents, "double")
 
 
 def test_ratios_are_rounded_from_the_exact_quotient(check):
@@ -168,3 +170,14 @@ def test_areas_include_their_edges_and_distances_shrink_with_latitude(spark):
     inside = points.select(Area(0, 1, 0, 60).contains("x", "y").alias("inside"))
     assert column(inside, "inside") == [True, False]
     assert points.select(straight_miles("x", "y", "z", "y")).first()[0] == pytest.approx(34.545)
+
+
+def test_a_zone_needs_no_seconds_and_cannot_be_a_name(check):
+    ten = datetime(2024, 3, 1, 10)
+    zoned = dict.fromkeys(["2024-03-01T10:00Z", "2024-03-01 10:00+00:00", "2024-3-1 8:30-01:30"], ten)
+    named = dict.fromkeys(["2024-03-01 10:00:00 Japan", "2024-03-01 10:00:00 EST", "2024-03-01 x"])
+    check(parse_timestamp_auto("x"), zoned | named)
+
+
+def test_a_number_too_large_for_a_double_is_null(check):
+    check(parse_plain_decimal("x", "double"), {"9" * 400: None, "1" + "0" * 40: 1e40, "-.5": -0.5})

@@ -9,6 +9,10 @@ PLAIN_DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 FLOATING_POINT = rf"(?:{PLAIN_DECIMAL}(?:[eE][+-]?[0-9]+)?|NaN)"
 MONEY = "decimal(24,2)"
 
+_WIDE_MONEY = "decimal(36,2)"
+# Below this, a double holds an amount's cents exactly.
+_EXACT_CENTS = 1e12
+
 
 def parse_whole_number(column: str, sql_type: str = "int") -> Column:
     """A plain decimal such as ``-12.80`` cut toward zero; null if it is not one or does not fit.
@@ -22,9 +26,15 @@ def parse_whole_number(column: str, sql_type: str = "int") -> Column:
 
 
 def parse_plain_decimal(column: str, sql_type: str) -> Column:
-    """A plain decimal as a double, or rounded half away from zero to a decimal type."""
-    text = quoted(column)
-    return _cast_if_matches(text, PLAIN_DECIMAL, text, sql_type)
+    """A plain decimal as a double, or rounded half away from zero to a decimal type.
+
+    A value that is too large for the type is null.
+    """
+    value = text = quoted(column)
+    if sql_type in ("float", "double"):
+        # Only a text this long can overflow, so no other is converted twice.
+        value = f"if(length({text}) < 39 OR {finite(f'{sql_type}({text})')}, {text}, NULL)"
+    return _cast_if_matches(text, PLAIN_DECIMAL, value, sql_type)
 
 
 def parse_floating_point(column: str) -> Column:
@@ -41,22 +51,28 @@ def _cast_if_matches(text: str, pattern: str, value: str, sql_type: str) -> Colu
 def as_money(column: str) -> Column:
     """An amount rounded half away from zero to cents, so that its sums do not depend on order.
 
-    NaN and infinity give null.
+    Null, NaN and infinity count as zero. An amount too large for any decimal gives null.
     """
     amount = quoted(column)
-    return F.expr(f"CASE WHEN {finite(amount)} THEN try_cast({amount} AS {MONEY}) END")
+    return F.expr(f"try_cast(if({finite(amount)}, {amount}, 0) AS {_WIDE_MONEY})")
+
+
+def whole_sum(term: str, where: str = "true") -> str:
+    """SQL for a sum of decimals over some rows: null, never partial, if a term is or it overflows."""
+    chosen = f"if({where}, {term}, 0)"
+    return f"if(count({chosen}) = count(*), try_sum({chosen}), NULL)"
 
 
 def whole_cents(column: str) -> Column:
-    """An amount as a whole number of cents, halves away from zero, in a double.
+    """An amount as an exact decimal number of cents, halves away from zero; null from 1e29 on.
 
-    Only amounts close to half a cent take Spark's decimal rounding, which is far slower.
+    Only large amounts and those close to half a cent take Spark's slow decimal rounding.
     """
     amount = quoted(column)
     nearest = f"rint({amount} * 100)"
-    return F.expr(
-        f"if(abs({amount} * 100 - {nearest}) < 0.4, {nearest}, rint(round({amount}, 2) * 100))"
-    )
+    is_easy = f"abs({amount}) < {_EXACT_CENTS} AND abs({amount} * 100 - {nearest}) < 0.4"
+    cents = f"if({is_easy}, bigint({nearest}), try_cast({amount} AS decimal(31,2)) * 100)"
+    return F.expr(f"cast({cents} AS decimal(31,0))")
 
 
 def significant_digits(column: str, digits: int) -> Column:

@@ -9,7 +9,9 @@ from tripstrata.functions.sql import literal, matches, quoted
 STANDARD_FORMAT = "yyyy-MM-dd HH:mm:ss"
 STANDARD_SHAPE = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 
-_STARTS_WITH_DATE = r"^\s*\d{4}-\d\d?-\d"
+_ZONE = r" ?(?:Z|[+-]\d\d?(?::\d\d?)?|[+-]\d{4})"
+_LENIENT_SHAPE = rf"\s*\d{{4}}-\d\d?-\d\d?(?:[ T]\d\d?:\d\d?(?::\d\d?(?:\.\d+)?)?(?:{_ZONE})?)?\s*"
+_MINUTES_BEFORE_ZONE = r"([ T]\d\d?:\d\d?)(?= ?[Z+-])"
 
 
 def parse_timestamp_fixed(column: str, fmt: str = STANDARD_FORMAT) -> Column:
@@ -25,11 +27,13 @@ def parse_timestamp_fixed(column: str, fmt: str = STANDARD_FORMAT) -> Column:
 def parse_timestamp_auto(column: str) -> Column:
     """A year-month-day date with an optional time of day, fraction and zone; else null.
 
-    A bare time of day is refused, because Spark would place it on the day the job runs.
+    A zone is ``Z`` or an offset. Spark's cast alone would also take zone names, and would place a
+    bare time of day on the day the job runs. It takes a zone only after seconds, so they are added.
     """
     text = quoted(column)
-    readable = f"{text} RLIKE {literal(_STARTS_WITH_DATE)}"
-    return F.expr(f"CASE WHEN {readable} THEN try_cast({text} AS timestamp) END")
+    completed = f"regexp_replace({text}, {literal(_MINUTES_BEFORE_ZONE)}, {literal('$1:00')})"
+    parsed = f"coalesce(try_cast({text} AS timestamp), try_cast({completed} AS timestamp))"
+    return F.expr(f"CASE WHEN {matches(text, _LENIENT_SHAPE)} THEN {parsed} END")
 
 
 def duration_minutes(start: str, end: str) -> Column:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstrata.functions.numbers import MONEY, as_money
+from tripstrata.functions.numbers import MONEY, as_money, whole_sum
 from tripstrata.functions.sql import named
 from tripstrata.trips.screening import TRIP_DATE, ready_for_rules, with_clean_flag, with_trip_date
 from tripstrata.trips.summaries import DAILY_FIGURES, FIGURES
@@ -41,24 +41,30 @@ def reconcile_layers(
 ) -> DataFrame:
     """Per date: each table's own rows and money, and whether they are ``balanced``.
 
-    A date that any table holds gets a row, so trips that appear from nowhere show up too.
+    A date that any table holds gets a row, so trips that appear from nowhere show up too. A sum
+    too large for its column is null, and so is ``balanced`` if that leaves it in doubt.
     """
     layers = {"bronze": ready_for_rules(bronze), "clean": clean, "quarantined": quarantine}
     tallies = [_tally(trips, layer) for layer, trips in layers.items()]
     tallies.append(summary.selectExpr(TRIP_DATE, "trip_count AS gold_trips"))
     counts = [*(f"{layer}_rows" for layer in layers), "gold_trips"]
     amounts = [f"{layer}_amount" for layer in layers]
+
+    def completed(tally: DataFrame) -> DataFrame:
+        absent = [name for name in (*counts, *amounts) if name not in tally.columns]
+        return tally.withColumns(dict.fromkeys(absent, F.lit(0)))
+
     balanced = """
         clean_rows + quarantined_rows = bronze_rows
         AND clean_amount + quarantined_amount = bronze_amount
         AND gold_trips = clean_rows"""
     return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tallies)
+        reduce(DataFrame.unionByName, map(completed, tallies))
         .groupBy(TRIP_DATE)
         .agg(
             *named(
-                **{name: f"coalesce(sum({name}), 0)" for name in counts},
-                **{name: f"try_cast(coalesce(sum({name}), 0) AS {MONEY})" for name in amounts},
+                **{name: f"sum({name})" for name in counts},
+                **{name: f"try_cast({whole_sum(name)} AS {MONEY})" for name in amounts},
             )
         )
         .withColumn("balanced", F.expr(balanced))
@@ -66,6 +72,6 @@ def reconcile_layers(
 
 
 def _tally(trips: DataFrame, layer: str) -> DataFrame:
-    rows, amount = F.count("*"), F.sum(as_money("total_amount"))
-    by_date = with_trip_date(trips).groupBy(TRIP_DATE)
+    rows, amount = F.count("*"), F.expr(whole_sum("amount"))
+    by_date = with_trip_date(trips).withColumn("amount", as_money("total_amount")).groupBy(TRIP_DATE)
     return by_date.agg(rows.alias(f"{layer}_rows"), amount.alias(f"{layer}_amount"))

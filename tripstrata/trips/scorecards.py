@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.functions.numbers import whole_cents
+from tripstrata.functions.numbers import whole_cents, whole_sum
 from tripstrata.functions.sql import array_literal, finite, named
 from tripstrata.operators.intervals import find_gaps, time_slots
 from tripstrata.operators.rules import Rule
@@ -61,20 +61,25 @@ def vendor_quality_scorecard(trips: DataFrame, rules: Sequence[Rule] = TRIP_RULE
 
 
 def fare_total_mismatch(trips: DataFrame) -> DataFrame:
-    """Per vendor: how often, and by how many cents, the total differs from its six charges."""
+    """Per vendor: how often, and by how many cents, the total differs from its six charges.
+
+    Cents are summed exactly. A sum that does not fit a ``bigint`` is null.
+    """
     amounts = ("total_amount", *CHARGE_COLUMNS)
+    difference = " - ".join(amounts)
     return (
-        trips.withColumn("is_checkable", F.expr(finite(*amounts)))
+        trips.withColumn("rough", F.expr(f"if({finite(*amounts)}, {difference}, NULL)"))
         .withColumns({name: whole_cents(name) for name in amounts})
-        .selectExpr("vendorid", f"if(is_checkable, {' - '.join(amounts)}, NULL) AS cents")
+        .selectExpr("vendorid", "rough", f"{difference} AS cents")
+        .withColumn("side", F.expr("nvl2(rough, sign(coalesce(double(cents), rough)), NULL)"))
         .groupBy("vendorid")
         .agg(
             *named(
-                checked_trips="count(cents)",
-                unchecked_trips="count_if(cents IS NULL)",
-                mismatched_trips="count_if(cents != 0)",
-                over_cents="try_cast(sum(if(cents > 0, cents, 0)) AS bigint)",
-                under_cents="try_cast(sum(if(cents < 0, -cents, 0)) AS bigint)",
+                checked_trips="count(side)",
+                unchecked_trips="count_if(side IS NULL)",
+                mismatched_trips="count_if(side != 0)",
+                over_cents=f"try_cast({whole_sum('cents', 'side > 0')} AS bigint)",
+                under_cents=f"try_cast({whole_sum('-cents', 'side < 0')} AS bigint)",
             )
         )
     )

@@ -103,8 +103,9 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 def test_restoring_an_archive_gives_the_files_back(spark, tmp_path):
     lines = [("a.csv", 3, "é,2"), ("a.csv", 1, "h,i"), ("a.csv", 2, ""), ("sub/b.txt", 1, "note")]
     restore_files(small_table(spark, lines, LINE_SCHEMA), str(tmp_path))
-    assert (tmp_path / "a.csv").read_text(encoding="utf-8") == "h,i\n\né,2\n"
-    assert_same_rows(read_lines(spark, str(tmp_path)), lines)
+    pieces = {path.parts[-3]: path.read_text("utf-8") for path in tmp_path.rglob("part-*")}
+    assert pieces == {"file=a.csv": "h,i\n\né,2\n", "file=sub~2Fb.txt": "note\n"}
+    assert rows(read_csv_dir(spark, str(tmp_path))) == [("é", 2)]
 
 
 def test_a_long_file_is_restored_in_pieces_that_read_as_one(spark, tmp_path):
@@ -114,7 +115,22 @@ def test_a_long_file_is_restored_in_pieces_that_read_as_one(spark, tmp_path):
     restore_files(archive, str(folder), lines_per_piece=3)
 
     assert [path.name for path in tmp_path.iterdir()] == ["restored"]
-    assert len(list(folder.rglob("[!.]*.csv"))) == 9
+    assert len(list(folder.rglob("part-*"))) == 9
     records = with_source_file(read_csv_permissive(spark, str(folder), "n string"))
-    named = records.select("n", archived_name(spark, "_source_file", str(folder)))
+    named = records.select("n", archived_name("_source_file"))
+    assert set(column(records, "_source_file")) == {f"file://{folder}/file=..~2F_odd~20name.csv"}
     assert_same_rows(named, [(text, name) for text in texts[5:]])
+
+
+def test_no_record_is_too_wide_and_a_lone_opening_quote_is_empty(spark, tmp_path):
+    commas = "," * 21_000
+    lines = ["a,b", f"1,2{commas}", f'"3",4{commas}', f'5,"{commas}",x', '6,"', '7,""""', '"']
+    expected = [("1", "2"), ("3", "4"), ("5", commas), ("6", None), ("7", '"'), (None, None)]
+    assert rows(read_csv_permissive(spark, write_lines(tmp_path / "t.csv", *lines))) == expected
+
+
+def test_files_that_spark_would_skip_are_named_instead(spark, tmp_path):
+    for name in ("a.csv", "_b.csv", ".c.csv"):
+        write_lines(tmp_path / name, "n", "1")
+    with pytest.raises(ValueError, match=r"\.c\.csv, _b\.csv"):
+        read_csv_dir(spark, str(tmp_path))

@@ -7,6 +7,8 @@ from tripstrata.functions.sql import literal, quoted
 
 # A comma and the field after it. Possessive quantifiers keep very long fields off the stack.
 _FIELD = r',((?:[^,"]++|"[^"]*+"?+)*+)'
+# A field as Spark's parser sees it, for which only a quote at its start encloses commas.
+_WHOLE_FIELD = r'(?>"(?!\z)(?:[^"]++|"")*+[^,]*+|(?!")[^,]*+|)'
 
 
 def csv_fields(column: str) -> Column:
@@ -23,6 +25,15 @@ def csv_fields(column: str) -> Column:
     )
 
 
+def leading_fields(column: str, count: int) -> Column:
+    """A line cut after so many fields, and without an opening quote that nothing follows.
+
+    Spark's parser fails on a line of very many fields, and takes such a quote for text.
+    """
+    kept = literal(f"^{_WHOLE_FIELD}(?:,{_WHOLE_FIELD}){{0,{count - 1}}}+")
+    return F.expr(f"regexp_extract({quoted(column)}, {kept}, 0)")
+
+
 def csv_field_count(column: str) -> Column:
     """How many fields ``csv_fields`` would give, without building them."""
     line = quoted(column)

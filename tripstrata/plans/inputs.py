@@ -51,6 +51,6 @@ def restored_drop_folder(spark: SparkSession, data_dir: str, name: str = INBOX)
     return folder
 
 
-def with_archived_names(bronze: DataFrame, folder: str) -> DataFrame:
+def with_archived_names(bronze: DataFrame) -> DataFrame:
     """Show ``_source_file`` as the archive names it, not as the place it was restored to."""
-    return bronze.withColumn(SOURCE_FILE, archived_name(bronze.sparkSession, SOURCE_FILE, folder))
+    return bronze.withColumn(SOURCE_FILE, archived_name(SOURCE_FILE))

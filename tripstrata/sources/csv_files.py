@@ -7,26 +7,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tripstrata.functions.csv_fields import leading_fields
+from tripstrata.functions.sql import literal, quoted
 from tripstrata.schema import SOURCE_FILE
+from tripstrata.sources.layers import protect_input
+from tripstrata.sources.lines import PIECE_PATH, name_of_pieces
 from tripstrata.sources.storage import Storage, join, without_wildcards
 
-# One record per line keeps large files splittable, and confines a broken quote to its own line.
-PERMISSIVE_OPTIONS = {
-    "header": True,
-    "multiLine": False,
-    "escape": '"',
-    "mode": "PERMISSIVE",
-    "recursiveFileLookup": True,
-}
+# The CSV reader skips headers and blank lines but, with noncharacters as its separator and quote,
+# hands over each record whole. One record per line keeps large files splittable, and confines a
+# broken quote to its own line.
+LINE_SCHEMA = "line string"
+LINE_OPTIONS = {"header": True, "sep": "\ufdd0", "quote": "\ufdd1", "recursiveFileLookup": True}
 
 
 def read_csv_permissive(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a file, or all files under a folder, without ever failing on a record.
 
-    Short records are padded with nulls and extra fields are dropped. Without a schema, columns
-    are text and take their names from the header; with one, fields are taken by position.
+    Short records are padded with nulls and extra fields are dropped, however many. Without a
+    schema, columns are text and take their names from the header; with one, fields are taken by
+    position.
     """
-    return spark.read.options(**PERMISSIVE_OPTIONS).csv(path, schema=schema)
+    if schema is None:
+        schema = spark.read.csv(path, header=True, escape='"', recursiveFileLookup=True).schema
+    return split_records(spark.read.options(**LINE_OPTIONS).csv(path, LINE_SCHEMA), schema)
+
+
+def split_records(lines: DataFrame, schema: StructType | str) -> DataFrame:
+    """The leading fields of each ``line`` of a table or stream; empty and missing ones are null.
+
+    Only a line that holds a quote needs Spark's CSV parser.
+    """
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    as_text = ", ".join(f"_{place} string" for place in range(len(fields)))
+    parsed = F.from_csv(leading_fields("line", len(fields)), as_text, {"escape": '"'})
+    both = lines.select(
+        F.split("line", ",", len(fields) + 1).alias("plain"),
+        F.when(F.col("line").contains('"'), parsed).alias("parsed"),
+    )
+    return both.selectExpr(
+        *(
+            f"try_cast(if(parsed IS NULL, nullif(get(plain, {place}), ''), parsed._{place})"
+            f" AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+            for place, field in enumerate(fields)
+        )
+    )
 
 
 def read_csv_strict(
@@ -43,6 +68,7 @@ def read_csv_strict(
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     options = {"header": True, "enforceSchema": False, "escape": escape, "mode": "FAILFAST"}
+    options["recursiveFileLookup"] = True
     table = spark.read.csv(paths, schema, inferSchema=schema is None, **options)
     if schema is None and {kind for _, kind in table.dtypes} == {"string"}:
         inferred = _infer_without_headers(spark, paths, table.columns, escape)
@@ -58,25 +84,37 @@ def read_csv_dir(
 
 
 def csv_files_in(spark: SparkSession, folder: str) -> list[str]:
-    """The ``*.csv`` files directly in a folder, as paths for a reader; hidden ones are left out.
+    """The ``*.csv`` files directly in a folder, restored ones included, as paths for a reader.
 
-    Raises ``FileNotFoundError`` if there are none.
+    Raises ``FileNotFoundError`` if there are none, and ``ValueError`` for names that start with
+    ``_`` or ``.``, which Spark would skip without a word.
     """
-    files = [
-        without_wildcards(join(folder, entry.name))
-        for entry in Storage(spark, folder).entries(folder)
-        if entry.name.endswith(".csv")
-        and not entry.is_folder
-        and not entry.name.startswith(("_", "."))
-    ]
-    if not files:
+    names = []
+    for entry in Storage(spark, folder).entries(folder):
+        name = name_of_pieces(entry.name) if entry.is_folder else entry.name
+        if name and name.endswith(".csv") and "/" not in name:
+            names.append(entry.name)
+    if not names:
         raise FileNotFoundError(f"There is no *.csv file directly in {folder}")
-    return files
+    if hidden := [name for name in names if name.startswith(("_", "."))]:
+        raise ValueError(f"Spark cannot read {', '.join(hidden)} in {folder} under that name")
+    return [without_wildcards(join(folder, name)) for name in names]
+
+
+def write_csv(df: DataFrame, folder: str, escape: str = '"') -> None:
+    """Replace a folder of ``*.csv`` files, each with a header. Values must hold no line break.
+
+    Every value is quoted, so that white space survives and no record looks like a header.
+    """
+    protect_input(df, folder)
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.csv(folder, "overwrite", header=True, quoteAll=True, escape=escape, **untrimmed)
 
 
 def with_source_file(df: DataFrame) -> DataFrame:
-    """Add ``_source_file``, the location of the file that each row was read from."""
-    return df.withColumn(SOURCE_FILE, F.input_file_name())
+    """Add ``_source_file``: where each row's file is, or the folder of a restored file's pieces."""
+    location = f"regexp_replace(input_file_name(), {literal(PIECE_PATH)}, {literal('$1')})"
+    return df.withColumn(SOURCE_FILE, F.expr(location))
 
 
 def _infer_without_headers(
@@ -88,7 +126,9 @@ def _infer_without_headers(
     in case or quoting is taken for a record, and turns every column into text.
     """
     spelling = F.lower(F.translate("value", '"', ""))
-    records = spark.read.text(paths).where(spelling != ",".join(names).lower())
+    records = spark.read.text(paths, recursiveFileLookup=True).where(
+        spelling != ",".join(names).lower()
+    )
     # Only the JVM's reader takes lines from a DataFrame without passing them through Python.
     lines = getattr(records._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
     reader = spark.read.options(inferSchema=True, escape=escape)._jreader

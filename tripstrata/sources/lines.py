@@ -3,21 +3,20 @@
 An archive lets a fault be traced to its line, and a delivery be restored and loaded again.
 """
 
-import re
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import quote, unquote, unquote_plus
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.sql import literal, named, quoted
-from tripstrata.sources.scratch import cut_lineage
-from tripstrata.sources.storage import Storage, join
+from tripstrata.sources.scratch import stored
+from tripstrata.sources.storage import Storage
 
 LINES_PER_PIECE = 500_000
+# The end of a piece's location. Its group is the folder that stands for the whole file.
+PIECE_PATH = r"(/file=[^/]*)/piece=-?[0-9]+/[^/]*$"
 
-_MOVES_AT_ONCE = 32
-_PIECE_MARK = "piece{number}@"
+_FILE_MARK = "file="
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +26,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     in order, so no file has to pass through a single task.
     """
     text = spark.read.text(folder, recursiveFileLookup=True)
-    lines = cut_lineage(
+    lines = stored(
         text.select(
             F.expr(_path_within(spark, "_metadata.file_path", folder)).alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
@@ -47,11 +46,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Write archived CSV files back into a folder, under their own names.
+    """Write archived CSV files back into a folder, each as a folder ``file=<name>`` of pieces.
 
-    A long file is restored by many tasks, as pieces that each start with its header. Pieces
-    after the first get a prefix, and characters that would hide a file from Spark or lead out
-    of the folder are escaped; ``archived_name`` undoes both.
+    Every piece starts with the file's header, so a long file is restored and read by many tasks.
+    The CSV readers treat such a folder as one file. Characters that would hide a name from Spark
+    or lead out of the folder are escaped; ``archived_name`` undoes that.
     """
     pieces = lines.selectExpr(
         "file_name", f"(line_no - 1) div {lines_per_piece} AS piece", "line_no", "line_text"
@@ -59,36 +58,30 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
     beyond_first_piece = lines.where(f"line_no NOT BETWEEN 1 AND {lines_per_piece}")
     if not beyond_first_piece.isEmpty():
         pieces = pieces.unionByName(_repeated_headers(pieces))
-    storage = Storage(lines.sparkSession, folder)
-    drafts = storage.new_folder(folder, "_restoring")
+    escaped = "replace(replace(replace(url_encode(file_name), '+', '%20'), '*', '%2A'), '%', '~')"
     (
-        pieces.withColumn("piece", F.expr("concat(piece, '-', url_encode(file_name))"))
-        .repartition("piece")
-        .sortWithinPartitions("piece", "line_no")
-        .select("piece", "line_text")
-        .write.partitionBy("piece")
+        pieces.withColumn("file", F.expr(escaped))
+        .repartition("file", "piece")
+        .sortWithinPartitions("file", "piece", "line_no")
+        .select("file", "piece", "line_text")
+        .write.partitionBy("file", "piece")
         .option("maxRecordsPerFile", 0)
         .mode("append")
-        .text(drafts.location)
+        .text(folder)
     )
 
-    def put_in_place(piece: str) -> None:
-        number, name = unquote(piece.removeprefix("piece=")).split("-", 1)
-        (draft,) = storage.entries(join(drafts.location, piece))
-        target = _restored_name(unquote_plus(name), int(number))
-        storage.move(join(drafts.location, piece, draft.name), join(folder, target))
 
-    written = [entry.name for entry in storage.entries(drafts.location) if entry.is_folder]
-    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-        list(pool.map(put_in_place, written))
-    drafts.remove()
+def name_of_pieces(folder_name: str) -> str | None:
+    """The ``file_name`` that a folder of restored pieces stands for; None for any other folder."""
+    if not folder_name.startswith(_FILE_MARK):
+        return None
+    return unquote(folder_name.removeprefix(_FILE_MARK).replace("~", "%"))
 
 
-def archived_name(spark: SparkSession, column: str, folder: str) -> Column:
-    """The archive's ``file_name`` for the location of a file that was restored into a folder."""
-    path = _path_within(spark, quoted(column), folder)
-    whole = f"regexp_replace({path}, {literal(_PIECE_MARK.format(number='[0-9]+'))}, '')"
-    return F.expr(f"url_decode(replace({whole}, '~', '%'))")
+def archived_name(column: str) -> Column:
+    """The archive's ``file_name`` for the location of a restored file."""
+    escaped = f"substring_index({quoted(column)}, '/{_FILE_MARK}', -1)"
+    return F.expr(f"url_decode(replace({escaped}, '~', '%'))")
 
 
 def _repeated_headers(pieces: DataFrame) -> DataFrame:
@@ -103,13 +96,6 @@ def _repeated_headers(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _restored_name(file_name: str, piece: int) -> str:
-    escaped = quote(file_name).replace("~", "%7E")
-    visible = re.sub(r"(?<![^/])[._/]", lambda start: f"%{ord(start[0]):02X}", escaped)
-    parents, slash, name = visible.replace("%", "~").rpartition("/")
-    return parents + slash + (_PIECE_MARK.format(number=piece) if piece else "") + name
-
-
 def _path_within(spark: SparkSession, uri: str, folder: str) -> str:
     """SQL for the part of a file's URI that follows a folder, decoded."""
     depth = Storage(spark, folder).depth(folder)

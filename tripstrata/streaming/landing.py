@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripstrata.schema import TEXT_SCHEMA
-from tripstrata.sources.csv_files import PERMISSIVE_OPTIONS, with_source_file
+from tripstrata.sources.csv_files import LINE_OPTIONS, LINE_SCHEMA, split_records, with_source_file
 from tripstrata.streaming.runner import append_to, watch
 
 
@@ -21,6 +21,6 @@ def stream_bronze(
     Files must arrive whole. If they are uploaded under a temporary name, give a pattern for the
     final ``names``, such as ``*.csv``.
     """
-    reader = watch(spark, TEXT_SCHEMA).options(**PERMISSIVE_OPTIONS, pathGlobFilter=names)
-    records = reader.csv(landing)
+    reader = watch(spark, LINE_SCHEMA).options(**LINE_OPTIONS, pathGlobFilter=names)
+    records = split_records(reader.csv(landing), TEXT_SCHEMA)
     return append_to(with_source_file(records), bronze_path, checkpoint, interval)

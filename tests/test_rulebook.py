@@ -6,7 +6,7 @@ from itertools import combinations
 import duckdb
 import pytest
 
-from tests.builders import typed_frame
+from tests.builders import trip, typed_frame
 from tests.comparison import assert_same_rows, column, open_dataset, rows
 from tripstrata.operators import rulebook
 from tripstrata.plans import user_rules
@@ -17,7 +17,7 @@ from tripstrata.session import small_table
 
 def is_usable(spark, condition: str) -> bool:
     table = small_table(spark, [(1, "rule", condition)], RULE_SCHEMA)
-    return bool(rulebook.load_rulebook(table, typed_frame(spark)).usable)
+    return bool(rulebook.load_rulebook(table, typed_frame(spark, trip())).usable)
 
 
 @pytest.fixture
@@ -98,6 +98,9 @@ def test_overlap_pairs(spark, data_dir, outcomes):
         "extra > 1234567890123456789012345678901234567890",
         "extra IN (SELECT 1)",
         "EXISTS ( /* hidden */ select 1)",
+        "extra > 0;",
+        "rand() < 0.5",
+        "to_number(store_and_fwd_flag, '9999') > 1",
     ],
 )
 def test_conditions_that_are_not_boolean_expressions_over_a_row_are_unusable(spark, condition):
@@ -106,7 +109,14 @@ def test_conditions_that_are_not_boolean_expressions_over_a_row_are_unusable(spa
 
 @pytest.mark.parametrize(
     "condition",
-    ["  EXTRA > 0 ", "extra > 0 -- why", "store_and_fwd_flag = '(select'", "extra / 0 > 1"],
+    [
+        "  EXTRA > 0 ",
+        "extra > 0 -- why",
+        "store_and_fwd_flag = '(select'",
+        "extra / 0 > 1",
+        "to_number(string(payment_type), '99') > 5",
+        "trim(from store_and_fwd_flag) = 'Y'",
+    ],
 )
 def test_unusual_but_valid_conditions_are_usable(spark, condition):
     assert is_usable(spark, condition)
@@ -122,19 +132,35 @@ def test_a_rule_that_cannot_be_computed_for_a_row_is_unknown_and_stops_nothing(s
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
 
 
-def test_a_hundred_rules_keep_their_own_counts(spark):
-    rules = [(n, f"below_{n}", f"nullif(id, {n}) < {n}") for n in range(100)]
-    numbers = spark.range(100)
+def test_hundreds_of_rules_keep_their_own_counts(spark):
+    rules = [(n, f"below_{n}", f"nullif(id, {n}) < {n}") for n in range(501)]
+    numbers = spark.range(501)
     book = rulebook.load_rulebook(small_table(spark, rules, RULE_SCHEMA), numbers)
     report = rulebook.violation_report(numbers, book)
     counts = rows(report, "rule_id", "fired_count", "unknown_count")
-    assert sorted(counts) == [(n, n, 1) for n in range(100)]
-
-
-def test_unusable_rules_are_logged_and_an_oversized_table_is_refused(spark, caplog, monkeypatch):
-    table = small_table(spark, [(1, "broken", "id >"), (2, "fine", "id > 0")], RULE_SCHEMA)
-    assert list(rulebook.load_rulebook(table, spark.range(1)).usable) == [2]
-    assert "Skipping rule 1 (broken)" in caplog.text
-    monkeypatch.setattr(rulebook, "MAX_RULES", 1)
-    with pytest.raises(ValueError, match="at most 1 rules"):
-        rulebook.load_rulebook(table, spark.range(1))
+    assert sorted(counts) == [(n, n, 1) for n in range(501)]
+    assert [side.count() for side in rulebook.split_rows(numbers, book)] == [1, 500]
+
+
+def test_bad_rules_are_logged_and_the_others_split_every_row_once(spark, caplog):
+    conditions = {
+        "random": "rand() < 0.5",
+        "fails_once": "if(id = 1399, raise_error('made up'), false)",
+        "even": "pmod(id, 2) = 0",
+        "by_the_clock": "pmod(hash(id, now()), 2) = 0",
+    }
+    table = small_table(spark, [(n, *rule) for n, rule in enumerate(conditions.items())], RULE_SCHEMA)
+    numbers = spark.range(1400)
+    book = rulebook.load_rulebook(table, numbers)
+    assert list(book.usable) == [2, 3] and "Skipping rule 1 (fails_once)" in caplog.text
+    clean, quarantine = rulebook.split_rows(numbers, book)
+    assert sorted(column(clean, "id") + column(quarantine, "id")) == list(range(1400))
+
+
+def test_the_full_rulebook_is_reported_rule_by_rule(spark, sample_dir):
+    report = user_rules.rulebook_vetting_report(spark, sample_dir).collect()
+    with open_dataset(sample_dir) as database:
+        conditions = dict(database.sql("SELECT rule_id, rule_condition FROM dq_rulebook").fetchall())
+    assert sorted(row.rule_id for row in report) == sorted(conditions)
+    assert {row.usable for row in report if conditions[row.rule_id].startswith("rand(")} == {False}
+    assert all(row.usable == (row.fired_count is not None) for row in report)

@@ -1,16 +1,11 @@
-"""Rules that users keep in a table: vetting them, applying them and seeing what each one does."""
+"""Rules that users keep in a table: loading them, applying them and seeing what each one does."""
 
 import logging
 import re
-import threading
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.logger import PySparkLogger
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.sql import array_literal, named, quoted
@@ -22,23 +17,16 @@ from tripstrata.operators.rules import (
     breaks_no_rule,
     split_quarantine,
 )
-from tripstrata.session import session_defaults, session_settings, small_table
-from tripstrata.sources.scratch import cut_lineage
-
-MAX_RULES = 500
+from tripstrata.operators.vetting import forgiving, rule_problems
+from tripstrata.session import in_session, session_defaults, small_table
+from tripstrata.sources.scratch import cut_lineage, stored
 
 _FIRED, _UNKNOWN = 1, 2
 _RULES_PER_WORD = 31
 
 # The JVM only interprets a larger method, which many rules in one fused stage would make.
 _SMALL_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
-_STRINGS_AND_COMMENTS = re.compile(
-    r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/""", re.S
-)
-_SUBQUERY = re.compile(r"\(\s*(?:select|with|from|table|values)\b", re.I)
-
-_resolving = threading.Lock()
+_READS_CLOCK = re.compile(r"\b(?:now|curdate|current_\w+|localtimestamp|unix_timestamp)\b", re.I)
 
 log = logging.getLogger(__name__)
 
@@ -59,59 +47,41 @@ class Rulebook:
 def load_rulebook(rule_table: DataFrame, rows: DataFrame) -> Rulebook:
     """Read ``rule_id``, ``rule_name`` and ``rule_condition``, and vet them against ``rows``.
 
-    Unusable rules are logged and set aside. Rules become part of the query plan, so a table of
-    more than ``MAX_RULES`` is refused.
+    Unusable rules are logged and set aside; ``rule_problems`` says which those are. The rules
+    become part of the query plan, so all of them are fetched.
     """
-    entries = rule_table.select("rule_id", "rule_name", "rule_condition").take(MAX_RULES + 1)
-    if len(entries) > MAX_RULES:
-        raise ValueError(f"A rule table may hold at most {MAX_RULES} rules")
+    entries = rule_table.select("rule_id", "rule_name", "rule_condition").collect()
     rules = {key: Rule(name, condition or "") for key, name, condition in sorted(entries)}
-    example = _example_row(rows)
-    problems = {key: why for key, rule in rules.items() if (why := rule_problem(rule, example))}
+    problems = rule_problems(rules, rows)
     for key, why in problems.items():
         log.warning("Skipping rule %s (%s): %s", key, rules[key].name, why)
     return Rulebook(rules, problems)
 
 
-def rule_problem(rule: Rule, example: DataFrame) -> str | None:
-    """Why a rule is not a boolean expression over one row, or None if it is.
-
-    It is also tried on an example row, since a broken pattern or format shows only then.
-    """
-    if not rule.condition.strip():
-        return "the condition is blank"
-    if _SUBQUERY.search(_STRINGS_AND_COMMENTS.sub(" ", rule.condition)):
-        return "the condition holds a subquery"
-    try:
-        with _forgiving(example.sparkSession), _without_stack_dumps():
-            # A filter refuses aggregates, windows and generators, which a projection accepts.
-            outcomes = example.where(rule.condition).selectExpr(rule.outcome)
-            outcomes.collect()
-    except PySparkException as error:
-        return str(error).strip().splitlines()[0]
-    except Py4JJavaError as error:
-        return error.java_exception.toString().splitlines()[0]
-    ((_, kind),) = outcomes.dtypes
-    return None if kind == "boolean" else f"the condition gives {kind}, not boolean"
-
-
 def tag_rows(rows: DataFrame, book: Rulebook) -> DataFrame:
     """Add ``invalid_reasons``, ``first_reason`` and ``is_valid`` by the usable rules."""
-    with _forgiving(rows.sparkSession):
-        tagged = apply_rules(rows, list(book.usable.values()))
+    tagged = in_session(apply_rules(forgiving(rows), list(book.usable.values())), rows.sparkSession)
     return tagged.select(*rows.columns, REASONS, F.get(REASONS, 0).alias("first_reason"), VERDICT)
 
 
 def split_rows(rows: DataFrame, book: Rulebook) -> tuple[DataFrame, DataFrame]:
-    """The rows that break no usable rule, and the others with their reasons."""
-    with _forgiving(rows.sparkSession):
-        return split_quarantine(rows, list(book.usable.values()))
+    """The rows that break no usable rule, and the others with their reasons.
+
+    A rule that reads the clock could judge the two sides differently, so then the rows are tagged
+    once and stored.
+    """
+    rules = list(book.usable.values())
+    if any(_READS_CLOCK.search(rule.condition) for rule in rules):
+        tagged = stored(tag_rows(rows, book).drop("first_reason"))
+        return tagged.where(VERDICT).drop(REASONS, VERDICT), tagged.where(f"NOT {VERDICT}")
+    clean, quarantine = split_quarantine(forgiving(rows), rules)
+    return in_session(clean, rows.sparkSession), in_session(quarantine, rows.sparkSession)
 
 
 def mark_passing(rows: DataFrame, book: Rulebook, name: str) -> DataFrame:
     """Add a boolean column that tells whether a row breaks none of the usable rules."""
-    with _forgiving(rows.sparkSession):
-        return rows.withColumn(name, breaks_no_rule(list(book.usable.values())))
+    marked = forgiving(rows).withColumn(name, breaks_no_rule(list(book.usable.values())))
+    return in_session(marked, rows.sparkSession)
 
 
 def outcome_patterns(rows: DataFrame, book: Rulebook, by: Sequence[str] = ()) -> DataFrame:
@@ -129,8 +99,7 @@ def outcome_patterns(rows: DataFrame, book: Rulebook, by: Sequence[str] = ()) ->
         f"_word_{start}": " | ".join(["0L", *bits[start : start + _RULES_PER_WORD]])
         for start in range(0, len(bits) + 1, _RULES_PER_WORD)
     }
-    with _forgiving(rows.sparkSession):
-        packed = rows.select(*by, *named(**words))
+    packed = in_session(forgiving(rows).select(*by, *named(**words)), rows.sparkSession)
     # Stored, so that no later filter on the ids is pushed down to be worked out for every row.
     with session_defaults(rows.sparkSession, _SMALL_METHODS):
         patterns = cut_lineage(packed.groupBy(packed.columns).count())
@@ -203,40 +172,3 @@ def overlap_pairs(rows: DataFrame, book: Rulebook) -> DataFrame:
             "both_count = b_count AS b_implies_a",
         )
     )
-
-
-def _example_row(rows: DataFrame) -> DataFrame:
-    """One local row with the same columns, on which Spark evaluates a rule without any job.
-
-    The text 2000 reads as a number, a date and a time alike.
-    """
-    cells = (
-        f"try_cast({'NULL' if '<' in kind else 'value'} AS {kind}) AS {quoted(name)}"
-        for name, kind in rows.dtypes
-    )
-    return small_table(rows.sparkSession, [("2000",)], "value string").selectExpr(*cells)
-
-
-@contextmanager
-def _forgiving(spark: SparkSession) -> Iterator[None]:
-    """Resolve rules so that dividing by zero or casting junk gives null and does not stop the job.
-
-    Spark binds the setting into each expression as it is resolved, so it is needed only briefly.
-    """
-    with _resolving, session_settings(spark, {"spark.sql.ansi.enabled": "false"}):
-        yield
-
-
-@contextmanager
-def _without_stack_dumps() -> Iterator[None]:
-    """PySpark logs a JVM stack for an analysis error even if the caller handles that error."""
-    logger = PySparkLogger.getLogger("SQLQueryContextLogger")
-
-    def reject(record: logging.LogRecord) -> bool:
-        return False
-
-    logger.addFilter(reject)
-    try:
-        yield
-    finally:
-        logger.removeFilter(reject)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from tripstrata.operators.reports import sort_by_metric
 REASONS = "invalid_reasons"
 VERDICT = "is_valid"
 
+# The optimizer walks a conjunction recursively, so many rules are joined in groups of this size.
+_GROUP_SIZE = 50
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -43,7 +47,9 @@ def has_no_failures(reasons: Column | str) -> Column:
 
 def breaks_no_rule(rules: Sequence[Rule]) -> Column:
     """Whether a row is good, decided without building its list of reasons."""
-    return F.expr(" AND ".join(["true", *(f"NOT {rule.fires}" for rule in rules)]))
+    passes = ["true", *(f"NOT {rule.fires}" for rule in rules)]
+    groups = [" AND ".join(group) for group in batched(passes, _GROUP_SIZE)]
+    return F.expr(groups[0] if len(groups) == 1 else f"least({', '.join(groups)})")
 
 
 def apply_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -62,7 +68,7 @@ def quarantined_rows(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def split_quarantine(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
-    """The passing and the quarantined rows. Every input row is in exactly one of the two."""
+    """The passing and the quarantined rows: with deterministic rules, each row in exactly one."""
     return passing_rows(df, rules), quarantined_rows(df, rules)
 
 

@@ -1,58 +1,92 @@
-"""Joins whose lookup side is too large to broadcast must leave Spark free to split a hot key."""
+"""With no broadcast and one exact record filling a third of a table, no task gets that group."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import trip
-from tripstrata.operators import joins
+from tests.comparison import assert_same_rows, rows
 from tripstrata.operators.csv_lines import malformed_lines
 from tripstrata.operators.duplicates import collapse_copies
+from tripstrata.operators.joins import salted_join
 from tripstrata.operators.ranking import top_with_ties
 from tripstrata.session import session_settings
-from tripstrata.sources.scratch import cut_lineage
-from tripstrata.trips.corrections import restatement
+from tripstrata.trips.corrections import apply_corrections, restatement, version_history
 
-# Thresholds small enough for a few thousand rows to count as a hot key.
+ROWS = 60_000
+# The thresholds at which Spark splits a skewed join by itself stay as they are.
 NO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "64",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
 
+def trips_and_corrections(keys):
+    ordinary = {name: F.lit(value) for name, value in trip().items()}
+    trips = keys.withColumns(ordinary | {"vendorid": F.col("key")})
+    corrections = trips.where("id < 3000").selectExpr(
+        "*", "id AS correction_id", "timestamp'2024-04-01' AS received_at", "false AS is_void"
+    )
+    return trips.drop("id"), corrections
+
+
 def repeated_records(keys):
-    return collapse_copies(keys.selectExpr("string(key) AS a", "string(id) AS file"), ["a"], "file")
+    return collapse_copies(keys.selectExpr("string(key) AS a", "'one' AS file"), ["a"], "file")
 
 
 def tied_amounts(keys):
-    return top_with_ties(keys.selectExpr("key", "key AS amount", "id"), "key", "amount", 1)
+    return top_with_ties(keys.selectExpr("key", "key AS amount"), "key", "amount", 1)
 
 
 def long_file(keys):
-    lines = keys.selectExpr("string(key) AS file_name", "id AS line_no", "string(id) AS line_text")
+    lines = keys.selectExpr("string(key) AS file_name", "id AS line_no", "'a' AS line_text")
     return malformed_lines(lines)
 
 
-def corrected_trips(keys):
-    ordinary = {name: F.lit(value) for name, value in trip().items()}
-    trips = keys.withColumns(ordinary | {"vendorid": F.col("key"), "total_amount": F.rand(0)})
-    corrections = trips.selectExpr(
-        "*", "id AS correction_id", "0 AS received_at", "false AS is_void"
-    )
-    return restatement(cut_lineage(trips), corrections)
+def restated_trips(keys):
+    return restatement(*trips_and_corrections(keys))
+
+
+def trip_versions(keys):
+    return version_history(*trips_and_corrections(keys))
+
+
+def trips_without_a_key(keys):
+    return apply_corrections(*trips_and_corrections(keys.replace(0, None, "key")))
+
+
+def most_rows_shuffled_to_a_task(spark, job_group: str) -> int:
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    largest = 0
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        tasks = context.statusStore().taskList(stage, 0, 1000)
+        for number in range(tasks.size()):
+            read = tasks.apply(number).taskMetrics().get().shuffleReadMetrics().recordsRead()
+            largest = max(largest, read)
+    return largest
+
+
+@pytest.mark.parametrize(
+    "build",
+    [repeated_records, tied_amounts, long_file, restated_trips, trip_versions, trips_without_a_key],
+)
+def test_no_task_reads_the_hot_group_whole(spark, build):
+    keys = spark.range(ROWS, numPartitions=8).selectExpr("id", "int(if(id % 3 = 0, 0, id div 2)) AS key")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", build.__name__)
+    try:
+        with session_settings(spark, NO_BROADCAST):
+            build(keys).write.format("noop").mode("overwrite").save()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < most_rows_shuffled_to_a_task(spark, build.__name__) < 0.75 * ROWS / 3
 
 
-@pytest.mark.parametrize("build", [repeated_records, tied_amounts, long_file, corrected_trips])
-def test_every_join_on_the_hot_key_is_split(spark, monkeypatch, capsys, build):
-    monkeypatch.setattr(joins.broadcast_if_small, "__defaults__", (0,))
-    keys = spark.range(60_000, numPartitions=8).selectExpr(
-        "id", "int(if(id % 3 = 0, 0, id div 2)) AS key"
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_row_of_a_join(spark, how):
+    table = spark.range(3000, numPartitions=8).selectExpr(
+        "id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
     )
-    with session_settings(spark, NO_BROADCAST):
-        result = build(keys)
-        result.collect()
-        result.explain()
-    final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
-    assert final_plan.count("SortMergeJoin") == final_plan.count("SortMergeJoin(skew=true)") > 0
+    lookup = spark.range(200).selectExpr("int(id div 2) AS key", "id AS value")
+    assert_same_rows(salted_join(table, lookup, ["key"], how), rows(table.join(lookup, "key", how)))

@@ -15,7 +15,7 @@ from tripstrata.functions.numbers import FLOATING_POINT
 from tripstrata.functions.sql import array_literal, matches, named, quoted
 from tripstrata.functions.times import STANDARD_SHAPE
 from tripstrata.operators.columns import with_columns_once
-from tripstrata.operators.joins import broadcast_if_small
+from tripstrata.operators.joins import lookup_join
 from tripstrata.sources.scratch import cut_lineage
 
 _NOT_BLANK = "trim(line_text) != ''"
@@ -180,5 +180,5 @@ def _file_key(lines: DataFrame) -> list[str]:
 
 def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Each record beside what is known about its file's header."""
-    beside_header = lines.where(_NOT_BLANK).join(broadcast_if_small(headers), _file_key(lines))
+    beside_header = lookup_join(lines.where(_NOT_BLANK), headers, _file_key(lines))
     return beside_header.where("line_no > header_no")

@@ -1,16 +1,13 @@
 """Finding and resolving rows that stand for the same thing."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.sql import named, quoted
 from tripstrata.operators.components import connected_components
-from tripstrata.operators.joins import broadcast_if_small
-from tripstrata.sources.scratch import cut_lineage
+from tripstrata.sources.scratch import stored
 
 _CELLS_PER_BLOCK = 128
 
@@ -18,37 +15,15 @@ _CELLS_PER_BLOCK = 128
 def collapse_copies(df: DataFrame, columns: Sequence[str], source: str) -> DataFrame:
     """One row per distinct ``columns``, with its smallest source, ``copies`` and ``file_count``.
 
-    Null equals null. Most rows have no copy, which their hashes alone prove, so only rows whose
-    hash repeats are compared in full. Those are counted within each task first, so a record that
-    fills much of the table reaches the shuffle as one row per task and source.
+    Null equals null. The table is scanned once, and both steps count within each task first, so a
+    record that fills much of the table reaches a shuffle as one row per task and source.
     """
-    hashed = df.select(F.xxhash64(*columns).alias("_hash"), *columns, source)
-    repeated = broadcast_if_small(hashed.groupBy("_hash").count().where("count > 1").drop("count"))
-    singles = hashed.join(repeated, "_hash", "left_anti").drop("_hash")
-    # Grouping by the hash too would tie the groups to the join's partitions, and Spark would
-    # then not split the join's hot hash.
-    merged = (
-        hashed.join(repeated, "_hash", "left_semi")
-        .groupBy(*columns, source)
+    return (
+        df.groupBy(*columns, source)
         .count()
         .groupBy(*columns)
         .agg(F.min(source).alias(source), *named(copies="sum(count)", file_count="count(*)"))
     )
-    return merged.union(singles.selectExpr("*", "1L", "1L"))
-
-
-def once_per_key(df: DataFrame, key: str) -> DataFrame:
-    """Any one row for each key, from a table or a stream.
-
-    On a stream Spark shuffles every copy to the task that keeps its key, so a storm of
-    redeliveries would stall that task. Copies are therefore thinned out where they are read.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
-
-    return (df.mapInArrow(thin, df.schema) if df.isStreaming else df).dropDuplicates([key])
 
 
 def latest_per_key(
@@ -56,7 +31,7 @@ def latest_per_key(
 ) -> DataFrame:
     """The last row of each key in the given order, followed by any ``aggregates`` over the key.
 
-    As an aggregate, not a window, it is reduced within each task and also runs on streams.
+    As an aggregate, not a window, it is reduced within each task.
     """
     row, order = (", ".join(map(quoted, names)) for names in (df.columns, order_by))
     latest = named(_latest=f"max_by(struct({row}), struct({order}))")
@@ -74,7 +49,7 @@ def nearby_groups(points: DataFrame, keys: Sequence[str], reach: int) -> DataFra
     No pairs of rows are formed. The plane is cut into square cells so small that all points in
     one are linked, each cell is tested against its neighbours, and linked cells are connected.
     """
-    cells = cut_lineage(_occupied_cells(points, keys, reach))
+    cells = stored(_occupied_cells(points, keys, reach))
     labels = connected_components(_linked_cells(cells, keys, reach))
     return (
         cells.join(labels, "node", "left")

@@ -26,8 +26,8 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataF
     """Compute one side of a join, and mark it for broadcast only if it proves small.
 
     Adaptive execution learns such a size too, but only after it has begun to shuffle the large
-    side. Beyond the limit, or if the session forbids broadcasts, the join is an ordinary shuffled
-    one. Where the large side may have a hot key, use ``lookup_join``.
+    side. Beyond the limit the join is an ordinary shuffled one. Where the large side may have a
+    hot key, use ``lookup_join``.
     """
     side = stored(df)
     return F.broadcast(side) if _fits(side, max_bytes) else side
@@ -36,9 +36,10 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataF
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join by broadcast if the lookup table proves small, and by ``salted_join`` if not."""
+    """Join by broadcast if the session allows it and the lookup proves small, else by salting."""
     side = stored(lookup)
-    if _fits(side, BROADCAST_BYTES):
+    is_allowed = side.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    if is_allowed and _fits(side, BROADCAST_BYTES):
         return rows.join(F.broadcast(side), list(on), how)
     return salted_join(rows, side, on, how)
 
@@ -88,7 +89,5 @@ def salted_join(
 
 
 def _fits(side: DataFrame, max_bytes: int) -> bool:
-    if side.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
-        return False
     (size,) = side.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
     return size <= max_bytes

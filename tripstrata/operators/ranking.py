@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.operators.joins import broadcast_if_small
+from tripstrata.operators.joins import lookup_join
 
 
 def top_with_ties(df: DataFrame, key: str, value: str, places: int) -> DataFrame:
@@ -23,4 +23,4 @@ def top_with_ties(df: DataFrame, key: str, value: str, places: int) -> DataFrame
         .where(f"rank <= {places}")
         .select(key, value, F.col("rank").cast("int"))
     )
-    return df.join(broadcast_if_small(top.join(sums, key)), [key, value])
+    return lookup_join(df, top.join(sums, key), [key, value])

@@ -4,30 +4,30 @@ Trips have no id, so a correction names its trip by ``TRIP_KEY``. Of a key's cor
 one received wins. It removes every trip with that key and, unless it is a void, adds its own.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstrata.functions.numbers import MONEY, as_money
+from tripstrata.functions.numbers import MONEY, as_money, whole_sum
 from tripstrata.functions.sql import named
-from tripstrata.operators.duplicates import latest_per_key, once_per_key
-from tripstrata.operators.joins import broadcast_if_small
+from tripstrata.operators.duplicates import latest_per_key
+from tripstrata.operators.joins import lookup_join
 from tripstrata.schema import TRIP_COLUMNS
+from tripstrata.sources.scratch import stored
 from tripstrata.trips.screening import TRIP_DATE, with_clean_flag, with_trip_date
 
 TRIP_KEY = ["vendorid", "tpep_pickup_datetime", "pickup_longitude", "pickup_latitude"]
 PRECEDENCE = ["received_at", "correction_id"]
-
-_HAS_KEY = " AND ".join(f"{name} IS NOT NULL" for name in TRIP_KEY)
+HAS_KEY = " AND ".join(f"{name} IS NOT NULL" for name in TRIP_KEY)
 
 
 def rejected_corrections(corrections: DataFrame) -> DataFrame:
     """The corrections that name no trip because part of their key is null, once each."""
-    return once_per_key(corrections.where(f"NOT ({_HAS_KEY})"), "correction_id")
+    return corrections.where(f"NOT ({HAS_KEY})").dropDuplicates(["correction_id"])
 
 
 def winning_corrections(corrections: DataFrame, *aggregates: Column) -> DataFrame:
     """The correction that counts for each trip key, with any aggregates over the key."""
-    return latest_per_key(corrections.where(_HAS_KEY), TRIP_KEY, PRECEDENCE, *aggregates)
+    return latest_per_key(corrections.where(HAS_KEY), TRIP_KEY, PRECEDENCE, *aggregates)
 
 
 def outranking(winners: DataFrame, applied: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def outranking(winners: DataFrame, applied: DataFrame) -> DataFrame:
 
 def apply_corrections(trips: DataFrame, winners: DataFrame) -> DataFrame:
     """The trips after the winners' updates, inserts and deletes, in the columns of ``trips``."""
-    untouched = trips.join(broadcast_if_small(winners.select(TRIP_KEY)), TRIP_KEY, "left_anti")
+    untouched = lookup_join(trips, winners.select(TRIP_KEY), TRIP_KEY, "left_anti")
     return untouched.select(trips.columns).unionByName(
         winners.where("NOT is_void").select(trips.columns)
     )
@@ -51,32 +51,73 @@ def apply_corrections(trips: DataFrame, winners: DataFrame) -> DataFrame:
 def restatement(trips: DataFrame, corrections: DataFrame) -> DataFrame:
     """Clean trips and revenue before and after the corrections, for each date that they name.
 
-    Both versions come from one pass over the trips, each marked with whether it survives.
+    Only the clean trips of those dates are looked up, and they are summed per key first, so no
+    key brings more than one row to the join. A sum too large for its column is null.
     """
-    winners = winning_corrections(corrections)
-    corrected = broadcast_if_small(winners.selectExpr(*TRIP_KEY, "true AS is_corrected"))
-    originals = trips.join(corrected, TRIP_KEY, "left").selectExpr(
-        *TRIP_COLUMNS, "true AS before", "is_corrected IS NULL AS after"
-    )
-    amendments = winners.selectExpr(*TRIP_COLUMNS, "false AS before", "NOT is_void AS after")
 
-    def revenue(version: str) -> str:
-        return f"coalesce(sum(amount) FILTER (WHERE is_clean AND {version}), 0)"
+    def priced(rows: DataFrame) -> DataFrame:
+        return with_trip_date(with_clean_flag(rows)).withColumn("amount", as_money("total_amount"))
 
+    winners = stored(
+        priced(winning_corrections(corrections)).selectExpr(
+            *TRIP_KEY, TRIP_DATE, "amount", "is_clean AND NOT is_void AS after"
+        )
+    )
+    # The calendar bounds this broadcast.
+    named_dates = F.broadcast(winners.select(TRIP_DATE).distinct())
+    originals = (
+        priced(trips)
+        .where("is_clean")
+        .join(named_dates, TRIP_DATE, "left_semi")
+        .groupBy(TRIP_KEY)
+        .agg(F.max(TRIP_DATE).alias(TRIP_DATE), *named(trips="count(*)", amount=whole_sum("amount")))
+        .join(winners.selectExpr(*TRIP_KEY, "true AS is_corrected"), TRIP_KEY, "left")
+        .selectExpr(TRIP_DATE, "trips", "amount", "true AS before", "is_corrected IS NULL AS after")
+    )
+    amendments = winners.selectExpr(TRIP_DATE, "1L AS trips", "amount", "false AS before", "after")
+    change = whole_sum("if(after, amount, -amount)", "before != after")
     return (
-        with_trip_date(with_clean_flag(originals.unionByName(amendments)))
-        .withColumn("amount", as_money("total_amount"))
+        originals.unionByName(amendments)
         .groupBy(TRIP_DATE)
         .agg(
             *named(
-                is_named="any(NOT before)",
-                trips_before="count_if(is_clean AND before)",
-                trips_after="count_if(is_clean AND after)",
-                revenue_before=f"try_cast({revenue('before')} AS {MONEY})",
-                revenue_after=f"try_cast({revenue('after')} AS {MONEY})",
-                revenue_change=f"try_cast({revenue('after')} - {revenue('before')} AS {MONEY})",
+                trips_before="sum(if(before, trips, 0))",
+                trips_after="sum(if(after, trips, 0))",
+                revenue_before=f"try_cast({whole_sum('amount', 'before')} AS {MONEY})",
+                revenue_after=f"try_cast({whole_sum('amount', 'after')} AS {MONEY})",
+                revenue_change=f"try_cast({change} AS {MONEY})",
             )
         )
-        .where("is_named")
-        .drop("is_named")
     )
+
+
+def version_history(trips: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Every version of every trip, with the period in which it held.
+
+    The trips are ``version_no`` 0, and a key's corrections count on from 1, each ``valid_from`` its
+    receipt. A version is ``valid_to`` the next one's start, and ``is_current`` if there is none and
+    it is no void. Versions are numbered a night at a time, so a much-corrected key fills no task.
+    """
+    accepted = stored(corrections.where(HAS_KEY).dropDuplicates(["correction_id"])).withColumn(
+        "night", F.to_date("received_at")
+    )
+    by_night = Window.partitionBy(TRIP_KEY).orderBy("night")
+    nights = (
+        accepted.groupBy(*TRIP_KEY, "night")
+        .agg(*named(versions="count(*)", opens="min(received_at)"))
+        .withColumn("earlier", F.sum("versions").over(by_night) - F.col("versions"))
+        .withColumn("next_opens", F.lead("opens").over(by_night))
+    )
+    in_night = Window.partitionBy(*TRIP_KEY, "night").orderBy(PRECEDENCE)
+    amended = accepted.join(nights, [*TRIP_KEY, "night"]).select(
+        *TRIP_COLUMNS,
+        (F.col("earlier") + F.row_number().over(in_night)).alias("version_no"),
+        *named(correction_id="correction_id", is_void="is_void", valid_from="received_at"),
+        F.coalesce(F.lead("received_at").over(in_night), "next_opens").alias("valid_to"),
+    )
+    first_changes = accepted.groupBy(TRIP_KEY).agg(F.min("received_at").alias("valid_to"))
+    originals = lookup_join(trips, first_changes, TRIP_KEY, "left").selectExpr(
+        *TRIP_COLUMNS, "0L AS version_no", "false AS is_void", "valid_to"
+    )
+    versions = amended.unionByName(originals, allowMissingColumns=True)
+    return versions.withColumn("is_current", F.expr("valid_to IS NULL AND NOT is_void"))

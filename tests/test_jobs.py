@@ -16,16 +16,24 @@ from tests.builders import (
     data_files,
     folders,
     message,
+    text_trip,
     trip,
     write_lines,
     write_table,
 )
 from tests.comparison import assert_same_rows, column, open_dataset, rows
-from tripstrata.jobs import chain, controls, incremental, landing, merge, refresh
+from tripstrata.jobs import chain, controls, export, incremental, landing, merge, refresh
+from tripstrata.plans.chain import silver_inspection
 from tripstrata.plans.expected import expected_sql
 from tripstrata.plans.upkeep import compact_clean_table
-from tripstrata.schema import CORRECTION_SCHEMA, FEED_SCHEMA, RULE_SCHEMA, TYPED_SCHEMA
-from tripstrata.sources import updates
+from tripstrata.schema import (
+    BRONZE_SCHEMA,
+    CORRECTION_SCHEMA,
+    FEED_SCHEMA,
+    RULE_SCHEMA,
+    TYPED_SCHEMA,
+)
+from tripstrata.sources import layers, updates
 from tripstrata.sources.layers import NO_DATE, read_layer
 
 MARCH_2, MARCH_3 = datetime(2024, 3, 2, 10), datetime(2024, 3, 3, 10)
@@ -292,3 +300,57 @@ def test_real_drop_folders_can_be_archived_and_examined(spark, tmp_path):
         read_layer(spark, out).select("vendorid", "total_amount", "unknown_fields"),
         [("1", "12.8", []), ("2", "9.5", ["fee=1"]), (None, "7", [])],
     )
+
+
+def test_a_reload_a_merge_and_a_compaction_write_each_row_once(spark, drop, roots, tmp_path, monkeypatch):
+    root, trips = str(tmp_path / "correctable"), str(tmp_path / "correctable" / merge.TRIPS)
+    refresh.load_strict_bronze(spark, drop, roots.bronze)
+    merge.load_trip_table(spark, roots.bronze, root)
+    layers.append_partitioned(read_layer(spark, trips).where("vendorid = 2"), trips, "trip_date")
+    write, written = layers._write, []
+
+    def count_and_write(df, path, *args, **options):
+        written.append(df.count() if "total_amount" in df.columns else 0)
+        write(df, path, *args, **options)
+
+    def rows_written_by(job, *locations) -> int:
+        written.clear()
+        job(spark, *locations)
+        return sum(written)
+
+    monkeypatch.setattr(layers, "_write", count_and_write)
+    corrections = write_table(tmp_path / "c.parquet", [correction(1, vendorid=7)], CORRECTION_SCHEMA)
+    assert rows_written_by(refresh.load_strict_bronze, drop, roots.bronze) == 4
+    assert rows_written_by(incremental.compact_table, trips) == 4
+    assert rows_written_by(merge.merge_corrections, corrections, root) == 5
+    assert read_layer(spark, roots.bronze).count() == 4 and read_layer(spark, trips).count() == 6
+
+
+def test_an_export_with_backslash_escapes_can_be_refreshed_from(spark, roots, tmp_path):
+    flags = ['a "b", \\c\\', '\\"', " é ", "two\r\nlines", ""]
+    bronze = write_table(tmp_path / "b.parquet", [text_trip(store_and_fwd_flag=f) for f in flags], BRONZE_SCHEMA)
+    export.export_valid_trips(spark, bronze, str(tmp_path / "export"), str(tmp_path / "reloaded"))
+    (file,) = (tmp_path / "export").glob("*.csv")
+    assert r'"a \"b\", \\c\\"' in file.read_text("utf-8")
+    refresh.full_refresh(spark, str(tmp_path / "export"), *roots, last_layer="bronze", escape="\\")
+    loaded = column(read_layer(spark, roots.bronze), "store_and_fwd_flag")
+    assert loaded == [*flags[:3], "two  lines", None]
+
+
+def test_the_inspection_reports_from_the_stored_tables(spark, odd_dir):
+    report = silver_inspection(spark, odd_dir)
+
+    def section(name: str, *columns: str) -> list[tuple]:
+        return rows(report.where(report.section == name), *columns)
+
+    with open_dataset(odd_dir) as database:
+        for name, keys, query in [
+            ("clean", [], "valid_trip_count"),
+            ("by_reason", ["invalid_reason"], "first_reason_counts"),
+            ("by_date", ["pickup_date"], "invalid_by_date"),
+        ]:
+            expected = database.sql(expected_sql(query)).fetchall()
+            assert_same_rows(section(name, *keys, "row_count"), expected)
+    assert len(report.columns) == 33 and len(section("audit_preview")) == 20
+    assert section("invalid_preview", "is_valid_trip") == [(False,)] * 20
+    assert section("details", "_source_file") == [(None,)] * 30

@@ -92,12 +92,15 @@ def test_a_stop_while_staging_changes_nothing(spark, table, monkeypatch):
 def test_a_stop_in_the_middle_of_compaction_loses_no_rows(spark, table, monkeypatch):
     layers.append_partitioned(small_table(spark, ROWS, SCHEMA), table, "day")
 
-    def empty_a_date_and_stop(*args, **kwargs):
-        layers.write_layer(layers.no_rows(spark, "n int"), f"{table}/day=2024-03-01")
-        raise Stopped
+    move = updates.Storage.move
+
+    def stop_between_the_renames_of_a_date(storage, source: str, target: str):
+        if target == f"{table}/day=2024-03-01":
+            raise Stopped
+        move(storage, source, target)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(updates, "overwrite_dates", empty_a_date_and_stop)
+        patch.setattr(updates.Storage, "move", stop_between_the_renames_of_a_date)
         updates.compact(spark, table, "day")
     updates.compact(spark, table, "day")
     assert_same_rows(read_layer(spark, table), ROWS * 2)
@@ -144,13 +147,18 @@ def test_compaction_splits_a_heavy_date_even_if_all_its_rows_are_equal(spark, ta
     assert quiet < data_files(table)
 
 
-def test_upsert_replaces_rows_by_key_including_null_keys(spark, tmp_path):
-    path, schema = str(tmp_path / "table"), "key int, n int, day date"
-    first = [(1, 1, MARCH_1), (None, 1, MARCH_1), (2, 1, MARCH_1)]
-    second = [(1, 2, MARCH_1), (None, 2, MARCH_1), (3, 2, MARCH_2)]
-    for batch in (first, second, second):
-        updates.upsert(small_table(spark, batch, schema), path, "day", ["key"])
-    assert_same_rows(read_layer(spark, path), [*second, (2, 1, MARCH_1)])
+def test_a_table_whose_every_date_is_emptied_stays_readable(spark, table):
+    dates = ["2024-03-01", "2024-03-02", None]
+    updates.commit(updates.replace_dates(small_table(spark, [], SCHEMA), table, "day", dates))
+    assert (read_layer(spark, table).columns, rows(read_layer(spark, table))) == (["n", "day"], [])
+
+
+def test_scratch_tables_are_freed_unless_kept(spark):
+    with scratch.Scratch() as tables:
+        freed, kept = tables.store(spark.range(3)), tables.keep(tables.store(spark.range(4)))
+        files = freed.inputFiles()
+    assert kept.count() == 4
+    assert files and not any(map(updates.Storage(spark, files[0]).exists, files))
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -12,7 +12,7 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tripstrata.jobs import chain, controls, incremental, landing, merge, refresh
+from tripstrata.jobs import chain, controls, export, incremental, landing, merge, refresh
 from tripstrata.plans.catalog import all_queries
 from tripstrata.sources.layers import write_layer
 from tripstrata.streaming import corrections, feed, monitoring
@@ -24,6 +24,8 @@ JOBS = (
     chain.publish_daily_metrics,
     chain.run_chain,
     chain.inspect_silver,
+    chain.inspection_table,
+    export.export_valid_trips,
     refresh.load_strict_bronze,
     refresh.refresh_silver,
     refresh.refresh_gold,
@@ -45,6 +47,7 @@ JOBS = (
     incremental.compact_table,
     merge.load_trip_table,
     merge.merge_corrections,
+    merge.merge_backlog,
     stream_bronze,
     feed.stream_silver,
     feed.stream_summary,

@@ -5,9 +5,11 @@ any of them can be started alone or run again.
 """
 
 from collections.abc import Mapping
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripstrata.operators.columns import lower_case_names
 from tripstrata.operators.reports import preview
@@ -104,12 +106,24 @@ def run_chain(
 
 def inspect_silver(spark: SparkSession, audit_path: str, clean_path: str) -> dict[str, DataFrame]:
     """Report what the stored audit and clean tables hold, and what is wrong with the rest."""
-    audit = read_layer(spark, audit_path)
+    audit, clean = read_layer(spark, audit_path), read_layer(spark, clean_path)
     invalid = invalid_trips(audit)
     return {
-        "Row counts": account_for_rows(audit, read_layer(spark, clean_path)),
+        "Row counts": account_for_rows(audit, clean),
         "Some audited trips": preview(audit),
         "Invalid trips by first failure": first_reason_counts(invalid),
         "Invalid trips by date": invalid_by_date(invalid),
+        "Some invalid trips in full": preview(invalid),
         "Some invalid trips": preview(investigation_view(invalid), 30),
     }
+
+
+def inspection_table(spark: SparkSession, audit_path: str, clean_path: str) -> DataFrame:
+    """Give the reports of ``inspect_silver`` as one table, in which each is a ``section``."""
+    counts, *others = inspect_silver(spark, audit_path, clean_path).values()
+    names = ("clean", "audit_preview", "by_reason", "by_date", "invalid_preview", "details")
+    sections = (
+        report.select(F.lit(name).alias("section"), "*").withColumnRenamed("count", "row_count")
+        for name, report in zip(names, [counts.selectExpr("clean_rows AS count"), *others])
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sections)

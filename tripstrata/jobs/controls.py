@@ -11,7 +11,7 @@ from tripstrata.operators.rules import Rule, invalid_reason_counts
 from tripstrata.session import run_together, small_table
 from tripstrata.sources import updates
 from tripstrata.sources.layers import in_full_files, read_layer, write_layer
-from tripstrata.sources.scratch import cut_lineage
+from tripstrata.sources.scratch import cut_lineage, stored
 from tripstrata.sources.storage import join
 from tripstrata.trips.reconciliation import GATE_FIGURES, judge_days, reconcile_layers
 from tripstrata.trips.repairs import split_recoverable
@@ -50,9 +50,9 @@ def publish_gated_summary(
         partial(write_layer, summary, join(gold_dir, DAILY_SUMMARY)),
         partial(write_layer, held, join(gold_dir, HELD_DATES)),
     )
-    stored = read_layer(spark, join(gold_dir, DAILY_SUMMARY), summary.schema)
+    published = read_layer(spark, join(gold_dir, DAILY_SUMMARY), summary.schema)
     return days.select(TRIP_DATE, *GATE_FIGURES, "published").join(
-        stored.select(TRIP_DATE, "trip_count", "total_revenue"), TRIP_DATE, "left"
+        published.select(TRIP_DATE, "trip_count", "total_revenue"), TRIP_DATE, "left"
     )
 
 
@@ -68,7 +68,7 @@ def replay_quarantine(
     clean_path, quarantine_path = join(silver_dir, CLEAN), join(silver_dir, QUARANTINE)
     updates.finish_pending(spark, clean_path)
     recoverable, remaining = split_recoverable(read_layer(spark, quarantine_path), rules)
-    recovered = cut_lineage(in_full_files(recoverable))
+    recovered = stored(in_full_files(recoverable))
     if not recovered.isEmpty():
         updates.commit(
             updates.append(recovered.drop("repairs"), clean_path),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.operators.columns import cast_columns, with_date
-from tripstrata.schema import CORRECTION_SCHEMA, TRIP_COLUMNS, TRIP_TYPES
+from tripstrata.schema import CORRECTION_SCHEMA, DELIVERY_SCHEMA, TRIP_COLUMNS, TRIP_TYPES
 from tripstrata.session import run_together
 from tripstrata.sources import updates
 from tripstrata.sources.layers import (
@@ -22,7 +22,7 @@ from tripstrata.sources.layers import (
     write_layer,
     write_partitioned,
 )
-from tripstrata.sources.scratch import cut_lineage
+from tripstrata.sources.scratch import Scratch
 from tripstrata.sources.storage import join
 from tripstrata.trips.corrections import (
     PRECEDENCE,
@@ -38,14 +38,14 @@ TRIPS = "trips"
 APPLIED = "applied_corrections"
 REJECTED = "rejected_corrections"
 
-_TRIP_TABLE_COLUMNS = (*TRIP_COLUMNS, "correction_id", TRIP_DATE)
+_TRIP_TABLE_COLUMNS = (*TRIP_COLUMNS, "correction_id", "load_date", TRIP_DATE)
 _APPLIED_COLUMNS = (*TRIP_KEY, *PRECEDENCE, TRIP_DATE)
 
 
 def load_trip_table(spark: SparkSession, bronze_dir: str, root: str) -> None:
     """Start the correctable trip table afresh from typed trips, with no correction applied."""
     trips = cast_columns(read_layer(spark, bronze_dir), TRIP_TYPES)
-    uncorrected = trips.withColumn("correction_id", F.lit(None).cast("bigint"))
+    uncorrected = trips.selectExpr("*", "bigint(NULL) AS correction_id", "date(NULL) AS load_date")
     table = _dated(uncorrected).select(*_TRIP_TABLE_COLUMNS)
     none_yet = no_rows(spark, CORRECTION_SCHEMA)
     run_together(
@@ -56,29 +56,52 @@ def load_trip_table(spark: SparkSession, bronze_dir: str, root: str) -> None:
     )
 
 
-def merge_corrections(spark: SparkSession, corrections_path: str, root: str) -> None:
+def merge_corrections(
+    spark: SparkSession, corrections_path: str, root: str, load_date: str | None = None
+) -> None:
     """Apply amended, new and withdrawn trips to the trip table.
 
     A correction is applied only if it outranks those already applied to its trip, so loads may
-    repeat and arrive in any order. The three tables change together.
+    repeat and arrive in any order. The three tables change together. Trips that this load adds are
+    marked with its ``load_date``.
     """
+    _merge(read_layer(spark, corrections_path, CORRECTION_SCHEMA), root, load_date)
+
+
+def merge_backlog(spark: SparkSession, corrections_path: str, deliveries_path: str, root: str) -> None:
+    """Merge corrections in one load for each date on which they were delivered, oldest first.
+
+    Those that were never delivered form a last, undated load. Unknown ids are ignored.
+    """
+    corrections = read_layer(spark, corrections_path, CORRECTION_SCHEMA)
+    deliveries = read_layer(spark, deliveries_path, DELIVERY_SCHEMA)
+    nights = deliveries.selectExpr("correction_id", "to_date(delivered_at) AS night").distinct()
+    delivered = corrections.dropDuplicates(["correction_id"]).join(nights, "correction_id", "left")
+    with Scratch() as scratch:
+        loads = scratch.store(delivered.sortWithinPartitions("night"))
+        for night in sorted(distinct_dates(loads, "night"), key=lambda day: (day is None, day)):
+            load = loads.where(F.col("night").eqNullSafe(F.lit(night).cast("date")))
+            _merge(load.select(corrections.columns), root, night)
+
+
+def _merge(corrections: DataFrame, root: str, load_date: str | None) -> None:
+    spark = corrections.sparkSession
     trips_path, applied_path, rejected_path = (join(root, n) for n in (TRIPS, APPLIED, REJECTED))
     updates.finish_pending(spark, trips_path)
-    corrections = read_layer(spark, corrections_path, CORRECTION_SCHEMA)
-
-    winners = cut_lineage(_new_winners(_dated(corrections), applied_path))
-    dates = distinct_dates(winners, TRIP_DATE)
-    schema = winners.select(*_TRIP_TABLE_COLUMNS).schema
-    merged = apply_corrections(read_dates(spark, trips_path, TRIP_DATE, dates, schema), winners)
     known = read_layer(spark, rejected_path, CORRECTION_SCHEMA)
     rejected = rejected_corrections(corrections).join(known, "correction_id", "left_anti")
-
-    if dates or not rejected.isEmpty():
-        updates.commit(
-            updates.replace_dates(merged, trips_path, TRIP_DATE, dates),
-            updates.append(winners.select(*_APPLIED_COLUMNS), applied_path),
-            updates.append(rejected, rejected_path),
-        )
+    load = _dated(corrections).withColumn("load_date", F.lit(load_date).cast("date"))
+    with Scratch() as scratch:
+        winners = scratch.store(_new_winners(load, applied_path))
+        dates = distinct_dates(winners, TRIP_DATE)
+        if dates or not rejected.isEmpty():
+            schema = winners.select(*_TRIP_TABLE_COLUMNS).schema
+            trips = read_dates(spark, trips_path, TRIP_DATE, dates, schema)
+            updates.commit(
+                updates.replace_dates(apply_corrections(trips, winners), trips_path, TRIP_DATE, dates),
+                updates.append(winners.select(*_APPLIED_COLUMNS), applied_path),
+                updates.append(rejected, rejected_path),
+            )
 
 
 def _new_winners(corrections: DataFrame, applied_path: str) -> DataFrame:

@@ -14,9 +14,9 @@ from tripstrata.operators.columns import lower_case_names
 from tripstrata.operators.rules import Rule, invalid_reason_counts
 from tripstrata.session import run_together
 from tripstrata.sources.csv_files import read_csv_dir
-from tripstrata.sources.layers import in_full_files, protect_input, read_layer, write_layer
-from tripstrata.sources.scratch import Scratch
-from tripstrata.sources.storage import Storage, join
+from tripstrata.sources.layers import in_full_files, read_layer, write_layer
+from tripstrata.sources.storage import join
+from tripstrata.sources.updates import replace_when_complete
 from tripstrata.trips.screening import TRIP_RULES, split_trips
 from tripstrata.trips.summaries import daily_summary, vendor_payment_summary
 
@@ -44,17 +44,19 @@ class Roots(NamedTuple):
 
 
 def load_strict_bronze(
-    spark: SparkSession, drop_folder: str, bronze_dir: str, schema: str | None = None
+    spark: SparkSession,
+    drop_folder: str,
+    bronze_dir: str,
+    schema: str | None = None,
+    escape: str = '"',
 ) -> None:
-    """Store a drop folder's CSV files unchanged as one typed table, refusing malformed input."""
-    rows = lower_case_names(read_csv_dir(spark, drop_folder, schema))
-    if not Storage(spark, bronze_dir).exists(bronze_dir):
-        write_layer(rows, bronze_dir)
-        return
-    # Overwriting starts by emptying the table, so a bad record has to surface before that.
-    protect_input(rows, bronze_dir)
-    with Scratch() as scratch:
-        write_layer(scratch.store(rows), bronze_dir)
+    """Store a drop folder's CSV files unchanged as one typed table, refusing malformed input.
+
+    ``escape`` is the character that precedes a quote inside a quoted field. A refused delivery
+    leaves the earlier table in place.
+    """
+    rows = lower_case_names(read_csv_dir(spark, drop_folder, schema, escape))
+    replace_when_complete(rows, bronze_dir)
 
 
 def publish_silver(clean: DataFrame, quarantine: DataFrame, silver_dir: str) -> None:
@@ -97,6 +99,7 @@ def full_refresh(
     schema: str | None = None,
     first_layer: str = "bronze",
     last_layer: str = "gold",
+    escape: str = '"',
 ) -> None:
     """Rebuild all six tables from a drop folder, or only some of the layers.
 
@@ -105,7 +108,7 @@ def full_refresh(
     if not {first_layer, last_layer} <= set(LAYERS):
         raise ValueError(f"A layer is one of {', '.join(LAYERS)}")
     steps = [
-        partial(load_strict_bronze, spark, drop_folder, bronze_dir, schema),
+        partial(load_strict_bronze, spark, drop_folder, bronze_dir, schema, escape),
         partial(refresh_silver, spark, bronze_dir, silver_dir),
         partial(refresh_gold, spark, silver_dir, gold_dir),
     ]

@@ -56,5 +56,6 @@ TEXT_SCHEMA = to_ddl(dict.fromkeys(TRIP_COLUMNS, "string"))
 BRONZE_SCHEMA = f"{TEXT_SCHEMA}, {SOURCE_FILE} string"
 FEED_SCHEMA = f"message_id bigint, received_at timestamp, {TYPED_SCHEMA}"
 CORRECTION_SCHEMA = f"correction_id bigint, received_at timestamp, is_void boolean, {TYPED_SCHEMA}"
+DELIVERY_SCHEMA = "correction_id bigint, delivered_at timestamp"
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 RULE_SCHEMA = "rule_id bigint, rule_name string, rule_condition string"

@@ -60,7 +60,10 @@ class Storage:
     def holds_input_of(self, folder: str, df: DataFrame) -> bool:
         """Whether a DataFrame reads any file under a folder."""
         inside = self._files.makeQualified(self._path(folder)).toUri().toString() + "/"
-        return any(_same_form(name).startswith(_same_form(inside)) for name in df.inputFiles())
+        # Joined in the JVM, since fetching the names one by one takes a call for each.
+        arrays = getattr(df.sparkSession._jvm, "org.apache.commons.lang3.ArrayUtils")
+        names = arrays.toString(df._jdf.inputFiles())
+        return _same_form(inside) in _same_form(names)
 
     def move(self, source: str, target: str) -> None:
         """Move a file or folder to a location that is still free."""
@@ -121,6 +124,6 @@ class OwnFolder:
         self._files.deleteOnExit(self._path)
 
 
-def _same_form(uri: str) -> str:
+def _same_form(uris: str) -> str:
     """A URI without a host is written with either one slash or three."""
-    return uri.replace(":///", ":/", 1)
+    return uris.replace(":///", ":/")

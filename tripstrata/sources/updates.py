@@ -1,17 +1,19 @@
 """Changing stored tables in place, so that a stop at any moment loses and doubles nothing.
 
 Overwriting a folder with rows that were read from it is not safe by itself. So the new rows are
-first written in full to a journal folder, which readers ignore, and only then put in place.
-Putting them in place can be repeated, and a job that changes a table starts with
-``finish_pending``.
+first written in full, in their final layout, to a journal folder that readers ignore, and only then
+moved into place. That step can be repeated, and a job that changes a table starts with
+``finish_pending``. The earlier folder of a replaced date is kept under ``_replaced``, for the
+table's owner to go back to or to let expire.
 
 A table may have only one writer at a time.
 """
 
 import json
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import partial
 from typing import Literal
 
@@ -21,14 +23,14 @@ from pyspark.sql.types import StructType
 
 from tripstrata.session import run_together
 from tripstrata.sources.layers import (
-    date_sizes,
-    distinct_dates,
-    overwrite_dates,
+    date_folder,
+    no_rows,
+    protect_input,
     read_dates,
     read_layer,
-    stored_date_folders,
     tasks_by_date,
     write_layer,
+    write_partitioned,
 )
 from tripstrata.sources.scratch import cut_lineage
 from tripstrata.sources.storage import Storage, join, split
@@ -36,8 +38,10 @@ from tripstrata.sources.storage import Storage, join, split
 ROWS_PER_FILE = 500_000
 
 _JOURNAL = "_journal"
+_REPLACED = "_replaced"
 _PENDING = "pending.json"
 _FINISHED = "finished.json"
+_MOVES_AT_ONCE = 32
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +53,9 @@ class Change:
     rows: DataFrame
     path: str
     action: Literal["append", "replace", "replace_dates"]
-    layout: dict = field(default_factory=dict)
+    by: str | None = None
+    dates: Sequence[str | None] = ()
+    clustered: bool = False
 
 
 def append(rows: DataFrame, path: str) -> Change:
@@ -67,11 +73,13 @@ def replace_dates(
     path: str,
     by: str,
     dates: Sequence[str | None],
-    rows_per_file: int = ROWS_PER_FILE,
+    clustered: bool = False,
 ) -> Change:
-    """Replace some dates of a table. A listed date for which there are no rows is emptied."""
-    layout = {"by": by, "dates": list(dates), "rows_per_file": rows_per_file}
-    return Change(rows, path, "replace_dates", layout)
+    """Replace some dates of a table. A listed date for which there are no rows disappears.
+
+    Pass ``clustered`` for rows that are already partitioned as their files should be.
+    """
+    return Change(rows, path, "replace_dates", by, dates, clustered)
 
 
 def commit(first: Change, *others: Change) -> None:
@@ -85,12 +93,9 @@ def commit(first: Change, *others: Change) -> None:
     storage = Storage(spark, first.path)
     _check(storage, changes)
     journal = storage.new_folder(join(first.path, _JOURNAL), "change")
-    steps, writes = [], []
-    for number, change in enumerate(changes):
-        writes.append(partial(write_layer, change.rows, _staged_rows(journal.location, number)))
-        sibling = None if change is first else split(change.path)[1]
-        steps.append([sibling, change.action, change.layout, change.rows.schema.jsonValue()])
-    run_together(spark, *writes)
+    folders = [_staged_rows(journal.location, number) for number in range(len(changes))]
+    run_together(spark, *(partial(_stage, *pair) for pair in zip(changes, folders)))
+    steps = [_step(storage, change, folder, change is first) for change, folder in zip(changes, folders)]
     storage.write_text(join(journal.location, _PENDING), json.dumps(steps))
     _put_in_place(spark, storage, first.path, journal.location)
     journal.remove()
@@ -106,21 +111,24 @@ def finish_pending(spark: SparkSession, path: str) -> None:
             _put_in_place(spark, storage, path, journal)
 
 
-def upsert(rows: DataFrame, path: str, by: str, keys: Sequence[str]) -> None:
-    """Insert rows into a table stored by date, replacing stored rows with the same keys.
+def replace_when_complete(rows: DataFrame, path: str) -> None:
+    """Replace an unpartitioned table, but leave it as it is if computing the rows fails.
 
-    Null keys match each other, and a key must always fall on the same date. Only the dates of
-    the new rows are read and rewritten. ``rows`` is read more than once, so persist it.
+    The rows are written once, beside the table, and their files are then moved in.
     """
     spark = rows.sparkSession
-    finish_pending(spark, path)
-    dates = distinct_dates(rows, by)
-    if not stored_date_folders(spark, path, by, dates):
-        overwrite_dates(rows, path, by)
+    storage = Storage(spark, path)
+    if not storage.exists(path):
+        write_layer(rows, path)
         return
-    stored = read_dates(spark, path, by, dates, rows.schema)
-    kept = stored.join(rows, [stored[key].eqNullSafe(rows[key]) for key in keys], "left_anti")
-    commit(replace_dates(rows.unionByName(kept), path, by, dates))
+    protect_input(rows, path)
+    staged = storage.new_folder(split(path)[0], "staged")
+    try:
+        write_layer(rows, staged.location)
+        write_layer(no_rows(spark, rows.schema), path)
+        _move_data_files(storage, staged.location, path)
+    finally:
+        staged.remove()
 
 
 def compact(
@@ -134,10 +142,13 @@ def compact(
     # Rewriting under the schema of any one file would drop the columns that only others have.
     table = read_layer(spark, path, mergeSchema="true")
     before = cut_lineage(_files_by_date(table, by, "files_before"))
-    dates = distinct_dates(before.where(f"files_before > ceil(row_count / {rows_per_file})"), by)
-    if dates:
-        rows = read_dates(spark, path, by, dates, table.schema)
-        commit(replace_dates(rows, path, by, dates, rows_per_file))
+    scattered = before.where(f"files_before > ceil(row_count / {rows_per_file})")
+    if sizes := dict(scattered.select(F.col(by).cast("string"), "row_count").collect()):
+        rows = read_dates(spark, path, by, sizes, table.schema)
+        # Unlike its values, a row's place in its file also tells exact copies apart.
+        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        files = tasks_by_date(rows, by, sizes, rows_per_file, place)
+        commit(replace_dates(files, path, by, list(sizes), clustered=True))
     after = _files_by_date(read_layer(spark, path, table.schema), by, "files_after")
     return (
         before.unionByName(after, allowMissingColumns=True)
@@ -167,39 +178,63 @@ def _staged_rows(journal: str, step: int) -> str:
     return join(journal, f"rows-{step}")
 
 
+def _stage(change: Change, folder: str) -> None:
+    if change.by:
+        write_partitioned(change.rows, folder, change.by, clustered=change.clustered)
+    else:
+        write_layer(change.rows, folder)
+
+
+def _step(storage: Storage, change: Change, staged: str, is_home: bool) -> dict:
+    """What the journal records of a staged change."""
+    filled = [entry.name for entry in storage.entries(staged) if entry.is_folder]
+    return {
+        "sibling": None if is_home else split(change.path)[1],
+        "action": change.action,
+        "by": change.by,
+        "filled": filled,
+        "emptied": sorted({date_folder(change.by, day) for day in change.dates} - set(filled)),
+        "schema": change.rows.schema.jsonValue(),
+    }
+
+
 def _put_in_place(spark: SparkSession, storage: Storage, home: str, journal: str) -> None:
-    steps = json.loads(storage.read_text(join(journal, _PENDING)))
-    for number, (sibling, action, layout, schema) in enumerate(steps):
-        staged = _staged_rows(journal, number)
-        path = join(split(home)[0], sibling) if sibling else home
-        if action == "append":
+    for number, step in enumerate(json.loads(storage.read_text(join(journal, _PENDING)))):
+        staged, schema = _staged_rows(journal, number), StructType.fromJson(step["schema"])
+        path = join(split(home)[0], step["sibling"]) if step["sibling"] else home
+        if step["action"] == "append":
             _move_data_files(storage, staged, path)
-            continue
-        rows = read_layer(spark, staged, StructType.fromJson(schema))
-        if action == "replace":
-            write_layer(rows, path)
+        elif step["action"] == "replace":
+            write_layer(read_layer(spark, staged, schema), path)
         else:
-            _overwrite_listed_dates(rows, path, **layout)
+            _swap_dates(storage, step, staged, path, join(path, _REPLACED, split(journal)[1]))
+            if not storage.has_partitions(path):
+                nothing = no_rows(spark, schema).drop(step["by"])
+                write_layer(nothing, join(path, date_folder(step["by"], None)))
     storage.move(join(journal, _PENDING), join(journal, _FINISHED))
 
 
 def _move_data_files(storage: Storage, staged: str, path: str) -> None:
     """A file is either still staged or already in the table, so a repeat adds nothing twice."""
-    for entry in storage.entries(staged):
-        if entry.name.endswith(".parquet"):
-            storage.move(join(staged, entry.name), join(path, entry.name))
+    names = [entry.name for entry in storage.entries(staged) if entry.name.endswith(".parquet")]
+    _for_all(lambda name: storage.move(join(staged, name), join(path, name)), names)
 
 
-def _overwrite_listed_dates(
-    staged: DataFrame, path: str, by: str, dates: Sequence[str | None], rows_per_file: int
-) -> None:
-    sizes = date_sizes(staged, by)
-    if all(size <= rows_per_file for size in sizes.values()):
-        files = staged.repartition(by)
-    else:
-        # Unlike its values, a row's place in the staged files also tells exact copies apart.
-        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        files = tasks_by_date(staged, by, sizes, rows_per_file, place)
-    overwrite_dates(files, path, by, clustered=True)
-    for emptied in stored_date_folders(staged.sparkSession, path, by, set(dates) - set(sizes)):
-        write_layer(staged.drop(by).limit(0), emptied)
+def _swap_dates(storage: Storage, step: dict, staged: str, path: str, replaced: str) -> None:
+    """Two renames for each date. One that is no longer staged was swapped by an earlier try."""
+    waiting, present, retired = (
+        {entry.name for entry in storage.entries(folder)} for folder in (staged, path, replaced)
+    )
+
+    def swap(name: str) -> None:
+        if name in present and name not in retired:
+            storage.move(join(path, name), join(replaced, name))
+        if name in waiting:
+            storage.move(join(staged, name), join(path, name))
+
+    _for_all(swap, [*waiting.intersection(step["filled"]), *step["emptied"]])
+
+
+def _for_all(action: Callable[[str], None], names: Iterable[str]) -> None:
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        list(pool.map(action, names))

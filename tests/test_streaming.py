@@ -20,9 +20,8 @@ from tests.builders import (
 from tests.comparison import assert_same_rows, column, rows
 from tripstrata.jobs.refresh import CLEAN, QUARANTINE
 from tripstrata.schema import CORRECTION_SCHEMA, FEED_SCHEMA
-from tripstrata.sources import updates
 from tripstrata.sources.layers import read_layer
-from tripstrata.streaming import corrections, feed, landing, monitoring
+from tripstrata.streaming import corrections, feed, landing, monitoring, runner
 
 
 class Stream:
@@ -68,7 +67,7 @@ def failing_after(function):
 def test_each_file_is_landed_once(stream):
     write_lines(stream.inbox / "a.csv", HEADER, csv_line())
     assert stream.run(landing.stream_bronze).count() == 1
-    write_lines(stream.inbox / "b.csv", HEADER, csv_line(), "2")
+    write_lines(stream.inbox / "b.csv", HEADER, csv_line(), "2" + "," * 21_000)
     stream.run(landing.stream_bronze)
     assert sorted(column(stream.run(landing.stream_bronze), "vendorid")) == ["1", "1", "2"]
 
@@ -89,22 +88,27 @@ def test_an_old_file_is_landed_once_its_upload_is_finished(spark, stream):
 def test_a_batch_that_is_repeated_after_a_failure_is_not_routed_twice(stream, monkeypatch):
     stream.deliver(message(1), message(1), message(2, minutes=0))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(feed, "run_together", failing_after(feed.run_together))
+        patch.setattr(runner, "run_together", failing_after(runner.run_together))
         stream.run(feed.stream_silver)
     stream.deliver(message(1), message(2, minutes=0), message(3))
     assert sorted(column(stream.run(feed.stream_silver, CLEAN), "message_id")) == [1, 3]
     assert column(stream.run(feed.stream_silver, QUARANTINE), "message_id") == [2]
 
 
-def test_a_storm_of_redeliveries_does_not_reach_the_task_that_keeps_their_id(spark, stream):
+def test_redeliveries_count_once_without_state_or_a_look_at_other_dates(spark, stream):
     neighbouring_ids = 2**62, 2**62 + 1
-    stream.deliver(*[message(number) for number in neighbouring_ids] * 1_000)
+    months_later = message(1, pickup=PICKUP + timedelta(days=92))
+    stream.deliver(*[message(number) for number in neighbouring_ids] * 1_000, months_later)
+    stream.finish(feed.stream_summary)
+    (other_date,) = stream.root.rglob(f"{runner.LEDGER}/trip_date=2024-06-01/*.parquet")
+    other_date.write_bytes(b"damaged on purpose: reading this would fail the batch")
+
+    stream.deliver(message(neighbouring_ids[0]))
     query = stream.start(feed.stream_summary)
     query.awaitTermination()
-    assert column(read_layer(spark, stream.output(feed.stream_summary)), "trip_count") == [2]
-    operators = query.recentProgress[0].stateOperators
-    (dedupe,) = (each for each in operators if each.operatorName == "dedupe")
-    assert dedupe.customMetrics["numDroppedDuplicateRows"] == 0
+    summary = read_layer(spark, stream.output(feed.stream_summary))
+    assert sorted(column(summary, "trip_count")) == [1, 2]
+    assert not query.recentProgress[0].stateOperators
 
 
 def test_a_clock_years_ahead_shuts_out_no_late_trip(stream):
@@ -158,7 +162,7 @@ def test_a_message_out_of_order_merges_two_bursts_across_a_failure(stream, monke
 
     stream.deliver(fault(4, 10), fault(2, 20))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(updates, "overwrite_dates", failing_after(updates.overwrite_dates))
+        patch.setattr(runner, "append_partitioned", failing_after(runner.append_partitioned))
         bursts()
     assert bursts() == [(None, PICKUP, PICKUP + timedelta(minutes=20), 3)]
 

@@ -1,14 +1,13 @@
 """Keeping the latest state of every corrected trip from amendments that repeat and overtake."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripstrata.operators.columns import with_date
-from tripstrata.operators.duplicates import once_per_key
 from tripstrata.schema import CORRECTION_SCHEMA
-from tripstrata.streaming.runner import append_to, upsert_into, watch
-from tripstrata.trips.corrections import TRIP_KEY, rejected_corrections, winning_corrections
+from tripstrata.streaming.runner import route_once, summarise_once, watch
+from tripstrata.trips.corrections import HAS_KEY, winning_corrections
 from tripstrata.trips.screening import TRIP_DATE
 
 
@@ -24,11 +23,10 @@ def stream_correction_state(
     A winning void stays as a row, so that an older correction read later cannot revive the trip.
     """
     corrections = watch(spark, CORRECTION_SCHEMA).parquet(corrections_dir)
-    winners = winning_corrections(
-        once_per_key(corrections, "correction_id"), F.count("*").alias("version_count")
+    dated = with_date(corrections.where(HAS_KEY), "tpep_pickup_datetime", TRIP_DATE)
+    return summarise_once(
+        dated, "correction_id", TRIP_DATE, _winners, state_path, checkpoint, interval
     )
-    dated = with_date(winners, "tpep_pickup_datetime", TRIP_DATE)
-    return upsert_into(dated, state_path, TRIP_DATE, TRIP_KEY, checkpoint, interval)
 
 
 def stream_rejected_corrections(
@@ -40,4 +38,9 @@ def stream_rejected_corrections(
 ) -> StreamingQuery:
     """Collect, once each, the corrections that name no trip because their key holds a null."""
     corrections = watch(spark, CORRECTION_SCHEMA).parquet(corrections_dir)
-    return append_to(rejected_corrections(corrections), rejected_path, checkpoint, interval)
+    rejected, tables = corrections.where(f"NOT ({HAS_KEY})"), {rejected_path: lambda rows: rows}
+    return route_once(rejected, "correction_id", tables, checkpoint, interval)
+
+
+def _winners(corrections: DataFrame) -> DataFrame:
+    return winning_corrections(corrections, F.count("*").alias("version_count"))

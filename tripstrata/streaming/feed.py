@@ -4,24 +4,26 @@ Messages are delivered at least once and in any order. Each ``message_id`` count
 is dropped for being late: there is no watermark, which one wrong clock could push years ahead.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripstrata.functions.sql import named
 from tripstrata.jobs.refresh import CLEAN, QUARANTINE
-from tripstrata.operators.columns import with_date
-from tripstrata.operators.duplicates import once_per_key
 from tripstrata.schema import FEED_SCHEMA
-from tripstrata.session import run_together
-from tripstrata.sources.layers import create_if_missing, overwrite_dates, read_layer, write_layer
+from tripstrata.sources.layers import read_layer
 from tripstrata.sources.storage import join
-from tripstrata.streaming.runner import append_to, for_each_batch, upsert_into, watch
-from tripstrata.trips.screening import TRIP_DATE, clean_trips, split_trips
+from tripstrata.streaming.runner import route_once, summarise_once, watch
+from tripstrata.trips.screening import (
+    MEASURES,
+    TRIP_DATE,
+    clean_trips,
+    quarantined_trips,
+    with_trip_date,
+)
 from tripstrata.trips.summaries import figures, summarise_days
 
+MESSAGE_ID = "message_id"
 GRACE_HOURS = 6
 
 
@@ -30,12 +32,6 @@ def read_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
     return watch(spark, FEED_SCHEMA).parquet(feed_dir)
 
 
-def first_deliveries(messages: DataFrame, *columns: str) -> DataFrame:
-    """Each message once. Naming the columns needed keeps the others out of scan and shuffle."""
-    needed = messages.select("message_id", *columns) if columns else messages
-    return once_per_key(needed, "message_id")
-
-
 def stream_silver(
     spark: SparkSession,
     feed_dir: str,
@@ -47,19 +43,8 @@ def stream_silver(
 
     Each batch adds a folder of its own to both tables, and a repeated batch replaces it.
     """
-    messages = first_deliveries(read_feed(spark, feed_dir))
-    paths = join(silver_dir, CLEAN), join(silver_dir, QUARANTINE)
-    for rows, path in zip(split_trips(messages), paths):
-        create_if_missing(spark, path, rows.schema, "batch")
-
-    def route(batch: DataFrame, number: int) -> None:
-        writes = (
-            partial(write_layer, rows, join(path, f"batch={number}"))
-            for rows, path in zip(split_trips(batch), paths)
-        )
-        run_together(batch.sparkSession, *writes)
-
-    return for_each_batch(messages, route, checkpoint, interval)
+    tables = {join(silver_dir, CLEAN): clean_trips, join(silver_dir, QUARANTINE): quarantined_trips}
+    return route_once(read_feed(spark, feed_dir), MESSAGE_ID, tables, checkpoint, interval)
 
 
 def stream_summary(
@@ -70,13 +55,10 @@ def stream_summary(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the daily summary current, rewriting the dates that each batch adds trips to."""
-    clean = clean_trips(read_feed(spark, feed_dir))
-    days = summarise_days(
-        first_deliveries(clean, "pickup_ts", "trip_distance", "trip_duration_min", "total_amount")
-    )
-    create_if_missing(spark, summary_path, days.schema, TRIP_DATE)
-    return for_each_batch(
-        days, lambda batch, _: overwrite_dates(batch, summary_path, TRIP_DATE), checkpoint, interval
+    clean = with_trip_date(clean_trips(read_feed(spark, feed_dir)))
+    needed = clean.select(MESSAGE_ID, TRIP_DATE, "pickup_ts", *MEASURES)
+    return summarise_once(
+        needed, MESSAGE_ID, TRIP_DATE, summarise_days, summary_path, checkpoint, interval
     )
 
 
@@ -89,22 +71,22 @@ def stream_closed_hours(
 ) -> StreamingQuery:
     """Keep each pickup hour's figures over the trips received before that hour closed."""
     on_time = _with_lateness(read_feed(spark, feed_dir)).where("NOT is_late")
-    hours = _by_hour(first_deliveries(on_time, "hour_start", "total_amount"))
-    dated = with_date(hours, "hour_start", TRIP_DATE)
-    return upsert_into(dated, hours_path, TRIP_DATE, ["hour_start"], checkpoint, interval)
+    needed = on_time.select(MESSAGE_ID, TRIP_DATE, "hour_start", "total_amount")
+    return summarise_once(needed, MESSAGE_ID, TRIP_DATE, _by_hour, hours_path, checkpoint, interval)
 
 
 def stream_late_trips(
     spark: SparkSession, feed_dir: str, late_path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Collect the clean trips that were received after their pickup hour had closed."""
-    late = _with_lateness(read_feed(spark, feed_dir)).where("is_late").drop("is_late")
-    return append_to(first_deliveries(late), late_path, checkpoint, interval)
+    late = _with_lateness(read_feed(spark, feed_dir)).where("is_late")
+    tables = {late_path: lambda trips: trips.drop("is_late")}
+    return route_once(late, MESSAGE_ID, tables, checkpoint, interval)
 
 
 def hourly_close_report(spark: SparkSession, hours_path: str, late_path: str) -> DataFrame:
     """Show each hour's closed figures beside those of the trips that came too late for them."""
-    on_time = read_layer(spark, hours_path).drop(TRIP_DATE).withColumn("is_late", F.lit(False))
+    on_time = read_layer(spark, hours_path).withColumn("is_late", F.lit(False))
     late = _by_hour(read_layer(spark, late_path)).withColumn("is_late", F.lit(True))
     return (
         on_time.unionByName(late)
@@ -124,11 +106,11 @@ def _with_lateness(messages: DataFrame) -> DataFrame:
     """Lateness follows from a message's own times, so batching cannot change it."""
     closes = f"timestampadd(HOUR, {1 + GRACE_HOURS}, hour_start)"
     return (
-        clean_trips(messages)
+        with_trip_date(clean_trips(messages))
         .withColumn("hour_start", F.date_trunc("hour", "pickup_ts"))
         .withColumn("is_late", F.expr(f"received_at >= {closes}"))
     )
 
 
 def _by_hour(trips: DataFrame) -> DataFrame:
-    return trips.groupBy("hour_start").agg(*figures("trip_count", "total_revenue"))
+    return trips.groupBy(TRIP_DATE, "hour_start").agg(*figures("trip_count", "total_revenue"))

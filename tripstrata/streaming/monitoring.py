@@ -1,6 +1,6 @@
 """Watching the live feed's faults: spikes per reason, and incidents per vendor."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,8 +9,8 @@ from tripstrata.operators.columns import with_date
 from tripstrata.operators.intervals import find_bursts, time_slots
 from tripstrata.operators.rules import REASONS, apply_rules
 from tripstrata.sources.layers import read_layer
-from tripstrata.streaming.feed import first_deliveries, read_feed
-from tripstrata.streaming.runner import upsert_into
+from tripstrata.streaming.feed import MESSAGE_ID, read_feed
+from tripstrata.streaming.runner import summarise_once
 from tripstrata.trips.screening import TRIP_RULES, quarantined_trips, with_trip_times
 
 WINDOW = "1 hour"
@@ -19,6 +19,9 @@ SLIDE = "15 minutes"
 ALERT_ONE_IN = 20
 QUIET_SECONDS = 600
 
+_WINDOW_DATE = "window_date"
+_SLOT_DATE = "slot_date"
+
 
 def stream_reason_monitor(
     spark: SparkSession,
@@ -33,25 +36,13 @@ def stream_reason_monitor(
     every share of its windows at once.
     """
     tagged = apply_rules(with_trip_times(read_feed(spark, feed_dir)), TRIP_RULES)
-    counts = ", ".join(
-        f"struct({literal(rule.name)} AS invalid_reason,"
-        f" count_if(array_contains({REASONS}, {literal(rule.name)})) AS invalid_count)"
-        for rule in TRIP_RULES
+    # A message just after midnight also lies in windows of the day before, and is entered for both.
+    needed = tagged.select(
+        MESSAGE_ID, "received_at", REASONS, F.to_date(_window()["start"]).alias(_WINDOW_DATE)
+    ).withColumn("entry", F.concat_ws(" ", MESSAGE_ID, _WINDOW_DATE))
+    return summarise_once(
+        needed.drop(MESSAGE_ID), "entry", _WINDOW_DATE, _shares, windows_path, checkpoint, interval
     )
-    shares = (
-        first_deliveries(tagged, "received_at", REASONS)
-        .groupBy(F.window("received_at", WINDOW, SLIDE))
-        .agg(*named(message_count="count(*)", counts=f"array({counts})"))
-        .selectExpr("window.start AS window_start", "inline(counts)", "message_count")
-        .where("invalid_count > 0")
-        .selectExpr(
-            "*",
-            "invalid_count / message_count AS invalid_share",
-            f"invalid_count * {ALERT_ONE_IN} > message_count AS alert",
-            "to_date(window_start) AS window_date",
-        )
-    )
-    return upsert_into(shares, windows_path, "window_date", ["window_start"], checkpoint, interval)
 
 
 def stream_fault_slots(
@@ -66,15 +57,41 @@ def stream_fault_slots(
     Session windows would send all of a vendor's messages to one task, and need a watermark.
     Slots spread a busy vendor over the cluster and take messages in any order.
     """
-    faults = first_deliveries(
-        quarantined_trips(read_feed(spark, feed_dir)), "vendorid", "received_at"
-    )
-    slots = time_slots(faults, ["vendorid"], "received_at", QUIET_SECONDS)
-    dated = with_date(slots, "first_at", "slot_date")
-    return upsert_into(dated, slots_path, "slot_date", ["vendorid", "slot"], checkpoint, interval)
+    faults = with_date(quarantined_trips(read_feed(spark, feed_dir)), "received_at", _SLOT_DATE)
+    needed = faults.select(MESSAGE_ID, _SLOT_DATE, "vendorid", "received_at")
+    return summarise_once(needed, MESSAGE_ID, _SLOT_DATE, _slots, slots_path, checkpoint, interval)
 
 
 def fault_bursts(spark: SparkSession, slots_path: str) -> DataFrame:
     """Show each vendor's incidents so far: runs of faulty messages that ten quiet minutes end."""
     bursts = find_bursts(read_layer(spark, slots_path), ["vendorid"], QUIET_SECONDS)
     return bursts.withColumnRenamed("event_count", "fault_count")
+
+
+def _window() -> Column:
+    return F.window("received_at", WINDOW, SLIDE)
+
+
+def _shares(messages: DataFrame) -> DataFrame:
+    counts = ", ".join(
+        f"struct({literal(rule.name)} AS invalid_reason,"
+        f" count_if(array_contains({REASONS}, {literal(rule.name)})) AS invalid_count)"
+        for rule in TRIP_RULES
+    )
+    return (
+        messages.withColumn("window_start", _window()["start"])
+        .where(f"to_date(window_start) = {_WINDOW_DATE}")
+        .groupBy(_WINDOW_DATE, "window_start")
+        .agg(*named(message_count="count(*)", counts=f"array({counts})"))
+        .selectExpr(_WINDOW_DATE, "window_start", "inline(counts)", "message_count")
+        .where("invalid_count > 0")
+        .selectExpr(
+            "*",
+            "invalid_count / message_count AS invalid_share",
+            f"invalid_count * {ALERT_ONE_IN} > message_count AS alert",
+        )
+    )
+
+
+def _slots(faults: DataFrame) -> DataFrame:
+    return time_slots(faults, [_SLOT_DATE, "vendorid"], "received_at", QUIET_SECONDS)

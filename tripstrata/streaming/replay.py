@@ -4,13 +4,12 @@ The input is handed over in several deliveries. For each one the jobs are starte
 checkpoints, work it off and stop, just as scheduled runs would.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripstrata.session import session_defaults
 from tripstrata.sources.layers import write_partitioned
 from tripstrata.sources.lines import restore_files
 from tripstrata.sources.storage import Storage, join
@@ -26,19 +25,23 @@ def replay_rows(
     Rows are dealt at random, which evens out the deliveries without a shuffle. The jobs take
     messages in any order, and repeats in any delivery.
     """
-    waiting = Storage(rows.sparkSession, inbox).new_folder(inbox, "_waiting")
+    storage = Storage(rows.sparkSession, inbox)
+    waiting = storage.new_folder(inbox, "_waiting")
     dealt = rows.withColumn("delivery", F.floor(F.rand(seed) * deliveries))
     write_partitioned(dealt, waiting.location, "delivery", clustered=True)
-    _deliver(rows.sparkSession, waiting.location, inbox, jobs, deliveries)
+    for name in (f"delivery={number}" for number in range(deliveries)):
+        if storage.exists(join(waiting.location, name)):
+            storage.move(join(waiting.location, name), join(inbox, name))
+        run_to_completion(*jobs)
     waiting.remove()
 
 
 def replay_files(lines: DataFrame, inbox: str, *jobs: Job, deliveries: int = 3) -> None:
-    """Deliver all the CSV files of a line archive to the jobs' inbox."""
-    waiting = Storage(lines.sparkSession, inbox).new_folder(inbox, "_waiting")
-    restore_files(lines, waiting.location)
-    _deliver(lines.sparkSession, waiting.location, inbox, jobs, deliveries)
-    waiting.remove()
+    """Deliver all the CSV files of a line archive to the jobs' inbox, each of them whole."""
+    for number in range(deliveries):
+        share = lines.where(F.pmod(F.xxhash64("file_name"), deliveries) == number)
+        restore_files(share, join(inbox, f"delivery={number}"))
+        run_to_completion(*jobs)
 
 
 def run_to_completion(*jobs: Job) -> None:
@@ -52,17 +55,3 @@ def run_to_completion(*jobs: Job) -> None:
     finally:
         for query in running:
             query.stop()
-
-
-def _deliver(
-    spark: SparkSession, waiting: str, inbox: str, jobs: Sequence[Job], deliveries: int
-) -> None:
-    storage = Storage(spark, inbox)
-    names = [entry.name for entry in storage.entries(waiting) if not entry.name.startswith("_")]
-    # State is not repartitioned adaptively, so Spark's fixed 200 partitions suit few clusters.
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    for delivery in range(deliveries):
-        for name in names[delivery::deliveries]:
-            storage.move(join(waiting, name), join(inbox, name))
-        with session_defaults(spark, one_per_core):
-            run_to_completion(*jobs)

@@ -1,32 +1,43 @@
-"""What all streaming jobs share: their source, their state store and their restartable sinks.
+"""What all streaming jobs share: their source, and restartable sinks that count each id once.
 
 A job given an ``interval`` such as ``"1 minute"`` keeps running. Without one it works off what has
 arrived and stops, to be started again later from the same checkpoint folder.
+
+A row may be redelivered after any delay, so no watermark could expire its id from a state store.
+But copies are equal throughout, and so fall on the same date. First deliveries are therefore kept
+by date in a *ledger* table in the checkpoint folder, of which a batch reads only its own dates.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from tripstrata.session import session_defaults, session_settings
-from tripstrata.sources import updates
-from tripstrata.sources.layers import WRITE_SETTINGS, create_if_missing
+from tripstrata.session import run_together, session_defaults
+from tripstrata.sources.layers import (
+    WRITE_SETTINGS,
+    append_partitioned,
+    create_if_missing,
+    distinct_dates,
+    overwrite_dates,
+    read_dates,
+    write_layer,
+)
+from tripstrata.sources.storage import join
 
 # A backlog is worked off in batches of at most this size, so a failure repeats little work.
 MAX_BATCH_BYTES = 64 * 1024**3
 # By default Spark silently skips a new file whose modification time is over a week behind.
 MAX_FILE_AGE = "36500d"
 
-# A message may be redelivered after any delay, so no watermark may expire its id. State that
-# keeps growing belongs on the executors' disks, with only its changes saved after each batch.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+LEDGER = "ledger"
+BATCH = "batch"
+
+_RECEIVED_DATE = "received_date"
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 def watch(spark: SparkSession, schema: str) -> DataStreamReader:
@@ -42,50 +53,69 @@ def append_to(rows: DataFrame, path: str, checkpoint: str, interval: str | None)
     return _start(rows.sparkSession, writer, checkpoint, interval)
 
 
-def for_each_batch(
-    rows: DataFrame,
-    write: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    interval: str | None,
+def route_once(
+    rows: DataFrame, key: str, tables: Mapping[str, Transform], checkpoint: str, interval: str | None
 ) -> StreamingQuery:
-    """Hand each batch's new or changed rows to ``write``, which may read them more than once.
+    """Append to each table what its function makes of the first delivery of every key.
 
-    After a stop the last batch comes again under the same number, so ``write`` must be
-    repeatable.
+    Rows need a ``received_at`` time. Each batch adds a folder of its own to every table, and a
+    batch that is repeated after a stop replaces it.
     """
-
-    def write_once_computed(batch: DataFrame, number: int) -> None:
-        batch.persist()
+    for path, select in tables.items():
+        create_if_missing(rows.sparkSession, path, select(rows).schema, BATCH)
+
+    def route(batch: DataFrame, number: int) -> None:
+        keys = batch.select(key, F.to_date("received_at").alias(_RECEIVED_DATE))
+        ledger = _enter(keys, number, key, _RECEIVED_DATE, checkpoint)
+        first_seen = ledger.where(F.col(BATCH) == number)
+        new = batch.dropDuplicates([key]).join(first_seen, key, "left_semi").persist()
+        writes = (
+            partial(write_layer, select(new), join(path, f"{BATCH}={number}"))
+            for path, select in tables.items()
+        )
         try:
-            # Spark turns adaptive execution off for a stateful stream. What is done with its
-            # batches is plain batch work, which needs it to size files and split hot dates.
-            with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                write(batch, number)
+            run_together(batch.sparkSession, *writes)
         finally:
-            batch.unpersist()
+            new.unpersist()
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(write_once_computed)
-    return _start(rows.sparkSession, writer, checkpoint, interval)
+    return _start(rows.sparkSession, rows.writeStream.foreachBatch(route), checkpoint, interval)
 
 
-def upsert_into(
-    aggregates: DataFrame,
-    path: str,
+def summarise_once(
+    rows: DataFrame,
+    key: str,
     by: str,
-    keys: Sequence[str],
+    summarise: Transform,
+    path: str,
     checkpoint: str,
     interval: str | None,
 ) -> StreamingQuery:
-    """Keep a table stored by date equal to a streaming aggregate, rewriting changed dates only."""
-    create_if_missing(aggregates.sparkSession, path, aggregates.schema, by)
-    return for_each_batch(
-        aggregates, lambda batch, _: updates.upsert(batch, path, by, keys), checkpoint, interval
-    )
+    """Keep a table equal to a summary of the first delivery of every key.
+
+    Rows and summary share the date column ``by``. Each batch works out its own dates again from
+    the ledger, so repeating it is harmless. Pass only the columns that the summary needs.
+    """
+    create_if_missing(rows.sparkSession, path, summarise(rows).schema, by)
+
+    def refresh(batch: DataFrame, number: int) -> None:
+        ledger = _enter(batch, number, key, by, checkpoint)
+        overwrite_dates(summarise(ledger.select(batch.columns)), path, by)
+
+    return _start(rows.sparkSession, rows.writeStream.foreachBatch(refresh), checkpoint, interval)
+
+
+def _enter(batch: DataFrame, number: int, key: str, by: str, checkpoint: str) -> DataFrame:
+    """Add a batch's unseen keys to the ledger, and give the ledger's rows for the batch's dates."""
+    path, numbered = join(checkpoint, LEDGER), batch.withColumn(BATCH, F.lit(number).cast("bigint"))
+    dates = distinct_dates(batch, by)
+    entered = partial(read_dates, batch.sparkSession, path, by, dates, numbered.schema)
+    append_partitioned(numbered.dropDuplicates([key]).join(entered(), key, "left_anti"), path, by)
+    return entered()
 
 
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with session_defaults(spark, STATE_SETTINGS | WRITE_SETTINGS):
+    with session_defaults(spark, WRITE_SETTINGS):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

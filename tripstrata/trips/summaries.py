@@ -30,7 +30,7 @@ def daily_summary(clean: DataFrame) -> DataFrame:
 
 
 def summarise_days(clean: DataFrame, *more: Column) -> DataFrame:
-    """``daily_summary`` in no order, with any further aggregates. Also runs on a stream."""
+    """``daily_summary`` in no order, with any further aggregates."""
     return with_trip_date(clean).groupBy(TRIP_DATE).agg(*figures(*DAILY_FIGURES), *more)
 
 

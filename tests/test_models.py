@@ -15,7 +15,7 @@ from tripstrata.models.anomalies import fit_anomaly_model
 from tripstrata.models.demand import forecast_demand
 from tripstrata.models.distances import impute_distances
 from tripstrata.models.durations import predict_later_trips
-from tripstrata.models.rule_mining import suggest_rules
+from tripstrata.models.rule_mining import mine_candidates, suggest_rules
 from tripstrata.operators.rulebook import Rulebook, load_rulebook, violation_report
 from tripstrata.operators.rules import Rule
 from tripstrata.plans import analytics, stages, user_rules
@@ -221,3 +221,23 @@ def test_suggestions_work_as_a_rule_table_and_fire_as_reported(spark, data_dir):
     assert book.rules and not book.problems
     counts = ["rule_name", "fired_count"]
     assert_same_rows(violation_report(trips, book).select(counts), rows(suggested, *counts))
+
+
+def test_long_code_lists_and_exact_flat_fares_are_learned(spark):
+    trips = [each | {"vendorid": n % 120} for n, each in enumerate(metered_trips(1200))]
+    trips += [each | {"ratecodeid": 2, "fare_amount": 152.75} for each in trips[:600]]
+    candidates = mine_candidates(with_trip_times(typed_frame(spark, *trips)))
+    conditions = {candidate.condition for candidate in candidates}
+    assert f"vendorid NOT IN ({', '.join(map(str, range(120)))})" in conditions
+    assert "ratecodeid = 2 AND fare_amount != 152.75" in conditions
+
+
+def test_the_worst_faults_do_not_tie_and_any_rate_code_has_its_own_norms(spark):
+    usual = metered_trips(300)
+    tolled = [t | {"ratecodeid": 77, "tolls_amount": 9e4, "total_amount": t["total_amount"] + 9e4} for t in usual[:40]]
+    others = [each | {"ratecodeid": 99} for each in usual[:100]]
+    faults = [usual[0] | {"total_amount": total} for total in (1e9, 1e12, 1e200)]
+    clean = clean_trips(typed_frame(spark, *usual, *tolled, *others, *faults))
+    flagged = fit_anomaly_model(clean).score(clean).where("is_anomalous")
+    scores = column(flagged.orderBy("total_amount"), "anomaly_score")
+    assert len(scores) == 3 and scores[0] < scores[1] < scores[2]

@@ -210,3 +210,10 @@ def test_sorts_place_nulls_and_nan(spark):
     assert column(largest_first, "name") == ["d", None, "a", "b", "c"]
     assert column(reports.preview(table, 2, order_by=["name"]), "name") == [None, "a"]
     assert rows(reports.row_count(reports.preview(table, 3))) == [(3,)]
+
+
+def test_tight_clusters_are_told_apart_among_many_stray_cells(spark):
+    strays = spark.range(90_000).selectExpr("id % 300 / 300 AS x", "id div 300 / 300 AS y")
+    towns = spark.range(2_000).selectExpr("1e4 + id % 2 * 20 AS x", "0D AS y")
+    centres = fit_centres(strays.union(towns), 3, 3e4, 1e-3)
+    assert np.allclose(centres, [(0.5, 0.5), (1e4, 0), (1e4 + 20, 0)], atol=0.01)

@@ -5,28 +5,29 @@ is its distance from the median of trips on the same tariff, in robust standard
 score combines all deviations. So every score comes with the signal that explains it.
 """
 
+import sys
 from dataclasses import dataclass
-from itertools import chain
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.geo import straight_miles
-from tripstrata.functions.sql import array_literal, clamp, named
+from tripstrata.functions.sql import array_literal, clamp, literal, named
 from tripstrata.operators.columns import with_columns_once
+from tripstrata.operators.joins import lookup_join
 from tripstrata.operators.quantiles import count_column_values, few_values_at_ranks, rank_of
 from tripstrata.operators.regression import LinearModel, fit_linear
 from tripstrata.schema import CHARGE_COLUMNS
-from tripstrata.session import small_table
+from tripstrata.sources.scratch import stored
 from tripstrata.trips.positions import DROPOFF, PICKUP, SERVICE_AREA, miles_between_ends
 
 ANOMALY_THRESHOLD = 10.0
+MIN_PEERS = 30
 
-# Rate codes 1 to 6 are peer groups of their own, and group 0 holds all other trips.
-_PEER_GROUPS = 7
-_MIN_PEERS = 30
 _QUARTILE_SPAN_IN_DEVIATIONS = 1.349
-_MAX_DEVIATION = 250
+# Beyond this a deviation grows only with its logarithm: squares stay finite, and order is kept.
+_LINEAR_DEVIATION = 250
+_LARGEST_DOUBLE = literal(sys.float_info.max)
 
 
 @dataclass(frozen=True)
@@ -56,30 +57,34 @@ _NAMES = [signal.name for signal in SIGNALS]
 
 @dataclass(frozen=True)
 class AnomalyModel:
-    """The usual fare and, for each peer group, the median and spread of each signal."""
+    """The usual fare, and the median and spread of each signal: by rate code, and overall."""
 
     fare: LinearModel
-    norms: list[list[tuple[float, float]]]
+    norms: DataFrame
+    overall: dict[str, tuple[float, float]]
 
-    def score(self, clean: DataFrame) -> DataFrame:
-        """Add ``anomaly_score``, ``main_signal`` and ``is_anomalous``.
+    def score(self, clean: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+        """Add ``anomaly_score``, ``main_signal`` and, above the threshold, ``is_anomalous``.
 
         A null signal adds nothing. A NaN or infinite one counts as the largest deviation.
         """
-        norms = small_table(
-            clean.sparkSession,
-            ((peers, *chain.from_iterable(group)) for peers, group in enumerate(self.norms)),
-            "peers int, " + ", ".join(f"{n}_median double, {n}_spread double" for n in _NAMES),
-        )
+
+        def deviation(signal: Signal) -> str:
+            name = signal.name
+            median, spread = map(literal, self.overall.get(name, (0.0, 0.0)))
+            scale = f"greatest(coalesce({name}_spread, {spread}), {signal.least_spread})"
+            away = f"abs({name}_signal - coalesce({name}_median, {median})) / {scale}"
+            return f"least(coalesce({away}, 0), {_LARGEST_DOUBLE}) AS {name}_raw"
+
+        limit = _LINEAR_DEVIATION
         deviations = {
-            f"{n}_off": F.expr(
-                f"least(coalesce(abs({n}_signal - {n}_median) / {n}_spread, 0), {_MAX_DEVIATION})"
-            )
+            f"{n}_off": F.expr(f"if({n}_raw > {limit}, {limit} * (1 + ln({n}_raw / {limit})), {n}_raw)")
             for n in _NAMES
         }
         listed = ", ".join(deviations)
         largest = f"int(array_position(array({listed}), array_max(array({listed}))))"
-        compared = _with_signals(clean, self.fare).join(F.broadcast(norms), "peers")
+        beside_norms = lookup_join(clean, self.norms, ["ratecodeid"], "left")
+        compared = _with_signals(beside_norms, self.fare).selectExpr("*", *map(deviation, SIGNALS))
         return (
             with_columns_once(compared, deviations)
             .select(
@@ -93,31 +98,43 @@ class AnomalyModel:
         )
 
 
-def fit_anomaly_model(clean: DataFrame) -> AnomalyModel:
-    """Learn what is usual from clean trips, which may themselves hold anomalies."""
+def fit_anomaly_model(clean: DataFrame, min_peers: int = MIN_PEERS) -> AnomalyModel:
+    """Learn what is usual from clean trips, which may themselves hold anomalies.
+
+    Every rate code has norms of its own. Trips without one, or whose code has fewer than
+    ``min_peers`` values of a signal, are held against those of all trips.
+    """
     metered = clean.where("trip_distance <= 100 AND fare_amount BETWEEN 0 AND 1000")
     features = [("trip_distance", "trip_duration_min")]
     fare = fit_linear(metered, "fare_amount", features, usual_error=1.0)
 
     # Held within bounds and rounded to thousandths, a signal takes at most 50,001 values.
     thousandths = {n: f"rint({clamp(f'{n}_signal', -25.0, 25.0)} * 1e3) / 1e3" for n in _NAMES}
-    rounded = _with_signals(clean, fare).select("peers", *named(**thousandths))
-    counts = count_column_values(rounded, ["peers"], _NAMES, "signal").where("value IS NOT NULL")
+    rounded = _with_signals(clean, fare).select("ratecodeid", *named(**thousandths))
+    by_code = count_column_values(rounded, ["ratecodeid"], _NAMES, "signal")
+    # From here on, a null rate code stands for all trips.
+    counts = (
+        by_code.where("value IS NOT NULL")
+        .withColumn("ratecodeid", F.expr("explode(array_distinct(array(ratecodeid, NULL)))"))
+        .groupBy("ratecodeid", "signal", "value")
+        .agg(F.sum("copies").alias("copies"))
+    )
     ranks = {"lower": rank_of(0.25), "median": rank_of(0.5), "upper": rank_of(0.75)}
-    quartiles = few_values_at_ranks(counts, ["peers", "signal"], ranks).collect()
-    norms = [[_norm(each, peers, quartiles) for each in SIGNALS] for peers in range(_PEER_GROUPS)]
-    return AnomalyModel(fare, norms)
-
-
-def _norm(signal: Signal, peers: int, quartiles: list[Row]) -> tuple[float, float]:
-    """A peer group with too few trips borrows the median and spread of the largest."""
-    groups = [row for row in quartiles if row.signal == signal.name]
-    if not groups:
-        return 0.0, signal.least_spread
-    own = [row for row in groups if row.peers == peers and row.total >= _MIN_PEERS]
-    row = max(own or groups, key=lambda row: (row.total, row.peers))
-    spread = (row.upper - row.lower) / _QUARTILE_SPAN_IN_DEVIATIONS
-    return row.median, max(spread, signal.least_spread)
+    quartiles = stored(few_values_at_ranks(counts, ["ratecodeid", "signal"], ranks)).withColumn(
+        "spread", F.expr(f"(upper - lower) / {_QUARTILE_SPAN_IN_DEVIATIONS}")
+    )
+    overall = quartiles.where("ratecodeid IS NULL").collect()
+    figures = {
+        f"{name}_{figure}": f"max(if(signal = '{name}', {figure}, NULL))"
+        for name in _NAMES
+        for figure in ("median", "spread")
+    }
+    norms = (
+        quartiles.where(f"ratecodeid IS NOT NULL AND total >= {min_peers}")
+        .groupBy("ratecodeid")
+        .agg(*named(**figures))
+    )
+    return AnomalyModel(fare, norms, {row.signal: (row.median, row.spread) for row in overall})
 
 
 def _with_signals(trips: DataFrame, fare: LinearModel) -> DataFrame:
@@ -126,7 +143,6 @@ def _with_signals(trips: DataFrame, fare: LinearModel) -> DataFrame:
         trips.withColumns(dict(zip(centre, map(F.lit, SERVICE_AREA.centre))))
         .withColumns(
             {
-                "peers": F.expr(f"if(ratecodeid BETWEEN 1 AND {_PEER_GROUPS - 1}, ratecodeid, 0)"),
                 "expected_fare": F.expr(fare.sql),
                 "straight_miles": miles_between_ends(SERVICE_AREA),
                 "pickup_from_centre": straight_miles(*centre, *PICKUP),

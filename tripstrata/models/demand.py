@@ -1,9 +1,10 @@
 """The hourly volume to expect, so that a load which is too small or too large stands out.
 
-The forecast is the mean week of the history, scaled to the level of its last fortnight. It learns
+The forecast is the mean week of the history, scaled to the level of its recent days. It learns
 from ordinary days only: stray dates, outages and floods would each distort a mean.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,10 +12,11 @@ from tripstrata.functions.sql import literal, named
 from tripstrata.sources.scratch import cut_lineage
 from tripstrata.trips.screening import TRIP_DATE, with_trip_date
 
-# A day is ordinary if its trips are within this factor of the median of the latest days.
+# A day is ordinary if its trips are within this factor of the usual number.
 ORDINARY_FACTOR = 2
-MEDIAN_DAYS = 56
-LEVEL_DAYS = 14
+# Medians are over all days. A day's weight halves with every so many later days that have trips.
+USUAL_HALF_LIFE = 28
+LEVEL_HALF_LIFE = 7
 
 
 def forecast_demand(clean: DataFrame, start: str, days: int = 7) -> DataFrame:
@@ -49,13 +51,13 @@ def _count_days(clean: DataFrame) -> DataFrame:
 
 def _expected_week(history: DataFrame) -> DataFrame:
     """``expected_trips`` by weekday and hour. A weekday never seen takes the mean of all days."""
-    usual = _latest_median(history, "day_trips", MEDIAN_DAYS)
+    usual = _recent_median(history, "day_trips", USUAL_HALF_LIFE)
     day_trips = F.col("day_trips")
     ordinary = history.where(day_trips.between(usual / ORDINARY_FACTOR, usual * ORDINARY_FACTOR))
 
     weekday_mean = F.avg(day_trips).over(Window.partitionBy(F.weekday(TRIP_DATE)))
     levels = ordinary.withColumn("level", day_trips / weekday_mean)
-    level = _latest_median(levels, "level", LEVEL_DAYS)
+    level = _recent_median(levels, "level", LEVEL_HALF_LIFE)
 
     mean = f"coalesce(avg(trips) FILTER (WHERE weekday({TRIP_DATE}) = weekday), avg(trips))"
     return (
@@ -66,6 +68,10 @@ def _expected_week(history: DataFrame) -> DataFrame:
     )
 
 
-def _latest_median(days: DataFrame, column: str, count: int) -> float:
-    latest = days.orderBy(F.desc(TRIP_DATE)).limit(count)
-    return latest.select(F.median(column)).first()[0] or 0.0
+def _recent_median(days: DataFrame, column: str, half_life: float) -> float:
+    """The calendar bounds the number of days that this fetches."""
+    values = [value for _, value in sorted(days.select(TRIP_DATE, column).collect(), reverse=True)]
+    if not values:
+        return 0.0
+    weights = 0.5 ** (np.arange(len(values)) / half_life)
+    return float(np.quantile(values, 0.5, weights=weights, method="inverted_cdf"))

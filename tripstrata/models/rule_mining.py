@@ -2,12 +2,12 @@
 
 A trip is trusted if it is clean and breaks no rule of the table. Candidates are code lists, ranges,
 required values and relations between columns. They are tried on all trips, and those that add
-nothing are dropped. Only a handful of figures per column is collected, whatever the table's size.
+nothing are dropped. A bounded number of figures per column is fetched, whatever the table's size.
 """
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations, permutations
 
@@ -15,26 +15,25 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripstrata.functions.numbers import significant_digits
-from tripstrata.functions.sql import array_literal, literal, named
+from tripstrata.functions.sql import array_literal, finite, literal, named
 from tripstrata.operators.quantiles import count_values, few_values_at_ranks, rank_of
 from tripstrata.operators.rulebook import Rulebook, mark_passing, outcome_patterns
 from tripstrata.operators.rules import Rule
-from tripstrata.schema import CHARGE_COLUMNS, NUMERIC_COLUMNS
+from tripstrata.schema import CHARGE_COLUMNS, NUMERIC_COLUMNS, TRIP_TYPES
 from tripstrata.session import small_table
 from tripstrata.sources.scratch import cut_lineage
 from tripstrata.trips.screening import with_clean_flag
 
 # A rule may reject at most this share of the trusted trips, half of it in each tail.
 MAX_VIOLATION_SHARE = 0.01
-# A code list holds the values with at least this share, and is no longer than this.
-MIN_CODE_SHARE = 0.002
-MAX_CODES = 12
+# A code list holds the values with at least some share, and must cover all but the violations. For
+# whole numbers and text the first of these shares that does so is taken, however long the list. A
+# measure has codes only if a few common values fill it.
+CODE_SHARES = (0.002, 0.0005, 0.0001, 0.00002)
+MEASURE_CODE_SHARES = (0.02,)
 # Fewer trips than this under one code could agree on a charge by chance.
 MIN_CODE_TRIPS = 500
 
-# Nothing is learned from numbers this large, nor from NaN, which exceeds them.
-_ABSURD = 1e15
-
 _FLAG = "store_and_fwd_flag"
 _NUMBERS = (*NUMERIC_COLUMNS, "trip_duration_min")
 _MONEY = (*CHARGE_COLUMNS, "total_amount")
@@ -97,7 +96,7 @@ def mine_candidates(trusted: DataFrame) -> Iterator[Candidate]:
             listed = f"{column} NOT IN ({', '.join(codes[column])})"
             yield Candidate(f"{column}_unknown_value", listed, "code_list")
         elif column in spreads:
-            yield _range(column, spreads[column])
+            yield from _range(column, spreads[column])
     yield from _ratios(spreads)
     yield from _orderings(spreads)
     yield from _fixed_charges(spreads, spreads_by_code)
@@ -108,7 +107,8 @@ def mine_candidates(trusted: DataFrame) -> Iterator[Candidate]:
 def _count_quantities(trusted: DataFrame) -> DataFrame:
     """One histogram each of every number, every log ratio ``a/b``, and every charge per code.
 
-    Values are cut to four significant digits, which bounds the size of a histogram.
+    A bin spans four significant digits, which bounds the size of a histogram. Its ``value`` is the
+    exact value that is commonest in it, and which has ``exact_copies``.
     """
     cells = [(name, "", name) for name in _NUMBERS]
     cells += [(f"{a}/{b}", "", f"ln(try_divide({a}, {b}))") for a, b in combinations(_SIZES, 2)]
@@ -118,12 +118,14 @@ def _count_quantities(trusted: DataFrame) -> DataFrame:
         f"{place}, {code or 'NULL'}, double({value})"
         for place, (_, code, value) in enumerate(cells)
     )
-    values = (
-        trusted.selectExpr(f"stack({len(cells)}, {rows}) AS (place, code, value)")
-        .where(f"abs(value) < {_ABSURD}")
-        .withColumn("value", significant_digits("value", 4))
+    values = trusted.selectExpr(f"stack({len(cells)}, {rows}) AS (place, code, value)")
+    commonest = "max(struct(copies, value)).value"
+    bins = (
+        count_values(values.where(finite("value")), ["place", "code"])
+        .groupBy("place", "code", significant_digits("value", 4).alias("bin"))
+        .agg(*named(value=commonest, exact_copies="max(copies)", copies="sum(copies)"))
     )
-    return count_values(values, ["place", "code"]).selectExpr(
+    return bins.selectExpr(
         "*", f"{quantities}[place] AS quantity", f"nullif({code_columns}[place], '') AS code_column"
     )
 
@@ -135,7 +137,7 @@ def _spreads(counts: DataFrame) -> tuple[dict[str, Row], list[Row]]:
     rows = (
         few_values_at_ranks(counts, ["quantity", "code_column", "code"], ranks)
         .selectExpr("*", "sum(total) OVER (PARTITION BY quantity, code_column) AS all_codes")
-        .where(f"total >= {MIN_CODE_SHARE} * all_codes")
+        .where(f"total >= {CODE_SHARES[0]} * all_codes")
         .collect()
     )
     overall = {row.quantity: row for row in rows if row.code_column is None}
@@ -146,37 +148,48 @@ def _numeric_code_lists(counts: DataFrame) -> dict[str, list[str]]:
     total = "sum(copies) OVER (PARTITION BY quantity)"
     common = (
         counts.where("code_column IS NULL")
-        .selectExpr("quantity", "value", f"copies / {total} AS share")
-        .where(f"share >= {MIN_CODE_SHARE}")
+        .selectExpr("quantity", "value", f"exact_copies / {total} AS share")
+        .where(f"share >= {CODE_SHARES[-1]}")
         .collect()
     )
-    shares = {name: {r.value: r.share for r in common if r.quantity == name} for name in _NUMBERS}
-    return {name: [f"{code:g}" for code in _code_list(shares[name])] for name in _NUMBERS}
+
+    def codes(name: str) -> list[float]:
+        shares = {row.value: row.share for row in common if row.quantity == name}
+        return _code_list(shares, CODE_SHARES if TRIP_TYPES.get(name) == "int" else MEASURE_CODE_SHARES)
+
+    return {name: list(map(_exactly, codes(name))) for name in _NUMBERS}
 
 
 def _flag_code_list(trusted: DataFrame) -> list[str]:
-    """The rollup's grand total is among the largest counts, and comes under a null flag."""
-    counted = trusted.select(_FLAG).dropna().rollup(_FLAG).count()
-    counts = dict(counted.orderBy(F.desc("count"), _FLAG).take(MAX_CODES + 1))
-    total = counts.pop(None, 0)
-    return list(map(literal, _code_list({flag: count / total for flag, count in counts.items()})))
+    counts = cut_lineage(trusted.select(_FLAG).dropna().groupBy(_FLAG).count())
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    common = counts.where(F.col("count") >= CODE_SHARES[-1] * total).collect()
+    return list(map(literal, _code_list({flag: count / total for flag, count in common}, CODE_SHARES)))
+
+
+def _code_list(shares: dict, least_shares: Sequence[float]) -> list:
+    """The common values that fill a column almost entirely; empty if there are no such."""
+    for least in least_shares:
+        codes = [value for value, share in shares.items() if share >= least]
+        if sum(map(shares.get, codes)) >= 1 - MAX_VIOLATION_SHARE:
+            return sorted(codes)
+    return []
 
 
-def _code_list(shares: dict) -> list:
-    """The few common values that fill a column almost entirely; empty if there are no such."""
-    commonest = sorted(sorted(shares), key=shares.get, reverse=True)[:MAX_CODES]
-    codes = [value for value in commonest if shares[value] >= MIN_CODE_SHARE]
-    return sorted(codes) if sum(map(shares.get, codes)) >= 1 - MAX_VIOLATION_SHARE else []
+def _exactly(value: float) -> str:
+    return repr(value).removesuffix(".0")
 
 
-def _range(column: str, spread: Row) -> Candidate:
+def _range(column: str, spread: Row) -> Iterator[Candidate]:
     """Each bound lies as far beyond a tail as that tail lies from the median."""
     low, high = 2 * spread.low - spread.median, 2 * spread.high - spread.median
+    if not math.isfinite(high - low):
+        return
     if spread.low >= 0:
         low = max(low, 0)
     step = 10.0 ** (math.floor(math.log10(high - low)) - 1) if high > low else 0.01
     bounds = f"{math.floor(low / step) * step:.10g} AND {math.ceil(high / step) * step:.10g}"
-    return Candidate(f"{column}_out_of_range", f"{column} NOT BETWEEN {bounds}", "range")
+    yield Candidate(f"{column}_out_of_range", f"{column} NOT BETWEEN {bounds}", "range")
 
 
 def _ratios(spreads: dict[str, Row]) -> Iterator[Candidate]:
@@ -207,7 +220,7 @@ def _fixed_charges(spreads: dict[str, Row], by_code: list[Row]) -> Iterator[Cand
         overall = spreads[row.quantity]
         if row.total >= MIN_CODE_TRIPS and row.low == row.high and overall.low < overall.high:
             name = f"{row.quantity}_unusual_for_{row.code_column}_{row.code}"
-            condition = f"{row.code_column} = {row.code} AND {row.quantity} != {row.low:g}"
+            condition = f"{row.code_column} = {row.code} AND {row.quantity} != {_exactly(row.low)}"
             yield Candidate(name, condition, "fixed_charge")
 
 

@@ -1,22 +1,20 @@
 """Sigma clipping: removing values far from their group's mean until none is left to remove.
 
 Clipping can take dozens of steps, and a scan for each would be slow. Instead Spark summarises the
-values in ranges, with the count, mean and variance of each, and the steps are taken on those
-sums. Where a cut falls inside a range, Spark splits that range and the steps are taken again.
+values in ranges, with the count, mean and variance of each, and a task takes the steps on one
+key's sums. Where a cut falls inside a range, that range is split and the steps are taken again.
 Once no cut does, the result is exact; that usually takes a handful of scans.
 """
 
-from collections.abc import Iterable
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.sql import finite, named, quoted
-from tripstrata.session import small_table
-
-MAX_RANGES = 2_000_000
+from tripstrata.operators.joins import lookup_join
+from tripstrata.sources.scratch import Scratch, stored
+from tripstrata.sources.shipping import ship_package
 
 _PARTS = 256
 _NEIGHBOURS = 2
@@ -26,24 +24,31 @@ _RESULT = "kept bigint, removed bigint, steps int, mean double, stddev double"
 def sigma_clip(
     values: DataFrame, key: str, deviations: float = 3.0, slack: float = 1e-9
 ) -> DataFrame:
-    """Clip the finite ``value`` column for each of a small number of non-null keys.
+    """Clip the finite ``value`` column for each non-null key.
 
     A step removes for good what lies more than ``deviations`` population deviations plus
     ``slack`` from the mean. Gives the numbers ``kept`` and ``removed``, the ``steps`` that
     removed something, and the ``mean`` and ``stddev`` of what is kept.
     """
-    values = values.where(f"{quoted(key)} IS NOT NULL AND {finite('value')}")
-    ranges = _summarise(values, key, _first_range("value"))
-    while True:
-        results, doubtful = [], []
-        for name, group in ranges.sort_values("low").groupby(key):
-            result, is_doubtful = _clip_ranges(group, deviations, slack)
-            results.append((name, *result))
-            doubtful.extend(group.index[is_doubtful])
-        if not doubtful:
-            return _keyed_table(values, key, results, _RESULT)
-        parts = _split(values, key, ranges.loc[doubtful])
-        ranges = pd.concat([ranges.drop(doubtful), parts], ignore_index=True)
+    ship_package(values.sparkSession)
+    values = values.where(f"{quoted(key)} IS NOT NULL AND {finite('value')}").selectExpr(
+        f"{quoted(key)} AS key", "value", f"{_first_range('value')} AS first_range"
+    )
+    ranges = _summarise(values)
+    schema = f"{ranges.schema.toNullable().toDDL()}, {_RESULT}, is_doubtful boolean"
+
+    def clip(group: pd.DataFrame) -> pd.DataFrame:
+        return _clip_ranges(group, deviations, slack)
+
+    with Scratch() as scratch:
+        while True:
+            clipped = scratch.store(ranges.groupBy("key").applyInPandas(clip, schema))
+            doubtful = clipped.where("is_doubtful")
+            if doubtful.isEmpty():
+                results = clipped.drop(*ranges.columns[1:], "is_doubtful").distinct()
+                return stored(results.withColumnRenamed("key", key))
+            settled = clipped.where("NOT is_doubtful").select(ranges.columns)
+            ranges = settled.union(_split(values, doubtful))
 
 
 def _first_range(column: str) -> str:
@@ -51,7 +56,7 @@ def _first_range(column: str) -> str:
     return f"bigint(signum({column}) * 64 * log1p(abs({column})))"
 
 
-def _summarise(values: DataFrame, key: str, *range_keys: str) -> pd.DataFrame:
+def _summarise(values: DataFrame, *parts: str) -> DataFrame:
     sums = named(
         low="min(value)",
         high="max(value)",
@@ -59,33 +64,20 @@ def _summarise(values: DataFrame, key: str, *range_keys: str) -> pd.DataFrame:
         centre="avg(value)",
         variance="var_pop(value)",
     )
-    grouped = values.groupBy(key, *map(F.expr, range_keys)).agg(*sums)
-    summary = grouped.select(key, *grouped.columns[-len(sums) :]).limit(MAX_RANGES + 1).toArrow()
-    if len(summary) > MAX_RANGES:
-        raise ValueError(f"Too many groups to clip: they fill over {MAX_RANGES} ranges")
-    return summary.to_pandas()
+    return values.groupBy("key", "first_range", *parts).agg(*sums).drop(*parts)
 
 
-def _split(values: DataFrame, key: str, ranges: pd.DataFrame) -> pd.DataFrame:
-    bounds = zip(ranges[key], ranges["low"], ranges["high"])
-    edges = _keyed_table(values, key, bounds, "start double, stop double")
+def _split(values: DataFrame, ranges: DataFrame) -> DataFrame:
     # Joining on the first range as well leaves each value only a few parts to be compared with.
-    lookup = F.broadcast(edges.withColumn("_first_range", F.expr(_first_range("start"))))
-    inside = (
-        values.withColumn("_first_range", F.expr(_first_range("value")))
-        .join(lookup, [key, "_first_range"])
-        .where("value BETWEEN start AND stop")
-    )
-    return _summarise(inside, key, "start", f"width_bucket(value, start, stop, {_PARTS})")
-
+    bounds = ranges.selectExpr("key", "first_range", "low AS start", "high AS stop")
+    inside = lookup_join(values, bounds, ["key", "first_range"]).where("value BETWEEN start AND stop")
+    parts = inside.withColumn("part", F.expr(f"width_bucket(value, start, stop, {_PARTS})"))
+    return _summarise(parts, "start", "part")
 
-def _keyed_table(values: DataFrame, key: str, rows: Iterable[tuple], columns: str) -> DataFrame:
-    key_type = values.schema[key].dataType.simpleString()
-    return small_table(values.sparkSession, rows, f"{quoted(key)} {key_type}, {columns}")
 
-
-def _clip_ranges(ranges: pd.DataFrame, deviations: float, slack: float) -> tuple[tuple, np.ndarray]:
-    """Clip whole ranges, and mark those that a cut went through, with their neighbours."""
+def _clip_ranges(ranges: pd.DataFrame, deviations: float, slack: float) -> pd.DataFrame:
+    """Add the outcome of clipping whole ranges, and mark those in or beside which a cut fell."""
+    ranges = ranges.sort_values("low")
     low, high, copies, centre, variance = (
         ranges[name].to_numpy() for name in ("low", "high", "copies", "centre", "variance")
     )
@@ -106,5 +98,11 @@ def _clip_ranges(ranges: pd.DataFrame, deviations: float, slack: float) -> tuple
         steps += 1
 
     near_a_cut = np.convolve(was_cut, np.ones(2 * _NEIGHBOURS + 1))[_NEIGHBOURS:-_NEIGHBOURS] > 0
-    result = copies[kept].sum(), copies[~kept].sum(), steps, mean, stddev
-    return result, near_a_cut & (low < high)
+    return ranges.assign(
+        kept=copies[kept].sum(),
+        removed=copies[~kept].sum(),
+        steps=steps,
+        mean=mean,
+        stddev=stddev,
+        is_doubtful=near_a_cut & (low < high),
+    )

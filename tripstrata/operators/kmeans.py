@@ -1,22 +1,27 @@
 """k-means for points in a bounded plane.
 
 Plain Lloyd iterations need many scans and end in whatever local optimum their start leads to.
-Here one scan reduces the points to a weighted grid of bounded size, many starts are tried on that
-grid, and the best is finished on all the points, which usually takes a single further scan.
+Here one scan reduces the points to a weighted grid of bounded size, and many starts are tried on
+that grid. While its cells hide much of the cost, those that hide the most are split. The best
+start is finished on all the points, which usually takes a single further scan.
 """
 
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.functions.sql import literal, named
+from tripstrata.session import small_table
 
-MAX_CELLS = 100_000
 STARTS = 10
 
 _FIRST_GRID = 300
+# A refinement splits so many cells, each in so many parts along both axes.
+_SPLITS = 256
+_PARTS = 8
 # The grid is fine enough once it hides no more than this share of the clustering's cost.
 _HIDDEN_SHARE = 0.1
 
@@ -64,40 +69,48 @@ def with_nearest_centre(points: DataFrame, centres: list[Centre]) -> DataFrame:
 def _centres_from_grid(
     points: DataFrame, clusters: int, extent: float, random: np.random.Generator
 ) -> list[Centre]:
-    """Cluster a grid of the points, making it finer while its cells hide too much."""
-    width = extent / _FIRST_GRID
+    """Cluster a grid of the points, making it finer wherever its cells hide too much."""
+    size = literal(extent / _FIRST_GRID)
+    placed = points.selectExpr("x", "y", f"rint(x / {size}) AS column", f"rint(y / {size}) AS row")
+    cells = _summarise(placed)
     while True:
-        places, weights, hidden = _grid(points, width)
+        places, weights = cells[["mean_x", "mean_y"]].to_numpy(), cells["weight"].to_numpy()
         if len(places) <= clusters:
             centres, cost = places, 0.0
         else:
             tries = [_lloyd(places, weights, clusters, random) for _ in range(STARTS)]
             centres, cost = min(tries, key=lambda found: found[1])
-        finer = math.isqrt(MAX_CELLS // max(len(places), 1))
-        if hidden <= _HIDDEN_SHARE * cost or finer < 2:
+        if cells["spread"].sum() <= _HIDDEN_SHARE * cost:
             return sorted(map(tuple, centres.tolist()))
-        width /= finer
+        coarse = cells[cells["spread"] > 0].nlargest(_SPLITS, "spread")
+        cells = pd.concat([cells.drop(coarse.index), _split(placed, coarse)], ignore_index=True)
 
 
-def _grid(points: DataFrame, width: float) -> tuple[np.ndarray, np.ndarray, float]:
-    """The mean position and weight of each occupied cell, and the spread hidden in the cells."""
-    size = literal(width)
+def _split(placed: DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
+    """The parts of some cells. A cell is the box around its points, which no other overlaps."""
+    names = ["column", "row", "west", "east", "south", "north"]
+    schema = ", ".join(f"{name} double" for name in names)
+    boxes = small_table(placed.sparkSession, cells[names].to_numpy().tolist(), schema)
+    inside = placed.join(F.broadcast(boxes), ["column", "row"]).where(
+        "x BETWEEN west AND east AND y BETWEEN south AND north"
+    )
+    parts = (f"width_bucket({axis}, {_PARTS})" for axis in ("x, west, east", "y, south, north"))
+    return _summarise(inside, F.expr(f"struct(west, south, {', '.join(parts)}) AS part"))
+
+
+def _summarise(placed: DataFrame, *parts: Column) -> pd.DataFrame:
+    """The mean position, weight, hidden spread and bounds of each occupied cell."""
     single_point = "min(x) = max(x) AND min(y) = max(y)"
-    cells = (
-        points.groupBy(*named(column=f"rint(x / {size})", row=f"rint(y / {size})"))
-        .agg(
-            *named(
-                mean_x=f"if({single_point}, min(x), avg(x))",
-                mean_y=f"if({single_point}, min(y), avg(y))",
-                weight="double(count(*))",
-                spread=f"if({single_point}, 0, count(*) * (var_pop(x) + var_pop(y)))",
-            )
-        )
-        .toArrow()
-        .to_pandas()
-        .sort_values(["column", "row"])
+    cells = placed.groupBy("column", "row", *parts).agg(
+        *named(
+            mean_x=f"if({single_point}, min(x), avg(x))",
+            mean_y=f"if({single_point}, min(y), avg(y))",
+            weight="double(count(*))",
+            spread=f"if({single_point}, 0, count(*) * (var_pop(x) + var_pop(y)))",
+        ),
+        *named(west="min(x)", east="max(x)", south="min(y)", north="max(y)"),
     )
-    return cells[["mean_x", "mean_y"]].to_numpy(), cells["weight"].to_numpy(), cells["spread"].sum()
+    return cells.drop("part").toArrow().to_pandas().sort_values(["west", "south"])
 
 
 def _lloyd(

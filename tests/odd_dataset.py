@@ -32,6 +32,7 @@ ODD_TIME_TEXTS = [
     *("2024-03-17", "2024-03-17 23:58", "2024-3-7 9:05:00", " 2024-03-17 23:58:00 "),
     *("2024-03-17T23:58:00", "2024-03-17T23:58:00Z", "2024-03-17T22:58:00-03:00"),
     *("2024-03-17 23:58:00.250", "0000-00-00 00:00:00"),
+    *("2024-03-17T23:58Z", "2024-03-17 23:58+01:00", "2024-03-17 23:58:00 Japan"),
 ]
 RULES = [
     (5, "short", "TRIP_DURATION_MIN < 1"),
@@ -67,6 +68,11 @@ def write_odd_dataset(folder: Path, seed: int = 1) -> str:
         "trip_feed": _with_repeats(dice, [_message(dice, number) for number in range(300)]),
         "trip_corrections": _with_repeats(dice, [_correction(dice, n, trips) for n in range(150)]),
         "dq_rules": [dict(zip(rule_columns, rule)) for rule in RULES],
+        "dq_rulebook": [dict(zip(rule_columns, rule)) for rule in RULES],
+        "correction_deliveries": [
+            {"correction_id": dice.randrange(160), "delivered_at": datetime(2024, 5, night, 2)}
+            for night in dice.choices([13, 14], k=250)
+        ],
     }
     for records in tables.values():
         dice.shuffle(records)
@@ -112,7 +118,7 @@ def _typed_trip(dice: random.Random) -> dict:
 
 def _text_trip(dice: random.Random) -> dict:
     record = as_text(_plausible_trip(dice))
-    record["store_and_fwd_flag"] = dice.choice(["N", "N", " y", "Ñ", 'Y "held", resent', ""])
+    record["store_and_fwd_flag"] = dice.choice(["N", "N", " y", "Ñ", 'Y "held", resent', "", '\\"\\'])
     for name in (*NUMERIC_COLUMNS, *TIME_COLUMNS):
         if dice.random() < 0.1:
             record[name] = dice.choice(ODD_TIME_TEXTS if name in TIME_COLUMNS else ODD_NUMBER_TEXTS)

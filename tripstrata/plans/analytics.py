@@ -9,46 +9,60 @@ from tripstrata.models.districts import pickup_districts
 from tripstrata.models.durations import predict_later_trips
 from tripstrata.models.tariffs import fit_tariffs
 from tripstrata.plans.inputs import clean_typed_trips
-from tripstrata.sources.dataset import read_table
-from tripstrata.trips import analytics, positions
+from tripstrata.sources.dataset import in_utc, read_table
+from tripstrata.trips import analytics, fleet, positions
 from tripstrata.trips.screening import PARSED_TIMES
 
 
+@in_utc
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give revenue by month, vendor and payment type, with subtotals and a grand total."""
     return analytics.revenue_rollup(clean_typed_trips(spark, data_dir))
 
 
+@in_utc
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give a gap-free daily series with moving, week-on-week and month-to-date revenue."""
     return analytics.daily_revenue_trend(clean_typed_trips(spark, data_dir))
 
 
+@in_utc
 def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise demand, revenue, duration and traffic speed by weekday and hour."""
     return analytics.hourly_demand_profile(clean_typed_trips(spark, data_dir))
 
 
+@in_utc
+def hourly_fleet_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for every hour how many trips were under way at once, to size the fleet."""
+    return fleet.hourly_fleet_load(clean_typed_trips(spark, data_dir))
+
+
+@in_utc
 def top_trips_per_day(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """List each day's dearest trips, to spot absurd amounts that pass the rules."""
     return analytics.top_trips_per_day(clean_typed_trips(spark, data_dir), places)
 
 
+@in_utc
 def approx_daily_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate daily medians and tails, which outliers do not distort as they do means."""
     return analytics.daily_percentiles(clean_typed_trips(spark, data_dir))
 
 
+@in_utc
 def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the trips between map cells."""
     return positions.origin_destination_flows(clean_typed_trips(spark, data_dir))
 
 
+@in_utc
 def fare_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each month's tariffs, to audit meters and spot price changes."""
     return fit_tariffs(clean_typed_trips(spark, data_dir))
 
 
+@in_utc
 def trip_duration_model(
     spark: SparkSession, data_dir: str, cutoff: str = "2024-03-01"
 ) -> DataFrame:
@@ -56,6 +70,7 @@ def trip_duration_model(
     return predict_later_trips(clean_typed_trips(spark, data_dir), cutoff)
 
 
+@in_utc
 def distance_imputation(
     spark: SparkSession, data_dir: str, cutoff: str = "2024-03-01"
 ) -> DataFrame:
@@ -63,11 +78,13 @@ def distance_imputation(
     return impute_distances(read_table(spark, data_dir, "trips_typed"), cutoff)
 
 
+@in_utc
 def pickup_clusters(spark: SparkSession, data_dir: str, districts: int = 12) -> DataFrame:
     """Learn pickup districts, and give each one's trips and mean duration."""
     return pickup_districts(clean_typed_trips(spark, data_dir), districts)
 
 
+@in_utc
 def hourly_demand_forecast(
     spark: SparkSession, data_dir: str, start: str = "2024-03-25"
 ) -> DataFrame:
@@ -75,6 +92,7 @@ def hourly_demand_forecast(
     return forecast_demand(clean_typed_trips(spark, data_dir), start)
 
 
+@in_utc
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every clean trip by how unusual it is, to find faults that no rule names."""
     clean = clean_typed_trips(spark, data_dir)

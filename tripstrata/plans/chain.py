@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.jobs import chain
+from tripstrata.jobs import chain, export
 from tripstrata.operators.reports import sort_by_date
 from tripstrata.plans.inputs import (
     audited_text_trips,
@@ -12,7 +12,7 @@ from tripstrata.plans.inputs import (
     with_archived_names,
 )
 from tripstrata.schema import BRONZE_SCHEMA, SOURCE_FILE, TEXT_SCHEMA
-from tripstrata.sources.dataset import read_table, table_path
+from tripstrata.sources.dataset import in_utc, read_table, table_path
 from tripstrata.sources.layers import read_date_range, read_layer, write_partitioned
 from tripstrata.sources.scratch import new_workspace
 from tripstrata.trips.audit import (
@@ -25,24 +25,43 @@ from tripstrata.trips.audit import (
 from tripstrata.trips.summaries import daily_metrics
 
 
+@in_utc
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the untidy CSV exports as an all-text bronze table that names each row's file."""
     exports, bronze_path = restored_exports(spark, data_dir), new_location(spark, "bronze")
     chain.ingest_bronze(spark, exports, bronze_path, TEXT_SCHEMA)
-    return with_archived_names(read_layer(spark, bronze_path, BRONZE_SCHEMA), exports)
+    return with_archived_names(read_layer(spark, bronze_path, BRONZE_SCHEMA))
 
 
+@in_utc
 def silver_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and check every text trip, store the audit and clean tables, and give the first."""
     return read_layer(spark, _refined(spark, data_dir).audit)
 
 
+@in_utc
 def silver_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every bronze row as clean, invalid or undecided, from the stored tables."""
     tables = _refined(spark, data_dir)
     return account_for_rows(read_layer(spark, tables.audit), read_layer(spark, tables.clean))
 
 
+@in_utc
+def silver_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the audit and clean tables, and report counts and previews from what is stored."""
+    tables = _refined(spark, data_dir)
+    return chain.inspection_table(spark, tables.audit, tables.clean)
+
+
+@in_utc
+def clean_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the valid text trips as CSV with backslash escapes, and load the files back."""
+    export_dir, reloaded_path = new_location(spark, "export"), new_location(spark, "reloaded")
+    export.export_valid_trips(spark, table_path(data_dir, "trips_text"), export_dir, reloaded_path)
+    return read_layer(spark, reloaded_path, TEXT_SCHEMA)
+
+
+@in_utc
 def gold_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish rounded daily trip and revenue metrics from the stored valid text trips."""
     metrics_path = new_location(spark, "daily_metrics")
@@ -50,12 +69,14 @@ def gold_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_metrics(spark, metrics_path)
 
 
+@in_utc
 def exact_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the daily metrics that the chain would publish if it kept cents and part miles."""
     audit = audit_trips(read_table(spark, data_dir, "trips_text"), EXACT_NUMBER_TYPES)
     return daily_metrics(valid_trips(audit))
 
 
+@in_utc
 def csv_to_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three jobs of the chain, from the CSV exports to the daily metrics."""
     exports = restored_exports(spark, data_dir)
@@ -63,6 +84,7 @@ def csv_to_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_metrics(spark, tables.metrics)
 
 
+@in_utc
 def clean_date_range_read(
     spark: SparkSession, data_dir: str, first: str = "2024-03-11", last: str = "2024-03-17"
 ) -> DataFrame:
@@ -80,6 +102,7 @@ def clean_date_range_read(
     )
 
 
+@in_utc
 def silver_rerun_replaces_dates(
     spark: SparkSession, data_dir: str, withdrawn: str = "trips_2024-01"
 ) -> DataFrame:
@@ -96,7 +119,7 @@ def silver_rerun_replaces_dates(
 def _refined(spark: SparkSession, data_dir: str) -> chain.ChainTables:
     tables = chain.ChainTables.under(new_workspace(spark))
     chain.refine_silver(
-        spark, table_path(spark, data_dir, "trips_text"), tables.audit, tables.clean
+        spark, table_path(data_dir, "trips_text"), tables.audit, tables.clean
     )
     return tables
 

@@ -8,52 +8,61 @@ from tripstrata.operators.columns import cast_columns_reporting
 from tripstrata.operators.reports import preview
 from tripstrata.plans.inputs import audited_text_trips
 from tripstrata.schema import TRIP_TYPES
-from tripstrata.sources.dataset import read_table
+from tripstrata.sources.dataset import in_utc, read_table
 from tripstrata.trips import audit, positions, scorecards, screening, typing_losses
 
 DECIMAL_TRIP_TYPES = TRIP_TYPES | audit.EXACT_NUMBER_TYPES
 
 
+@in_utc
 def invalid_text_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text trip that fails a check, with all its audit columns."""
     return audit.invalid_trips(audited_text_trips(spark, data_dir))
 
 
+@in_utc
 def first_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the invalid trips by the first check that they fail."""
     return audit.first_reason_counts(invalid_text_trips(spark, data_dir))
 
 
+@in_utc
 def invalid_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the invalid trips per pickup date, to find bad days."""
     return audit.invalid_by_date(invalid_text_trips(spark, data_dir))
 
 
+@in_utc
 def invalid_trip_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every invalid trip with the columns that an investigator needs."""
     return audit.investigation_view(invalid_text_trips(spark, data_dir))
 
 
+@in_utc
 def invalid_trip_preview(spark: SparkSession, data_dir: str, rows: int = 30) -> DataFrame:
     """Show a few invalid trips, reading no more of the table than it takes to find them."""
     return preview(invalid_trip_details(spark, data_dir), rows)
 
 
+@in_utc
 def undecided_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the trips that an unreadable number leaves neither valid nor invalid."""
     return audit.undecided_trips(read_table(spark, data_dir, "trips_text"))
 
 
+@in_utc
 def source_file_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace invalid, undecided and out-of-month trips back to the files that delivered them."""
     return scorecards.source_file_scorecard(audited_text_trips(spark, data_dir))
 
 
+@in_utc
 def lenient_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the text times in any usual form, telling missing times from unreadable ones."""
     return screening.time_faults(read_table(spark, data_dir, "trips_text"))
 
 
+@in_utc
 def decimal_typed_silver(
     spark: SparkSession, data_dir: str, types: Mapping[str, str] = DECIMAL_TRIP_TYPES
 ) -> DataFrame:
@@ -61,21 +70,25 @@ def decimal_typed_silver(
     return cast_columns_reporting(read_table(spark, data_dir, "trips_text"), types)
 
 
+@in_utc
 def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per column how many values the audit's typing keeps, truncates or turns into null."""
     return typing_losses.cast_loss_report(read_table(spark, data_dir, "trips_text"))
 
 
+@in_utc
 def verdict_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count where the audit and the screening judge the same text trips differently."""
     return typing_losses.verdict_disagreement(read_table(spark, data_dir, "trips_text"))
 
 
+@in_utc
 def truncation_loss_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per day the trips and revenue that whole-number typing loses or wrongly admits."""
     return typing_losses.truncation_loss_by_day(read_table(spark, data_dir, "trips_text"))
 
 
+@in_utc
 def trip_points_wkt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each text trip's coordinates into well-known-text points."""
     return positions.trip_points(read_table(spark, data_dir, "trips_text"))

@@ -4,36 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.jobs import landing
 from tripstrata.plans.inputs import new_location
-from tripstrata.sources.dataset import table_path
+from tripstrata.sources.dataset import in_utc, table_path
 from tripstrata.sources.layers import read_layer
 
 
+@in_utc
 def drop_folder_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each drop folder whether a strict load can go ahead, and if not, why."""
-    return landing.validate_drop_folders(spark, table_path(spark, data_dir, "drop_lines"))
+    return landing.validate_drop_folders(spark, table_path(data_dir, "drop_lines"))
 
 
+@in_utc
 def drop_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each drop folder's column types, to show where stray values widen one."""
-    return landing.infer_drop_schemas(spark, table_path(spark, data_dir, "drop_lines"))
+    return landing.infer_drop_schemas(spark, table_path(data_dir, "drop_lines"))
 
 
+@in_utc
 def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the export lines that a tolerant read would pad, cut or mistake for data."""
     path = new_location(spark, "malformed_lines")
-    landing.quarantine_malformed_lines(spark, table_path(spark, data_dir, "trip_lines"), path)
+    landing.quarantine_malformed_lines(spark, table_path(data_dir, "trip_lines"), path)
     return read_layer(spark, path)
 
 
+@in_utc
 def header_drift_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all drop folders as one text table, matching each file's columns by name."""
     path = new_location(spark, "bronze")
-    landing.ingest_by_header(spark, table_path(spark, data_dir, "drop_lines"), path)
+    landing.ingest_by_header(spark, table_path(data_dir, "drop_lines"), path)
     return read_layer(spark, path)
 
 
+@in_utc
 def bronze_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each text trip once, so that a repeated delivery is not counted twice."""
     path = new_location(spark, "distinct_bronze")
-    landing.deduplicate_bronze(spark, table_path(spark, data_dir, "trips_text"), path)
+    landing.deduplicate_bronze(spark, table_path(data_dir, "trips_text"), path)
     return read_layer(spark, path)

@@ -5,41 +5,48 @@ from pyspark.sql import DataFrame, SparkSession
 from tripstrata.operators import profiling, sketches
 from tripstrata.plans.inputs import clean_typed_trips, stored
 from tripstrata.schema import NUMERIC_COLUMNS, SOURCE_FILE, TRIP_COLUMNS
-from tripstrata.sources.dataset import read_table
+from tripstrata.sources.dataset import in_utc, read_table
 from tripstrata.trips import review, scorecards, screening
 
 
+@in_utc
 def duration_limit_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many trips and how much revenue other values of the six-hour limit would keep."""
     return screening.duration_limit_sensitivity(read_table(spark, data_dir, "trips_typed"))
 
 
+@in_utc
 def fare_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the vendors whose totals differ from the sum of their charges."""
     return scorecards.fare_total_mismatch(read_table(spark, data_dir, "trips_typed"))
 
 
+@in_utc
 def vendor_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank vendors each month by their share of quarantined trips."""
     return scorecards.vendor_quality_scorecard(read_table(spark, data_dir, "trips_typed"))
 
 
+@in_utc
 def vendor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stretches of over six hours without a trip from a vendor, a sign of missing data."""
     return scorecards.vendor_reporting_gaps(read_table(spark, data_dir, "trips_typed"))
 
 
+@in_utc
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every numeric column exactly, as a basis for writing rules."""
     return profiling.profile_columns(read_table(spark, data_dir, "trips_typed"), NUMERIC_COLUMNS)
 
 
+@in_utc
 def monthly_measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how far distance, duration and amount shift from one month to the next."""
     clean = clean_typed_trips(spark, data_dir).select("*", screening.trip_month())
     return profiling.monthly_drift(clean, "trip_month", screening.MEASURES)
 
 
+@in_utc
 def approx_distinct_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per file and column, and estimate distinct values from the sketches alone."""
     bronze = read_table(spark, data_dir, "trips_text")
@@ -47,6 +54,7 @@ def approx_distinct_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.distinct_estimates(summaries, SOURCE_FILE, TRIP_COLUMNS)
 
 
+@in_utc
 def approx_frequent_values(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Find each text column's dominant values, which give away defaults and stuck meters."""
     bronze = read_table(spark, data_dir, "trips_text")
@@ -54,17 +62,20 @@ def approx_frequent_values(spark: SparkSession, data_dir: str, share: float = 0.
     return frequent.withColumnRenamed("value_count", "count_estimate")
 
 
+@in_utc
 def quarantine_review_sample(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
     """Draw a repeatable random sample of the quarantined trips under each reason."""
     quarantine = screening.quarantined_trips(read_table(spark, data_dir, "trips_typed"))
     return review.quarantine_sample(quarantine, size)
 
 
+@in_utc
 def near_duplicate_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group clean trips that were resent with slightly shifted clocks."""
     return review.resent_trip_groups(clean_typed_trips(spark, data_dir))
 
 
+@in_utc
 def clipped_speed_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the highest plausible speed for each hour of the day."""
     return review.speed_limits(clean_typed_trips(spark, data_dir))

@@ -12,7 +12,7 @@ from tripstrata.plans.inputs import (
     restored_drop_folder,
     stored,
 )
-from tripstrata.sources.dataset import read_table
+from tripstrata.sources.dataset import in_utc, read_table
 from tripstrata.sources.layers import read_layer
 from tripstrata.sources.scratch import new_workspace
 from tripstrata.sources.storage import join
@@ -20,6 +20,7 @@ from tripstrata.trips.screening import TRIP_DATE, quarantined_trips, split_trips
 from tripstrata.trips.summaries import by_revenue, daily_summary, vendor_payment_summary
 
 
+@in_utc
 def strict_bronze_load(spark: SparkSession, data_dir: str, folder: str = INBOX) -> DataFrame:
     """Load a drop folder's CSV files as one typed bronze table, refusing malformed input."""
     bronze_dir = new_location(spark, "bronze")
@@ -27,6 +28,7 @@ def strict_bronze_load(spark: SparkSession, data_dir: str, folder: str = INBOX)
     return read_layer(spark, bronze_dir)
 
 
+@in_utc
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean table, the quarantine and the reason counts, and give the quarantine."""
     silver_dir = new_location(spark, "silver")
@@ -35,11 +37,13 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_layer(spark, join(silver_dir, refresh.QUARANTINE), quarantine.schema)
 
 
+@in_utc
 def silver_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean typed trips with their times and duration, for all later analysis."""
     return stored(clean_typed_trips(spark, data_dir), refresh.CLEAN)
 
 
+@in_utc
 def invalid_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store how many quarantined trips each reason applies to, the most frequent first."""
     quarantine = quarantined_trips(read_table(spark, data_dir, "trips_typed"))
@@ -47,18 +51,21 @@ def invalid_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.by_frequency(counts)
 
 
+@in_utc
 def gold_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each day's clean trips, mean distance, mean duration and revenue."""
     summary = daily_summary(clean_typed_trips(spark, data_dir))
     return sort_by_date(stored(summary, refresh.DAILY_SUMMARY), TRIP_DATE)
 
 
+@in_utc
 def gold_vendor_payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish clean trips, revenue and means per vendor and payment type, by revenue."""
     summary = vendor_payment_summary(clean_typed_trips(spark, data_dir))
     return by_revenue(stored(summary, refresh.VENDOR_PAYMENT_SUMMARY))
 
 
+@in_utc
 def full_refresh(spark: SparkSession, data_dir: str, folder: str = INBOX) -> DataFrame:
     """Build all six tables from a drop folder in one run, and give the daily summary."""
     roots = refresh.Roots.under(new_workspace(spark))
@@ -66,6 +73,7 @@ def full_refresh(spark: SparkSession, data_dir: str, folder: str = INBOX) -> Dat
     return sort_by_date(read_layer(spark, join(roots.gold, refresh.DAILY_SUMMARY)), TRIP_DATE)
 
 
+@in_utc
 def full_refresh_restart(
     spark: SparkSession, data_dir: str, folder: str = INBOX, stop_after: str = "silver"
 ) -> DataFrame:

@@ -15,44 +15,51 @@ from tripstrata.plans.inputs import (
 )
 from tripstrata.schema import SOURCE_FILE, TIME_COLUMNS, TYPED_SCHEMA
 from tripstrata.sources import csv_files, layers
-from tripstrata.sources.dataset import read_table, table_path
+from tripstrata.sources.dataset import in_utc, read_table, table_path
 from tripstrata.trips import audit, screening
 from tripstrata.trips.summaries import summarise_days
 
 
+@in_utc
 def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the CSV exports tolerantly, as text under their header's names."""
     return lower_case_names(csv_files.read_csv_permissive(spark, restored_exports(spark, data_dir)))
 
 
+@in_utc
 def records_per_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records that a tolerant read finds in each CSV export."""
     exports = restored_exports(spark, data_dir)
     records = csv_files.with_source_file(csv_files.read_csv_permissive(spark, exports))
-    return with_archived_names(records, exports).groupBy(SOURCE_FILE).count()
+    return with_archived_names(records).groupBy(SOURCE_FILE).count()
 
 
+@in_utc
 def inbox_with_declared_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the inbox strictly under the declared trip schema, in a single pass."""
     files = csv_files.csv_files_in(spark, restored_drop_folder(spark, data_dir))
     return csv_files.read_csv_strict(spark, files, TYPED_SCHEMA)
 
 
+@in_utc
 def inbox_with_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the inbox strictly under the types that its values imply."""
     return lower_case_names(csv_files.read_csv_dir(spark, restored_drop_folder(spark, data_dir)))
 
 
+@in_utc
 def text_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the stored text trips as they are."""
-    return layers.read_layer(spark, table_path(spark, data_dir, "trips_text"))
+    return layers.read_layer(spark, table_path(data_dir, "trips_text"))
 
 
+@in_utc
 def typed_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed trips unchanged as a bronze table."""
     return stored(read_table(spark, data_dir, "trips_typed"), "bronze")
 
 
+@in_utc
 def trips_stored_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all typed trips in one folder per date, those without a date included."""
     path = new_location(spark, "trips")
@@ -60,6 +67,7 @@ def trips_stored_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.read_layer(spark, path)
 
 
+@in_utc
 def summary_stored_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily summary as one file per date."""
     path = new_location(spark, "daily_summary")
@@ -68,64 +76,76 @@ def summary_stored_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.read_layer(spark, path)
 
 
+@in_utc
 def whole_number_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the text trips' codes, distance and money to whole numbers."""
     return cast_columns(read_table(spark, data_dir, "trips_text"), audit.WHOLE_NUMBER_TYPES)
 
 
+@in_utc
 def fixed_format_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each text trip's times beside what the standard format makes of them."""
     return audit.with_fixed_times(read_table(spark, data_dir, "trips_text").select(*TIME_COLUMNS))
 
 
+@in_utc
 def timed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the times and the signed duration to the typed trips."""
     return screening.with_trip_times(read_table(spark, data_dir, "trips_typed"))
 
 
+@in_utc
 def dated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the date that each typed trip counts on."""
     return screening.with_trip_date(timed_trips(spark, data_dir))
 
 
+@in_utc
 def flagged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag each text trip with the outcome of every check."""
     typed = audit.type_trips(read_table(spark, data_dir, "trips_text"))
     return checks.flag_checks(typed, audit.TRIP_CHECKS)
 
 
+@in_utc
 def verdicts_by_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the text trips by their combination of flags, with the verdict that it leads to."""
     verdict = checks.all_checks_pass(audit.TRIP_CHECKS)
     return _flag_combinations(spark, data_dir).withColumn(audit.VERDICT, verdict)
 
 
+@in_utc
 def first_failures_by_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the text trips by their combination of flags, with the failure that it reports."""
     reason = checks.first_failure(audit.TRIP_CHECKS)
     return _flag_combinations(spark, data_dir).withColumn("invalid_reason", reason)
 
 
+@in_utc
 def valid_text_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the text trips that pass every check, with all their audit columns."""
     return audit.valid_trips(audited_text_trips(spark, data_dir))
 
 
+@in_utc
 def valid_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the text trips that pass every check."""
     return reports.row_count(valid_text_trips(spark, data_dir))
 
 
+@in_utc
 def tagged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag each typed trip with every built-in rule that it breaks."""
     return rules.apply_rules(timed_trips(spark, data_dir), screening.TRIP_RULES)
 
 
+@in_utc
 def screening_verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the typed trips that break no rule, and those that break some."""
     return tagged_trips(spark, data_dir).groupBy(rules.VERDICT).count()
 
 
+@in_utc
 def split_sizes_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per date the typed trips that go to the clean table and to the quarantine."""
     sides = screening.split_trips(read_table(spark, data_dir, "trips_typed"))
@@ -136,12 +156,14 @@ def split_sizes_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.union(quarantine).groupBy(screening.TRIP_DATE, "destination").count()
 
 
+@in_utc
 def trips_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all typed trips per date, earliest first, after those without a date."""
     counts = dated_trips(spark, data_dir).groupBy(screening.TRIP_DATE).count()
     return reports.sort_by_date(counts, screening.TRIP_DATE)
 
 
+@in_utc
 def busiest_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all typed trips per vendor, the busiest first."""
     counts = read_table(spark, data_dir, "trips_typed").groupBy("vendorid").count()

@@ -14,7 +14,7 @@ from tripstrata.jobs.refresh import CLEAN, QUARANTINE
 from tripstrata.operators.rules import REASONS
 from tripstrata.plans.inputs import with_archived_names
 from tripstrata.schema import BRONZE_SCHEMA
-from tripstrata.sources.dataset import read_table
+from tripstrata.sources.dataset import in_utc, read_table
 from tripstrata.sources.layers import read_layer
 from tripstrata.sources.scratch import new_workspace
 from tripstrata.sources.storage import join
@@ -24,15 +24,17 @@ from tripstrata.trips.screening import PARSED_TIMES, TRIP_DATE
 from tripstrata.trips.summaries import DAILY_FIGURES
 
 
+@in_utc
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each CSV export to bronze exactly once as it arrives in a landing folder."""
     root = new_workspace(spark)
     inbox, bronze_path, checkpoint = (join(root, n) for n in ("landing", "bronze", "checkpoint"))
     job = partial(landing.stream_bronze, spark, inbox, bronze_path, checkpoint)
     replay_files(read_table(spark, data_dir, "trip_lines"), inbox, job)
-    return with_archived_names(read_layer(spark, bronze_path, BRONZE_SCHEMA), inbox)
+    return with_archived_names(read_layer(spark, bronze_path, BRONZE_SCHEMA))
 
 
+@in_utc
 def stream_silver_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each live message once to the clean table or the quarantine, and show where it went."""
     (silver_dir,) = _replay(spark, data_dir, "trip_feed", feed.stream_silver)
@@ -52,30 +54,35 @@ def stream_silver_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed(CLEAN, "clean", "array()").union(routed(QUARANTINE, "quarantine", REASONS))
 
 
+@in_utc
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily summary current from the feed, revising past days for late trips."""
     (path,) = _replay(spark, data_dir, "trip_feed", feed.stream_summary)
     return read_layer(spark, path).select(TRIP_DATE, *DAILY_FIGURES)
 
 
+@in_utc
 def stream_hourly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close each pickup hour six hours after it ends, and account for later trips separately."""
     paths = _replay(spark, data_dir, "trip_feed", feed.stream_closed_hours, feed.stream_late_trips)
     return feed.hourly_close_report(spark, *paths)
 
 
+@in_utc
 def stream_reason_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the feed's failure reasons in sliding one-hour windows, with alerts on spikes."""
     (path,) = _replay(spark, data_dir, "trip_feed", monitoring.stream_reason_monitor)
     return read_layer(spark, path).drop("window_date")
 
 
+@in_utc
 def stream_fault_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each vendor's faulty messages into incidents that end after ten quiet minutes."""
     (path,) = _replay(spark, data_dir, "trip_feed", monitoring.stream_fault_slots)
     return monitoring.fault_bursts(spark, path)
 
 
+@in_utc
 def stream_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest state of every corrected trip from repeated, out-of-order amendments."""
     jobs = corrections.stream_correction_state, corrections.stream_rejected_corrections

@@ -3,31 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata.jobs import controls, incremental, merge, refresh
-from tripstrata.plans.inputs import new_location
-from tripstrata.sources.dataset import read_table, table_path
+from tripstrata.plans.inputs import new_location, stored
+from tripstrata.sources.dataset import in_utc, read_table, table_path
 from tripstrata.sources.layers import read_layer
 from tripstrata.sources.scratch import new_workspace
 from tripstrata.sources.storage import join
-from tripstrata.trips.corrections import restatement
+from tripstrata.trips.corrections import restatement, version_history
 from tripstrata.trips.screening import PARSED_TIMES, TRIP_DATE, split_trips
 from tripstrata.trips.summaries import DAILY_FIGURES, figures
 
 
+@in_utc
 def daily_quality_gate(spark: SparkSession, data_dir: str, max_share: float = 0.1) -> DataFrame:
     """Publish the days with few quarantined trips and hold back the others."""
-    bronze_dir, gold_dir = table_path(spark, data_dir, "trips_typed"), new_location(spark, "gold")
+    bronze_dir, gold_dir = table_path(data_dir, "trips_typed"), new_location(spark, "gold")
     return controls.publish_gated_summary(spark, bronze_dir, gold_dir, max_share)
 
 
+@in_utc
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver and gold, and prove per day that no trip or money was lost or doubled."""
-    bronze_dir = table_path(spark, data_dir, "trips_typed")
+    bronze_dir = table_path(data_dir, "trips_typed")
     _, silver_dir, gold_dir = refresh.Roots.under(new_workspace(spark))
     refresh.refresh_silver(spark, bronze_dir, silver_dir)
     refresh.refresh_gold(spark, silver_dir, gold_dir)
     return controls.reconcile(spark, bronze_dir, silver_dir, gold_dir)
 
 
+@in_utc
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver, then move the quarantined trips that can be repaired into the clean table."""
     silver_dir = new_location(spark, "silver")
@@ -35,34 +38,55 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return controls.replay_quarantine(spark, silver_dir).drop(*PARSED_TIMES)
 
 
+@in_utc
 def incremental_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history by date, add the feed's new and late trips, and give the daily summary."""
     _, silver_dir, gold_dir = refresh.Roots.under(new_workspace(spark))
-    history, feed = (table_path(spark, data_dir, name) for name in ("trips_typed", "trip_feed"))
+    history, feed = (table_path(data_dir, name) for name in ("trips_typed", "trip_feed"))
     incremental.load_history(spark, history, silver_dir, gold_dir)
     incremental.add_feed(spark, feed, silver_dir, gold_dir)
     summary = read_layer(spark, join(gold_dir, refresh.DAILY_SUMMARY))
     return summary.select(TRIP_DATE, *DAILY_FIGURES, "refreshed")
 
 
+@in_utc
 def corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed trips, then merge amended, new and withdrawn trips into them."""
     root = new_workspace(spark)
-    merge.load_trip_table(spark, table_path(spark, data_dir, "trips_typed"), root)
-    merge.merge_corrections(spark, table_path(spark, data_dir, "trip_corrections"), root)
+    merge.load_trip_table(spark, table_path(data_dir, "trips_typed"), root)
+    merge.merge_corrections(spark, table_path(data_dir, "trip_corrections"), root)
+    return read_layer(spark, join(root, merge.TRIPS)).drop("load_date", TRIP_DATE)
+
+
+@in_utc
+def corrections_nightly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the corrections in nightly loads that repeat and overtake each other."""
+    root = new_workspace(spark)
+    merge.load_trip_table(spark, table_path(data_dir, "trips_typed"), root)
+    backlog = (table_path(data_dir, name) for name in ("trip_corrections", "correction_deliveries"))
+    merge.merge_backlog(spark, *backlog, root)
     return read_layer(spark, join(root, merge.TRIPS)).drop(TRIP_DATE)
 
 
+@in_utc
+def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of every trip with the period in which it held."""
+    trips, corrections = (read_table(spark, data_dir, n) for n in ("trips_typed", "trip_corrections"))
+    return stored(version_history(trips, corrections), "trip_history")
+
+
+@in_utc
 def gold_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how the corrections change the daily trips and revenue already published."""
     trips = read_table(spark, data_dir, "trips_typed")
     return restatement(trips, read_table(spark, data_dir, "trip_corrections"))
 
 
+@in_utc
 def compact_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feed as daily loads, merge their small files, and describe each date afterwards."""
     path = new_location(spark, refresh.CLEAN)
-    incremental.backfill_daily_loads(spark, table_path(spark, data_dir, "trip_feed"), path)
+    incremental.backfill_daily_loads(spark, table_path(data_dir, "trip_feed"), path)
     files = incremental.compact_table(spark, path)
     days = read_layer(spark, path).groupBy(TRIP_DATE).agg(*figures("trip_count", "total_revenue"))
     return days.join(files, TRIP_DATE)

@@ -8,41 +8,54 @@ from tripstrata.models.rule_mining import suggest_rules
 from tripstrata.operators import rulebook
 from tripstrata.operators.rules import by_frequency
 from tripstrata.plans.inputs import new_location
-from tripstrata.sources.dataset import read_table, table_path
+from tripstrata.sources.dataset import in_utc, read_table, table_path
 from tripstrata.sources.layers import read_layer
 from tripstrata.sources.storage import join
 from tripstrata.trips.screening import PARSED_TIMES, with_trip_times
 
 
+@in_utc
 def rules_tag_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag each trip with the user-written rules that it breaks."""
     tagged = rulebook.tag_rows(*_trips_and_rules(spark, data_dir))
     return tagged.drop(*PARSED_TIMES, "trip_duration_min")
 
 
+@in_utc
 def rulebook_silver_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the three silver tables by the user-written rules, and give the counts per reason."""
-    trips, rules = (table_path(spark, data_dir, name) for name in ("trips_typed", "dq_rules"))
+    trips, rules = (table_path(data_dir, name) for name in ("trips_typed", "dq_rules"))
     silver_dir = new_location(spark, "silver")
     screen_by_rulebook(spark, trips, rules, silver_dir)
     return by_frequency(read_layer(spark, join(silver_dir, REASON_COUNTS)))
 
 
+@in_utc
 def rule_violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vet each rule, and count the trips it rejects, rejects first or alone, or cannot judge."""
     return rulebook.violation_report(*_trips_and_rules(spark, data_dir))
 
 
+@in_utc
+def rulebook_vetting_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vet the full rulebook, whose rules may fail on some rows, and count what each one does."""
+    return rulebook.violation_report(*_trips_and_rules(spark, data_dir, "dq_rulebook"))
+
+
+@in_utc
 def rule_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rules that reject the same trips, and rules that another one makes redundant."""
     return rulebook.overlap_pairs(*_trips_and_rules(spark, data_dir))
 
 
+@in_utc
 def rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose rules that the rule table lacks, learned from the trips themselves."""
     return suggest_rules(*_trips_and_rules(spark, data_dir))
 
 
-def _trips_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, rulebook.Rulebook]:
+def _trips_and_rules(
+    spark: SparkSession, data_dir: str, rules: str = "dq_rules"
+) -> tuple[DataFrame, rulebook.Rulebook]:
     trips = with_trip_times(read_table(spark, data_dir, "trips_typed"))
-    return trips, rulebook.load_rulebook(read_table(spark, data_dir, "dq_rules"), trips)
+    return trips, rulebook.load_rulebook(read_table(spark, data_dir, rules), trips)

@@ -1,8 +1,12 @@
 """A dataset folder: one Parquet table per kind of input, stored as ``<name>.parquet``."""
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstrata import schema
+from tripstrata.session import session_with
 from tripstrata.sources.storage import join
 
 TABLE_SCHEMAS = {
@@ -12,20 +16,34 @@ TABLE_SCHEMAS = {
     "drop_lines": f"folder string, {schema.LINE_SCHEMA}",
     "trip_feed": schema.FEED_SCHEMA,
     "trip_corrections": schema.CORRECTION_SCHEMA,
+    "correction_deliveries": schema.DELIVERY_SCHEMA,
     "dq_rules": schema.RULE_SCHEMA,
+    "dq_rulebook": schema.RULE_SCHEMA,
 }
 
+_TIME_ZONE = "spark.sql.session.timeZone"
+
 
-def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """The location of one table of a dataset folder.
+def in_utc(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a query in UTC, which is what a dataset's times mean, whatever the caller's time zone.
 
-    Its times carry no zone and mean UTC, so this also sets the session's time zone to UTC:
-    otherwise a trip's date and hour would depend on where the job runs.
+    A session in another zone is left as it is: the query runs in a copy of it.
     """
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+    @wraps(query)
+    def run(spark: SparkSession, *args, **options) -> DataFrame:
+        if spark.conf.get(_TIME_ZONE) not in ("UTC", "Etc/UTC", "GMT"):
+            spark = session_with(spark, {_TIME_ZONE: "UTC"})
+        return query(spark, *args, **options)
+
+    return run
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """The location of one table of a dataset folder."""
     return join(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table at ``table_path``, under its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))

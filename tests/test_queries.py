@@ -90,5 +90,5 @@ def test_query_that_needs_a_file_fails_without_one(spark, empty_dir, name):
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_query_without_sql_runs_on_empty_tables(spark, empty_dir, name):
-    fixed_rows = {"hourly_demand_forecast": 168, "approx_distinct_by_file": 19}
+    fixed_rows = {"hourly_demand_forecast": 168, "approx_distinct_by_file": 19, "silver_inspection": 1}
     assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)

@@ -30,9 +30,10 @@ _STEP = 0.001
 class QualityRules:
     """The limits that a document must keep.
 
-    A language's band reaches ``fence`` times the interquartile range beyond the quartiles of log
-    perplexity, measured as a ratio. It always reaches at least ``least_ratio`` beyond them, so that
-    a small or much-copied language, whose quartiles lie close together, keeps its ordinary texts.
+    A language's band reaches ``fence`` spreads beyond the quartiles of log perplexity, as ratios.
+    The spread is twice the way from the median to the nearer quartile, which a large group of
+    copies cannot widen. The band always reaches at least ``least_ratio`` beyond the quartiles, so
+    that a language in which they lie close together keeps its ordinary texts.
     N-grams need ``min_uses`` occurrences, so that garbage cannot vouch for itself.
     """
 
@@ -99,8 +100,9 @@ def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     step = F.rint(F.log("log_perplexity") / _STEP) * _STEP
     whole = Window.partitionBy("lang")
     share = F.sum("count").over(whole.orderBy("step")) / F.sum("count").over(whole)
-    low, high = (F.min(F.when(F.col("share") >= part, F.col("step"))) for part in (0.25, 0.75))
-    reach = F.greatest(rules.fence * (high - low), F.log(F.lit(rules.least_ratio)))
+    low, middle, high = (F.expr(f"min(if(share >= {n / 4}, step, NULL))") for n in (1, 2, 3))
+    spread = 2 * F.least(middle - low, high - middle)
+    reach = F.greatest(rules.fence * spread, F.log(F.lit(rules.least_ratio)))
     return (
         scored.groupBy("lang", step.alias("step"))
         .count()

@@ -10,6 +10,8 @@ from tripstrata.session import shuffle_partitions, small_table
 from tripstrata.sources.scratch import stored
 
 BROADCAST_BYTES = 64 * 1024 * 1024
+# Building a broadcast table takes several times its size, so it gets at most this share of the heap.
+HEAP_SHARE = 1 / 32
 
 _BUCKETS_PER_PARTITION = 16
 # A bucket is crowded at this many times the mean size, and from this many rows.
@@ -90,4 +92,5 @@ def salted_join(
 
 def _fits(side: DataFrame, max_bytes: int) -> bool:
     (size,) = side.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-    return size <= max_bytes
+    heap = side.sparkSession._jvm.Runtime.getRuntime().maxMemory()
+    return size <= min(max_bytes, HEAP_SHARE * heap)

@@ -58,11 +58,11 @@ def drop_near_duplicates(
     All columns stay. This holds for null and repeated ids too: rows are told apart by id and text.
     """
     key = helper_column("document")
-    keyed = docs.withColumn(
-        key, F.expr("struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS text_hash)")
-    )
+    # As text, the key lets the join and the removal of repeats share one shuffle.
+    keyed = docs.withColumn(key, F.concat_ws(" ", F.xxhash64("text"), "doc_id"))
     prints = with_fingerprint(keyed, shingle_words).select("doc_id", "fingerprint", key)
-    firsts = _with_group(prints, max_distance).groupBy("group").agg(F.min(key).alias(key))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", key))[key]
+    firsts = _with_group(prints, max_distance).groupBy("group").agg(first.alias(key))
     return keyed.join(firsts, key, "left_semi").dropDuplicates([key]).drop(key)
 
 

@@ -18,7 +18,7 @@ from tests.comparison import assert_same_rows, rows
 from tests.llm.corpus import ODD_TEXTS, documents, table, with_clashing_columns
 from tripstrata.llm import bpe
 from tripstrata.llm.arrays import offsets_of
-from tripstrata.llm.bpe import BytePairCodec, decode_documents, encode_documents
+from tripstrata.llm.bpe import BytePairCodec, TokenizerFile, decode_documents, encode_documents
 from tripstrata.llm.merges import Merges
 from tripstrata.llm.queries import read_table, token_round_trip
 
@@ -35,7 +35,7 @@ def tokenizer_path(name: str) -> str:
 
 @cache
 def both(name: str) -> tuple[BytePairCodec, Tokenizer]:
-    return BytePairCodec(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
+    return TokenizerFile(tokenizer_path(name)).codec, Tokenizer.from_file(tokenizer_path(name))
 
 
 def round_trips(library: Tokenizer, texts: list[str | None]) -> list[tuple[list[int], str]]:
@@ -88,21 +88,20 @@ def test_unknown_ids_are_skipped_and_broken_bytes_replaced():
     assert codec.decode(ids).to_pylist() == ["", "ab", library.decode(half_a_character)]
 
 
-def test_a_tokenizer_that_splits_otherwise_is_refused(tmp_path):
+def test_a_tokenizer_that_splits_otherwise_is_refused():
     definition = json.loads(Path(tokenizer_path("byte_bpe_50k")).read_text("utf-8"))
     definition["pre_tokenizer"]["add_prefix_space"] = True
-    (tmp_path / "other.json").write_text(json.dumps(definition))
     with pytest.raises(ValueError, match="not supported"):
-        BytePairCodec(str(tmp_path / "other.json"))
+        BytePairCodec(json.dumps(definition))
 
 
 def test_odd_rows_come_back_exactly_from_byte_level_tokens(spark):
-    codec, _ = both("byte_bpe_50k")
+    file = TokenizerFile(tokenizer_path("byte_bpe_50k"))
     odd = [*enumerate(ODD_TEXTS), (None, "twice"), (None, "twice")]
     docs = with_clashing_columns(table(spark, [(*row, None) for row in odd]))
-    decoded = decode_documents(with_clashing_columns(encode_documents(docs, codec)), codec)
+    decoded = decode_documents(with_clashing_columns(encode_documents(docs, file)), file)
     assert_same_rows(rows(decoded, "doc_id", "text"), [(doc, text or "") for doc, text in odd])
-    assert decode_documents(encode_documents(documents(spark, []), codec), codec).isEmpty()
+    assert decode_documents(encode_documents(documents(spark, []), file), file).isEmpty()
 
 
 def test_the_sample_matches_the_library(spark, sample_dir):

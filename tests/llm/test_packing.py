@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tests.comparison import assert_same_rows, rows
 from tests.llm.corpus import ODD_TEXTS, documents, table, with_clashing_columns
 from tripstrata.llm.packing import assemble_sequences, pack_documents, plan_slots
-from tripstrata.llm.queries import load_codec, packed_pieces, read_table
+from tripstrata.llm.queries import load_tokenizer, packed_pieces, read_table
 
 
 def plain_best_fit(lengths: list[int], capacity: int) -> list[int]:
@@ -80,7 +80,7 @@ def test_sequences_hold_exactly_the_pieces_of_odd_rows(spark):
     exactly_full, one_over = " a" * 63, " a" * 64
     odd = [*enumerate(ODD_TEXTS), (20, exactly_full), *[(21, one_over)] * 3, (None, "no id")]
     docs = with_clashing_columns(table(spark, [(*row, None) for row in odd]))
-    packed = pack_documents(docs, load_codec("byte_bpe_50k"), 64, end_id=2)
+    packed = pack_documents(docs, load_tokenizer("byte_bpe_50k"), 64, end_id=2)
     pieces = rows(packed, "doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
     assert_same_rows([piece[:5] for piece in pieces], plain_pieces(odd, 64))
     sequences = dict(rows(assemble_sequences(packed), "sequence_id", "ids"))
@@ -89,4 +89,4 @@ def test_sequences_hold_exactly_the_pieces_of_odd_rows(spark):
 
 
 def test_no_documents(spark):
-    assert pack_documents(documents(spark, []), load_codec("byte_bpe_50k"), 64, 2).isEmpty()
+    assert pack_documents(documents(spark, []), load_tokenizer("byte_bpe_50k"), 64, 2).isEmpty()

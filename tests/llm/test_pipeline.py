@@ -6,7 +6,7 @@ import pyarrow as pa
 import corpus_pipeline
 from tests.comparison import rows
 from tests.llm.corpus import prose, table, with_clashing_columns
-from tripstrata.llm.queries import load_codec
+from tripstrata.llm.queries import load_tokenizer
 from tripstrata.session import small_table
 
 
@@ -32,7 +32,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
         rows(corpus_pipeline.run(spark, dataset), "piece", "doc_id", "ids"), key=lambda row: row[0]
     ):
         tokens.setdefault(doc_id, []).extend(np.frombuffer(ids, "<u4").tolist())
-    decoded = load_codec("byte_bpe_50k").decode(pa.array([ids[:-1] for ids in tokens.values()]))
+    codec = load_tokenizer("byte_bpe_50k").codec
+    decoded = codec.decode(pa.array([ids[:-1] for ids in tokens.values()]))
     redacted = {400: private[400].replace("ka@lo.mi", "[EMAIL]")}
     assert dict(zip(tokens, decoded.to_pylist())) == clean | redacted
 

@@ -9,7 +9,7 @@ import json
 import re
 import string
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -51,19 +51,18 @@ _NOTHING_REMEMBERED = (pa.array([], pa.string()), pa.array([], pa.list_(pa.int32
 
 
 class BytePairCodec:
-    """A byte-level BPE tokenizer, which works on Arrow arrays of texts and of id lists.
+    """A byte-level BPE tokenizer, made from its JSON, for Arrow arrays of texts and of id lists.
 
     Loading tries it against the library, and raises ``ValueError`` for a file whose words are cut
     or decoded in a way that is not supported.
     """
 
-    def __init__(self, path: str):
-        source = Path(path).read_text("utf-8")
+    def __init__(self, source: str):
         settings, library = json.loads(source), Tokenizer.from_str(source)
         model, added = settings["model"], settings["added_tokens"]
         flags = ("single_word", "lstrip", "rstrip", "normalized")
         if model["type"] != "BPE" or any(token[flag] for token in added for flag in flags):
-            raise ValueError(f"{path} is not a BPE tokenizer with plain added tokens")
+            raise ValueError("Only BPE tokenizers with plain added tokens are supported")
 
         vocabulary, suffix = model["vocab"], model["end_of_word_suffix"] or ""
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
@@ -85,7 +84,7 @@ class BytePairCodec:
             [self._spelling(spellings.get(number)) for number in range(max(spellings) + 2)]
         )
         self._remembered = _NOTHING_REMEMBERED
-        self._try_against(library, path)
+        self._try_against(library)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. An added token that is spelled out in a text becomes its own id."""
@@ -180,7 +179,7 @@ class BytePairCodec:
             return None
         return _as_bytes(token) if self._joins_bytes else token.encode()
 
-    def _try_against(self, library: Tokenizer, path: str) -> None:
+    def _try_against(self, library: Tokenizer) -> None:
         library.no_truncation()
         library.no_padding()
         text = _TRIAL_TEXT + " and ".join(self._added)
@@ -188,33 +187,45 @@ class BytePairCodec:
         ids = self.encode(pa.array([text]))
         decoded = library.decode(expected, skip_special_tokens=False)
         if ids.to_pylist() != [expected] or self.decode(ids).to_pylist() != [decoded]:
-            raise ValueError(f"{path} splits or decodes text in a way that is not supported")
+            raise ValueError("The tokenizer splits or decodes text in a way that is not supported")
+
+
+class TokenizerFile:
+    """The contents of a ``tokenizer.json``. Its tables are built only where they are used."""
+
+    def __init__(self, path: str):
+        self._source = Path(path).read_text("utf-8")
+
+    @cached_property
+    def codec(self) -> BytePairCodec:
+        """The tokenizer, which a worker keeps for all its tasks of one job."""
+        return BytePairCodec(self._source)
 
 
-def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """For each row its ``doc_id`` and the ``ids`` of its whole ``text``; none for a null text."""
-    compute = partial(_encode, codec=docs.sparkSession.sparkContext.broadcast(codec))
+    compute = partial(_encode, tokenizer=docs.sparkSession.sparkContext.broadcast(tokenizer))
     schema = f"{id_field(docs)}, ids array<int>"
     return map_slices(docs.select("doc_id", whole_text()), compute, schema, SLICE_SIZE)
 
 
-def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
+def decode_documents(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """For each row its ``doc_id``, its ``ids`` and their ``text``, added tokens included.
 
     A tokenizer that names no decoder gives its tokens, joined by spaces. Null gives an empty text.
     """
-    compute = partial(_decode, codec=encoded.sparkSession.sparkContext.broadcast(codec))
+    compute = partial(_decode, tokenizer=encoded.sparkSession.sparkContext.broadcast(tokenizer))
     schema = f"{id_field(encoded)}, ids array<int>, text string"
     ids = F.col("ids").cast("array<int>")
     return map_slices(encoded.select("doc_id", ids), compute, schema, size=1 << 19)
 
 
-def _encode(doc_ids: pa.Array, texts: pa.Array, codec: Broadcast) -> Iterator[list]:
-    yield [doc_ids, codec.value.encode(texts)]
+def _encode(doc_ids: pa.Array, texts: pa.Array, tokenizer: Broadcast) -> Iterator[list]:
+    yield [doc_ids, tokenizer.value.codec.encode(texts)]
 
 
-def _decode(doc_ids: pa.Array, ids: pa.ListArray, codec: Broadcast) -> Iterator[list]:
-    yield [doc_ids, ids, codec.value.decode(ids)]
+def _decode(doc_ids: pa.Array, ids: pa.ListArray, tokenizer: Broadcast) -> Iterator[list]:
+    yield [doc_ids, ids, tokenizer.value.codec.decode(ids)]
 
 
 def _joined(ids: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:

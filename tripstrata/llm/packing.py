@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.llm.arrays import cut_bytes, offsets_of, rows_of
-from tripstrata.llm.bpe import SLICE_SIZE, BytePairCodec
+from tripstrata.llm.bpe import SLICE_SIZE, TokenizerFile
 from tripstrata.llm.numbering import number_rows
 from tripstrata.llm.tasks import id_field, map_slices, whole_text
 from tripstrata.operators.joins import helper_column
@@ -51,20 +51,26 @@ class _OpenSequences(NamedTuple):
     count: int
 
 
-def pack_documents(docs: DataFrame, codec: BytePairCodec, capacity: int, end_id: int) -> DataFrame:
-    """The pieces that ``cut_pieces`` makes, each with the place that ``place_pieces`` gives it."""
-    return place_pieces(stored(cut_pieces(docs, codec, capacity, end_id)), capacity)
+def pack_documents(
+    docs: DataFrame, tokenizer: TokenizerFile, capacity: int, end_id: int
+) -> DataFrame:
+    """The pieces of ``cut_pieces``, each with its ``ids_crc32`` and its place by ``place_pieces``.
+
+    Texts are tokenised once. Ids are read again, and shuffled, only if the caller selects them.
+    """
+    pieces = cut_pieces(docs, tokenizer, capacity, end_id).withColumn("ids_crc32", F.crc32("ids"))
+    return place_pieces(stored(pieces), capacity)
 
 
-def cut_pieces(docs: DataFrame, codec: BytePairCodec, capacity: int, end_id: int) -> DataFrame:
+def cut_pieces(docs: DataFrame, tokenizer: TokenizerFile, capacity: int, end_id: int) -> DataFrame:
     """Tokenise each ``text``, close it with ``end_id`` and cut it into pieces that fit a sequence.
 
     Gives ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``ids``, as
     little-endian unsigned 32-bit numbers. All pieces but a document's first are full. A null or
     empty text is the end id alone, and each of some repeated rows is a document.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
-    compute = partial(_pieces, codec=shared, capacity=capacity, end_id=end_id)
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    compute = partial(_pieces, tokenizer=shared, capacity=capacity, end_id=end_id)
     schema = f"{id_field(docs)}, piece int, start bigint, length bigint, ids binary"
     return map_slices(docs.select("doc_id", whole_text()), compute, schema, SLICE_SIZE)
 
@@ -136,9 +142,9 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
 
 
 def _pieces(
-    doc_ids: pa.Array, texts: pa.Array, codec: Broadcast, capacity: int, end_id: int
+    doc_ids: pa.Array, texts: pa.Array, tokenizer: Broadcast, capacity: int, end_id: int
 ) -> Iterator[list]:
-    encoded = codec.value.encode(texts)
+    encoded = tokenizer.value.codec.encode(texts)
     ends = encoded.offsets.to_numpy()
     ids = np.insert(encoded.flatten().to_numpy(), ends[1:], end_id).astype("<u4")
     totals = np.diff(ends).astype(np.int64) + 1

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstrata.llm.bpe import BytePairCodec, decode_documents, encode_documents
+from tripstrata.llm.bpe import TokenizerFile, decode_documents, encode_documents
 from tripstrata.llm.embedding_dedup import embedding_groups
 from tripstrata.llm.language_id import fit_language_filters, with_language
 from tripstrata.llm.packing import pack_documents
@@ -45,9 +45,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join(data_dir, f"{name}.parquet"))
 
 
-def load_codec(name: str, folder: str | None = None) -> BytePairCodec:
+def load_tokenizer(name: str, folder: str | None = None) -> TokenizerFile:
     """The tokenizer ``<name>.json`` of a folder, by default of the one in ``TOKENIZER_DIR``."""
-    return BytePairCodec(os.path.join(folder or os.environ["TOKENIZER_DIR"], f"{name}.json"))
+    return TokenizerFile(os.path.join(folder or os.environ["TOKENIZER_DIR"], f"{name}.json"))
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
@@ -58,10 +58,9 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 
 def training_pieces(docs: DataFrame) -> DataFrame:
     """Documents packed into sequences of byte-level tokens, with a checksum of each piece."""
-    pieces = pack_documents(docs, load_codec("byte_bpe_50k"), SEQUENCE_LENGTH, END_OF_DOCUMENT)
-    return pieces.selectExpr(
-        *("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32"),
-        *("sequence_id", "offset", "ids"),
+    pieces = pack_documents(docs, load_tokenizer("byte_bpe_50k"), SEQUENCE_LENGTH, END_OF_DOCUMENT)
+    return pieces.select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
     )
 
 
@@ -84,9 +83,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""
-    codec = load_codec("word_bpe_49k")
-    encoded = encode_documents(read_table(spark, data_dir, "documents"), codec)
-    return decode_documents(encoded, codec).selectExpr(
+    tokenizer = load_tokenizer("word_bpe_49k")
+    encoded = encode_documents(read_table(spark, data_dir, "documents"), tokenizer)
+    return decode_documents(encoded, tokenizer).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(cast(ids AS array<string>), ' '), 256) AS ids_sha256",

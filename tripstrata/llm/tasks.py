@@ -1,5 +1,7 @@
 """Running array code inside Spark tasks, on slices of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -37,7 +39,9 @@ def array_function(
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = slices(columns[0], size)
-        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
+        results = [compute(*(column[part] for column in columns)) for part in parts]
+        _release_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, return_type)
 
@@ -57,6 +61,7 @@ def map_slices(
             for part in slices(batch.columns[-1], size):
                 for columns in compute(*batch[part].columns):
                     yield pa.record_batch(columns, schema=result)
+        _release_memory()
 
     return df.toDF(*(f"_{place}" for place in range(len(df.columns)))).mapInArrow(apply, schema)
 
@@ -88,3 +93,10 @@ def slices(column: pa.Array, size: int = SLICE_SIZE) -> list[slice]:
         sizes += pc.binary_length(column).fill_null(0).to_numpy()
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // size)) + 1
     return [slice(start, end) for start, end in pairwise([0, *cuts, len(column)])]
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system, so that an idle worker leaves it to its executor."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)

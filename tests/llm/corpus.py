@@ -44,7 +44,9 @@ ODD_TEXTS = [
 ]
 
 
-def documents(spark: SparkSession, texts: Iterable[str | None], lang: str | None = "aa") -> DataFrame:
+def documents(
+    spark: SparkSession, texts: Iterable[str | None], lang: str | None = "aa"
+) -> DataFrame:
     return table(spark, [(number, text, lang) for number, text in enumerate(texts)])
 
 

@@ -49,7 +49,9 @@ def test_the_leftmost_pair_of_lowest_rank_merges_first(count):
     vocabulary = {token: n for n, token in enumerate(["a", "b", "c", *map("".join, pairs)])}
 
     def plain(word: list[str]) -> list[int]:
-        while ranked := [(pairs.index(p), at) for at, p in enumerate(zip(word, word[1:])) if p in pairs]:
+        while ranked := [
+            (pairs.index(p), at) for at, p in enumerate(zip(word, word[1:])) if p in pairs
+        ]:
             _, at = min(ranked)
             word = [*word[:at], word[at] + word[at + 1], *word[at + 2 :]]
         return [vocabulary[token] for token in word]
@@ -107,7 +109,11 @@ def test_odd_rows_come_back_exactly_from_byte_level_tokens(spark):
 def test_the_sample_matches_the_library(spark, sample_dir):
     doc_ids, texts = zip(*rows(read_table(spark, sample_dir, "documents"), "doc_id", "text"))
     expected = [
-        (doc, len(ids), *(sha256(part.encode()).hexdigest() for part in (" ".join(map(str, ids)), text)))
+        (
+            doc,
+            len(ids),
+            *(sha256(part.encode()).hexdigest() for part in (" ".join(map(str, ids)), text)),
+        )
         for doc, (ids, text) in zip(doc_ids, round_trips(both("word_bpe_49k")[1], texts))
     ]
     assert_same_rows(token_round_trip(spark, sample_dir), expected)

@@ -47,7 +47,9 @@ def test_a_walk_from_the_medoid_finds_near_copies_of_unseen_queries():
 def test_pairs_at_the_threshold_are_recalled_even_if_the_first_attempt_fails(spark):
     random = np.random.default_rng(1)
     base = unit_rows(random.normal(size=(1500, 64)))
-    vectors = np.vstack([base, turned(random, base[:500], 0.9001), turned(random, base[500:900], 0.8999)])
+    vectors = np.vstack(
+        [base, turned(random, base[:500], 0.9001), turned(random, base[500:900], 0.8999)]
+    )
     table = small_table(spark, enumerate(vectors.tolist()), SCHEMA)
     found = sorted(rows(embedding_groups(table, search=GraphSearch(shard_size=500, overlap=2))))
     links, expected = (np.array([row[1] for row in side]) for side in (found, brute_force(vectors)))

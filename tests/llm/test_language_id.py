@@ -27,7 +27,9 @@ def test_odd_texts_and_ties(spark):
     model = fit_language_filters(with_clashing_columns(table(spark, training)))
     mostly_late = f"{prose(1, 2000)} {prose(2, 9000, 'cc').upper()}"
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, mostly_late], lang="misleading"))
-    found = [row[1:] for row in sorted(rows(with_language(docs, model), "doc_id", "lang_pred", "score"))]
+    found = [
+        row[1:] for row in sorted(rows(with_language(docs, model), "doc_id", "lang_pred", "score"))
+    ]
     assert [n for n, guess in enumerate(found) if guess == ("und", 0)] == [0, 1, 2, 9]
     assert {lang for lang, _ in found} <= {"und", "aa", "bb", "cc"}
     assert [lang for lang, _ in found[-2:]] == ["aa", "cc"]
@@ -35,13 +37,19 @@ def test_odd_texts_and_ties(spark):
 
 def test_many_languages_give_the_same_in_one_pass_or_several(spark):
     shifted = [
-        (n, prose(n).translate({code: code + 256 * (n % 11 + 80) for code in range(97, 123)}), f"l{n % 11}")
+        (
+            n,
+            prose(n).translate({code: code + 256 * (n % 11 + 80) for code in range(97, 123)}),
+            f"l{n % 11}",
+        )
         for n in range(44)
     ]
     twin = [(n, text, "twin") for n, text, lang in shifted[:33] if lang == "l0"]
     model = fit_language_filters(table(spark, shifted[:33] + twin))
     at_once, in_passes = (
-        sorted(rows(with_language(table(spark, shifted[33:]), model, size), "lang", "lang_pred", "score"))
+        sorted(
+            rows(with_language(table(spark, shifted[33:]), model, size), "lang", "lang_pred", "score"),
+        )
         for size in (256, 5)
     )
     assert at_once == in_passes and all(lang == guess for lang, guess, _ in at_once)
@@ -52,7 +60,9 @@ def test_scores_are_corrected_for_the_false_positives_of_a_full_filter(spark):
     learned, unseen = ("".join(dice.choices(letters, k=size)) for size in (400_000, 30_000))
     model = fit_language_filters(documents(spark, [learned]), sizes=[3], min_share=0)
     scored = with_language(documents(spark, [unseen, unseen + learned[:10_000]]), model)
-    assert [row[1] for row in sorted(rows(scored, "doc_id", "score"))] == pytest.approx([0, 0.25], abs=0.015)
+    assert [row[1] for row in sorted(rows(scored, "doc_id", "score"))] == pytest.approx(
+        [0, 0.25], abs=0.015
+    )
 
 
 def test_nothing_learned(spark):

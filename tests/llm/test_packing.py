@@ -51,7 +51,11 @@ def test_the_plan_is_best_fit_decreasing(seed):
     dice = random.Random(seed)
     lengths = dice.choices(dice.sample(range(1, 41), dice.randint(1, 40)), k=300)
     places = [
-        (run.first_sequence + n // run.per_sequence, run.offset + n % run.per_sequence * run.length, run.length)
+        (
+            run.first_sequence + n // run.per_sequence,
+            run.offset + n % run.per_sequence * run.length,
+            run.length,
+        )
         for run in plan_slots(Counter(lengths), 40)
         for n in range(run.count)
     ]

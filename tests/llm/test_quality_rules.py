@@ -75,7 +75,9 @@ def test_structure_of_odd_and_random_texts():
     texts = [text or "" for text in ODD_TEXTS]
     texts += ["".join(dice.choices("ab#é   \n\n\r", k=dice.randrange(60))) for _ in range(2000)]
     for some in (slice(None), slice(0, 3), slice(3, 4), slice(4, 9)):
-        assert list(zip(*structure(pa.array(texts)[some]))) == list(map(plain_structure, texts[some]))
+        assert list(zip(*structure(pa.array(texts)[some]))) == list(
+            map(plain_structure, texts[some])
+        )
 
 
 def test_ngrams_do_not_depend_on_where_blocks_end(monkeypatch):
@@ -101,7 +103,9 @@ def test_probabilities_match_the_definition_however_little_is_broadcast(spark, s
     }
     model = fit_language_model(table(spark, training), order=4, min_uses=2)
     whole, partly, by_join = (
-        dict(rows(log_probabilities(table(spark, scored), model, limit), "doc_id", "log_probability"))
+        dict(
+            rows(log_probabilities(table(spark, scored), model, limit), "doc_id", "log_probability")
+        )
         for limit in (10**6, 500, 0)
     )
     assert whole == partly == by_join == pytest.approx(expected, rel=1e-6)
@@ -132,7 +136,9 @@ def test_the_sample_keeps_its_good_documents(spark, sample_dir):
     texts = dict(rows(read_table(spark, sample_dir, "documents"), "doc_id", "text"))
     labels = dict(rows(read_table(spark, sample_dir, "labels"), "doc_id", "quality"))
     verdicts = quality_verdicts(spark, sample_dir).collect()
-    assert {row[0]: row[1:6] for row in verdicts} == {d: plain_structure(t) for d, t in texts.items()}
+    assert {row[0]: row[1:6] for row in verdicts} == {
+        d: plain_structure(t) for d, t in texts.items()
+    }
     kept = defaultdict(list)
     for row in verdicts:
         assert row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words)

@@ -66,7 +66,9 @@ def test_a_crowded_anchor_is_tiled_without_losing_or_repeating_a_pair(spark):
     dice = random.Random(0)
     cloud = [flipped(dice, 0, dice.randint(0, 3)) for _ in range(1500)]
     values = small_table(spark, [(signed(value),) for value in cloud], "fingerprint bigint")
-    expected = [pair for pair in combinations(set(cloud), 2) if (pair[0] ^ pair[1]).bit_count() <= 2]
+    expected = [
+        pair for pair in combinations(set(cloud), 2) if (pair[0] ^ pair[1]).bit_count() <= 2
+    ]
     found = rows(close_pairs(values, 2, tile=20))
     assert sorted(map(sorted, found)) == sorted(sorted(map(signed, pair)) for pair in expected)
 
@@ -79,7 +81,9 @@ def test_chains_that_span_many_batches_become_one_group(spark):
 
 
 def test_the_sample_matches_brute_force(spark, sample_dir):
-    expected = plain_groups(dict(rows(read_table(spark, sample_dir, "documents"), "doc_id", "text")))
+    expected = plain_groups(
+        dict(rows(read_table(spark, sample_dir, "documents"), "doc_id", "text"))
+    )
     assert any(doc != first for doc, _, first in expected)
     in_hex = [(doc, f"{value:016x}", first) for doc, value, first in expected]
     assert_same_rows(simhash_groups(spark, sample_dir), in_hex)
@@ -96,8 +100,12 @@ def test_a_third_of_the_rows_may_be_copies(spark):
 
 def test_exactly_one_row_of_a_group_stays_whatever_the_ids(spark):
     a, b, c, d = map(prose, range(4))
-    given = [(5, a), (5, a), (None, a), (7, a.upper()), (5, b), (None, c), (None, c), (2, d), (5, d)]
-    docs = with_clashing_columns(table(spark, [(*row, None) for row in [*given, (9, None), (8, "")]]))
+    given = [
+        (5, a), (5, a), (None, a), (7, a.upper()), (5, b), (None, c), (None, c), (2, d), (5, d)
+    ]
+    docs = with_clashing_columns(
+        table(spark, [(*row, None) for row in [*given, (9, None), (8, "")]])
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(rows(kept, "doc_id", "text"), [(5, a), (5, b), (None, c), (2, d), (8, "")])

@@ -80,7 +80,9 @@ def test_conversion_keeps_every_byte_and_stores_each_payload_once(spark, tmp_pat
     (source / "notes.txt").write_text("not an archive")
 
     damage = convert_arc_to_warc(spark, str(source), str(target), min_revisit_bytes=1)
-    assert [(file.split("/")[-1], offset) for file, offset, _ in rows(damage)] == [("cut.arc.gz", 0)]
+    assert [(file.split("/")[-1], offset) for file, offset, _ in rows(damage)] == [
+        ("cut.arc.gz", 0)
+    ]
     records = read_warc(spark, str(target)).withColumn("server", http_header("SERVER"))
     found = {row.url: row for row in records.collect()}
     assert found.pop(None).record_type == "warcinfo"

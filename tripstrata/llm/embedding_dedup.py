@@ -3,7 +3,7 @@
 1. Equal vectors are merged, and the others dealt into overlapping cluster shards.
 2. Each shard builds a robustly pruned graph, and a vector's lists from all its shards are united.
 3. In each shard, every vector searches the united graph from the shard's medoid, with a beam that
-   widens for as long as it keeps finding near copies. What it finds is verified in double precision.
+   widens while it keeps finding near copies. What it finds is verified in double precision.
 4. A sample of vectors is compared with all others. If the search missed too many of their links,
    it is run again with twice the overlap and beam.
 
@@ -126,11 +126,15 @@ def _audited_findings(
     raise RuntimeError(f"Recall is {recall:.3f} after {search.attempts} attempts")
 
 
-def _findings(nodes: DataFrame, threshold: float, search: GraphSearch, scratch: Scratch) -> DataFrame:
+def _findings(
+    nodes: DataFrame, threshold: float, search: GraphSearch, scratch: Scratch
+) -> DataFrame:
     """Rows of a ``node``, some of its ``links``, and a ``root`` that they lead to."""
     members = shard_vectors(nodes, threshold, search.shard_size, search.overlap, scratch)
     members = scratch.store(
-        members.join(nodes.select("node", "copies"), "node").withColumn("draw", F.xxhash64("vector"))
+        members.join(nodes.select("node", "copies"), "node").withColumn(
+            "draw", F.xxhash64("vector")
+        )
     )
     shard_edges = map_groups(
         members.select("cluster", "shard", "node", "draw", "vector"),
@@ -202,7 +206,9 @@ def _search_shard(meeting: pa.Table, threshold: float, beam: int) -> list:
     """Count each link between the guests and hosts of a meeting, for both of its ends."""
     meeting = meeting.sort_by("draw")
     shard = meeting["shard"].to_numpy()
-    guests, hosts = (np.flatnonzero(shard == meeting[role].to_numpy()) for role in ("guest", "host"))
+    guests, hosts = (
+        np.flatnonzero(shard == meeting[role].to_numpy()) for role in ("guest", "host")
+    )
     if not (len(guests) and len(hosts)):
         return [[], [], []]
     found = _candidates(meeting, guests, hosts, threshold, beam)

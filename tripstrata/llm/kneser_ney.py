@@ -75,7 +75,9 @@ def fit_language_model(docs: DataFrame, order: int = ORDER, min_uses: int = 1) -
         )
         key_of = array_function(docs.sparkSession, _entry_keys, "bigint")
         entries = seen.union(contexts).withColumn("key", key_of("gram", "lang"))
-        return LanguageModel(stored(entries.drop("lang", "gram").sortWithinPartitions("key")), order)
+        return LanguageModel(
+            stored(entries.drop("lang", "gram").sortWithinPartitions("key")), order
+        )
 
 
 def log_probabilities(

@@ -62,7 +62,9 @@ def fit_language_filters(
         usual = (
             lookup_join(counts, totals, ["lang"])
             .withColumn("size", F.explode(F.lit(list(sizes))))
-            .groupBy("lang", "characters", ngrams.ending("gram", F.col("size"), order).alias("gram"))
+            .groupBy(
+                "lang", "characters", ngrams.ending("gram", F.col("size"), order).alias("gram")
+            )
             .agg(F.sum("count").alias("count"))
             .where(F.col("count") >= min_share * F.col("characters"))
             .drop("count")

@@ -87,7 +87,9 @@ def _judged(docs: DataFrame, rules: QualityRules, model: LanguageModel | None) -
     model = model or fit_language_model(docs, rules.order, rules.min_uses)
     scored = (
         log_probabilities(measured, model)
-        .withColumn("log_perplexity", F.expr(f"greatest(-log_probability / (n_words + 1), {_STEP})"))
+        .withColumn(
+            "log_perplexity", F.expr(f"greatest(-log_probability / (n_words + 1), {_STEP})")
+        )
         .drop("log_probability")
     )
     bands = _bands(scored.where("NOT base_failed"), rules)

@@ -52,7 +52,9 @@ def shard_vectors(
     copies_to_come = overlap
     while True:
         sizes = members.groupBy("cluster", "parent_size").agg(F.count("*").alias("size"))
-        branches = F.least(F.ceil(2 * copies_to_come * F.col("size") / shard_size), F.lit(MAX_BRANCHES))
+        branches = F.least(
+            F.ceil(2 * copies_to_come * F.col("size") / shard_size), F.lit(MAX_BRANCHES)
+        )
         large = scratch.store(
             sizes.where(f"size > {shard_size} AND size <= {_CLUMP_SHARE} * parent_size").select(
                 "cluster", "size", branches.alias("branches")
@@ -165,6 +167,8 @@ def _choose_branches(part: pa.Table, threshold: float, overlap: int) -> list:
     closeness = np.take_along_axis(cosines, nearest, axis=1)
     spans = np.sqrt((2 - 2 * (centres @ centres.T)[nearest[:, :1], nearest]).clip(0))
     wanted = closeness[:, :1] - closeness <= spans * math.sqrt((1 - threshold) / 2) + 1e-9
-    choices = pa.StructArray.from_arrays([nearest[wanted], closeness[wanted]], ["branch", "closeness"])
+    choices = pa.StructArray.from_arrays(
+        [nearest[wanted], closeness[wanted]], ["branch", "closeness"]
+    )
     kept = rows.select(["node", "vector", "cluster", "size"]).columns
     return [*kept, lists(choices, offsets_of(wanted.sum(axis=1)))]

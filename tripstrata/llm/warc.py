@@ -62,7 +62,9 @@ def convert_arc_to_warc(
             .withColumn("size", F.length("payload"))
             .drop("http_head", "payload", "info_id", "ip", "content_type")
         )
-        revisits = _revisits(index.where(f"record_type = 'response' AND size >= {min_revisit_bytes}"))
+        revisits = _revisits(
+            index.where(f"record_type = 'response' AND size >= {min_revisit_bytes}")
+        )
         marked = records.where("damage IS NULL").join(
             broadcast_if_small(revisits), "record_id", "left"
         )

@@ -118,7 +118,9 @@ def _typed_trip(dice: random.Random) -> dict:
 
 def _text_trip(dice: random.Random) -> dict:
     record = as_text(_plausible_trip(dice))
-    record["store_and_fwd_flag"] = dice.choice(["N", "N", " y", "Ñ", 'Y "held", resent', "", '\\"\\'])
+    record["store_and_fwd_flag"] = dice.choice(
+        ["N", "N", " y", "Ñ", 'Y "held", resent', "", '\\"\\']
+    )
     for name in (*NUMERIC_COLUMNS, *TIME_COLUMNS):
         if dice.random() < 0.1:
             record[name] = dice.choice(ODD_TIME_TEXTS if name in TIME_COLUMNS else ODD_NUMBER_TEXTS)

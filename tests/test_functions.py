@@ -174,7 +174,9 @@ def test_areas_include_their_edges_and_distances_shrink_with_latitude(spark):
 
 def test_a_zone_needs_no_seconds_and_cannot_be_a_name(check):
     ten = datetime(2024, 3, 1, 10)
-    zoned = dict.fromkeys(["2024-03-01T10:00Z", "2024-03-01 10:00+00:00", "2024-3-1 8:30-01:30"], ten)
+    zoned = dict.fromkeys(
+        ["2024-03-01T10:00Z", "2024-03-01 10:00+00:00", "2024-3-1 8:30-01:30"], ten
+    )
     named = dict.fromkeys(["2024-03-01 10:00:00 Japan", "2024-03-01 10:00:00 EST", "2024-03-01 x"])
     check(parse_timestamp_auto("x"), zoned | named)
 

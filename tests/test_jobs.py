@@ -302,7 +302,9 @@ def test_real_drop_folders_can_be_archived_and_examined(spark, tmp_path):
     )
 
 
-def test_a_reload_a_merge_and_a_compaction_write_each_row_once(spark, drop, roots, tmp_path, monkeypatch):
+def test_a_reload_a_merge_and_a_compaction_write_each_row_once(
+    spark, drop, roots, tmp_path, monkeypatch
+):
     root, trips = str(tmp_path / "correctable"), str(tmp_path / "correctable" / merge.TRIPS)
     refresh.load_strict_bronze(spark, drop, roots.bronze)
     merge.load_trip_table(spark, roots.bronze, root)
@@ -319,7 +321,9 @@ def test_a_reload_a_merge_and_a_compaction_write_each_row_once(spark, drop, root
         return sum(written)
 
     monkeypatch.setattr(layers, "_write", count_and_write)
-    corrections = write_table(tmp_path / "c.parquet", [correction(1, vendorid=7)], CORRECTION_SCHEMA)
+    corrections = write_table(
+        tmp_path / "c.parquet", [correction(1, vendorid=7)], CORRECTION_SCHEMA
+    )
     assert rows_written_by(refresh.load_strict_bronze, drop, roots.bronze) == 4
     assert rows_written_by(incremental.compact_table, trips) == 4
     assert rows_written_by(merge.merge_corrections, corrections, root) == 5
@@ -328,7 +332,9 @@ def test_a_reload_a_merge_and_a_compaction_write_each_row_once(spark, drop, root
 
 def test_an_export_with_backslash_escapes_can_be_refreshed_from(spark, roots, tmp_path):
     flags = ['a "b", \\c\\', '\\"', " é ", "two\r\nlines", ""]
-    bronze = write_table(tmp_path / "b.parquet", [text_trip(store_and_fwd_flag=f) for f in flags], BRONZE_SCHEMA)
+    bronze = write_table(
+        tmp_path / "b.parquet", [text_trip(store_and_fwd_flag=f) for f in flags], BRONZE_SCHEMA
+    )
     export.export_valid_trips(spark, bronze, str(tmp_path / "export"), str(tmp_path / "reloaded"))
     (file,) = (tmp_path / "export").glob("*.csv")
     assert r'"a \"b\", \\c\\"' in file.read_text("utf-8")

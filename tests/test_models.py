@@ -234,7 +234,10 @@ def test_long_code_lists_and_exact_flat_fares_are_learned(spark):
 
 def test_the_worst_faults_do_not_tie_and_any_rate_code_has_its_own_norms(spark):
     usual = metered_trips(300)
-    tolled = [t | {"ratecodeid": 77, "tolls_amount": 9e4, "total_amount": t["total_amount"] + 9e4} for t in usual[:40]]
+    tolled = [
+        t | {"ratecodeid": 77, "tolls_amount": 9e4, "total_amount": t["total_amount"] + 9e4}
+        for t in usual[:40]
+    ]
     others = [each | {"ratecodeid": 99} for each in usual[:100]]
     faults = [usual[0] | {"total_amount": total} for total in (1e9, 1e12, 1e200)]
     clean = clean_trips(typed_frame(spark, *usual, *tolled, *others, *faults))

@@ -22,12 +22,16 @@ def test_a_sum_that_does_not_fit_is_null(spark, huge):
     report = reconcile_layers(trips, clean, quarantine, daily_summary(clean))
     assert rows(report, "bronze_amount", "quarantined_amount", "balanced") == [(None, 0, None)]
     corrections = frame(spark, [correction(1, total_amount=7.25)], CORRECTION_SCHEMA)
-    assert rows(restatement(trips, corrections)) == [(date(2024, 3, 1), 2, 2, None, None, Decimal("2.25"))]
+    assert rows(restatement(trips, corrections)) == [
+        (date(2024, 3, 1), 2, 2, None, None, Decimal("2.25"))
+    ]
 
 
 def test_mismatched_cents_are_summed_exactly(spark):
     free = dict.fromkeys(CHARGE_COLUMNS, 0.0)
     totals = [(1, 1e14), *[(1, 0.01)] * 5, (2, 1e300), (2, -0.03)]
-    trips = typed_frame(spark, *(trip(vendorid=v, total_amount=total, **free) for v, total in totals))
+    trips = typed_frame(
+        spark, *(trip(vendorid=v, total_amount=total, **free) for v, total in totals)
+    )
     expected = [(1, 6, 0, 6, 10**16 + 5, 0), (2, 2, 0, 2, None, 3)]
     assert_same_rows(fare_total_mismatch(trips), expected)

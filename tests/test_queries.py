@@ -75,7 +75,9 @@ def test_query_matches_its_sql(comparisons, name, dataset):
     assert_no_slow_operator(comparisons[name, dataset].result())
 
 
-@pytest.mark.parametrize("name", ["gold_daily_summary", "lenient_time_parse", "stream_daily_summary"])
+@pytest.mark.parametrize(
+    "name", ["gold_daily_summary", "lenient_time_parse", "stream_daily_summary"]
+)
 def test_a_query_runs_in_utc_and_leaves_the_callers_zone_alone(spark, odd_dir, name):
     elsewhere = session_with(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"})
     assert_matches_sql(QUERIES[name](elsewhere, odd_dir), expected_sql(name), odd_dir)
@@ -90,5 +92,7 @@ def test_query_that_needs_a_file_fails_without_one(spark, empty_dir, name):
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_query_without_sql_runs_on_empty_tables(spark, empty_dir, name):
-    fixed_rows = {"hourly_demand_forecast": 168, "approx_distinct_by_file": 19, "silver_inspection": 1}
+    fixed_rows = {
+        "hourly_demand_forecast": 168, "approx_distinct_by_file": 19, "silver_inspection": 1
+    }
     assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)

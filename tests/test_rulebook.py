@@ -149,7 +149,9 @@ def test_bad_rules_are_logged_and_the_others_split_every_row_once(spark, caplog)
         "even": "pmod(id, 2) = 0",
         "by_the_clock": "pmod(hash(id, now()), 2) = 0",
     }
-    table = small_table(spark, [(n, *rule) for n, rule in enumerate(conditions.items())], RULE_SCHEMA)
+    table = small_table(
+        spark, [(n, *rule) for n, rule in enumerate(conditions.items())], RULE_SCHEMA
+    )
     numbers = spark.range(1400)
     book = rulebook.load_rulebook(table, numbers)
     assert list(book.usable) == [2, 3] and "Skipping rule 1 (fails_once)" in caplog.text
@@ -160,7 +162,9 @@ def test_bad_rules_are_logged_and_the_others_split_every_row_once(spark, caplog)
 def test_the_full_rulebook_is_reported_rule_by_rule(spark, sample_dir):
     report = user_rules.rulebook_vetting_report(spark, sample_dir).collect()
     with open_dataset(sample_dir) as database:
-        conditions = dict(database.sql("SELECT rule_id, rule_condition FROM dq_rulebook").fetchall())
+        conditions = dict(
+            database.sql("SELECT rule_id, rule_condition FROM dq_rulebook").fetchall()
+        )
     assert sorted(row.rule_id for row in report) == sorted(conditions)
     assert {row.usable for row in report if conditions[row.rule_id].startswith("rand(")} == {False}
     assert all(row.usable == (row.fired_count is not None) for row in report)

@@ -73,7 +73,9 @@ def most_rows_shuffled_to_a_task(spark, job_group: str) -> int:
     [repeated_records, tied_amounts, long_file, restated_trips, trip_versions, trips_without_a_key],
 )
 def test_no_task_reads_the_hot_group_whole(spark, build):
-    keys = spark.range(ROWS, numPartitions=8).selectExpr("id", "int(if(id % 3 = 0, 0, id div 2)) AS key")
+    keys = spark.range(ROWS, numPartitions=8).selectExpr(
+        "id", "int(if(id % 3 = 0, 0, id div 2)) AS key"
+    )
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", build.__name__)
     try:
         with session_settings(spark, NO_BROADCAST):

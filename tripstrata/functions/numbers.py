@@ -58,7 +58,7 @@ def as_money(column: str) -> Column:
 
 
 def whole_sum(term: str, where: str = "true") -> str:
-    """SQL for a sum of decimals over some rows: null, never partial, if a term is or it overflows."""
+    """SQL for a sum of decimals that is never partial: null if a term is null or it overflows."""
     chosen = f"if({where}, {term}, 0)"
     return f"if(count({chosen}) = count(*), try_sum({chosen}), NULL)"
 

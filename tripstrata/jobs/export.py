@@ -20,7 +20,9 @@ def export_valid_trips(
     if the reloaded table differs from the exported rows in any other way.
     """
     bronze = read_layer(spark, bronze_path).withColumn("given", F.struct(*TRIP_COLUMNS))
-    one_line = {name: rf"nullif(translate(given.{name}, '\r\n', '  '), '')" for name in TRIP_COLUMNS}
+    one_line = {
+        name: rf"nullif(translate(given.{name}, '\r\n', '  '), '')" for name in TRIP_COLUMNS
+    }
     exported = valid_trips(audit_trips(bronze)).select(*named(**one_line))
     write_csv(exported, export_dir, escape)
     load_strict_bronze(spark, export_dir, reloaded_path, TEXT_SCHEMA, escape)

@@ -68,7 +68,9 @@ def merge_corrections(
     _merge(read_layer(spark, corrections_path, CORRECTION_SCHEMA), root, load_date)
 
 
-def merge_backlog(spark: SparkSession, corrections_path: str, deliveries_path: str, root: str) -> None:
+def merge_backlog(
+    spark: SparkSession, corrections_path: str, deliveries_path: str, root: str
+) -> None:
     """Merge corrections in one load for each date on which they were delivered, oldest first.
 
     Those that were never delivered form a last, undated load. Unknown ids are ignored.
@@ -98,7 +100,9 @@ def _merge(corrections: DataFrame, root: str, load_date: str | None) -> None:
             schema = winners.select(*_TRIP_TABLE_COLUMNS).schema
             trips = read_dates(spark, trips_path, TRIP_DATE, dates, schema)
             updates.commit(
-                updates.replace_dates(apply_corrections(trips, winners), trips_path, TRIP_DATE, dates),
+                updates.replace_dates(
+                    apply_corrections(trips, winners), trips_path, TRIP_DATE, dates
+                ),
                 updates.append(winners.select(*_APPLIED_COLUMNS), applied_path),
                 updates.append(rejected, rejected_path),
             )

@@ -78,7 +78,9 @@ class AnomalyModel:
 
         limit = _LINEAR_DEVIATION
         deviations = {
-            f"{n}_off": F.expr(f"if({n}_raw > {limit}, {limit} * (1 + ln({n}_raw / {limit})), {n}_raw)")
+            f"{n}_off": F.expr(
+                f"if({n}_raw > {limit}, {limit} * (1 + ln({n}_raw / {limit})), {n}_raw)"
+            )
             for n in _NAMES
         }
         listed = ", ".join(deviations)

@@ -155,7 +155,9 @@ def _numeric_code_lists(counts: DataFrame) -> dict[str, list[str]]:
 
     def codes(name: str) -> list[float]:
         shares = {row.value: row.share for row in common if row.quantity == name}
-        return _code_list(shares, CODE_SHARES if TRIP_TYPES.get(name) == "int" else MEASURE_CODE_SHARES)
+        return _code_list(
+            shares, CODE_SHARES if TRIP_TYPES.get(name) == "int" else MEASURE_CODE_SHARES
+        )
 
     return {name: list(map(_exactly, codes(name))) for name in _NUMBERS}
 
@@ -164,7 +166,9 @@ def _flag_code_list(trusted: DataFrame) -> list[str]:
     counts = cut_lineage(trusted.select(_FLAG).dropna().groupBy(_FLAG).count())
     total = counts.agg(F.sum("count")).first()[0] or 0
     common = counts.where(F.col("count") >= CODE_SHARES[-1] * total).collect()
-    return list(map(literal, _code_list({flag: count / total for flag, count in common}, CODE_SHARES)))
+    return list(
+        map(literal, _code_list({flag: count / total for flag, count in common}, CODE_SHARES))
+    )
 
 
 def _code_list(shares: dict, least_shares: Sequence[float]) -> list:

@@ -70,7 +70,8 @@ def _summarise(values: DataFrame, *parts: str) -> DataFrame:
 def _split(values: DataFrame, ranges: DataFrame) -> DataFrame:
     # Joining on the first range as well leaves each value only a few parts to be compared with.
     bounds = ranges.selectExpr("key", "first_range", "low AS start", "high AS stop")
-    inside = lookup_join(values, bounds, ["key", "first_range"]).where("value BETWEEN start AND stop")
+    nearby = lookup_join(values, bounds, ["key", "first_range"])
+    inside = nearby.where("value BETWEEN start AND stop")
     parts = inside.withColumn("part", F.expr(f"width_bucket(value, start, stop, {_PARTS})"))
     return _summarise(parts, "start", "part")
 

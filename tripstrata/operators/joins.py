@@ -10,7 +10,7 @@ from tripstrata.session import shuffle_partitions, small_table
 from tripstrata.sources.scratch import stored
 
 BROADCAST_BYTES = 64 * 1024 * 1024
-# Building a broadcast table takes several times its size, so it gets at most this share of the heap.
+# Building a broadcast takes several times its size, so it gets at most this share of the heap.
 HEAP_SHARE = 1 / 32
 
 _BUCKETS_PER_PARTITION = 16

@@ -71,7 +71,9 @@ def corrections_nightly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 @in_utc
 def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of every trip with the period in which it held."""
-    trips, corrections = (read_table(spark, data_dir, n) for n in ("trips_typed", "trip_corrections"))
+    trips, corrections = (
+        read_table(spark, data_dir, n) for n in ("trips_typed", "trip_corrections")
+    )
     return stored(version_history(trips, corrections), "trip_history")
 
 

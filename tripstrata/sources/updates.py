@@ -95,7 +95,9 @@ def commit(first: Change, *others: Change) -> None:
     journal = storage.new_folder(join(first.path, _JOURNAL), "change")
     folders = [_staged_rows(journal.location, number) for number in range(len(changes))]
     run_together(spark, *(partial(_stage, *pair) for pair in zip(changes, folders)))
-    steps = [_step(storage, change, folder, change is first) for change, folder in zip(changes, folders)]
+    steps = [
+        _step(storage, change, folder, change is first) for change, folder in zip(changes, folders)
+    ]
     storage.write_text(join(journal.location, _PENDING), json.dumps(steps))
     _put_in_place(spark, storage, first.path, journal.location)
     journal.remove()

@@ -54,7 +54,9 @@ def append_to(rows: DataFrame, path: str, checkpoint: str, interval: str | None)
 
 
 def route_once(
-    rows: DataFrame, key: str, tables: Mapping[str, Transform], checkpoint: str, interval: str | None
+    rows: DataFrame, key: str, tables: Mapping[
+        str, Transform
+    ], checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     """Append to each table what its function makes of the first delivery of every key.
 

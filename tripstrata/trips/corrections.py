@@ -70,7 +70,9 @@ def restatement(trips: DataFrame, corrections: DataFrame) -> DataFrame:
         .where("is_clean")
         .join(named_dates, TRIP_DATE, "left_semi")
         .groupBy(TRIP_KEY)
-        .agg(F.max(TRIP_DATE).alias(TRIP_DATE), *named(trips="count(*)", amount=whole_sum("amount")))
+        .agg(
+            F.max(TRIP_DATE).alias(TRIP_DATE), *named(trips="count(*)", amount=whole_sum("amount"))
+        )
         .join(winners.selectExpr(*TRIP_KEY, "true AS is_corrected"), TRIP_KEY, "left")
         .selectExpr(TRIP_DATE, "trips", "amount", "true AS before", "is_corrected IS NULL AS after")
     )

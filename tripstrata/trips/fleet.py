@@ -17,10 +17,13 @@ def hourly_fleet_load(clean: DataFrame) -> DataFrame:
     """
     steps = (
         clean.selectExpr("unix_seconds(pickup_ts) AS start", "unix_seconds(dropoff_ts) AS stop")
-        .selectExpr("*", f"explode(sequence(start - pmod(start, {_HOUR}), stop - 1, {_HOUR})) AS hour")
+        .selectExpr(
+            "*", f"explode(sequence(start - pmod(start, {_HOUR}), stop - 1, {_HOUR})) AS hour"
+        )
         .selectExpr(
             "hour",
-            f"stack(2, greatest(start, hour), 1, least(stop, hour + {_HOUR}), -1) AS (second, step)",
+            f"stack(2, greatest(start, hour), 1, least(stop, hour + {_HOUR}), -1)"
+            " AS (second, step)",
         )
         .groupBy("hour", "second")
         .agg(*named(starts="count_if(step = 1)", change="sum(step)"))

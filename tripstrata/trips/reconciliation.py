@@ -73,5 +73,6 @@ def reconcile_layers(
 
 def _tally(trips: DataFrame, layer: str) -> DataFrame:
     rows, amount = F.count("*"), F.expr(whole_sum("amount"))
-    by_date = with_trip_date(trips).withColumn("amount", as_money("total_amount")).groupBy(TRIP_DATE)
+    priced = trips.withColumn("amount", as_money("total_amount"))
+    by_date = with_trip_date(priced).groupBy(TRIP_DATE)
     return by_date.agg(rows.alias(f"{layer}_rows"), amount.alias(f"{layer}_amount"))

@@ -36,7 +36,7 @@ ODD_TEXTS = [
     "Two  WORDS",
     "a b c a b c a b c",
     "same line\nsame line\n\n\n same line\nsame line",
-    "ÉCOLE école İ ΟΔΟΣ 日本語 🙂 no break wide\x1fsep\0nul ﷐﷑﷒",
+    "ÉCOLE école İ ΟΔΟΣ 日本語 🙂 no break wide\x1fsep\0nul \ufdd0\ufdd1\ufdd2",
     "### <b> 100% a|b & $*",
     "12345 67.8",
     "x" * 30_000,

@@ -24,7 +24,7 @@ from tripstrata.llm.queries import read_table, token_round_trip
 
 TOKENIZERS = ["word_bpe_49k", "byte_bpe_50k"]
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85\xa0 　.,!?:-'<|>$1é́×ßÿΣİ日🙂\0",
+    *" \n\t\r\x0b\x1c\x85\xa0 \u3000.,!?:-'<|>$1é\u0301×ßÿΣİ日🙂\0",
     *("  ", "the", "The", "'s", "'LL", "aaa", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 

@@ -46,10 +46,9 @@ def test_many_languages_give_the_same_in_one_pass_or_several(spark):
     ]
     twin = [(n, text, "twin") for n, text, lang in shifted[:33] if lang == "l0"]
     model = fit_language_filters(table(spark, shifted[:33] + twin))
+    held_out = table(spark, shifted[33:])
     at_once, in_passes = (
-        sorted(
-            rows(with_language(table(spark, shifted[33:]), model, size), "lang", "lang_pred", "score"),
-        )
+        sorted(rows(with_language(held_out, model, size), "lang", "lang_pred", "score"))
         for size in (256, 5)
     )
     assert at_once == in_passes and all(lang == guess for lang, guess, _ in at_once)

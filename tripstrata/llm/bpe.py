@@ -46,7 +46,7 @@ _ENDS_LETTER[tuple(zip(*map(str.encode, _ACCENTED)))] = True
 _STOPS = b'!"#$%&()*+,-./:;=?'
 # The first bytes of white space beyond ASCII.
 _WIDE_SPACE_STARTS = b"\xc2\xe1\xe2\xe3"
-_TRIAL_TEXT = "It's  naïve,\tÉlan. \n\nWe'll pay $1,024.50!\nΣΑΣ é   日本語 (ok)?  "
+_TRIAL_TEXT = "It's  naïve,\tÉlan. \n\nWe'll pay $1,024.50!\nΣΑΣ e\u0301 \u00a0 日本語 (ok)?  "
 _NOTHING_REMEMBERED = (pa.array([], pa.string()), pa.array([], pa.list_(pa.int32())))
 
 

@@ -20,9 +20,9 @@ from tripstrata.llm.arrays import cut_bytes, mix, offsets_of
 from tripstrata.llm.tasks import map_slices, whole_text
 
 # Noncharacters, which Unicode sets aside for a program's own use. In a text they read as U+FFFD.
-START = "﷐"
-END = "﷑"
-ANY = "﷒"
+START = "\ufdd0"
+END = "\ufdd1"
+ANY = "\ufdd2"
 
 # Tasks take larger slices of text here, since each language in a slice is worked through apart.
 SLICE_SIZE = 16 << 20
@@ -110,7 +110,7 @@ def gram_matrix(grams: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _without_marks(text: str) -> str:
     for mark in (START, END, ANY):
-        text = text.replace(mark, "�")
+        text = text.replace(mark, "\ufffd")
     return text
 
 

@@ -21,3 +21,8 @@ def test_a_package_uses_only_those_before_it(layer):
 def test_the_documentation_lists_every_query():
     listed = re.findall(r"^\| `(\w+)`", (ROOT / "docs" / "queries.md").read_text(), re.MULTILINE)
     assert listed == list(all_queries())
+
+
+def test_nothing_outside_the_corpus_package_imports_it():
+    others = [path for path in (ROOT / "tripstrata").rglob("*.py") if path.parent.name != "llm"]
+    assert not [path for path in others if "tripstrata.llm" in path.read_text()]

@@ -4,7 +4,6 @@ Both go through Spark's own readers and writers, so they reach any file system t
 does, and a task that is lost or run twice leaves no partial or doubled file.
 """
 
-import gzip
 import io
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -19,12 +18,13 @@ from tripstrata.llm.tasks import SLICE_SIZE, map_slices
 from tripstrata.sources.storage import Storage, join
 
 # What reading a gzip stream raises if it is damaged or cut short.
-GZIP_ERRORS = (gzip.BadGzipFile, zlib.error, EOFError)
+GZIP_ERRORS = (zlib.error, EOFError)
 COMPRESSION_LEVEL = 3
 
 _GZIP_MAGIC = b"\x1f\x8b"
 # A gzip member ends with its length, whose last byte is zero for a member of up to this size.
 _MEMBER_BYTES = (1 << 24) - 1
+_READ_BYTES = 1 << 12
 
 
 def read_archives(
@@ -37,6 +37,7 @@ def read_archives(
     """The rows that ``parse`` makes of each file under a folder whose name matches a pattern.
 
     A task holds one file as it is stored, which Spark allows up to 2 GB, and unpacks it gradually.
+    The last column is taken to be the large one.
     """
     reader = spark.read.options(pathGlobFilter=names, recursiveFileLookup=True)
     files = reader.format("binaryFile").load(folder).select("path", "content")
@@ -74,14 +75,40 @@ def read_up_to(stream: BinaryIO, length: int) -> bytes:
     return b"".join(parts)
 
 
+class _Unpacked(io.RawIOBase):
+    """Gzip members as one stream, at far less cost for each than the standard library's reader."""
+
+    def __init__(self, packed: memoryview):
+        self._packed, self._member = packed, zlib.decompressobj(wbits=31)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while self._packed or not self._member.eof:
+            if self._member.eof:
+                self._member = zlib.decompressobj(wbits=31)
+            member, given = self._member, self._packed[:_READ_BYTES]
+            plain = member.decompress(given, len(buffer))
+            unused = member.unused_data if member.eof else member.unconsumed_tail
+            self._packed = self._packed[len(given) - len(unused) :]
+            if plain:
+                buffer[: len(plain)] = plain
+                return len(plain)
+            if not (given or member.eof):
+                raise EOFError("the file ends inside a gzip member")
+        return 0
+
+
 def _parse_files(paths: pa.Array, contents: pa.Array, parse: Callable) -> Iterator[list]:
     rows, size = [], 0
     for path, content in zip(paths.to_pylist(), contents):
-        stream = io.BufferedReader(pa.BufferReader(content.as_buffer()), 1 << 16)
-        is_gzip = stream.peek().startswith(_GZIP_MAGIC)
-        for row in parse(path, gzip.GzipFile(fileobj=stream, mode="rb") if is_gzip else stream):
+        packed = content.as_buffer()
+        is_gzip = packed[:2].to_pybytes() == _GZIP_MAGIC
+        raw = _Unpacked(memoryview(packed)) if is_gzip else pa.BufferReader(packed)
+        for row in parse(path, io.BufferedReader(raw, 1 << 16)):
             rows.append(row)
-            size += sum(len(value) for value in row if isinstance(value, bytes | str))
+            size += _READ_BYTES + len(row[-1] or b"")
             if size >= SLICE_SIZE:
                 yield list(zip(*rows))
                 rows, size = [], 0

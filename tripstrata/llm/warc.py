@@ -127,7 +127,9 @@ def _converted_records(file: str, stream: BinaryIO) -> Iterator[tuple]:
 
 
 def _compressed(fields: pa.StructArray, payloads: pa.Array) -> Iterator[list]:
-    records = map(_serialised, fields.to_pylist(), payloads.to_pylist())
+    names = fields.type.names
+    columns = (column.to_numpy(zero_copy_only=False) for column in fields.flatten())
+    records = map(_serialised, (dict(zip(names, row)) for row in zip(*columns)), payloads.tolist())
     yield [[gzip_members(record) for record in records]]
 
 

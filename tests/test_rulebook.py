@@ -166,5 +166,8 @@ def test_the_full_rulebook_is_reported_rule_by_rule(spark, sample_dir):
             database.sql("SELECT rule_id, rule_condition FROM dq_rulebook").fetchall()
         )
     assert sorted(row.rule_id for row in report) == sorted(conditions)
-    assert {row.usable for row in report if conditions[row.rule_id].startswith("rand(")} == {False}
+    usable = {row.rule_name: row.usable for row in report}
+    unsound = ("spot_check", "second_look", "above_ceiling", "stop_on_refund", "same_time_as_last")
+    lookalikes = ("dear_per_mile", "flag_is_number", "flag_unknown", "menu_text", "high_toll")
+    assert not any(usable[name] for name in unsound) and all(usable[name] for name in lookalikes)
     assert all(row.usable == (row.fired_count is not None) for row in report)

@@ -5,20 +5,14 @@ from pyspark.sql import functions as F
 
 from tests.builders import trip
 from tests.comparison import assert_same_rows, rows
+from tests.task_metrics import most_rows_shuffled_to_a_task
 from tripstrata.operators.csv_lines import malformed_lines
 from tripstrata.operators.duplicates import collapse_copies
 from tripstrata.operators.joins import salted_join
 from tripstrata.operators.ranking import top_with_ties
-from tripstrata.session import session_settings
 from tripstrata.trips.corrections import apply_corrections, restatement, version_history
 
 ROWS = 60_000
-# The thresholds at which Spark splits a skewed join by itself stay as they are.
-NO_BROADCAST = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "16",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
 
 
 def trips_and_corrections(keys):
@@ -55,19 +49,6 @@ def trips_without_a_key(keys):
     return apply_corrections(*trips_and_corrections(keys.replace(0, None, "key")))
 
 
-def most_rows_shuffled_to_a_task(spark, job_group: str) -> int:
-    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
-    context.listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
-    largest = 0
-    for stage in {stage for job in jobs for stage in job.stageIds}:
-        tasks = context.statusStore().taskList(stage, 0, 1000)
-        for number in range(tasks.size()):
-            read = tasks.apply(number).taskMetrics().get().shuffleReadMetrics().recordsRead()
-            largest = max(largest, read)
-    return largest
-
-
 @pytest.mark.parametrize(
     "build",
     [repeated_records, tied_amounts, long_file, restated_trips, trip_versions, trips_without_a_key],
@@ -76,13 +57,7 @@ def test_no_task_reads_the_hot_group_whole(spark, build):
     keys = spark.range(ROWS, numPartitions=8).selectExpr(
         "id", "int(if(id % 3 = 0, 0, id div 2)) AS key"
     )
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", build.__name__)
-    try:
-        with session_settings(spark, NO_BROADCAST):
-            build(keys).write.format("noop").mode("overwrite").save()
-    finally:
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert 0 < most_rows_shuffled_to_a_task(spark, build.__name__) < 0.75 * ROWS / 3
+    assert 0 < most_rows_shuffled_to_a_task(spark, lambda: build(keys)) < 0.75 * ROWS / 3
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

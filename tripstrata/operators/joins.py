@@ -36,14 +36,19 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataF
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    spread: Column | None = None,
+    row_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join by broadcast if the session allows it and the lookup proves small, else by salting."""
     side = stored(lookup)
     is_allowed = side.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
     if is_allowed and _fits(side, BROADCAST_BYTES):
         return rows.join(F.broadcast(side), list(on), how)
-    return salted_join(rows, side, on, how)
+    return salted_join(rows, side, on, how, spread, row_keys)
 
 
 def salted_join(
@@ -52,6 +57,7 @@ def salted_join(
     on: Sequence[str],
     how: str = "inner",
     spread: Column | None = None,
+    row_keys: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no task gets all the rows of a hot key.
 
@@ -60,14 +66,15 @@ def salted_join(
     for each. This goes by rows, so it also splits exact copies, which compress too well for
     adaptive execution to notice them.
 
-    ``spread`` is an integer that deals the rows, and must give a row the same value when a task is
-    retried. By default it is the partition that the row was read in.
+    Rows are dealt by the partition that they were read in. ``spread`` deals those of one partition
+    further, and must give a row the same value when a task is retried. ``row_keys`` is a table with
+    the key of every row, which the first pass reads instead where the rows are dear to read.
     """
     spark = rows.sparkSession
     buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(spark)
     keys = [F.col(name).cast(kind) for name, kind in rows.select(*on).dtypes]
     bucket = F.pmod(F.xxhash64(*keys), buckets)
-    sizes = dict(rows.groupBy(bucket).count().collect())
+    sizes = dict((rows if row_keys is None else row_keys).groupBy(bucket).count().collect())
     share = max(_CROWDED_FACTOR * sum(sizes.values()) // buckets, _CROWDED_ROWS)
     crowded = [(number, math.ceil(size / share)) for number, size in sizes.items() if size > share]
     if not crowded:
@@ -76,8 +83,9 @@ def salted_join(
     number, salts, salt = map(helper_column, ("bucket", "salts", "salt"))
     plan = F.broadcast(small_table(spark, crowded, f"{number} bigint, {salts} bigint"))
     salt_count = F.coalesce(salts, F.lit(1))
+    partition = F.spark_partition_id()
     dealt = (
-        rows.withColumn(salt, F.spark_partition_id() if spread is None else spread)
+        rows.withColumn(salt, partition if spread is None else F.xxhash64(spread, partition))
         .join(plan, bucket == F.col(number), "left")
         .withColumn(salt, F.pmod(salt, salt_count))
         .drop(number, salts)

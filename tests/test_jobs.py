@@ -194,8 +194,8 @@ def test_replay_moves_each_repaired_trip_exactly_once(spark, roots, monkeypatch,
 
     if is_stopped:
         with monkeypatch.context() as patch, pytest.raises(Stopped):
-            # The first read of staged rows comes after the clean table has been added to.
-            patch.setattr(updates, "read_layer", stop)
+            # The quarantine is replaced after the clean table has been added to.
+            patch.setattr(updates, "_swap_files", stop)
             controls.replay_quarantine(spark, roots.silver)
     else:
         recovered = controls.replay_quarantine(spark, roots.silver)

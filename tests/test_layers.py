@@ -128,6 +128,30 @@ def test_a_copy_of_half_changed_tables_recovers_without_touching_the_originals(
     assert rows(read_layer(spark, first)) == rows(read_layer(spark, second)) == [(0,)]
 
 
+def test_a_replacement_is_written_once_and_survives_a_stop_between_its_files(
+    spark, tmp_path, monkeypatch
+):
+    first, second = (str(tmp_path / name) for name in ("first", "second"))
+    for path in (first, second):
+        layers.write_layer(spark.range(1), path)
+    move = updates.Storage.move
+
+    def stop_at_the_second_file(storage, source: str, target: str):
+        if target.startswith(f"{second}/part-00001"):
+            raise Stopped
+        move(storage, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(updates.Storage, "move", stop_at_the_second_file)
+        new = spark.range(5, 7, numPartitions=2)
+        updates.commit(updates.append(new, first), updates.replace(new, second))
+    written = {file.name for file in tmp_path.rglob("*.parquet")}
+
+    updates.finish_pending(spark, first)
+    assert_same_rows(read_layer(spark, second), [(5,), (6,)])
+    assert {file.name for file in tmp_path.rglob("*.parquet")} == written
+
+
 def test_compaction_keeps_a_column_that_only_some_files_have(spark, table):
     wider = small_table(spark, [(4, "new", MARCH_2)], "n int, note string, day date")
     layers.append_partitioned(wider, table, "day")

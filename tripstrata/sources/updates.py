@@ -39,6 +39,7 @@ ROWS_PER_FILE = 500_000
 
 _JOURNAL = "_journal"
 _REPLACED = "_replaced"
+_EMPTIED = "_emptied"
 _PENDING = "pending.json"
 _FINISHED = "finished.json"
 _MOVES_AT_ONCE = 32
@@ -207,7 +208,7 @@ def _put_in_place(spark: SparkSession, storage: Storage, home: str, journal: str
         if step["action"] == "append":
             _move_data_files(storage, staged, path)
         elif step["action"] == "replace":
-            write_layer(read_layer(spark, staged, schema), path)
+            _swap_files(storage, no_rows(spark, schema), staged, path)
         else:
             _swap_dates(storage, step, staged, path, join(path, _REPLACED, split(journal)[1]))
             if not storage.has_partitions(path):
@@ -222,6 +223,15 @@ def _move_data_files(storage: Storage, staged: str, path: str) -> None:
     _for_all(lambda name: storage.move(join(staged, name), join(path, name)), names)
 
 
+def _swap_files(storage: Storage, nothing: DataFrame, staged: str, path: str) -> None:
+    """Empty a table and move the staged files in. A repeat leaves those that were moved before."""
+    mark = join(staged, _EMPTIED)
+    if not storage.exists(mark):
+        write_layer(nothing, path)
+        storage.make_folder(mark)
+    _move_data_files(storage, staged, path)
+
+
 def _swap_dates(storage: Storage, step: dict, staged: str, path: str, replaced: str) -> None:
     """Two renames for each date. One that is no longer staged was swapped by an earlier try."""
     waiting, present, retired = (

@@ -3,40 +3,47 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.operators.joins import broadcast_if_small, helper_column
 from tripstrata.session import small_table
-from tripstrata.sources.scratch import Scratch
+from tripstrata.sources.scratch import Scratch, stored
 
 # Spark's increasing ids hold the partition above this many bits, and the row's place in it below.
 _PLACE_BITS = 33
+_KEY, _TIE, _ID, _PART, _START = map(helper_column, ("key", "tie", "id", "part", "start"))
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str], name: str) -> tuple[DataFrame, int]:
     """Add a column that numbers the rows from 0 without gaps, and give the number of rows.
 
-    Only the keys are sorted; the rows then look up their numbers. The result does not depend on
-    how the table is partitioned. Nulls come first, and rows that share a key go by their contents.
+    The result does not depend on how the table is partitioned. Nulls come first, and rows that
+    share a key go by their contents. If none do, only the keys are sorted, and the rows look up
+    their numbers.
     """
-    key, first = helper_column("key"), helper_column("first")
-    keyed = df.withColumn(key, F.struct(*order_by))
-    with Scratch() as scratch:
-        places = scratch.store(
-            keyed.select(key).orderBy(key).withColumn("id", F.monotonically_increasing_id())
-        ).selectExpr(key, f"id >> {_PLACE_BITS} AS part", f"id % {1 << _PLACE_BITS} AS place")
-        sizes = dict(sorted(places.groupBy("part").count().collect()))
-        starts = zip(sizes, accumulate(sizes.values(), initial=0))
-        parts = small_table(df.sparkSession, starts, "part bigint, start bigint")
-        firsts = broadcast_if_small(
-            places.join(F.broadcast(parts), "part")
-            .groupBy(key)
-            .agg(F.expr("min(start + place)").alias(first))
-        )
-    number, total = F.col(first), sum(sizes.values())
-    if firsts.count() < total:
-        keyed = keyed.withColumn(tie := helper_column("tie"), F.xxhash64(F.to_json(F.struct("*"))))
-        number += F.row_number().over(Window.partitionBy(key).orderBy(tie)) - 1
-        return keyed.join(firsts, key).withColumn(name, number).drop(key, first, tie), total
-    return keyed.join(firsts, key).withColumn(name, number).drop(key, first), total
+    keyed = df.withColumn(_KEY, F.struct(*order_by)).drop(name)
+    if keyed.groupBy(_KEY).count().where("count > 1").isEmpty():
+        with Scratch() as scratch:
+            numbers, total = _numbered(scratch.store(_in_order(keyed.select(_KEY), _KEY)), name)
+            return keyed.join(broadcast_if_small(numbers), _KEY).drop(_KEY), total
+
+    # Exact copies may swap numbers, so the partitions that they come from can split a large group.
+    tie = F.struct(F.xxhash64(F.to_json(F.struct("*"))), F.spark_partition_id())
+    rows = _in_order(keyed.withColumn(_TIE, tie), _KEY, _TIE).drop(_KEY, _TIE)
+    return _numbered(stored(rows), name)
+
+
+def _in_order(df: DataFrame, *order_by: str) -> DataFrame:
+    return df.orderBy(*order_by).withColumn(_ID, F.monotonically_increasing_id())
+
+
+def _numbered(ordered: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Close the gaps that lie between the ids of one stored partition and those of the next."""
+    placed = ordered.withColumn(_PART, F.shiftright(_ID, _PLACE_BITS))
+    sizes = dict(sorted(placed.groupBy(_PART).count().collect()))
+    starts = zip(sizes, accumulate(sizes.values(), initial=0))
+    parts = small_table(ordered.sparkSession, starts, f"{_PART} bigint, {_START} bigint")
+    number = F.col(_START) + F.col(_ID) % (1 << _PLACE_BITS)
+    numbered = placed.join(F.broadcast(parts), _PART).withColumn(name, number)
+    return numbered.drop(_ID, _PART, _START), sum(sizes.values())

@@ -56,7 +56,8 @@ def pack_documents(
 ) -> DataFrame:
     """The pieces of ``cut_pieces``, each with its ``ids_crc32`` and its place by ``place_pieces``.
 
-    Texts are tokenised once. Ids are read again, and shuffled, only if the caller selects them.
+    Texts are tokenised once. Token ids are read again, and shuffled, only if the caller selects
+    them or if they are needed to tell apart documents that share a ``doc_id``.
     """
     pieces = cut_pieces(docs, tokenizer, capacity, end_id).withColumn("ids_crc32", F.crc32("ids"))
     return place_pieces(stored(pieces), capacity)

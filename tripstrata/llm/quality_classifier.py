@@ -63,7 +63,7 @@ def fit_quality_model(
             labels.where("quality IN (0, 1)")
             .groupBy("doc_id")
             .agg(F.min("quality").alias("label"))
-            .join(docs.select("doc_id"), "doc_id", "left_semi")
+            .join(docs.select("doc_id").distinct(), "doc_id")
             .withColumn("draw", F.xxhash64("doc_id"))
             .orderBy("draw")
             .limit(max_examples)

@@ -20,7 +20,7 @@ from tripstrata.llm.kneser_ney import (
 )
 from tripstrata.llm.tasks import array_function, whole_text
 from tripstrata.llm.words import Structure, structure
-from tripstrata.operators.joins import broadcast_if_small, helper_column, lookup_join
+from tripstrata.operators.joins import helper_column, lookup_join
 
 # Quartiles are those of all documents, with log perplexities rounded to this relative step.
 _STEP = 0.001
@@ -70,8 +70,9 @@ def drop_rule_breakers(
     """The rows that ``judge_documents`` keeps, with all their columns, whatever their ids."""
     key = helper_column("document")
     keyed = docs.withColumn(key, F.struct("doc_id", "lang", F.xxhash64("text").alias("text_hash")))
-    rejected = _judged(keyed.select(key, "text", "lang"), rules, model).where("NOT kept")
-    return keyed.join(broadcast_if_small(rejected.select(key)), key, "left_anti").drop(key)
+    judged = _judged(keyed.select(key, "text", "lang"), rules, model)
+    rejected = judged.where("NOT kept").select(key).distinct()
+    return lookup_join(keyed, rejected, [key], "left_anti", row_keys=judged).drop(key)
 
 
 def _judged(docs: DataFrame, rules: QualityRules, model: LanguageModel | None) -> DataFrame:
@@ -94,7 +95,8 @@ def _judged(docs: DataFrame, rules: QualityRules, model: LanguageModel | None) -
     )
     bands = _bands(scored.where("NOT base_failed"), rules)
     kept = F.expr("NOT base_failed AND log_perplexity BETWEEN band_low AND band_high")
-    return lookup_join(scored, bands, ["lang"], "left").withColumn("kept", kept).drop("lang")
+    banded = lookup_join(scored, bands, ["lang"], "left", F.col("log_perplexity"))
+    return banded.withColumn("kept", kept).drop("lang")
 
 
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:

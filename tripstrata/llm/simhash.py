@@ -21,6 +21,9 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
 
+# Unlike its values, a stored row's place in its file also tells exact copies apart.
+_PLACE_IN_FILE = "_metadata.row_index"
+
 
 def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Add ``fingerprint``: the 64 bits that are set in over half the hashes of a text's shingles.
@@ -46,7 +49,7 @@ def near_duplicate_groups(
     prints = with_fingerprint(docs, shingle_words).select("doc_id", "fingerprint")
     members = _with_group(prints, max_distance)
     names = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    named = salted_join(members, names, ["group"], spread=F.xxhash64("doc_id"))
+    named = salted_join(members, names, ["group"], spread=F.col(_PLACE_IN_FILE))
     return named.select("doc_id", "fingerprint", "component_id")
 
 
@@ -62,8 +65,10 @@ def drop_near_duplicates(
     keyed = docs.withColumn(key, F.concat_ws(" ", F.xxhash64("text"), "doc_id"))
     prints = with_fingerprint(keyed, shingle_words).select("doc_id", "fingerprint", key)
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", key))[key]
-    firsts = _with_group(prints, max_distance).groupBy("group").agg(first.alias(key))
-    return keyed.join(firsts, key, "left_semi").dropDuplicates([key]).drop(key)
+    members = _with_group(prints, max_distance)
+    firsts = members.groupBy("group").agg(first.alias(key))
+    kept = salted_join(keyed, firsts, [key], "left_semi", row_keys=members)
+    return kept.dropDuplicates([key]).drop(key)
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
@@ -92,5 +97,5 @@ def _with_group(prints: DataFrame, max_distance: int) -> DataFrame:
     with Scratch() as scratch:
         prints = scratch.store(prints)
         groups = linked_groups(close_pairs(prints, max_distance)).toDF("fingerprint", "group")
-        members = salted_join(prints, groups, ["fingerprint"], "left", F.xxhash64("doc_id"))
+        members = salted_join(prints, groups, ["fingerprint"], "left", F.col(_PLACE_IN_FILE))
         return stored(members.withColumn("group", F.coalesce("group", "fingerprint")))

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from tests.builders import trip
 from tests.comparison import assert_same_rows, rows
 from tests.task_metrics import most_rows_shuffled_to_a_task
+from tripstrata.operators.components import connected_components
 from tripstrata.operators.csv_lines import malformed_lines
 from tripstrata.operators.duplicates import collapse_copies
 from tripstrata.operators.joins import salted_join
 from tripstrata.operators.ranking import top_with_ties
+from tripstrata.operators.sampling import sample_by_hash
 from tripstrata.trips.corrections import apply_corrections, restatement, version_history
 
 ROWS = 60_000
@@ -60,6 +62,21 @@ def test_no_task_reads_the_hot_group_whole(spark, build):
     assert 0 < most_rows_shuffled_to_a_task(spark, lambda: build(keys)) < 0.75 * ROWS / 3
 
 
+def test_no_task_reads_all_links_of_a_hub_with_the_largest_id(spark):
+    links = spark.range(ROWS, numPartitions=8).selectExpr(
+        "2 * id", f"if(id % 3 = 0, {2 * ROWS}, 2 * id + 1)"
+    )
+    largest = most_rows_shuffled_to_a_task(spark, lambda: connected_components(links))
+    assert 0 < largest < 0.75 * ROWS / 3
+
+
+@pytest.mark.parametrize("total, size", [(0, 5), (3, 5), (5000, 1), (5000, 300)])
+def test_thinning_before_the_limit_changes_no_row_of_a_sample(spark, total, size):
+    table = spark.range(total, numPartitions=8).withColumn("draw", F.xxhash64("id"))
+    expected = sorted(rows(table, "draw", "id"))[:size]
+    assert rows(sample_by_hash(table, "draw", size), "draw", "id") == expected
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_row_of_a_join(spark, how):
     table = spark.range(3000, numPartitions=8).selectExpr(

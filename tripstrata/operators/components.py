@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .selectExpr("greatest(a, b) AS child", "least(a, b) AS parent")
         )
         while not _only_stars(links):
-            earlier, links = links, scratch.store(_small_star(_large_star(links)))
+            earlier, links = links, scratch.store(_small_star(_large_star(links), links))
             scratch.release(earlier)
         return scratch.keep(links).toDF("node", "component")
 
@@ -35,10 +35,14 @@ def _large_star(links: DataFrame) -> DataFrame:
     return adopted.selectExpr("child", "coalesce(smallest, parent) AS parent")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Leave each node only its smallest parent, which adopts the node's other parents."""
+def _small_star(links: DataFrame, children: DataFrame) -> DataFrame:
+    """Leave each node only its smallest parent, which adopts the node's other parents.
+
+    ``children`` is a stored table with the child of every link, in which hubs are cheap to find.
+    """
+    smallest = _smallest_parents(links)
     return (
-        links.join(_smallest_parents(links), "child")
+        salted_join(links, smallest, ["child"], spread=F.xxhash64("parent"), row_keys=children)
         .selectExpr("if(parent = smallest, child, parent) AS child", "smallest AS parent")
         .distinct()
     )

@@ -1,10 +1,24 @@
-"""Repeatable random samples of a fixed size per group."""
+"""Repeatable random samples of a fixed size, from a table or from each of its groups."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstrata.functions.sql import quoted
 
+# With this many more than twice the wanted rows expected, too few turn up once in 10^40 draws.
+_SPARE_ROWS = 200
+
+
+def sample_by_hash(df: DataFrame, by: str, size: int) -> DataFrame:
+    """The ``size`` rows that are smallest in ``by``, a 64-bit hash of a unique key; all if fewer.
+
+    A sorted limit alone sends that many rows of every partition to one task. Hashes lie evenly, so
+    a count tells below which value about twice as many lie in all, and only those are sent. The
+    table is read twice, so it should be a stored one.
+    """
+    share = (2 * size + _SPARE_ROWS) / max(df.count(), 1)
+    return df.where(F.col(by) <= (2 * share - 1) * 2.0**63).orderBy(by).limit(size)
+
 
 def sample_per_group(df: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
     """Draw ``size`` rows per non-null key, or all if fewer, with the group's ``group_rows``.

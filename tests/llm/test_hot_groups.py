@@ -43,3 +43,13 @@ def scored(docs):
 )
 def test_no_task_reads_the_repeated_row_whole(spark, corpus, build):
     assert 0 < most_rows_shuffled_to_a_task(spark, lambda: build(corpus)) < 0.75 * ROWS / 3
+
+
+def test_examples_are_drawn_without_gathering_every_label_in_one_task(spark):
+    docs = spark.range(ROWS, numPartitions=8).selectExpr("id AS doc_id", "string(id) AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS quality")
+
+    def build():
+        return with_quality_score(docs, fit_quality_model(docs, labels, max_examples=500))
+
+    assert most_rows_shuffled_to_a_task(spark, build) < ROWS / 4

@@ -37,6 +37,7 @@ from tripstrata.llm.vector_graph import (
 )
 from tripstrata.llm.vector_shards import shard_vectors
 from tripstrata.operators.joins import salted_join
+from tripstrata.operators.sampling import sample_by_hash
 from tripstrata.sources.scratch import Scratch, stored
 
 log = logging.getLogger(__name__)
@@ -174,7 +175,8 @@ def _with_link_counts(nodes: DataFrame, findings: DataFrame) -> DataFrame:
 
 def _true_link_counts(nodes: DataFrame, threshold: float, audit_size: int) -> DataFrame:
     """The ``true_links`` of those in a fixed sample of nodes that have any, by brute force."""
-    sample = nodes.select("node", "vector").orderBy(F.xxhash64("vector")).limit(audit_size)
+    drawn = nodes.select("node", "vector", F.xxhash64("vector").alias("draw"))
+    sample = sample_by_hash(drawn, "draw", audit_size)
     probes = nodes.sparkSession.sparkContext.broadcast(sample.toArrow())
     compare = partial(_count_links, probes=probes, threshold=threshold)
     counts = map_slices(nodes.select("node", "copies", "vector"), compare, "node bigint, n bigint")

@@ -20,6 +20,7 @@ from tripstrata.llm.arrays import byte_counts, flat_bytes, mix, offsets_of, rows
 from tripstrata.llm.factorisation import Features, Training, fit_machine, probabilities
 from tripstrata.llm.tasks import array_function, whole_text
 from tripstrata.llm.words import split_words, structure
+from tripstrata.operators.sampling import sample_by_hash
 from tripstrata.sources.scratch import Scratch
 
 MAX_EXAMPLES = 32_768
@@ -59,15 +60,14 @@ def fit_quality_model(
     """
     spark = docs.sparkSession
     with Scratch() as scratch:
-        drawn = scratch.store(
+        labelled = scratch.store(
             labels.where("quality IN (0, 1)")
             .groupBy("doc_id")
             .agg(F.min("quality").alias("label"))
             .join(docs.select("doc_id").distinct(), "doc_id")
             .withColumn("draw", F.xxhash64("doc_id"))
-            .orderBy("draw")
-            .limit(max_examples)
         )
+        drawn = scratch.store(sample_by_hash(labelled, "draw", max_examples))
         compute = partial(_packed_features, size=training.features)
         features = array_function(spark, compute, "binary")("text", "categories")
         examples = (

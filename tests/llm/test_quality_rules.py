@@ -16,7 +16,7 @@ from tripstrata.llm.arrays import rows_of
 from tripstrata.llm.kneser_ney import fit_language_model, log_probabilities
 from tripstrata.llm.quality_rules import drop_rule_breakers, judge_documents
 from tripstrata.llm.queries import quality_verdicts, read_table
-from tripstrata.llm.words import structure
+from tripstrata.llm.words import family_keys, structure
 
 
 def plain_structure(text: str) -> tuple[int, ...]:
@@ -126,6 +126,24 @@ def test_both_bands_reject_in_each_language_and_copies_stay(spark):
     assert_same_rows(rows(kept, "doc_id", "text", "lang"), clean + copies + unnamed)
 
 
+def test_copies_that_fill_a_small_language_do_not_push_out_its_other_texts(spark):
+    dice = random.Random(0)
+    garbled = " ".join("".join(dice.choices(string.ascii_lowercase, k=12)) for _ in range(100))
+    clean = [(n, prose(n, lang=lang), lang) for n, lang in enumerate(["aa", "cc"] * 60)]
+    copies = [(200 + n, prose(999), "aa") for n in range(400)]
+    near = [(n, f"{prose(998, lang='cc')} {prose(n, 2, 'cc')}", "cc") for n in range(600, 990)]
+    junk = [(-1, garbled, "aa"), (-2, garbled, "cc")]
+    kept = drop_rule_breakers(table(spark, clean + copies + near + junk))
+    assert sorted(column(kept, "doc_id")) == [row[0] for row in clean + copies + near]
+
+
+def test_a_family_key_depends_on_its_own_text_alone():
+    texts = [*(text or "" for text in ODD_TEXTS), *map(prose, range(1, 21))]
+    keys = family_keys(pa.array(texts)).to_pylist()
+    assert keys == [family_keys(pa.array(texts)[n : n + 1])[0].as_py() for n in range(len(texts))]
+    assert len(set(keys[-20:])) == 20
+
+
 def test_a_model_of_trusted_text_rejects_another_language(spark):
     model = fit_language_model(documents(spark, map(prose, range(40))))
     docs = documents(spark, [prose(0, lang="cc"), *map(prose, range(100, 120))])

@@ -19,7 +19,7 @@ from tripstrata.llm.kneser_ney import (
     log_probabilities,
 )
 from tripstrata.llm.tasks import array_function, whole_text
-from tripstrata.llm.words import Structure, structure
+from tripstrata.llm.words import Structure, family_keys, structure
 from tripstrata.operators.joins import helper_column, lookup_join
 
 # Quartiles are those of all documents, with log perplexities rounded to this relative step.
@@ -34,6 +34,11 @@ class QualityRules:
     The spread is twice the way from the median to the nearer quartile, which a large group of
     copies cannot widen. The band always reaches at least ``least_ratio`` beyond the quartiles, so
     that a language in which they lie close together keeps its ordinary texts.
+
+    Copies that fill most of a language would pull all its quartiles down to their own perplexity.
+    So the upper quartile is also taken with one vote for each family of copies and near copies,
+    and the higher of the two counts.
+
     N-grams need ``min_uses`` occurrences, so that garbage cannot vouch for itself.
     """
 
@@ -81,6 +86,7 @@ def _judged(docs: DataFrame, rules: QualityRules, model: LanguageModel | None) -
     measured = docs.withColumns({name: counts[name] for name in Structure._fields}).withColumns(
         {
             "lang": language(),
+            "family": array_function(docs.sparkSession, family_keys, "bigint")(whole_text()),
             "base_failed": (F.col("n_words") < rules.min_words)
             | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")),
         }
@@ -96,25 +102,38 @@ def _judged(docs: DataFrame, rules: QualityRules, model: LanguageModel | None) -
     bands = _bands(scored.where("NOT base_failed"), rules)
     kept = F.expr("NOT base_failed AND log_perplexity BETWEEN band_low AND band_high")
     banded = lookup_join(scored, bands, ["lang"], "left", F.col("log_perplexity"))
-    return banded.withColumn("kept", kept).drop("lang")
+    return banded.withColumn("kept", kept).drop("lang", "family")
 
 
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    """The limits of each language, from a histogram that has some thousand steps at most."""
-    step = F.rint(F.log("log_perplexity") / _STEP) * _STEP
-    whole = Window.partitionBy("lang")
-    share = F.sum("count").over(whole.orderBy("step")) / F.sum("count").over(whole)
-    low, middle, high = (F.expr(f"min(if(share >= {n / 4}, step, NULL))") for n in (1, 2, 3))
-    spread = 2 * F.least(middle - low, high - middle)
+    """The limits of each language."""
+    families = scored.groupBy("lang", "family").agg(F.min("log_perplexity").alias("log_perplexity"))
+    of_families = _quartiles(families).selectExpr("lang", "high AS family_high")
+    spread = F.expr("2 * least(middle - low, high - middle)")
     reach = F.greatest(rules.fence * spread, F.log(F.lit(rules.least_ratio)))
     return (
-        scored.groupBy("lang", step.alias("step"))
-        .count()
-        .withColumn("share", share)
-        .groupBy("lang")
-        .agg(F.exp(low - reach).alias("band_low"), F.exp(high + reach).alias("band_high"))
+        _quartiles(scored)
+        .join(of_families, "lang")
+        .select(
+            "lang",
+            F.exp(F.col("low") - reach).alias("band_low"),
+            F.exp(F.greatest("high", "family_high") + reach).alias("band_high"),
+        )
     )
 
 
+def _quartiles(scored: DataFrame) -> DataFrame:
+    """The logarithms of each language's quartiles, from a histogram of some thousand steps."""
+    step = F.rint(F.log("log_perplexity") / _STEP) * _STEP
+    whole = Window.partitionBy("lang")
+    share = F.sum("count").over(whole.orderBy("step")) / F.sum("count").over(whole)
+    quartiles = [
+        F.expr(f"min(if(share >= {n / 4}, step, NULL)) AS {name}")
+        for n, name in enumerate(("low", "middle", "high"), 1)
+    ]
+    histogram = scored.groupBy("lang", step.alias("step")).count()
+    return histogram.withColumn("share", share).groupBy("lang").agg(*quartiles)
+
+
 def _structure(texts: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(structure(texts), Structure._fields)

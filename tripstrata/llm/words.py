@@ -11,10 +11,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tripstrata.llm.arrays import byte_counts, flat_bytes, offsets_of, rows_of
+from tripstrata.llm.ngrams import gram_hashes
 
 WHITE_SPACE = b" \t\n\v\f\r"
 # Characters that mark-up, tables and spam are full of, and prose is not.
 SYMBOLS = b"#*$%&|<>"
+# About four words, and a whole number of 64-bit integers.
+PHRASE_BYTES = 24
 
 _CHARACTER_STARTS = [byte for byte in range(256) if byte not in WHITE_SPACE and byte >> 6 != 0b10]
 
@@ -55,6 +58,22 @@ def structure(texts: pa.Array) -> Structure:
     )
 
 
+def family_keys(texts: pa.Array) -> pa.Array:
+    """The smallest hash among each text's phrases, which its copies and most near copies share.
+
+    A phrase starts at white space. Texts that are too short to hold one all get the same key.
+    """
+    content, offsets = flat_bytes(texts)
+    starts = np.flatnonzero(content <= max(WHITE_SPACE))
+    rows = rows_of(np.searchsorted(starts, offsets))
+    fits = starts + PHRASE_BYTES <= offsets[rows + 1]
+    padded = np.pad(content, (0, PHRASE_BYTES))
+    phrases = np.lib.stride_tricks.sliding_window_view(padded, PHRASE_BYTES)[starts[fits]]
+    keys = np.full(len(texts), np.iinfo(np.int64).max)
+    np.minimum.at(keys, rows[fits], gram_hashes(phrases.view("<u8")).view(np.int64))
+    return pa.array(keys)
+
+
 def _repeated_lines(texts: pa.Array) -> np.ndarray:
     """Lines that hold a word and equal an earlier line of their text."""
     parts = pc.split_pattern(texts, "\n")

@@ -74,11 +74,12 @@ def _phone(text: str, floor: int, start: int, end: int) -> Candidate | None:
 
 
 def _ipv6(text: str, floor: int, start: int, end: int) -> Candidate | None:
-    found = _COLON_GROUPS.match(text, _run_start(text, floor, start, _HEX))
-    if not found:
+    first = _run_start(text, floor, start, _HEX)
+    # The colon of a label such as "IP:" is passed over, so that the next one anchors the address.
+    if text[first - 1 : first].isalnum() or not (found := _COLON_GROUPS.match(text, first)):
         return None
-    first, after = found.span()
-    is_apart = not (text[first - 1 : first].isalnum() or text[after : after + 1].isalnum())
+    after = found.end()
+    is_apart = not text[after : after + 1].isalnum()
     groups = [group for group in found[0].split(":") if group]
     return Candidate(first, after, is_apart and len(groups) >= 3 and _is_ipv6(found[0]))
 
@@ -87,9 +88,13 @@ def _iban(text: str, floor: int, start: int, end: int) -> Candidate | None:
     found = _IBAN.match(text, max(start - 2, floor))
     if not found:
         return None
-    code = found[0].replace(" ", "")
-    number = int("".join(str(int(character, 36)) for character in code[4:] + code[:4]))
-    return Candidate(*found.span(), len(code) >= 15 and number % 97 == 1)
+    # An amount or a word in capitals after the number looks like a further group.
+    written = found[0]
+    while len(code := written.replace(" ", "")) >= 15:
+        if _passes_mod_97(code):
+            return Candidate(found.start(), found.start() + len(written))
+        written = written.rpartition(" ")[0]
+    return Candidate(*found.span(), is_valid=False)
 
 
 def _account(text: str, floor: int, start: int, end: int) -> Candidate | None:
@@ -143,6 +148,10 @@ def _passes_luhn(digits: str) -> bool:
     return (plain + doubled) % 10 == 0
 
 
+def _passes_mod_97(code: str) -> bool:
+    return int("".join(str(int(character, 36)) for character in code[4:] + code[:4])) % 97 == 1
+
+
 def _is_ipv6(text: str) -> bool:
     try:
         ipaddress.IPv6Address(text)

@@ -114,6 +114,23 @@ def test_a_payload_that_fills_most_records_has_one_response(spark, tmp_path):
     assert records.where("record_type = 'revisit'").count() == 300
 
 
+def test_a_broken_gzip_member_costs_only_its_own_record(spark, tmp_path):
+    members = [
+        gzip.compress(arc_file(2, (f"http://a.example/{n}", "20010101000000", HEAD + b"%d" % n)))
+        for n in range(8)
+    ]
+    members[1] = members[1][:10] + b"\xff" * 20 + members[1][30:]
+    members[3] = members[3][:-8] + b"\0\0\0\0" + members[3][-4:]
+    members[5] = members[5][:20]
+    members[7] = members[7][:20]
+    (tmp_path / "a.arc.gz").write_bytes(b"".join(members))
+    damage = convert_arc_to_warc(spark, str(tmp_path), str(tmp_path / "warc"))
+    responses = read_warc(spark, str(tmp_path / "warc")).where("record_type = 'response'")
+    expected = [(f"http://a.example/{n}", b"%d" % n) for n in (0, 2, 4, 6)]
+    assert sorted(rows(responses, "url", "payload")) == expected
+    assert damage.count() == 4
+
+
 def test_no_archives_give_no_records(spark, tmp_path):
     assert convert_arc_to_warc(spark, str(tmp_path), str(tmp_path / "warc")).isEmpty()
     assert_same_rows(read_warc(spark, str(tmp_path / "warc")), [])

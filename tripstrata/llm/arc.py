@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from datetime import datetime
 from typing import BinaryIO, NamedTuple
 
-from tripstrata.llm.archive_files import GZIP_ERRORS, read_up_to
+from tripstrata.llm.archive_files import BrokenMemberError, read_up_to
 
 FILE_NAMES = "*.{arc,arc.gz}"
 DESCRIPTION_SCHEME = "filedesc:"
@@ -46,28 +46,34 @@ class Damage(NamedTuple):
 def parse_arc(stream: BinaryIO) -> Iterator[Capture | Damage]:
     """The records of an unpacked file, or of several that were joined, whatever their versions.
 
-    After a line that is no header, reading goes on at the next line that is one.
+    After a line that is no header, or a broken gzip member, reading goes on at the next header.
+    Offsets leave out what could not be unpacked.
     """
     version, offset, is_lost = 1, 0, False
-    try:
-        while line := stream.readline():
-            size = len(line)
-            if header := _header(line, version):
-                url, ip, captured_at, content_type, length = header
-                block = read_up_to(stream, length)
-                size, is_lost = size + len(block), False
-                if len(block) < length:
-                    yield Damage(offset, f"{len(block)} bytes where {length} are declared")
-                    return
-                if url.startswith(DESCRIPTION_SCHEME):
-                    version, content_type = (2 if block.startswith(b"2 ") else 1), "text/plain"
-                yield Capture(offset, url, ip, captured_at, content_type, block)
-            elif not (is_lost or line.isspace()):
-                is_lost = True
-                yield Damage(offset, f"not a version {version} header")
-            offset += size
-    except GZIP_ERRORS as error:
-        yield Damage(offset, f"broken compression: {error}")
+    while True:
+        try:
+            if not (line := stream.readline()):
+                return
+            header = _header(line, version)
+            block = read_up_to(stream, header[-1]) if header else b""
+        except BrokenMemberError as error:
+            if not is_lost:
+                yield Damage(offset, f"broken compression: {error}")
+            is_lost = True
+            continue
+        if header:
+            url, ip, captured_at, content_type, length = header
+            if len(block) < length:
+                yield Damage(offset, f"{len(block)} bytes where {length} are declared")
+                return
+            if url.startswith(DESCRIPTION_SCHEME):
+                version, content_type = (2 if block.startswith(b"2 ") else 1), "text/plain"
+            is_lost = False
+            yield Capture(offset, url, ip, captured_at, content_type, block)
+        elif not (is_lost or line.isspace()):
+            is_lost = True
+            yield Damage(offset, f"not a version {version} header")
+        offset += len(line) + len(block)
 
 
 def _header(line: bytes, version: int) -> tuple[str, str, datetime, str, int] | None:

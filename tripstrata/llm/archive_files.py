@@ -5,6 +5,7 @@ does, and a task that is lost or run twice leaves no partial or doubled file.
 """
 
 import io
+import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
@@ -17,16 +18,19 @@ from pyspark.sql import functions as F
 from tripstrata.llm.tasks import SLICE_SIZE, map_slices
 from tripstrata.sources.storage import Storage, join
 
-# What reading a gzip stream raises if it is damaged or cut short.
-GZIP_ERRORS = (zlib.error, EOFError)
 COMPRESSION_LEVEL = 3
 
-_GZIP_MAGIC = b"\x1f\x8b"
+# The magic number of gzip, and its only compression method.
+_MEMBER_START = re.compile(b"\x1f\x8b\x08")
 # A gzip member ends with its length, whose last byte is zero for a member of up to this size.
 _MEMBER_BYTES = (1 << 24) - 1
 _READ_BYTES = 1 << 12
 
 
+class BrokenMemberError(ValueError):
+    """A gzip member is damaged or cut short. Its stream can be read on, from the next member."""
+
+
 def read_archives(
     spark: SparkSession,
     folder: str,
@@ -79,32 +83,43 @@ class _Unpacked(io.RawIOBase):
     """Gzip members as one stream, at far less cost for each than the standard library's reader."""
 
     def __init__(self, packed: memoryview):
-        self._packed, self._member = packed, zlib.decompressobj(wbits=31)
+        self._packed, self._place = packed, 0
+        self._member, self._member_start = None, 0
 
     def readable(self) -> bool:
         return True
 
     def readinto(self, buffer: memoryview) -> int:
-        while self._packed or not self._member.eof:
-            if self._member.eof:
-                self._member = zlib.decompressobj(wbits=31)
-            member, given = self._member, self._packed[:_READ_BYTES]
-            plain = member.decompress(given, len(buffer))
+        try:
+            plain = self._unpack(len(buffer))
+        except (zlib.error, EOFError) as error:
+            following = _MEMBER_START.search(self._packed, self._member_start + 1)
+            self._member, self._place = None, following.start() if following else len(self._packed)
+            raise BrokenMemberError(error) from error
+        buffer[: len(plain)] = plain
+        return len(plain)
+
+    def _unpack(self, limit: int) -> bytes:
+        plain = b""
+        while not plain and (self._member or self._place < len(self._packed)):
+            if not self._member:
+                self._member, self._member_start = zlib.decompressobj(wbits=31), self._place
+            member, given = self._member, self._packed[self._place : self._place + _READ_BYTES]
+            plain = member.decompress(given, limit)
             unused = member.unused_data if member.eof else member.unconsumed_tail
-            self._packed = self._packed[len(given) - len(unused) :]
-            if plain:
-                buffer[: len(plain)] = plain
-                return len(plain)
-            if not (given or member.eof):
+            self._place += len(given) - len(unused)
+            if member.eof:
+                self._member = None
+            elif not (given or plain):
                 raise EOFError("the file ends inside a gzip member")
-        return 0
+        return plain
 
 
 def _parse_files(paths: pa.Array, contents: pa.Array, parse: Callable) -> Iterator[list]:
     rows, size = [], 0
     for path, content in zip(paths.to_pylist(), contents):
         packed = content.as_buffer()
-        is_gzip = packed[:2].to_pybytes() == _GZIP_MAGIC
+        is_gzip = _MEMBER_START.match(packed)
         raw = _Unpacked(memoryview(packed)) if is_gzip else pa.BufferReader(packed)
         for row in parse(path, io.BufferedReader(raw, 1 << 16)):
             rows.append(row)

@@ -7,6 +7,7 @@ import pytest
 
 from tests.comparison import assert_same_rows, rows
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
+from tripstrata.llm import embedding_dedup
 from tripstrata.llm.embedding_dedup import GraphSearch, embedding_groups
 from tripstrata.llm.queries import embedding_duplicates, read_table
 from tripstrata.llm.vector_graph import Graph, build_edges, greedy_search, robust_prune, unit_rows
@@ -73,6 +74,36 @@ def test_clumps_larger_than_a_shard_keep_their_links(spark):
     assert all(0.97 * want[1] <= got[1] <= want[1] for got, want in zip(found, expected))
 
 
+def test_links_too_rare_to_audit_are_all_found(spark):
+    random = np.random.default_rng(3)
+    base = unit_rows(random.normal(size=(2000, 64)))
+    vectors = np.vstack([base, turned(random, base[:12], 0.905)])
+    table = small_table(spark, enumerate(vectors.tolist()), SCHEMA)
+    search = GraphSearch(shard_size=200, overlap=1, audit_size=10)
+    found = sorted(rows(embedding_groups(table, search=search)))
+    assert found == [(*row, 1.0) for row in brute_force(vectors)]
+
+
+def test_a_clump_does_not_hide_the_loss_of_ordinary_pairs(spark):
+    random = np.random.default_rng(4)
+    base = unit_rows(random.normal(size=(1000, 64)))
+    clump = turned(random, np.tile(base[-1], (900, 1)), 0.999)
+    vectors = np.vstack([turned(random, base[:30], 0.905), base, clump])
+    table = small_table(spark, enumerate(vectors.tolist()), SCHEMA)
+    search = GraphSearch(shard_size=400, overlap=1, attempts=1)
+    found = sorted(rows(embedding_groups(table, search=search)))
+    assert found == [(*row, 1.0) for row in brute_force(vectors)]
+
+
+def test_comparing_in_several_passes_counts_each_link_once(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "NUMBERS_PER_PASS", 600)
+    base = np.random.default_rng(5).normal(size=(300, 6))
+    vectors = np.vstack([base, base[:40], base[:10]])
+    table = small_table(spark, enumerate(vectors.tolist()), SCHEMA)
+    found = embedding_groups(table, search=GraphSearch(audit_size=0, audit_share=0.5))
+    assert sorted(rows(found, *COLUMNS)) == brute_force(vectors)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     usable = [(10, [1.0, 0.0]), (10, [1.0, 0.0]), (12, [3e38, 1e37]), (None, [1e-40, -0.0])]

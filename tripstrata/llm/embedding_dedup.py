@@ -4,22 +4,25 @@
 2. Each shard builds a robustly pruned graph, and a vector's lists from all its shards are united.
 3. In each shard, every vector searches the united graph from the shard's medoid, with a beam that
    widens while it keeps finding near copies. What it finds is verified in double precision.
-4. A sample of vectors is compared with all others. If the search missed too many of their links,
+4. A share of the vectors is compared with all others. If the search missed too many of their links,
    it is run again with twice the overlap and beam.
+5. If that share holds too few links to judge a search by, or no search passes, the remaining
+   vectors are compared with each other as well, which finds every link.
 
 Links are counted, and reduced to groups, inside the shards: pairs are never written out.
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstrata.llm.arrays import lists, matrix, offsets_of
@@ -37,13 +40,16 @@ from tripstrata.llm.vector_graph import (
 )
 from tripstrata.llm.vector_shards import shard_vectors
 from tripstrata.operators.joins import salted_join
-from tripstrata.operators.sampling import sample_by_hash
 from tripstrata.sources.scratch import Scratch, stored
 
 log = logging.getLogger(__name__)
 
 # Searches run in single precision, and so take candidates from this far below the threshold.
 _SLACK = 1e-4
+# One broadcast holds vectors of about so many numbers in all. More take further passes.
+NUMBERS_PER_PASS = 4 << 20
+# The audit classes vectors by powers of this in their number of neighbours: 1, 2 to 4, 5 to 16...
+_FEW_NEIGHBOURS = 4
 _IS_USABLE = (
     "exists(embedding, x -> x != 0)"
     " AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
@@ -54,8 +60,13 @@ _IS_USABLE = (
 class GraphSearch:
     """The settings of the index, the search and the audit.
 
-    The audit compares ``audit_size`` vectors with all others. Recall is the lower of two shares of
-    their links that were found: of all the links, and the mean over the vectors.
+    The audit compares ``audit_share`` of the vectors, and no fewer than about ``audit_size``, with
+    all others. It takes two shares of their links that were found: of all the links, and the mean
+    over the vectors. Both are taken apart for each class of vectors with a like number of
+    neighbours, so that clumps cannot hide lost pairs, and recall is the lowest of them all.
+
+    An audit of a part of the table measures nothing unless ``min_linked`` of its vectors have one
+    to four neighbours.
     """
 
     shard_size: int = 4096
@@ -66,6 +77,8 @@ class GraphSearch:
     audit_size: int = 2000
     min_recall: float = 0.95
     attempts: int = 4
+    audit_share: float = 0.05
+    min_linked: int = 200
 
 
 def embedding_groups(
@@ -75,7 +88,8 @@ def embedding_groups(
 
     Gives for each row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
     smallest id that links lead to), ``kept`` (it has that id) and the audited ``recall``. No pair
-    below the threshold is linked. Raises ``RuntimeError`` if no attempt reaches the recall.
+    below the threshold is linked. If no search can be shown to reach the recall, all pairs are
+    compared, in time quadratic in the number of different vectors.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing.
     Neither do vectors of different lengths. Repeated rows each get a row, and link with each other.
@@ -114,17 +128,38 @@ def embedding_groups(
 def _audited_findings(
     nodes: DataFrame, threshold: float, search: GraphSearch, scratch: Scratch
 ) -> tuple[DataFrame, float]:
-    truth = scratch.store(_true_link_counts(nodes, threshold, search.audit_size))
-    for _ in range(search.attempts):
-        with Scratch() as attempt:
-            findings = scratch.store(_findings(nodes, threshold, search, attempt))
-        shares = "least(try_divide(sum(links), sum(true_links)), avg(links / true_links), 1)"
-        (recall,) = _with_link_counts(truth, findings).selectExpr(shares).first()
-        log.info("Recall %.4f with an overlap of %d", recall, search.overlap)
-        if recall >= search.min_recall:
-            return findings, recall
-        search = replace(search, overlap=2 * search.overlap, beam=2 * search.beam)
-    raise RuntimeError(f"Recall is {recall:.3f} after {search.attempts} attempts")
+    share = max(search.audit_share, search.audit_size / max(nodes.count(), 1))
+    is_audited = F.xxhash64("vector") <= (2 * share - 1) * 2.0**63
+    audit = _exact_findings(nodes, is_audited, threshold, scratch)
+    truth = scratch.store(
+        audit.where("is_probe")
+        .groupBy("node")
+        .agg(F.sum("links").alias("true_links"), F.sum("neighbours").alias("neighbours"))
+    )
+    if share >= 1 or truth.where(f"neighbours <= {_FEW_NEIGHBOURS}").count() >= search.min_linked:
+        for _ in range(search.attempts):
+            with Scratch() as attempt:
+                findings = scratch.store(_findings(nodes, threshold, search, attempt))
+            recall = _recall(truth, findings)
+            log.info("Recall %.4f with an overlap of %d", recall, search.overlap)
+            if recall >= search.min_recall:
+                return findings, recall
+            search = replace(search, overlap=2 * search.overlap, beam=2 * search.beam)
+    log.info("The audit vouches for no search, so all pairs are compared")
+    rest = _exact_findings(nodes.where(~is_audited), F.lit(True), threshold, scratch)
+    return audit.union(rest), 1.0
+
+
+def _recall(truth: DataFrame, findings: DataFrame) -> float:
+    """The lowest share of links found in any class of vectors; 1 if there are none to find."""
+    (recall,) = (
+        _with_link_counts(truth, findings)
+        .groupBy(F.ceil(F.log(float(_FEW_NEIGHBOURS), "neighbours")))
+        .agg(F.expr("least(sum(links) / sum(true_links), avg(links / true_links)) AS share"))
+        .selectExpr("least(min(share), 1)")
+        .first()
+    )
+    return recall
 
 
 def _findings(
@@ -173,28 +208,63 @@ def _with_link_counts(nodes: DataFrame, findings: DataFrame) -> DataFrame:
     return nodes.join(counts, "node", "left").fillna({"links": 0})
 
 
-def _true_link_counts(nodes: DataFrame, threshold: float, audit_size: int) -> DataFrame:
-    """The ``true_links`` of those in a fixed sample of nodes that have any, by brute force."""
-    drawn = nodes.select("node", "vector", F.xxhash64("vector").alias("draw"))
-    sample = sample_by_hash(drawn, "draw", audit_size)
-    probes = nodes.sparkSession.sparkContext.broadcast(sample.toArrow())
-    compare = partial(_count_links, probes=probes, threshold=threshold)
-    counts = map_slices(nodes.select("node", "copies", "vector"), compare, "node bigint, n bigint")
-    return counts.groupBy("node").agg(F.sum("n").alias("true_links"))
+def _exact_findings(
+    nodes: DataFrame, is_probe: Column, threshold: float, scratch: Scratch
+) -> DataFrame:
+    """Findings of every link that has a probe at either end, by brute force.
+
+    ``neighbours`` counts links without their copies. The probes are broadcast block by block, and
+    each block meets itself, the later ones and the vectors that are no probes.
+    """
+    (numbers,) = nodes.where(is_probe).agg(F.sum(F.size("vector"))).first()
+    blocks = math.ceil((numbers or 1) / NUMBERS_PER_PASS)
+    block = F.when(is_probe, F.pmod(F.xxhash64("vector"), F.lit(blocks))).otherwise(blocks)
+    schema = "node bigint, is_probe boolean, neighbours bigint, links bigint, root bigint"
+    found = []
+    for number in range(blocks):
+        own = nodes.where(block == number).select("node", "copies", "vector")
+        probes = nodes.sparkSession.sparkContext.broadcast(own.toArrow())
+        others = nodes.where(block >= number).select(
+            "node", "copies", is_probe, block > number, "vector"
+        )
+        compare = partial(_compare_all, probes=probes, threshold=threshold)
+        found.append(scratch.store(map_slices(others, compare, schema)))
+        probes.destroy()
+    return reduce(DataFrame.union, found)
 
 
-def _count_links(
-    nodes: pa.Array, copies: pa.Array, vectors: pa.ListArray, probes: Broadcast, threshold: float
-) -> Iterator[list]:
-    block = pa.table({"node": nodes, "copies": copies, "vector": vectors})
-    for length in vectors.value_lengths().unique():
+def _compare_all(*columns: pa.Array, probes: Broadcast, threshold: float) -> Iterator[list]:
+    """Count each link between the probes and a slice of vectors once, for both of its ends."""
+    given = pa.table(list(columns), ["node", "copies", "is_probe", "is_later", "vector"])
+    for length in pc.list_value_length(given["vector"]).unique():
         is_alike = pc.list_value_length(pc.field("vector")) == length
-        asking, others = probes.value.filter(is_alike), block.filter(is_alike)
-        for some in asking.to_batches(max_chunksize=256):
-            linked = _cosines(matrix(some["vector"]), matrix(others["vector"])) >= threshold
-            linked &= some["node"].to_numpy()[:, None] != others["node"].to_numpy()
-            rows = np.flatnonzero(linked.any(axis=1))
-            yield [some["node"].take(rows), linked[rows] @ others["copies"].to_numpy()]
+        asking, others = probes.value.filter(is_alike), given.filter(is_alike)
+        if not len(asking):
+            continue
+        nodes, copies = (np.concatenate([others[key], asking[key]]) for key in ("node", "copies"))
+        is_probe = np.concatenate([others["is_probe"], np.ones(len(asking), bool)])
+        is_later, labels = others["is_later"].to_numpy(), np.arange(len(nodes))
+        neighbours, links = np.zeros((2, len(nodes)), np.int64)
+        for rows, right, linked in _linked_blocks(asking, others, threshold):
+            left = len(others) + rows
+            linked &= is_later[right] | (nodes[left, None] < nodes[right])
+            for ends, other_ends, mask in ((left, right, linked), (right, left, linked.T)):
+                neighbours[ends] += mask.sum(axis=1)
+                links[ends] += mask @ copies[other_ends]
+            row, column = np.nonzero(linked & (labels[left, None] != labels[right]))
+            labels = merge_labels(labels, left[row], right[column])
+        yield [values[links > 0] for values in (nodes, is_probe, neighbours, links, nodes[labels])]
+
+
+def _linked_blocks(left: pa.Table, right: pa.Table, threshold: float) -> Iterator[tuple]:
+    """All links between two tables, as some rows of each with a mask of the linked pairs."""
+    vectors, others = matrix(left["vector"]), matrix(right["vector"])
+    directions, other_directions = _directions(left), _directions(right)
+    for rows in row_blocks(len(left)):
+        near = directions[rows] @ other_directions.T >= threshold - _SLACK
+        rows, columns = rows[near.any(axis=1)], np.flatnonzero(near.any(axis=0))
+        if len(rows):
+            yield rows, columns, _cosines(vectors[rows], others[columns]) >= threshold
 
 
 def _build_shard(shard: pa.Table, search: GraphSearch) -> list:

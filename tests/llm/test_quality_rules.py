@@ -137,6 +137,18 @@ def test_copies_that_fill_a_small_language_do_not_push_out_its_other_texts(spark
     assert sorted(column(kept, "doc_id")) == [row[0] for row in clean + copies + near]
 
 
+def test_junk_cannot_vouch_for_itself_by_being_copied(spark):
+    # The symbol spam is made up for the test.
+    dice = random.Random(0)
+    spam = " ".join("".join(dice.choices("#*$%&|<>@~", k=5)) for _ in range(100))
+    junk = {"once": [spam], "copied": [spam] * 100, "edited": [f"{spam} {n}" for n in range(100)]}
+    given = [(n, prose(n), lang) for lang in junk for n in range(60)]
+    given += [(-n, text, lang) for n, lang in enumerate(junk, 1) for text in junk[lang]]
+    verdicts = rows(judge_documents(table(spark, given)), "doc_id", "kept", "log_perplexity")
+    assert all(kept == (doc >= 0) for doc, kept, _ in verdicts)
+    assert len({score for doc, _, score in verdicts if doc in (-1, -2)}) == 1
+
+
 def test_a_family_key_depends_on_its_own_text_alone():
     texts = [*(text or "" for text in ODD_TEXTS), *map(prose, range(1, 21))]
     keys = family_keys(pa.array(texts)).to_pylist()

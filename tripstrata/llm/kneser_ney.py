@@ -54,13 +54,16 @@ class LanguageModel:
     order: int
 
 
-def fit_language_model(docs: DataFrame, order: int = ORDER, min_uses: int = 1) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, order: int = ORDER, min_uses: int = 1, copies: str | None = None
+) -> LanguageModel:
     """Estimate a model for each ``lang`` from all of every ``text``. Null is a language as well.
 
     An n-gram that occurs less than ``min_uses`` times gives all of its mass to backing off.
+    ``copies`` names a column that tells how many texts share the weight of one with this text.
     """
     with Scratch() as scratch:
-        counts = ngrams.count_ngrams(docs.select(language().alias("lang"), "text"), order)
+        counts = ngrams.count_ngrams(docs.withColumn("lang", language()), order, copies=copies)
         grams = scratch.store(_adjusted_counts(counts, order))
         grams = _interpolated(scratch.store(_discounted(grams, order, min_uses)), order)
         seen = grams.where(f"uses >= {min_uses}").select(

@@ -29,6 +29,8 @@ SLICE_SIZE = 16 << 20
 BLOCK_CHARACTERS = 2 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
+# A count is shared out in so many whole parts, so that sums do not depend on the order of adding.
+_PARTS = 1 << 30
 
 
 class Block(NamedTuple):
@@ -40,19 +42,24 @@ class Block(NamedTuple):
 
 
 def count_ngrams(
-    docs: DataFrame, order: int, prepare: Callable[[pa.Array], pa.Array] | None = None
+    docs: DataFrame,
+    order: int,
+    prepare: Callable[[pa.Array], pa.Array] | None = None,
+    copies: str | None = None,
 ) -> DataFrame:
     """The exact ``count`` of every ``gram`` of ``order`` characters in each ``lang``, not null.
 
-    ``prepare`` changes the texts first.
+    ``prepare`` changes the texts first. ``copies`` names a column by which each text's counts are
+    divided; their sums are rounded up, so no n-gram is lost.
     """
     counted = map_slices(
-        docs.select("lang", whole_text()),
+        docs.select("lang", copies or F.lit(1), whole_text()),
         partial(_count, order=order, prepare=prepare),
-        "lang string, gram string, count bigint",
+        "lang string, gram string, count bigint, parts bigint",
         SLICE_SIZE,
     )
-    return counted.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+    total = F.expr(f"sum(count) + (sum(parts) + {_PARTS - 1}) div {_PARTS}")
+    return counted.groupBy("lang", "gram").agg(total.alias("count"))
 
 
 def ending(gram: str, size: Column, order: int) -> Column:
@@ -115,13 +122,15 @@ def _without_marks(text: str) -> str:
 
 
 def _count(
-    langs: pa.Array, texts: pa.Array, order: int, prepare: Callable | None
+    langs: pa.Array, copies: pa.Array, texts: pa.Array, order: int, prepare: Callable | None
 ) -> Iterator[list]:
     texts = prepare(texts) if prepare else texts
+    shares = (_PARTS // copies.to_numpy()).clip(1).astype(np.float64)
     for lang, rows in by_language(langs):
         for block in blocks(texts.take(rows), order):
             grams = block.distinct
             widths = order + sum((grams >= first).sum(axis=1) for first in (0x80, 0x800, 0x10000))
             content = grams.tobytes().decode("utf-32-le").encode()
             spelled = cut_bytes(content, offsets_of(widths))
-            yield [pa.repeat(lang, len(grams)), spelled, np.bincount(block.index)]
+            parts = np.bincount(block.index, np.repeat(shares[rows], np.diff(block.offsets)))
+            yield [pa.repeat(lang, len(grams)), spelled, *np.divmod(parts.astype(np.int64), _PARTS)]

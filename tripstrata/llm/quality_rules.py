@@ -22,7 +22,7 @@ from tripstrata.llm.tasks import array_function, whole_text
 from tripstrata.llm.words import Structure, family_keys, structure
 from tripstrata.operators.joins import helper_column, lookup_join
 
-# Quartiles are those of all documents, with log perplexities rounded to this relative step.
+# Quartiles are those of all families, with log perplexities rounded to this relative step.
 _STEP = 0.001
 
 
@@ -31,13 +31,12 @@ class QualityRules:
     """The limits that a document must keep.
 
     A language's band reaches ``fence`` spreads beyond the quartiles of log perplexity, as ratios.
-    The spread is twice the way from the median to the nearer quartile, which a large group of
-    copies cannot widen. The band always reaches at least ``least_ratio`` beyond the quartiles, so
-    that a language in which they lie close together keeps its ordinary texts.
+    The spread is twice the way from the median to the nearer quartile, which junk on one side
+    cannot widen. The band always reaches at least ``least_ratio`` beyond the quartiles, so that a
+    language in which they lie close together keeps its ordinary texts.
 
-    Copies that fill most of a language would pull all its quartiles down to their own perplexity.
-    So the upper quartile is also taken with one vote for each family of copies and near copies,
-    and the higher of the two counts.
+    A family of copies and near copies counts as one text, both in the model and in the quartiles.
+    Copying thus neither makes junk look ordinary nor makes a clean text look like a template.
 
     N-grams need ``min_uses`` occurrences, so that garbage cannot vouch for itself.
     """
@@ -83,15 +82,14 @@ def drop_rule_breakers(
 def _judged(docs: DataFrame, rules: QualityRules, model: LanguageModel | None) -> DataFrame:
     fields = ", ".join(f"{name} bigint" for name in Structure._fields)
     counts = array_function(docs.sparkSession, _structure, fields)(whole_text())
-    measured = docs.withColumns({name: counts[name] for name in Structure._fields}).withColumns(
-        {
-            "lang": language(),
-            "family": array_function(docs.sparkSession, family_keys, "bigint")(whole_text()),
-            "base_failed": (F.col("n_words") < rules.min_words)
-            | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")),
-        }
+    family = array_function(docs.sparkSession, family_keys, "bigint")(whole_text())
+    docs = docs.withColumns({"lang": language(), "family": family})
+    measured = docs.withColumns({name: counts[name] for name in Structure._fields}).withColumn(
+        "base_failed",
+        (F.col("n_words") < rules.min_words)
+        | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")),
     )
-    model = model or fit_language_model(docs, rules.order, rules.min_uses)
+    model = model or _model_of_families(docs, rules)
     scored = (
         log_probabilities(measured, model)
         .withColumn(
@@ -105,20 +103,22 @@ def _judged(docs: DataFrame, rules: QualityRules, model: LanguageModel | None) -
     return banded.withColumn("kept", kept).drop("lang", "family")
 
 
+def _model_of_families(docs: DataFrame, rules: QualityRules) -> LanguageModel:
+    """A model of all the texts, in which those of a ``family`` share the weight of one."""
+    sizes = docs.groupBy("lang", "family").agg(F.count("*").alias("copies")).where("copies > 1")
+    sized = lookup_join(docs, sizes, ["lang", "family"], "left").fillna({"copies": 1})
+    return fit_language_model(sized, rules.order, rules.min_uses, copies="copies")
+
+
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     """The limits of each language."""
     families = scored.groupBy("lang", "family").agg(F.min("log_perplexity").alias("log_perplexity"))
-    of_families = _quartiles(families).selectExpr("lang", "high AS family_high")
     spread = F.expr("2 * least(middle - low, high - middle)")
     reach = F.greatest(rules.fence * spread, F.log(F.lit(rules.least_ratio)))
-    return (
-        _quartiles(scored)
-        .join(of_families, "lang")
-        .select(
-            "lang",
-            F.exp(F.col("low") - reach).alias("band_low"),
-            F.exp(F.greatest("high", "family_high") + reach).alias("band_high"),
-        )
+    return _quartiles(families).select(
+        "lang",
+        F.exp(F.col("low") - reach).alias("band_low"),
+        F.exp(F.col("high") + reach).alias("band_high"),
     )
 
 
